@@ -1,12 +1,16 @@
 """The vocabulary of the business: source tags, code lists and the reporting calendar."""
 
-from collections.abc import Mapping
 from datetime import date, datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-# Anything that hands out tables by name: a stored warehouse, a preview of one, or a plain dict.
-Tables = Mapping[str, DataFrame]
+
+class Tables(Protocol):
+    """Anything that hands out warehouse tables by name: a `Warehouse`, a `Preview` or a plain dict."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
 
 # Values of _source_system. They are hashed into every surrogate key.
 SHOP = "ecommerce_postgres"
@@ -43,3 +47,8 @@ CALENDAR_END = date(2029, 12, 31)
 # The high-water mark of a table that holds no rows, and the end of a version that is still open.
 DEFAULT_MARK = datetime(2000, 1, 1)
 END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59)
+
+# Default run times of the ready-made queries: the present, and the two half-year closings before it.
+LAST_YEAR = datetime(2025, 1, 1)
+MID_YEAR = datetime(2025, 7, 1)
+PRESENT = datetime(2026, 1, 1)

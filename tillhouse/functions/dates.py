@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.domain import CALENDAR_END, CALENDAR_START
+
 
 def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -14,6 +16,10 @@ def day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def in_calendar(moment: Column | str) -> Column:
+    return F.to_date(moment).between(day(CALENDAR_START), day(CALENDAR_END))
+
+
 def date_key(moment: Column | str) -> Column:
     """The day of a date or timestamp as a yyyymmdd number."""
     on = F.to_date(moment)
@@ -22,7 +28,7 @@ def date_key(moment: Column | str) -> Column:
 
 def date_from_key(key: Column) -> Column:
     """The date of a yyyymmdd number; null for null and for the placeholder 0."""
-    return F.when(key != 0, F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100))
+    return F.when(key != 0, F.make_date(F.floor(key / 10000), F.pmod(F.floor(key / 100), 100), F.pmod(key, 100)))
 
 
 def clock_hour(moment: Column | str) -> Column:
@@ -35,6 +41,10 @@ def clock_hours_between(start: Column | str, end: Column | str) -> Column:
     return clock_hour(end) - clock_hour(start)
 
 
-def elapsed_hours(start: Column, end: Column) -> Column:
-    """Time between two timestamps in fractional hours, negative if the end comes first."""
-    return (end - start).cast("decimal(20,6)").cast("double") / 3600
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Exact time between two timestamps, negative if the end comes first."""
+    return (end - start).cast("decimal(18,6)")
+
+
+def in_hours(seconds: Column) -> Column:
+    return seconds.cast("double") / 3600

@@ -16,7 +16,6 @@ def surrogate_key(source: str, *ids: str) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def same_key(left: Sequence[str], right: Sequence[str], nulls_match: bool = False) -> Column:
-    """Join condition that pairs up two lists of columns."""
-    pairs = [(F.col(a), F.col(b)) for a, b in zip(left, right, strict=True)]
-    return reduce(and_, (a.eqNullSafe(b) if nulls_match else a == b for a, b in pairs))
+def same_key(left: Sequence[str], right: Sequence[str]) -> Column:
+    """Join condition that pairs up two lists of columns. Null equals null."""
+    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)))

@@ -1,16 +1,26 @@
 """Money and ratios. Money stays decimal throughout, and a zero divisor gives null."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
+# Two amounts that differ by no more than this are taken to agree.
+AMOUNT_TOLERANCE = Decimal("0.10")
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def zero_filled(*names: str) -> list[Column]:
+    """The named columns with 0 for null, as needed after an outer join."""
+    return [or_zero(name).alias(name) for name in names]
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(TOTAL)

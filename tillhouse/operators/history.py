@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sequences import Timeline, along_timelines
 
 
-def state_changes(rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str = "") -> DataFrame:
+def state_changes(
+    rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str | None = None
+) -> DataFrame:
     """The rows that are their key's first or differ from the previous one in a tracked column.
 
     Null equals null, and rows equal in key and time are taken to be copies. The struct `successor` holds the time
@@ -26,20 +28,23 @@ def state_changes(rows: DataFrame, key: str, time: str, tracked: Sequence[str],
     return along_timelines(rows, [key], [time], keep_changes)
 
 
-def find_versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str = "") -> DataFrame:
+def find_versions(
+    rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str | None = None
+) -> DataFrame:
     """One row per version, with the values of the row that opened it.
 
     `time` becomes `valid_from`; `valid_to` is the start of the next version, null for the open one.
     """
-    changes = state_changes(rows, key, time, tracked, position)
-    return changes.withColumn("valid_to", F.col("successor")[time]).drop("successor").withColumnRenamed(time, "valid_from")
+    changes = state_changes(rows, key, time, tracked, position).withColumn("valid_to", F.col("successor")[time])
+    return changes.drop("successor").withColumnRenamed(time, "valid_from")
 
 
-def extend_versions(open_versions: DataFrame, rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
-    """What later observations change in a stored history: the versions they close and those they open.
+def extend_versions(stored: DataFrame, rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+    """What later observations change in a `stored` history: the versions they close and those they open.
 
     Every one of `rows` must be later than its key's open version. Keys without new rows stay open.
     """
-    stored = open_versions.withColumnRenamed("valid_from", time).select(*rows.columns, F.lit(True).alias("_stored"))
-    versions = find_versions(stored.unionByName(rows.withColumn("_stored", F.lit(False))), key, time, tracked)
-    return versions.where(~F.col("_stored") | F.col("valid_to").isNotNull()).drop("_stored")
+    still_open = stored.where(F.col("valid_to").isNull()).withColumnRenamed("valid_from", time).select(*rows.columns)
+    observed = still_open.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+    versions = find_versions(observed, key, time, tracked)
+    return versions.where(F.col("_new") | F.col("valid_to").isNotNull()).drop("_new")

@@ -1,55 +1,65 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here one side usually
+comes from an aggregate or a window on the join key, so hot keys are salted explicitly. Whether a side is small
+enough to broadcast is left to Spark, which knows its size.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import hot_key_test, input_bytes, is_small
+from tillhouse.operators.skew import hot_key_test, is_small
+
+# About 50 MB as a hash table of ids.
+MAX_BROADCAST_IDS = 2_000_000
+
 
-MAX_BROADCAST_KEYS = 2_000_000
+def spread_join(
+    many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Inner or left join of rows whose key may be hot (`many`) to at most one row per key (`one`).
 
+    Hot keys are looked for in `many`, or in `skewed_like` if that has the same ones and is cheaper to read.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    is_hot = hot_key_test(many if skewed_like is None else skewed_like, key)
+    return many.join(one, key, how) if is_hot is None else _salted_join(many, one, key, how, is_hot)
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is computed from is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+def fan_out(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Left join of one row per non-null key (`one`) to its children (`many`), of which it may have any number."""
+    is_hot = hot_key_test(many, [key])
+    if is_hot is None:
+        return one.join(many, key, "left")
+    joined = _salted_join(many.withColumn("_child", F.lit(True)), one, [key], "right", is_hot)
+    # A hot key does have children, so a copy of its row that met none is not a childless parent.
+    return joined.where(F.col("_child").isNotNull() | ~is_hot).drop("_child")
 
-def spread_join(many: DataFrame, few: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join of rows whose key may be hot (`many`) with rows that are few per key (`few`).
 
-    `few` is broadcast if it is small. Otherwise both sides are shuffled, and the rows of hot keys are salted over
-    all shuffle partitions, each of which gets a copy of their partners. Adaptive execution cannot do this when
-    `few` comes from an aggregate or a window on the same key, which is the usual case here.
+def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that hold one of `ids`, a DataFrame of one numeric column.
 
-    `how` is 'inner', 'left' or 'right'. The key columns have the same names and types on both sides.
+    A batch usually names few ids of a large table. If a count confirms that, they are broadcast, so that the
+    table is filtered where it is read instead of being shuffled. Their range lets Parquet skip row groups.
     """
-    key = [key] if isinstance(key, str) else list(key)
-    if how != "right" and fits_broadcast(few):
-        return many.join(F.broadcast(few), key, how)
-    is_hot = hot_key_test(many, key)
-    if is_hot is None:
-        return many.join(few, key, how)
+    (name,) = ids.columns
+    if is_small(rows):
+        return rows.join(ids, name, "left_semi").select(*rows.columns)
+    ids = ids.distinct()
+    count, low, high = ids.agg(F.count(name), F.min(name), F.max(name)).first()
+    in_range = rows.where(F.col(name).between(low, high))
+    if count <= MAX_BROADCAST_IDS:
+        return in_range.join(F.broadcast(ids), name, "left_semi").select(*rows.columns)
+    return spread_join(in_range, ids, name).select(*rows.columns)
 
+
+def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str, is_hot: Column) -> DataFrame:
+    """Deals the rows of hot keys over all shuffle partitions and gives each of those a copy of their partner."""
     salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition is a salt that a retried task repeats, and that also separates identical rows.
-    salted = many.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    if how != "right":
-        return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-    # A hot key has rows, so its copies that met none are not unmatched. A null key meets none and stays once.
-    joined = salted.withColumn("_met", F.lit(True)).join(copies, [*key, "_salt"], how)
-    null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
-    return joined.where(F.col("_met").isNotNull() | ((F.col("_salt") == 0) & (~is_hot | null_key))).drop("_salt", "_met")
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns.
-
-    A batch usually names few keys of a large table. They are counted and, if few, broadcast, so that the table
-    is filtered where it is read instead of being shuffled.
-    """
-    keys = keys.distinct()
-    if fits_broadcast(keys) or (not is_small(rows) and keys.count() <= MAX_BROADCAST_KEYS):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
-    return spread_join(rows, keys, keys.columns).select(*rows.columns)
+    # A retried task repeats this salt. The input partition in it separates even identical rows.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), salts)
+    salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copies = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

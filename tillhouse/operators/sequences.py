@@ -3,20 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import clock_hour
 from tillhouse.operators.skew import hot_key_test
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Each key's row with the greatest `time`.
-
-    Spark applies the rank filter before the shuffle as well, so each task sends at most one row per key.
-    """
-    newest_first = Window.partitionBy(*key).orderBy(F.desc(time))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Each key's row with the greatest `time`. It is an aggregate, so a task sends at most one row per key."""
+    values = [F.max_by(name, time).alias(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*values).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -39,52 +36,57 @@ class Timeline:
         return self._with_neighbour(rows, name, value, F.lead)
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Numbers each key's rows from 1."""
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order)))
+        """Numbers the rows of each key from 1. Keys and times must not be null."""
+        return rows.withColumn(name, F.row_number().over(self._window()))
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable) -> DataFrame:
-        return rows.withColumn(name, shift(value).over(Window.partitionBy(*self.key).orderBy(*self.order)))
+        return rows.withColumn(name, shift(value).over(self._window()))
+
+    def _window(self, *slices: str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *slices).orderBy(*self.order)
 
 
 class SlicedTimeline(Timeline):
-    """The same for hot keys: a window per key and hour, and a second one over the first and last row of each hour."""
+    """The same for hot keys: a window per key and hour, then one over only the first and last row of each hour."""
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        rows, within_hour = self._sliced(rows)
-        earlier_hours = Window.partitionBy(*self.key).orderBy("_hour")
-        offsets = rows.groupBy(*self.key, "_hour").count()
-        offsets = offsets.select(*self.key, "_hour", (F.sum("count").over(earlier_hours) - F.col("count")).alias(name))
-        numbered = rows.withColumn("_position", F.row_number().over(within_hour)).join(offsets, [*self.key, "_hour"])
-        return numbered.withColumn(name, (F.col(name) + F.col("_position")).cast("int")).drop("_hour", "_position")
+        rows = rows.withColumn("_hour", clock_hour(self.order[0]))
+        so_far = F.sum("count").over(Window.partitionBy(*self.key).orderBy("_hour"))
+        sizes = rows.groupBy(*self.key, "_hour").count()
+        offsets = sizes.select(*self.key, "_hour", (so_far - F.col("count")).alias("_offset"))
+        position = F.row_number().over(self._window("_hour")) + F.col("_offset")
+        return rows.join(offsets, [*self.key, "_hour"]).withColumn(name, position.cast("int")).drop("_hour", "_offset")
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable) -> DataFrame:
-        rows, within_hour = self._sliced(rows)
+        within_hour = self._window("_hour")
         # The struct tells a neighbour whose value is null from no neighbour.
         boxed = F.struct(value.alias("value"))
-        rows = rows.withColumns(
+        rows = rows.withColumn("_hour", clock_hour(self.order[0])).withColumns(
             {
                 "_near": shift(boxed).over(within_hour),
                 "_position": F.row_number().over(within_hour),
                 "_last": F.lead(F.lit(False), default=True).over(within_hour),
             }
         )
-        inner_hour = F.when((F.col("_position") > 1) & ~F.col("_last"), F.col("_hour"))
+        # Rows inside an hour have their neighbours already and keep to their hour. The outer ones all meet.
+        inner_hour = F.when((F.col("_position") > 1) & ~F.col("_last"), F.struct("_hour"))
         across_hours = Window.partitionBy(*self.key, inner_hour).orderBy(*self.order, "_position")
         neighbour = F.coalesce("_near", shift(boxed).over(across_hours))
         return rows.withColumn(name, neighbour["value"]).drop("_hour", "_near", "_position", "_last")
 
-    def _sliced(self, rows: DataFrame):
-        hour = F.coalesce(clock_hour(self.order[0]), F.lit(-(2**62)))
-        return rows.withColumn("_hour", hour), Window.partitionBy(*self.key, "_hour").orderBy(*self.order)
-
 
 def along_timelines(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], work: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
-    """Applies `work` to all rows: with a plain timeline for ordinary keys and a sliced one for hot keys."""
+    """Applies `work` to all rows: with a plain timeline for ordinary keys and a sliced one for hot keys.
+
+    Without a key all rows form one timeline, which is always sliced.
+    """
+    if not key:
+        return work(rows, SlicedTimeline(key, order))
     is_hot = hot_key_test(rows, key)
     if is_hot is None:
         return work(rows, Timeline(key, order))

@@ -1,11 +1,38 @@
 """Putting DataFrames together."""
 
-from collections.abc import Iterable
-from functools import reduce
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more DataFrames with the same column names.
+
+    Halves are joined rather than one frame after another, because Spark analyses each intermediate union anew.
+    """
+    first, *others = frames = list(frames)
+    if not others:
+        return first
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+
+
+def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `union_all`, with a first column that tells which DataFrame a row came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings as a constant of the plan; unlike `createDataFrame` it needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -4,7 +4,7 @@ The answer only chooses between two exact ways of doing a join or a window, so a
 Two session settings tune it:
 
 - `spark.tillhouse.skew.hotRows`: a key with more rows than this is hot.
-- `spark.tillhouse.skew.minBytes`: smaller inputs are not examined; a single task can take them whole.
+- `spark.tillhouse.skew.minBytes`: smaller inputs are not examined, since none of their keys can slow a task.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 500_000
-MIN_BYTES = 32 * 1024 * 1024
-# A key at the threshold shows up about this often in the estimate, which puts its error near 3%.
-PROBES_PER_HOT_KEY = 1_000
+HOT_ROWS = 100_000
+MIN_BYTES = 24 * 1024 * 1024
+# A key at the threshold shows up about this often in the estimate, which puts its error near 10%.
+PROBES_PER_HOT_KEY = 100
 # Keys beyond the most frequent thousand hold under 0.1% of the rows each and take the ordinary way.
 MAX_HOT_KEYS = 1_000
 
@@ -39,6 +39,4 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*key)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
     hot = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return None
-    return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{row.fingerprint}L' for row in hot)})")
+    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None

@@ -5,18 +5,24 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.grocery import GrocerySource, GroceryTables
+from tillhouse.sources.grocery import GrocerySource, GroceryTables, NoGrocery
 from tillhouse.sources.shop import ShopExtracts, ShopSource
 
 
 @dataclass(frozen=True)
 class Sources:
-    """What a run reads. Without a grocery source the warehouse holds shop data only."""
+    """What a run reads."""
 
+    spark: SparkSession
     shop: ShopSource
-    grocery: GrocerySource | None = None
+    grocery: GrocerySource
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, until: datetime | None = None, grocery: bool = True):
+    def from_folder(cls, spark: SparkSession, folder: str, until: datetime | None = None) -> "Sources":
         """Both sources as Parquet tables in one folder, with the shop as it was known at `until`."""
-        return cls(ShopExtracts(spark, folder, until), GroceryTables(spark, folder) if grocery else None)
+        return cls(spark, ShopExtracts(spark, folder, until), GroceryTables(spark, folder))
+
+    @classmethod
+    def shop_only(cls, spark: SparkSession, folder: str, until: datetime | None = None) -> "Sources":
+        """The same without the grocery data, which most marts and reports leave out anyway."""
+        return cls(spark, ShopExtracts(spark, folder, until), NoGrocery(spark))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.sets import no_rows
 from tillhouse.sources.schemas import BASKET_LINE, GROCERY_FILES, TEXT, columns
 from tillhouse.storage.files import Files
 
@@ -35,30 +36,48 @@ CSV_DIALECT = {
 @dataclass(frozen=True)
 class GrocerySource(ABC):
     spark: SparkSession
-    folder: str
 
     @abstractmethod
-    def path(self, name: str) -> str:
-        """Where the data set of that name lies."""
+    def read(self, name: str) -> DataFrame:
+        """One of `GROCERY_FILES`, with its declared columns."""
 
     @abstractmethod
+    def fingerprint(self, name: str) -> str:
+        """Changes whenever the data set does."""
+
+
+class NoGrocery(GrocerySource):
+    """Six empty data sets, for a warehouse that holds shop data only."""
+
     def read(self, name: str) -> DataFrame:
-        """One of `GROCERY_FILES`, with its declared columns."""
+        return no_rows(self.spark, GROCERY_FILES[name])
+
+    def fingerprint(self, name: str) -> str:
+        return "none"
+
+
+@dataclass(frozen=True)
+class GroceryFolder(GrocerySource):
+    folder: str
+
+    @abstractmethod
+    def path(self, name: str) -> str:
+        """Where the data set of that name lies."""
 
     def fingerprint(self, name: str) -> str:
-        """Changes whenever the data set's files do."""
         return Files(self.spark, self.folder).fingerprint(self.path(name))
 
 
-class GroceryTables(GrocerySource):
+class GroceryTables(GroceryFolder):
     """Parquet tables `grocery_<name>.parquet`, in which both shelf files and both basket files are landed together."""
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{LANDED_IN[name][0]}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        schema, labels = GROCERY_FILES[name], LANDED_IN[name][1]
-        rows = self.spark.read.schema(StructType([*schema, *columns(**dict.fromkeys(labels, TEXT))])).parquet(self.path(name))
+        labels = LANDED_IN[name][1]
+        schema = StructType([*GROCERY_FILES[name], *columns(**dict.fromkeys(labels, TEXT))])
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
         for column, value in labels.items():
             rows = rows.where(F.col(column) == value).drop(column)
         return rows
@@ -69,7 +88,7 @@ class GroceryTables(GrocerySource):
 
 
 @dataclass(frozen=True)
-class GroceryCsv(GrocerySource):
+class GroceryCsv(GroceryFolder):
     """Files or folders of files `<name>.csv` with header lines.
 
     An empty field is null and `""` is empty text. A header or value that does not fit the declared columns fails

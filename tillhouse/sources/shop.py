@@ -24,7 +24,12 @@ DATABASE_LOOKUP_COLUMNS = {
         "phone": "contact_phone",
         "country": "country",
     },
-    "warehouses": {"entity_id": "warehouse_id", "name": "warehouse_name", "location": "location", "capacity": "capacity"},
+    "warehouses": {
+        "entity_id": "warehouse_id",
+        "name": "warehouse_name",
+        "location": "location",
+        "capacity": "capacity",
+    },
     "employees": {
         "entity_id": "employee_id",
         "name": "last_name",
@@ -77,12 +82,26 @@ class ShopExtracts(ShopSource):
             # Polls before the first row that passes the mark can neither be taken nor overrule one that is.
             first = _after(rows, "updated_at", updated_after).agg(F.min("extracted_at")).first()[0]
             rows = rows.limit(0) if first is None else rows.where(F.col("extracted_at") >= timestamp(first))
-        return _after(latest_rows(rows, [table.key], "extracted_at"), "updated_at", updated_after)
+        return _after(latest_rows(rows, table.key, "extracted_at"), "updated_at", updated_after)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/shop_{name}.parquet")
 
 
+@dataclass(frozen=True)
+class SinglePoll(ShopSource):
+    """Another source without its past: the tables as they stand, as if they were first seen at `polled_at`."""
+
+    shop: ShopSource
+    polled_at: datetime
+
+    def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
+        return _after(self.current(table), "extracted_at", after)
+
+    def current(self, table: ShopTable, updated_after: datetime | None = None) -> DataFrame:
+        return self.shop.current(table, updated_after).withColumn("extracted_at", timestamp(self.polled_at))
+
+
 @dataclass(frozen=True)
 class ShopDatabase(ShopSource):
     """The shop's own tables over JDBC, read in up to `connections` id ranges at once and stamped `polled_at`.
@@ -111,9 +130,10 @@ class ShopDatabase(ShopSource):
         return rows.select(*values, "updated_at", timestamp(self.polled_at)).toDF(*table.schema.names)
 
     def _id_ranges(self, name: str, column: str, updated_after: datetime | None) -> dict:
-        """Options that split the wanted rows by id. Spark leaves the outer ranges open and gives nulls to the first."""
+        """Options that split the wanted rows by id. Spark leaves the outer ranges open; the first takes nulls."""
         wanted = "" if updated_after is None else f" WHERE updated_at > TIMESTAMP '{updated_after.isoformat(sep=' ')}'"
-        low, high = self._read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}{wanted}) ids", {}).first()
+        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}{wanted}) ids"
+        low, high = self._read(bounds, {}).first()
         if low is None:
             return {}
         return {"partitionColumn": column, "lowerBound": low, "upperBound": high + 1, "numPartitions": self.connections}
@@ -123,5 +143,12 @@ class ShopDatabase(ShopSource):
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options).load()
 
 
+def open_shop(spark: SparkSession, location: str, polled_at: datetime, **jdbc_options: str) -> ShopSource:
+    """The shop's database if `location` is a JDBC URL, otherwise the extracts in that folder."""
+    if location.startswith("jdbc:"):
+        return ShopDatabase(spark, location, polled_at, options=jdbc_options)
+    return ShopExtracts(spark, location)
+
+
 def _after(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
     return rows if mark is None else rows.where(F.col(column) > timestamp(mark))

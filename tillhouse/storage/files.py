@@ -12,10 +12,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._listing(folder))
@@ -52,6 +49,14 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise FileExistsError(target)
 
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Makes a folder of a new name, which Hadoop removes again when the application ends."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        made = self._path(folder)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return folder
+
     def fingerprint(self, path: str) -> str:
         """A digest of the names, sizes and change times of a file, or of all files below a folder."""
         found, entries = self._fs.listFiles(self._path(path), True), []

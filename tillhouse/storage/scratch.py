@@ -1,22 +1,22 @@
 """Working space that outlives any executor: new folders below `spark.checkpoint.dir`."""
 
 import tempfile
-from functools import cache
 from pathlib import Path
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.storage.files import Files
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in the cluster's shared folder."""
+    """An empty folder that all executors share. It lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = Path(_single_machine_folder().name).as_uri()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+        shared = Path(tempfile.gettempdir()).as_uri()
+    return Files(spark, shared).temporary_folder(shared, f"tillhouse-{purpose}")
 
 
 def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
@@ -27,15 +27,14 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
     return observation.get
 
 
-def materialize(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Computes `rows` once and cuts their lineage. Returns the stored rows and what `write_measured` found."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = f"{new_folder(spark, 'step')}/rows"
     measured = write_measured(rows, folder, **measures)
     return spark.read.schema(rows.schema).parquet(folder), measured
 
 
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    """Stands in for the shared folder in local mode, until this process ends."""
-    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Computes `rows` once and cuts their lineage."""
+    return materialize_measured(rows)[0]

@@ -1,14 +1,14 @@
-"""A Parquet table that can be upserted and replaced while it is being read.
+"""Upserting and replacing a Parquet table while it is being read.
 
-Plain Parquet has no MERGE and no atomic overwrite, so every write goes to a new folder (a *part*) and becomes
-visible when a small commit file lists it:
+Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new folder, a *batch*, which becomes
+visible once a small manifest lists it:
 
-    <table>/parts/<id>/*.parquet
-    <table>/commits/0000000007.json
+    <table>/batches/<id>/*.parquet
+    <table>/manifests/0000000007.json
 
-An upsert writes only its batch. Readers hide the rows that a later part replaces with one anti-join, and parts
-are merged once there are many. Nothing is changed in place or deleted, so a write that stops halfway is never
-seen, and DataFrames that were opened earlier stay valid. A table has one writer at a time.
+An upsert writes only its own rows, and reading leaves out the rows they replace with one anti-join. Nothing is
+changed in place or deleted, so a write that stops halfway is never seen and DataFrames opened earlier stay valid.
+A table has one writer at a time.
 """
 
 import json
@@ -24,12 +24,13 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_key
 from tillhouse.operators.joins import matching, spread_join
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import no_rows, union_all
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import write_measured
 
-MAX_PARTS = 12
-# Merging takes in an older part only if that is at most this many times as large as the newer ones together.
+# A write that leaves more batches than this also rewrites the newest ones as one.
+MAX_BATCHES = 12
+# That rewrite takes in an older batch only if it is at most this many times as large as the newer ones together.
 MERGE_RATIO = 4
 
 
@@ -38,166 +39,179 @@ class MissingTable(KeyError):
 
 
 @dataclass(frozen=True)
-class Part:
+class Batch:
     folder: str
     rows: int
     marks: dict[str, str | None]
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One version of a table. `notes` are the writer's own; each stays until a later commit changes it."""
-
-    version: int = 0
+class Manifest:
+    number: int = 0
+    generation: int = 0
     schema: dict | None = None
-    parts: tuple[Part, ...] = ()
+    batches: Sequence[Batch] = ()
     key: Sequence[str] = ()
     unique: bool = True
     notes: dict = field(default_factory=dict)
 
 
 class Table:
-    """The table at `path`. Writes record the greatest value of each timestamp column named in `marks`."""
+    """The table at `path`, as it stood when this object was made or last wrote to it.
+
+    Every write returns the number of rows written and records the greatest value of each timestamp column named
+    in `marks`. Its keyword arguments are *notes*, which are published together with the rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, marks: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self._marks = marks
         self._files = Files(spark, path)
+        self._manifest = self._newest_manifest()
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The newest commit, or the one with the given number."""
-        name = self._files.last_name(f"{self.path}/commits") if version is None else _commit_name(version)
-        if name is None:
-            return Commit()
-        stored = json.loads(self._files.read_text(f"{self.path}/commits/{name}"))
-        return Commit(**stored | {"parts": tuple(Part(**part) for part in stored["parts"])})
-
+    @property
     def exists(self) -> bool:
-        return self.commit().schema is not None
+        return self._manifest.schema is not None
+
+    @property
+    def generation(self) -> int:
+        """How often the table's whole content has been replaced."""
+        return self._manifest.generation
+
+    @property
+    def notes(self) -> dict:
+        return self._manifest.notes
 
     def mark(self, column: str) -> datetime | None:
         """The high-water mark: the greatest value written to `column`, None if the table has no rows."""
-        return _greatest(self.commit().parts, column)
+        return _greatest(self._manifest.batches, column)
 
-    def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The table's rows, or `only` those whose key starts with one of the given values."""
-        commit = self._readable(version)
-        return self._resolve(commit, commit.parts, only)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or `only` those that hold one of the given ids."""
+        return self._surviving(self._manifest, self._manifest.batches, only)
 
     def read_after(self, column: str, mark: datetime) -> DataFrame:
-        """The rows whose `column` is strictly after `mark`. Parts that end before it are not opened."""
-        commit = self._readable()
-        newer = (i for i, part in enumerate(commit.parts) if (_greatest([part], column) or mark) > mark)
-        parts = commit.parts[next(newer, len(commit.parts)) :]
-        return self._resolve(commit, parts).where(F.col(column) > timestamp(mark))
+        """The rows whose `column` is strictly after `mark`. Batches from before the first such row are not opened."""
+        batches = list(self._manifest.batches)
+        while batches and (_greatest(batches[:1], column) or mark) <= mark:
+            del batches[0]
+        return self._surviving(self._manifest, batches).where(F.col(column) > timestamp(mark))
+
+    def read_nothing(self) -> DataFrame:
+        """The table's columns without any row."""
+        return self._surviving(self._manifest, [])
 
     def replace(self, rows: DataFrame, **notes) -> int:
-        """Makes `rows` the table's whole content. Like the other writes, returns the number of rows written."""
-        return self._add(Commit(self.commit().version), rows, notes)
+        """Makes `rows` the table's whole content."""
+        return self._add(Manifest(generation=self.generation + 1), rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> int:
-        return self._add(self._extendable(rows, (), True), rows, notes)
+        return self._add(self._extended_by(rows, (), unique=False), rows, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
         """Replaces or adds one row per key. Null is a key value like any other."""
-        return self._add(self._extendable(rows, key, True), rows, notes)
+        return self._add(self._extended_by(rows, key, unique=True), rows, notes)
 
     def replace_groups(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
         """Deletes all stored rows that share a key with one of `rows`, then adds them all. Null equals nothing."""
-        return self._add(self._extendable(rows, key, False), rows, notes)
+        return self._add(self._extended_by(rows, key, unique=False), rows, notes)
 
     def drop(self) -> None:
         """Ends the table, if there is one. Its files stay for readers that are under way."""
-        commit = self.commit()
-        if commit.schema is not None:
-            self._publish(Commit(commit.version))
+        if self.exists:
+            self._publish(Manifest(generation=self.generation + 1))
 
     def compact(self) -> None:
-        """Rewrites the table as one part, so that reading needs no join."""
-        commit = self._readable()
-        if len(commit.parts) > 1:
-            self._publish(self._merged(commit, 0))
-
-    def unused_folders(self) -> list[str]:
-        """Parts that the newest version does not need, for a retention job to remove once readers have left."""
-        used = {part.folder for part in self.commit().parts}
-        return [f"{self.path}/parts/{name}" for name in self._files.names(f"{self.path}/parts") if name not in used]
-
-    def _readable(self, version: int | None = None) -> Commit:
-        commit = self.commit(version)
-        if commit.schema is None:
-            raise MissingTable(self.path)
-        return commit
-
-    def _extendable(self, rows: DataFrame, key: Sequence[str], unique: bool) -> Commit:
-        commit = self.commit()
-        if commit.schema is not None:
-            stored, given = StructType.fromJson(commit.schema).simpleString(), rows.schema.simpleString()
-            if stored != given:
-                raise ValueError(f"{self.path} holds {stored}; replace it to store {given}")
-        if len(commit.parts) > 1 and (list(commit.key), commit.unique) != (list(key), unique):
-            raise ValueError(f"{self.path} has been written by key {list(commit.key)}; compact it to change that")
-        return replace(commit, key=list(key), unique=unique)
-
-    def _add(self, commit: Commit, rows: DataFrame, notes: dict) -> int:
-        part = self._write(rows, self._marks)
-        parts = (*commit.parts, part) if part.rows else commit.parts
-        commit = replace(commit, schema=rows.schema.jsonValue(), parts=parts, notes=commit.notes | notes)
-        self._publish(self._merged(commit, _merge_start(parts)) if len(parts) > MAX_PARTS else commit)
-        return part.rows
-
-    def _write(self, rows: DataFrame, marks: Sequence[str]) -> Part:
+        """Rewrites the table as one batch, so that reading needs no join."""
+        if len(self._manifest.batches) > 1:
+            self._publish(self._merged(self._manifest, 0))
+
+    def unused_paths(self) -> list[str]:
+        """What the table no longer needs, for a retention job to remove once readers and writers have left."""
+        used = {_file_name(self._manifest), *(batch.folder for batch in self._manifest.batches)}
+        folders = (f"{self.path}/batches", f"{self.path}/manifests")
+        return [f"{folder}/{name}" for folder in folders for name in self._files.names(folder) if name not in used]
+
+    def _newest_manifest(self) -> Manifest:
+        name = self._files.last_name(f"{self.path}/manifests")
+        if name is None:
+            return Manifest()
+        stored = json.loads(self._files.read_text(f"{self.path}/manifests/{name}"))
+        return Manifest(**stored | {"batches": [Batch(**batch) for batch in stored["batches"]]})
+
+    def _publish(self, manifest: Manifest) -> None:
+        """Fails with FileExistsError if another writer has got there first."""
+        manifest = replace(manifest, number=self._manifest.number + 1)
+        path = f"{self.path}/manifests/{_file_name(manifest)}"
+        self._files.publish_text(path, json.dumps(asdict(manifest)), staging_folder=f"{self.path}/batches")
+        self._manifest = manifest
+
+    def _extended_by(self, rows: DataFrame, key: Sequence[str], unique: bool) -> Manifest:
+        manifest, given = self._manifest, rows.schema.simpleString()
+        if self.exists and (stored := StructType.fromJson(manifest.schema).simpleString()) != given:
+            raise ValueError(f"{self.path} holds {stored}; replace it to store {given}")
+        if len(manifest.batches) > 1 and (list(manifest.key), manifest.unique) != (list(key), unique):
+            raise ValueError(f"{self.path} has been written by key {list(manifest.key)}; compact it to change that")
+        return replace(manifest, key=key, unique=unique)
+
+    def _add(self, manifest: Manifest, rows: DataFrame, notes: dict) -> int:
+        batch = self._write(rows)
+        batches = [*manifest.batches, batch] if batch.rows else manifest.batches
+        manifest = replace(manifest, schema=rows.schema.jsonValue(), batches=batches, notes=manifest.notes | notes)
+        self._publish(self._merged(manifest, _merge_start(batches)) if len(batches) > MAX_BATCHES else manifest)
+        return batch.rows
+
+    def _write(self, rows: DataFrame) -> Batch:
         folder = uuid4().hex
-        greatest = {name: F.max(name).cast("string") for name in marks}
-        measured = write_measured(rows, f"{self.path}/parts/{folder}", **greatest)
-        return Part(folder, measured["rows"], {name: measured[name] for name in marks})
-
-    def _merged(self, commit: Commit, start: int) -> Commit:
-        part = self._write(self._resolve(commit, commit.parts[start:]), list(commit.parts[-1].marks))
-        return replace(commit, parts=(*commit.parts[:start], part))
-
-    def _publish(self, commit: Commit) -> None:
-        """Fails with FileExistsError if another writer has committed since `commit` was read."""
-        commit = replace(commit, version=commit.version + 1)
-        path = f"{self.path}/commits/{_commit_name(commit.version)}"
-        self._files.publish_text(path, json.dumps(asdict(commit)), f"{self.path}/drafts")
-
-    def _resolve(self, commit: Commit, parts: Sequence[Part], only: DataFrame | None = None) -> DataFrame:
-        """The rows of `parts` that no later one of them replaces."""
-        schema = StructType.fromJson(commit.schema)
-
-        def scan(*chosen: Part) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/parts/{part.folder}" for part in chosen))
+        greatest = {name: F.max(name).cast("string") for name in self._marks}
+        measured = write_measured(rows, f"{self.path}/batches/{folder}", **greatest)
+        return Batch(folder, measured["rows"], {name: measured[name] for name in self._marks})
+
+    def _merged(self, manifest: Manifest, start: int) -> Manifest:
+        batch = self._write(self._surviving(manifest, manifest.batches[start:]).hint("rebalance"))
+        return replace(manifest, batches=[*manifest.batches[:start], batch])
+
+    def _surviving(self, manifest: Manifest, batches: Sequence[Batch], only: DataFrame | None = None) -> DataFrame:
+        """The rows of `batches` that no later one of them replaces."""
+        if manifest.schema is None:
+            raise MissingTable(self.path)
+        schema = StructType.fromJson(manifest.schema)
+        if not batches:
+            return no_rows(self.spark, schema)
+        reader, folders = self.spark.read.schema(schema), [f"{self.path}/batches/{batch.folder}" for batch in batches]
+
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else matching(rows, only)
 
-        if not commit.key or len(parts) < 2:
-            return scan(*parts)
-        scans = [scan(part) for part in parts]
-        later_key = [f"_later_{name}" for name in commit.key]
-        earlier = union_all(rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(scans[:-1]))
-        later = union_all(rows.select(*commit.key, F.lit(i)) for i, rows in enumerate(scans[1:], 1))
-        later = later.toDF(*later_key, "_later_part")
-        superseded = F.col("_part") < F.col("_later_part")
-        if commit.unique:
-            kept = earlier.join(later, same_key(commit.key, later_key, nulls_match=True) & superseded, "left_anti")
-        else:
-            last = later.groupBy(*later_key).agg(F.max("_later_part")).toDF(*commit.key, "_later_part")
-            kept = spread_join(earlier, last, commit.key, "left").where(~F.coalesce(superseded, F.lit(False)))
-        return kept.select(*schema.names).unionByName(scans[-1])
+        if not manifest.key or len(batches) == 1:
+            return wanted(reader.parquet(*folders))
+        scans = [reader.parquet(folder).withColumn("_batch", F.lit(i)) for i, folder in enumerate(folders)]
+        rows, later = wanted(union_all(scans)), wanted(union_all(scans[1:]))
+        return _without_replaced(rows, later, manifest.key, manifest.unique).select(*schema.names)
+
+
+def _without_replaced(rows: DataFrame, later: DataFrame, key: Sequence[str], unique: bool) -> DataFrame:
+    is_replaced = F.col("_batch") < F.col("_later_batch")
+    if unique:
+        later_key = [f"_later_{name}" for name in key]
+        later = later.select(*key, "_batch").toDF(*later_key, "_later_batch")
+        return rows.join(later, same_key(key, later_key) & is_replaced, "left_anti")
+    last = later.groupBy(*key).agg(F.max("_batch").alias("_later_batch"))
+    return spread_join(rows, last, key, "left").where(~is_replaced.eqNullSafe(True))
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _file_name(manifest: Manifest) -> str:
+    return f"{manifest.number:010d}.json"
 
 
-def _greatest(parts: Sequence[Part], column: str) -> datetime | None:
-    return max((datetime.fromisoformat(part.marks[column]) for part in parts if part.marks[column]), default=None)
+def _greatest(batches: Sequence[Batch], column: str) -> datetime | None:
+    return max((datetime.fromisoformat(batch.marks[column]) for batch in batches if batch.marks[column]), default=None)
 
 
-def _merge_start(parts: Sequence[Part]) -> int:
-    """Where the parts begin that are worth merging: a large old part is not rewritten for a few new rows."""
-    start = len(parts) - 2
-    while start > 0 and parts[start - 1].rows <= MERGE_RATIO * sum(part.rows for part in parts[start:]):
+def _merge_start(batches: Sequence[Batch]) -> int:
+    """Where the batches begin that are worth rewriting: a large old one is not rewritten for a few new rows."""
+    start = len(batches) - 2
+    while start > 0 and batches[start - 1].rows <= MERGE_RATIO * sum(batch.rows for batch in batches[start:]):
         start -= 1
     return start

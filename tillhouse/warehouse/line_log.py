@@ -1,0 +1,29 @@
+"""An append-only bronze table of order lines.
+
+The keyed bronze table trusts the shop's `updated_at` and replaces lines by order and product. This one goes by
+the time of extraction and replaces nothing, so it keeps every line that the shop has ever delivered.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import timestamp
+from tillhouse.plans import bronze
+from tillhouse.sources.schemas import ORDER_ITEMS
+from tillhouse.sources.shop import ShopExtracts
+from tillhouse.storage.table import Table
+
+
+def append_new_lines(table: Table, shop: ShopExtracts, at: datetime) -> int:
+    """Appends the lines extracted since the last call and returns their number.
+
+    How far the log reaches is published together with the lines, so a retried run adds none of them twice.
+    """
+    reached = table.notes.get("extracted_through")
+    lines = shop.extracts(ORDER_ITEMS, after=datetime.fromisoformat(reached) if reached else None)
+    newest = lines.agg(F.max("extracted_at")).first()[0]
+    if newest is None:
+        return 0 if table.exists else table.append(bronze.shop_rows(ORDER_ITEMS, lines, at))
+    rows = bronze.shop_rows(ORDER_ITEMS, lines.where(F.col("extracted_at") <= timestamp(newest)), at)
+    return table.append(rows, extracted_through=newest.isoformat())
