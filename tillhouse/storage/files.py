@@ -15,15 +15,12 @@ class Files:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._listing(folder))
+        return [status.getPath().getName() for status in self._sorted_listing(folder)]
 
     def last_name(self, folder: str) -> str | None:
         """The name that sorts last in a folder, found without fetching the others."""
-        listing = self._listing(folder)
-        if not len(listing):
-            return None
-        getattr(self._jvm, "java.util.Arrays").sort(listing)
-        return listing[-1].getPath().getName()
+        listing = self._sorted_listing(folder)
+        return listing[-1].getPath().getName() if listing else None
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -65,6 +62,5 @@ class Files:
             entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
         return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
 
-    def _listing(self, folder: str):
-        location = self._path(folder)
-        return self._fs.listStatus(location) if self._fs.exists(location) else []
+    def _sorted_listing(self, folder: str):
+        return self._fs.globStatus(self._path(f"{folder}/*")) or []
