@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # The work on a basket with more frequent items than this is divided among tasks, in strips of this width.
@@ -30,7 +31,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, min_support: Fraction) ->
     strips = contents.select("basket", F.sort_array("items").alias("items"), starts)
     if (largest or 0) > STRIP_WIDTH:
         # A fixed number of partitions, because these few bytes stand for much work and must not be coalesced.
-        strips = strips.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket", "start")
+        strips = strips.repartition(shuffle_partitions(lines), "basket", "start")
     firsts = strips.select("items", "start", F.posexplode(F.slice("items", "start", STRIP_WIDTH)).alias("step", "a"))
     later_items = F.slice("items", F.col("start") + F.col("step") + 1, F.size("items"))
     pairs = firsts.select("a", F.explode(later_items).alias("b")).groupBy("a", "b").agg(F.count("*").alias("baskets"))

@@ -9,7 +9,12 @@ from tillhouse.operators.sequences import Timeline, along_timelines
 
 
 def state_changes(
-    rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str | None = None
+    rows: DataFrame,
+    key: str,
+    time: str,
+    tracked: Sequence[str],
+    position: str | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that are their key's first or differ from the previous one in a tracked column.
 
@@ -25,17 +30,15 @@ def state_changes(
         changes = timeline.with_next(changes, "successor", F.struct(time, *tracked))
         return timeline.with_position(changes, position) if position else changes
 
-    return along_timelines(rows, [key], [time], keep_changes)
+    return along_timelines(rows, [key], [time], keep_changes, skewed_like)
 
 
-def find_versions(
-    rows: DataFrame, key: str, time: str, tracked: Sequence[str], position: str | None = None
-) -> DataFrame:
-    """One row per version, with the values of the row that opened it.
+def find_versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str], **options) -> DataFrame:
+    """One row per version, with the values of the row that opened it. The options are those of `state_changes`.
 
     `time` becomes `valid_from`; `valid_to` is the start of the next version, null for the open one.
     """
-    changes = state_changes(rows, key, time, tracked, position).withColumn("valid_to", F.col("successor")[time])
+    changes = state_changes(rows, key, time, tracked, **options).withColumn("valid_to", F.col("successor")[time])
     return changes.drop("successor").withColumnRenamed(time, "valid_from")
 
 
@@ -46,5 +49,5 @@ def extend_versions(stored: DataFrame, rows: DataFrame, key: str, time: str, tra
     """
     still_open = stored.where(F.col("valid_to").isNull()).withColumnRenamed("valid_from", time).select(*rows.columns)
     observed = still_open.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-    versions = find_versions(observed, key, time, tracked)
+    versions = find_versions(observed, key, time, tracked, skewed_like=rows)
     return versions.where(F.col("_new") | F.col("valid_to").isNotNull()).drop("_new")

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here one side usually
-comes from an aggregate or a window on the join key, so hot keys are salted explicitly. Whether a side is small
-enough to broadcast is left to Spark, which knows its size.
+comes from an aggregate or a window on the join key, so hot keys are salted explicitly. A side is broadcast only
+after its size has been checked, and never if `spark.sql.autoBroadcastJoinThreshold` turns broadcasts off.
 """
 
 from collections.abc import Sequence
@@ -10,21 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import hot_key_test, is_small
+from tillhouse.operators.skew import hot_key_test, input_bytes, is_small, shuffle_partitions
 
-# About 50 MB as a hash table of ids.
-MAX_BROADCAST_IDS = 2_000_000
+# As a hash table, about 50 MB of ids or 150 MB of hashed keys.
+MAX_BROADCAST_KEYS = 1_500_000
 
 
 def spread_join(
     many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    """Inner or left join of rows whose key may be hot (`many`) to at most one row per key (`one`).
+    """Inner or left join of rows whose key may be hot (`many`) to one or a few rows per key (`one`).
 
-    Hot keys are looked for in `many`, or in `skewed_like` if that has the same ones and is cheaper to read.
+    `one` is broadcast if all that it is computed from fits Spark's threshold. Otherwise both sides are shuffled.
     """
     key = [key] if isinstance(key, str) else list(key)
-    is_hot = hot_key_test(many if skewed_like is None else skewed_like, key)
+    if input_bytes(one) <= _broadcast_threshold(one):
+        return many.join(F.broadcast(one), key, how)
+    is_hot = hot_key_test(many, key, skewed_like)
     return many.join(one, key, how) if is_hot is None else _salted_join(many, one, key, how, is_hot)
 
 
@@ -47,17 +49,25 @@ def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
     (name,) = ids.columns
     if is_small(rows):
         return rows.join(ids, name, "left_semi").select(*rows.columns)
-    ids = ids.distinct()
     count, low, high = ids.agg(F.count(name), F.min(name), F.max(name)).first()
     in_range = rows.where(F.col(name).between(low, high))
-    if count <= MAX_BROADCAST_IDS:
-        return in_range.join(F.broadcast(ids), name, "left_semi").select(*rows.columns)
-    return spread_join(in_range, ids, name).select(*rows.columns)
+    if few_keys(ids, count):
+        return in_range.join(F.broadcast(ids.dropna()), name, "left_semi").select(*rows.columns)
+    return spread_join(in_range, ids.distinct(), name).select(*rows.columns)
+
+
+def few_keys(keys: DataFrame, count: int) -> bool:
+    """Whether `keys`, of which there are known to be at most `count`, may be broadcast."""
+    return count <= MAX_BROADCAST_KEYS and _broadcast_threshold(keys) >= 0
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str, is_hot: Column) -> DataFrame:
     """Deals the rows of hot keys over all shuffle partitions and gives each of those a copy of their partner."""
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(many)
     # A retried task repeats this salt. The input partition in it separates even identical rows.
     salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), salts)
     salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

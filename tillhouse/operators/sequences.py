@@ -11,9 +11,12 @@ from tillhouse.operators.skew import hot_key_test
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Each key's row with the greatest `time`. It is an aggregate, so a task sends at most one row per key."""
-    values = [F.max_by(name, time).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*values).select(*rows.columns)
+    """Each key's row with the greatest `time`.
+
+    Spark applies a limit on `row_number` before the shuffle too, so a task sends one row per key, however hot.
+    """
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,11 @@ class SlicedTimeline(Timeline):
 
 
 def along_timelines(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], work: Callable[[DataFrame, Timeline], DataFrame]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[DataFrame, Timeline], DataFrame],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Applies `work` to all rows: with a plain timeline for ordinary keys and a sliced one for hot keys.
 
@@ -87,7 +94,7 @@ def along_timelines(
     """
     if not key:
         return work(rows, SlicedTimeline(key, order))
-    is_hot = hot_key_test(rows, key)
+    is_hot = hot_key_test(rows, key, skewed_like)
     if is_hot is None:
         return work(rows, Timeline(key, order))
     ordinary = work(rows.where(~is_hot), Timeline(key, order))

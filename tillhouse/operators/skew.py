@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
-MIN_BYTES = 24 * 1024 * 1024
+MIN_BYTES = 16 * 1024 * 1024
 # A key at the threshold shows up about this often in the estimate, which puts its error near 10%.
 PROBES_PER_HOT_KEY = 100
 # Keys beyond the most frequent thousand hold under 0.1% of the rows each and take the ordinary way.
@@ -30,13 +30,30 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(rows.sparkSession.conf.get("spark.tillhouse.skew.minBytes", str(MIN_BYTES)))
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of `key` in `rows`, null included; None if there are none."""
-    if is_small(rows):
+def hot_key_test(rows: DataFrame, key: Sequence[str], skewed_like: DataFrame | None = None) -> Column | None:
+    """A condition that holds for the hot values of `key` in `rows`, null included; None if there are none.
+
+    It costs one scan of the key. Where `rows` take a shuffle to compute, `skewed_like` names the stored rows that
+    they come from, which are examined instead.
+    """
+    examined = rows if skewed_like is None else skewed_like
+    if is_small(examined):
         return None
     hot_rows = int(rows.sparkSession.conf.get("spark.tillhouse.skew.hotRows", str(HOT_ROWS)))
     fraction = min(1.0, PROBES_PER_HOT_KEY / hot_rows)
     fingerprint = F.xxhash64(*key)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+    counts = examined.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
     hot = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+
+
+def clustered_by(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Partitions rows by `key`, so that all later aggregates and joins whose keys include it share one shuffle.
+
+    If a value of the key is hot the rows stay as they are, and each aggregate shrinks them before its own shuffle.
+    """
+    return rows.repartition(key) if hot_key_test(rows, [key], skewed_like) is None else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

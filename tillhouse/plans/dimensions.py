@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import CALENDAR_END, CALENDAR_START, GROCERY, NOT_APPLICABLE, SHOP, UNKNOWN
 from tillhouse.functions.dates import date_key, day
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.text import display_name, loyalty_tier
+from tillhouse.operators.joins import spread_join
 
 
 def customers(shop_customers: DataFrame, grocery_orders: DataFrame) -> DataFrame:
@@ -45,30 +46,27 @@ def products(
     aisles: DataFrame,
 ) -> DataFrame:
     """Products of both sources. A grocery department counts as a category and an aisle as a sub-category."""
-    shop = (
-        shop_products.join(_names(categories, "entity_id", "category"), "category_id", "left")
-        .join(_names(shop_suppliers, "entity_id", "supplier"), "supplier_id", "left")
-        .select(
-            *_product_identity(SHOP),
-            display_name("category").alias("category_name"),
-            F.lit(NOT_APPLICABLE).alias("sub_category_name"),
-            display_name("supplier").alias("supplier_name"),
-            F.col("price").alias("current_price"),
-        )
+    shop = _with_names(shop_products, "entity_id", category=categories, supplier=shop_suppliers).select(
+        *_product_identity(SHOP),
+        display_name("category").alias("category_name"),
+        F.lit(NOT_APPLICABLE).alias("sub_category_name"),
+        display_name("supplier").alias("supplier_name"),
+        F.col("price").alias("current_price"),
     )
-    grocery = (
-        grocery_products.join(_names(departments, "shelf_id", "department"), "department_id", "left")
-        .join(_names(aisles, "shelf_id", "aisle"), "aisle_id", "left")
-        .select(
-            *_product_identity(GROCERY),
-            display_name("department").alias("category_name"),
-            display_name("aisle").alias("sub_category_name"),
-            F.lit(NOT_APPLICABLE).alias("supplier_name"),
-        )
+    grocery = with_shelves(grocery_products, departments, aisles).select(
+        *_product_identity(GROCERY),
+        display_name("department").alias("category_name"),
+        display_name("aisle").alias("sub_category_name"),
+        F.lit(NOT_APPLICABLE).alias("supplier_name"),
     )
     return shop.unionByName(grocery, allowMissingColumns=True)
 
 
+def with_shelves(grocery_products: DataFrame, departments: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Adds the raw names of each grocery product's `department` and `aisle`."""
+    return _with_names(grocery_products, "shelf_id", department=departments, aisle=aisles)
+
+
 def suppliers(rows: DataFrame) -> DataFrame:
     return rows.select(
         *_lookup_identity("supplier"),
@@ -114,11 +112,14 @@ def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
     )
 
 
-def _names(lookup: DataFrame, id_column: str, role: str) -> DataFrame:
-    return lookup.select(F.col(id_column).alias(f"{role}_id"), F.col("name").alias(role))
+def _with_names(rows: DataFrame, id_column: str, **lookups: DataFrame) -> DataFrame:
+    """Adds a column for each role, with the name that its lookup gives to the row's `<role>_id`."""
+    for role, lookup in lookups.items():
+        rows = spread_join(rows, lookup.select(id_column, "name").toDF(f"{role}_id", role), f"{role}_id", "left")
+    return rows
 
 
-def _product_identity(source: str) -> list:
+def _product_identity(source: str) -> list[Column | str]:
     return [
         surrogate_key(source, "product_id").alias("product_sk"),
         "_source_system",
@@ -127,7 +128,7 @@ def _product_identity(source: str) -> list:
     ]
 
 
-def _lookup_identity(entity: str) -> list:
+def _lookup_identity(entity: str) -> list[Column | str]:
     return [
         surrogate_key(SHOP, "entity_id").alias(f"{entity}_sk"),
         "_source_system",

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import date_key, timestamp
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.plans.snapshots import open_versions
+from tillhouse.sources.schemas import BASKET_LINE
 
 
 def orders(shop_orders: DataFrame, grocery_orders: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def orders(shop_orders: DataFrame, grocery_orders: DataFrame) -> DataFrame:
 def order_items(shop_lines: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
     """One row per source, order and product. A grocery line stands for one unit and has no price."""
     shop = combine_lines(shop_lines).select(*_item_identity(SHOP), "quantity", "unit_price", "total_price")
-    grocery = basket_lines(prior_lines, train_lines).select(
+    basket_lines = prior_lines.unionByName(train_lines).select(*BASKET_LINE.names)
+    grocery = basket_lines.distinct().select(
         *_item_identity(GROCERY),
         F.lit(1).cast("bigint").alias("quantity"),
         "add_to_cart_order",
@@ -59,12 +61,6 @@ def combine_lines(shop_lines: DataFrame) -> DataFrame:
     )
 
 
-def basket_lines(prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
-    """The grocery lines of both files, without those that were loaded twice."""
-    lines = prior_lines.unionByName(train_lines)
-    return lines.select("order_id", "product_id", "add_to_cart_order", "reordered").distinct()
-
-
 def payments(versions: DataFrame) -> DataFrame:
     return open_versions(versions).select(
         *_keys("payment", "order"),

@@ -89,7 +89,7 @@ def fulfillment_times(order_history: DataFrame, shipments: DataFrame, warehouses
     origins = shipments.select("natural_order_id", "natural_warehouse_id")
     names = warehouses.select("natural_warehouse_id", "warehouse_sk", "warehouse_name")
     records = fan_out(order_milestones(order_history), origins, "natural_order_id")
-    return records.join(names, "natural_warehouse_id", "left").select(
+    return spread_join(records, names, "natural_warehouse_id", "left", skewed_like=origins).select(
         surrogate_key(SHOP, "natural_order_id").alias("order_sk"),
         "natural_order_id",
         F.lit(SHOP).alias("_source_system"),
@@ -213,12 +213,9 @@ def sales_by_category(
     """Monthly shop sales per product category, with exact order counts."""
     period, category = ["year", "quarter", "month"], ["category_name", "sub_category_name"]
     returned = approved(returns).select("order_sk").distinct().withColumn("returned", F.lit(True))
-    dated_orders = (
-        from_shop(orders)
-        .join(calendar, "date_id")
-        .select("order_sk", *period)
-        .join(returned, "order_sk", "left")
-    )
+    orders = from_shop(orders).select("order_sk", "date_id")
+    dated_orders = spread_join(orders, calendar.select("date_id", *period), "date_id").drop("date_id")
+    dated_orders = dated_orders.join(returned, "order_sk", "left")
     items = from_shop(items).select("order_sk", "product_sk", "quantity", "total_price")
     categorised = spread_join(items, from_shop(products).select("product_sk", *category), "product_sk")
     sold = spread_join(categorised.drop("product_sk"), dated_orders, "order_sk", skewed_like=items)

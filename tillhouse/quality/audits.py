@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import Tables
 from tillhouse.functions.dates import date_key, elapsed_seconds, in_hours, timestamp
-from tillhouse.operators.sequences import latest_rows
-from tillhouse.operators.sets import labelled_union, union_all
+from tillhouse.operators.sets import labelled_union
 from tillhouse.plans.snapshots import open_versions
 from tillhouse.quality.checks import ERROR, PASS, WARN, missing_references
 from tillhouse.sources.schemas import (
@@ -23,6 +22,7 @@ from tillhouse.sources.schemas import (
     RETURNS,
     SHIPMENTS,
     SHOP_TABLES,
+    VERSIONED,
     WAREHOUSES,
     ShopTable,
 )
@@ -51,6 +51,16 @@ FRESHNESS_LIMITS = (
 
 RECONCILED = (ORDERS, PAYMENTS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
 
+# The references that each shop table makes, and how bad it is if one points at nothing.
+REFERENCES = {
+    "order_items": {"order_id": WARN, "product_id": WARN},
+    "orders": {"date_id": WARN},
+    "payments": {"order_id": WARN},
+    "shipments": {"order_id": WARN, "warehouse_id": ERROR},
+    "returns": {"order_id": ERROR},
+    "employees": {"warehouse_id": ERROR},
+}
+
 
 def freshness(shop: ShopSource, now: datetime, limits: Sequence[FreshnessLimit] = FRESHNESS_LIMITS) -> DataFrame:
     """The age of each monitored table's newest record and its status. A table without any is in error."""
@@ -78,14 +88,15 @@ def missed_by_mark(shop: ShopSource, mark: datetime) -> DataFrame:
 
 def pending_records(shop: ShopSource, table: ShopTable, mark: datetime) -> DataFrame:
     """The current rows that were extracted after the mark and are new, or differ from what was known by then."""
-    recent = shop.extracts(table, after=mark)
     if table.key is None:
-        return recent
-    values = F.struct(*table.values.names)
-    earlier = shop.extracts(table).where(F.col("extracted_at") <= timestamp(mark))
-    known = latest_rows(earlier, table.key, "extracted_at").select(table.key, values.alias("known"))
-    compared = latest_rows(recent, table.key, "extracted_at").join(known, table.key, "left")
-    return compared.where(~values.eqNullSafe(F.col("known"))).drop("known")
+        return shop.extracts(table, after=mark)
+    extracted_at = F.col("extracted_at")
+    both = shop.extracts(table).groupBy(table.key).agg(
+        F.max_by(F.struct(*table.values.names), F.when(extracted_at <= timestamp(mark), extracted_at)).alias("known"),
+        F.max_by(F.struct(*table.schema.names), extracted_at).alias("current"),
+    )
+    compared = both.select("known", "current.*")
+    return compared.where(~F.struct(*table.values.names).eqNullSafe(F.col("known"))).drop("known")
 
 
 def row_counts(shop: ShopSource, tables: Tables, reconciled: Sequence[ShopTable] = RECONCILED) -> DataFrame:
@@ -107,35 +118,23 @@ def row_counts(shop: ShopSource, tables: Tables, reconciled: Sequence[ShopTable]
 
 def dangling_references(shop: ShopSource, tables: Tables) -> DataFrame:
     """Ids and days that bronze rows refer to but that do not exist, under the names that the shop's staff know."""
-    items = tables["bronze_order_items"].select("order_id", "product_id").distinct()
-    orders, payments, shipments, returns = (
-        open_versions(tables[f"bronze_{table.name}"]) for table in (ORDERS, PAYMENTS, SHIPMENTS, RETURNS)
+    children = {table.name: open_versions(tables[f"bronze_{table.name}"]) for table in VERSIONED}
+    children["orders"] = children["orders"].withColumn("date_id", date_key("order_created_at"))
+    children["order_items"] = tables["bronze_order_items"].select("order_id", "product_id").distinct()
+    children["employees"] = tables["bronze_employees"]
+    parents = {
+        "order_id": shop.extracts(ORDERS).select("order_id"),
+        "product_id": shop.extracts(PRODUCTS).select("product_id"),
+        "warehouse_id": shop.extracts(WAREHOUSES).select("entity_id"),
+        "date_id": tables["dim_date"].select("date_id"),
+    }
+    missing = missing_references(
+        labelled_union("model", {model: _references(rows, REFERENCES[model]) for model, rows in children.items()}),
+        labelled_union("column_name", {column: ids.toDF("missing_value") for column, ids in parents.items()}),
     )
-    to_orders = [
-        _references("order_items", items, "order_id", WARN),
-        _references("payments", payments, "order_id", WARN),
-        _references("shipments", shipments, "order_id", WARN),
-        _references("returns", returns, "order_id", ERROR),
-    ]
-    to_warehouses = [
-        _references("shipments", shipments, "warehouse_id", ERROR),
-        _references("employees", tables["bronze_employees"], "warehouse_id", ERROR),
-    ]
-    to_products = _references("order_items", items, "product_id", WARN)
-    to_days = _references("orders", orders, "date_id", WARN, date_key("order_created_at"))
-    missing = [
-        missing_references(union_all(to_orders), shop.extracts(ORDERS).select("order_id")),
-        missing_references(union_all(to_warehouses), shop.extracts(WAREHOUSES).select("entity_id")),
-        missing_references(to_products, shop.extracts(PRODUCTS).select("product_id")),
-        missing_references(to_days, tables["dim_date"].select("date_id")),
-    ]
-    return union_all(missing).select("model", "column_name", "missing_value", "n_records", "severity")
+    return missing.select("model", "column_name", "missing_value", "n_records", "severity")
 
 
-def _references(model: str, rows: DataFrame, column: str, severity: str, value: Column | None = None) -> DataFrame:
-    return rows.select(
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(severity).alias("severity"),
-        (F.col(column) if value is None else value).cast("bigint").alias("missing_value"),
-    )
+def _references(rows: DataFrame, severities: dict[str, str]) -> DataFrame:
+    cells = ", ".join(f"'{column}', bigint({column}), '{severity}'" for column, severity in severities.items())
+    return rows.selectExpr(f"stack({len(severities)}, {cells}) AS (column_name, missing_value, severity)")

@@ -160,7 +160,8 @@ class Relationship(Check):
     name, weight = "relationships", "n_records"
 
     def _find(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return missing_references(rows.select(self.column), tables[self.to].select(self.field or self.column))
+        known = tables[self.to].select(self.field or self.column).toDF(self.column)
+        return missing_references(rows.select(self.column), known)
 
 
 @dataclass(frozen=True)
@@ -216,13 +217,12 @@ class Assertion(Check):
 
 
 def missing_references(references: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of `references` whose last column is neither null nor among `known`, with `n_records`.
+    """The distinct `references` that have neither a null nor a match in the columns of `known`, with `n_records`.
 
     Counting comes before the join, so a value that very many rows refer to is looked up once.
     """
-    value = references.columns[-1]
-    counts = references.dropna(subset=value).groupBy(*references.columns).agg(F.count("*").alias("n_records"))
-    return counts.join(known.toDF(value).distinct(), value, "left_anti").select(*counts.columns)
+    counts = references.dropna(subset=known.columns).groupBy(*references.columns).agg(F.count("*").alias("n_records"))
+    return counts.join(known.distinct(), known.columns, "left_anti").select(*counts.columns)
 
 
 def _sql(value: Literal | None) -> str:

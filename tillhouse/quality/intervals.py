@@ -6,16 +6,22 @@ from operator import eq, le, lt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sequences import along_timelines
+from tillhouse.operators.sequences import Timeline, along_timelines
 
 # Under each rule for gaps, how the end of a range must compare with the start of the next.
 GAP_RULES = {"allowed": le, "not_allowed": eq, "required": lt}
 
 
-def with_successors(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+def with_successors(
+    rows: DataFrame, key: Sequence[str], start: str, end: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """The key and bounds of each range in time, and `next_start` of the key's next. Null bounds make no range."""
-    ranges = rows.select(*key, start, end).dropna(subset=[start, end])
-    return along_timelines(ranges, key, [start, end], lambda part, line: line.with_next(part, "next_start", F.col(start)))
+
+    def look_ahead(ranges: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_next(ranges, "next_start", F.col(start))
+
+    bounded = rows.select(*key, start, end).dropna(subset=[start, end])
+    return along_timelines(bounded, key, [start, end], look_ahead, skewed_like)
 
 
 def breaks_rule(start: str, end: str, gaps: str) -> Column:

@@ -19,7 +19,7 @@ from tillhouse.quality.intervals import GAP_RULES, breaks_rule, date_gaps, with_
 from tillhouse.quality.suite import offending_values, run_checks
 from tillhouse.sources import Sources
 from tillhouse.sources.grocery import GroceryTables
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_TABLES, VERSIONED
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_TABLES, VERSIONED, ShopTable
 from tillhouse.sources.shop import ShopExtracts
 from tillhouse.warehouse import Preview, Warehouse
 from tillhouse.warehouse.catalog import GOLD, HISTORY_FACTS, MODELS, names
@@ -211,10 +211,16 @@ def _ranges(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ranges of the four event logs, and those that the shop has ever stated for a customer or a product."""
     tables, shop = _shop(spark, folder), ShopExtracts(spark, folder)
     bounds = ("valid_from", "valid_to")
-    logged = {t.name: tables[HISTORY_FACTS[t.name]].select(f"natural_{t.key}", *bounds) for t in VERSIONED}
-    stated = {t.name: shop.extracts(t).select(t.key, *bounds).distinct() for t in (CUSTOMERS, PRODUCTS)}
-    ranges = (logged | stated).items()
-    return {model: with_successors(rows.toDF("id", *bounds), ["id"], *bounds) for model, rows in ranges}
+
+    def ranges(table: ShopTable) -> DataFrame:
+        extracts = shop.extracts(table).withColumnRenamed(table.key, "id")
+        if table.tracked:
+            rows = tables[HISTORY_FACTS[table.name]].withColumnRenamed(f"natural_{table.key}", "id")
+        else:
+            rows = extracts.select("id", *bounds).distinct()
+        return with_successors(rows, ["id"], *bounds, skewed_like=extracts)
+
+    return {table.name: ranges(table) for table in (*VERSIONED, CUSTOMERS, PRODUCTS)}
 
 
 def _in_source_terms(results: DataFrame) -> DataFrame:

@@ -15,66 +15,57 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
 from tillhouse.domain import Tables
-from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sets import literal_rows, union_all
-from tillhouse.quality.checks import ERROR, PASS, WARN, Check, RowRule, ValueRule
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.quality.checks import ERROR, PASS, Check, RowRule, ValueRule
 from tillhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+SUMMARY = "model string, column_name string, check_name string, severity string, failures bigint, status string"
+
 
 @dataclass(frozen=True)
 class Outcome:
-    """The stored summary of a suite, and how many of its checks ended in each bad status."""
+    """The `summary` of a suite, with one row per check, and the checks that `failed`, whatever their severity."""
 
     summary: DataFrame
-    errors: int
-    warnings: int
+    failed: Sequence[Check]
 
     @property
     def passed(self) -> bool:
-        """Warnings do not count."""
-        return self.errors == 0
+        """Whether no check ended in error. Warnings do not count."""
+        return all(check.severity != ERROR for check in self.failed)
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> Outcome:
     """Runs all checks, whatever fails. It is up to the caller what to do about errors."""
-    statuses = {status: F.count_if(F.col("status") == status) for status in (ERROR, WARN)}
-    summary, counts = materialize_measured(summarize(tables, checks), **statuses)
-    level = logging.WARNING if counts[ERROR] else logging.INFO
-    log.log(level, "Of %d checks, %d ended in error and %d in a warning", len(checks), counts[ERROR], counts[WARN])
-    return Outcome(summary, counts[ERROR], counts[WARN])
-
-
-def summarize(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: model, column_name, check_name, severity, failures and status."""
-    rules = {number: check for number, check in enumerate(checks) if isinstance(check, RowRule | ValueRule)}
-    found = [
-        check.failing_rows(tables).selectExpr(f"{number} AS number", f"bigint({check.weight}) AS failures")
-        for number, check in enumerate(checks)
-        if number not in rules
-    ]
-    if rules:
-        found.append(_offences(tables, rules).selectExpr("number", "if(value IS NULL, n_records, 1) AS failures"))
-    counts = union_all(found).groupBy("number").agg(F.sum("failures").alias("failures"))
-    failures = F.least(or_zero("failures"), "limit")
-    results = _described(counts.sparkSession, checks).join(counts, "number", "left")
-    return results.select(
-        "model",
-        "column_name",
-        "check_name",
-        "severity",
-        failures.alias("failures"),
-        F.when(failures == 0, PASS).otherwise(F.col("severity")).alias("status"),
-    )
+    if not checks:
+        raise ValueError("There are no checks to run.")
+    counted = _failure_counts(tables, checks)
+    # At most one row per check.
+    counts, results, failed = dict(counted.collect()), [], []
+    for number, check in enumerate(checks):
+        failures = counts.get(number, 0) if check.limit is None else min(counts.get(number, 0), check.limit)
+        status = check.severity if failures else PASS
+        results.append((check.model, check.column, check.name, check.severity, failures, status))
+        if failures:
+            failed.append(check)
+    errors = sum(check.severity == ERROR for check in failed)
+    level = logging.WARNING if errors else logging.INFO
+    log.log(level, "Of %d checks, %d ended in error and %d in a warning", len(checks), errors, len(failed) - errors)
+    return Outcome(literal_rows(counted.sparkSession, results, SUMMARY), failed)
 
 
 def offending_values(tables: Tables, checks: Sequence[ValueRule]) -> DataFrame:
     """One row per check and failing value: model, column_name, value as text, n_records and severity."""
     found = _offences(tables, dict(enumerate(checks)))
-    described = found.join(_described(found.sparkSession, checks), "number")
-    return described.select("model", "column_name", "value", "n_records", "severity")
+    described = literal_rows(
+        found.sparkSession,
+        [(number, check.model, check.column, check.severity) for number, check in enumerate(checks)],
+        "number int, model string, column_name string, severity string",
+    )
+    return spread_join(found, described, "number").select("model", "column_name", "value", "n_records", "severity")
 
 
 def store_failing_rows(spark: SparkSession, tables: Tables, checks: Sequence[Check], folder: str) -> dict[str, int]:
@@ -88,6 +79,19 @@ def store_failing_rows(spark: SparkSession, tables: Tables, checks: Sequence[Che
     return dict(run_all(spark, store, [check for check in checks if check.store_failures]))
 
 
+def _failure_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """The `number` of each failing check in the list, and its `failures`."""
+    rules = {number: check for number, check in enumerate(checks) if isinstance(check, RowRule | ValueRule)}
+    found = [
+        check.failing_rows(tables).selectExpr(f"{number} AS number", f"bigint({check.weight}) AS failures")
+        for number, check in enumerate(checks)
+        if number not in rules
+    ]
+    if rules:
+        found.append(_offences(tables, rules).selectExpr("number", "if(value IS NULL, n_records, 1) AS failures"))
+    return union_all(found).groupBy("number").agg(F.sum("failures").alias("failures"))
+
+
 def _offences(tables: Tables, rules: dict[int, RowRule | ValueRule]) -> DataFrame:
     """Counts what fails: a value rule's rows by value, and a row rule's all together under a null value."""
     cases = defaultdict(list)
@@ -108,11 +112,3 @@ def _case(rule: RowRule | ValueRule) -> tuple[str, str, int]:
         return f"({rule.where}) AND ({rule.violation})", "string(NULL)", 0
     text = f"string({rule.column})" if len(rule.columns) == 1 else f"to_json(struct({rule.column}))"
     return f"({rule.where}) AND ({rule.suspect})", f"coalesce({text}, 'null')", rule.tolerated
-
-
-def _described(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    return literal_rows(
-        spark,
-        [(number, c.model, c.column, c.name, c.severity, c.limit) for number, c in enumerate(checks)],
-        "number int, model string, column_name string, check_name string, severity string, limit bigint",
-    )

@@ -1,4 +1,4 @@
-"""Customer reports: the value of each segment, learned segments, and accounts that belong together."""
+"""Customer reports: the value of each segment, retention, learned segments, and accounts that belong together."""
 
 from datetime import date
 
@@ -14,7 +14,8 @@ from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ranks import with_equal_groups
 from tillhouse.plans.snapshots import open_versions
-from tillhouse.storage.scratch import materialize_measured
+from tillhouse.reports.sales import dated_orders
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 RFM_MEASURES = ("recency", "frequency", "monetary")
 
@@ -37,6 +38,25 @@ def segment_overview(tables: Tables) -> DataFrame:
     return cells.select("level", *cells.drop("level").columns, share.alias("customer_share"))
 
 
+def cohort_retention(tables: Tables) -> DataFrame:
+    """Of the customers who first ordered in a month: how many ordered in each later month, and for how much."""
+    monthly = (
+        dated_orders(tables)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("full_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+    )
+    # The months of the calendar bound both windows, even for the guest account.
+    cohort = F.min("month_start").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (
+        monthly.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", F.months_between("month_start", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"), total("revenue").alias("revenue"))
+        .withColumn("retention", ratio(F.col("customers"), cohort_size))
+    )
+
+
 def rfm_clusters(tables: Tables, today: date, clusters: int = 4) -> DataFrame:
     """Segments learned by k-means from the standardised logarithms of recency, frequency and monetary value.
 
@@ -68,7 +88,7 @@ def duplicate_groups(tables: Tables) -> DataFrame:
     A group is named after its smallest id. Accounts are linked only to the first holder of each value, not to
     each other, so a placeholder number that millions share makes millions of links and not their square.
     """
-    customers = tables["bronze_customers"]
+    customers = materialize(tables["bronze_customers"].select("customer_id", "customer_email", "customer_phone"))
     given = customers.select("customer_id", F.posexplode(F.array("customer_email", "customer_phone")))
     value, is_email = F.trim("col"), F.col("pos") == 0
     contacts = given.where(~value.isin("", UNKNOWN)).select(

@@ -5,26 +5,30 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.domain import GROCERY, Tables
+from tillhouse.domain import Tables
 from tillhouse.functions.numbers import ratio
-from tillhouse.functions.text import or_unknown
+from tillhouse.functions.text import display_name
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.joins import spread_join
-from tillhouse.plans.facts import basket_lines
+from tillhouse.operators.sets import union_all
+from tillhouse.operators.skew import clustered_by
+from tillhouse.plans.dimensions import with_shelves
+from tillhouse.sources.schemas import BASKET_LINE
 
 BASKET_TABLES = ("bronze_grocery_order_products_prior", "bronze_grocery_order_products_train")
 
 
-def distinct_lines(tables: Tables) -> DataFrame:
-    return basket_lines(*(tables[name] for name in BASKET_TABLES))
+def basket_lines(tables: Tables) -> DataFrame:
+    """The lines of both basket files, with the copies of those that were loaded twice."""
+    return union_all(tables[name].select(*BASKET_LINE.names) for name in BASKET_TABLES)
 
 
 def reorder_rates(tables: Tables) -> DataFrame:
     """Per department and aisle: lines, distinct orders and users, the share reordered and the mean cart position."""
-    products = tables["dim_products"].where(F.col("_source_system") == GROCERY)
-    shelves = products.select(F.col("natural_product_id").cast("bigint"), "category_name", "sub_category_name")
-    lines = distinct_lines(tables).join(shelves.toDF("product_id", "department", "aisle"), "product_id", "left")
-    shelf = [or_unknown(name).alias(name) for name in ("department", "aisle")]
+    products = with_shelves(*(tables[f"bronze_grocery_{name}"] for name in ("products", "departments", "aisles")))
+    shelves, loaded = products.select("product_id", "department", "aisle"), basket_lines(tables)
+    lines = spread_join(clustered_by(loaded, "order_id").distinct(), shelves, "product_id", "left", skewed_like=loaded)
+    shelf = [display_name(name).alias(name) for name in ("department", "aisle")]
     # At most one row per order and shelf, however large a basket is.
     per_order = lines.groupBy(*shelf, "order_id").agg(
         F.count("*").alias("lines"),
@@ -49,5 +53,5 @@ def reorder_rates(tables: Tables) -> DataFrame:
 
 def bought_together(tables: Tables, min_baskets: int = 2, min_support: Fraction = Fraction(1, 2000)) -> DataFrame:
     """Pairs of products that share enough baskets, with support, confidence in both directions, and lift."""
-    pairs = frequent_pairs(distinct_lines(tables).select("order_id", "product_id"), min_baskets, min_support)
+    pairs = frequent_pairs(basket_lines(tables).select("order_id", "product_id"), min_baskets, min_support)
     return pairs.withColumnsRenamed({"a": "product_a", "b": "product_b"})

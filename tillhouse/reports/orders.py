@@ -1,4 +1,8 @@
-"""How orders move through the shop: backlog, status changes, lead times and payment."""
+"""How orders move through the shop: backlog, status changes, lead times and payment.
+
+A `status_log` has rows of `natural_order_id`, `order_status` and `valid_from`. The history fact is one. So are the
+raw extracts, because a row that changes nothing neither starts a stay nor moves a milestone.
+"""
 
 from datetime import date
 from fractions import Fraction
@@ -11,15 +15,18 @@ from tillhouse.functions.dates import day, elapsed_seconds, in_hours
 from tillhouse.functions.numbers import AMOUNT_TOLERANCE, TOTAL, or_zero, ratio, total, zero_filled
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.history import state_changes
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ranks import quantile, with_cumulative_counts
 from tillhouse.plans.bronze import from_shop
 from tillhouse.plans.marts import order_milestones
 
+# The day on which the shop was first polled.
+HISTORY_START = date(2023, 1, 1)
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 2_000
 
 
-def daily_backlog(tables: Tables, first: date, last: date) -> DataFrame:
+def daily_backlog(tables: Tables, last: date, first: date = HISTORY_START) -> DataFrame:
     """How many orders stood in each status, and for what amount, at the start of each day from `first` to `last`.
 
     A version enters its status on one day and leaves it on another. Running sums of those changes give every day,
@@ -50,10 +57,10 @@ def daily_backlog(tables: Tables, first: date, last: date) -> DataFrame:
     return occupied.select(F.explode("days").alias("as_of_date"), "order_status", "orders", "total_amount")
 
 
-def status_transitions(tables: Tables) -> DataFrame:
+def status_transitions(status_log: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long they had stayed in the first."""
-    history = tables["fact_orders_history"].select("natural_order_id", "order_status", "valid_from")
-    stays = state_changes(history, "natural_order_id", "valid_from", ["order_status"])
+    observed = status_log.select("natural_order_id", "order_status", "valid_from")
+    stays = state_changes(observed, "natural_order_id", "valid_from", ["order_status"])
     moves = stays.where(F.col("successor").isNotNull()).select(
         "natural_order_id",
         F.col("order_status").alias("from_status"),
@@ -68,7 +75,7 @@ def status_transitions(tables: Tables) -> DataFrame:
     )
 
 
-def lead_times_by_warehouse(tables: Tables) -> DataFrame:
+def lead_times_by_warehouse(status_log: DataFrame, tables: Tables) -> DataFrame:
     """Mean, median and 90th percentile of fulfilment hours per warehouse, exactly, counting an order per shipment.
 
     The null warehouse gathers the orders without a shipment and the shipments from no known warehouse.
@@ -78,9 +85,10 @@ def lead_times_by_warehouse(tables: Tables) -> DataFrame:
     )
     warehouse = ["warehouse_id", "warehouse_name"]
     # At most one row per order and warehouse, however many shipments an order has.
-    shipments = tables["fact_shipments"].join(warehouses, "natural_warehouse_id", "left")
-    origins = shipments.groupBy("natural_order_id", *warehouse).count()
-    records = order_milestones(tables["fact_orders_history"]).join(origins, "natural_order_id", "left")
+    shipments = tables["fact_shipments"].select("natural_order_id", "natural_warehouse_id")
+    named = spread_join(shipments, warehouses, "natural_warehouse_id", "left")
+    origins = named.groupBy("natural_order_id", *warehouse).count()
+    records = order_milestones(status_log).join(origins, "natural_order_id", "left")
 
     weight = F.coalesce("count", F.lit(1))
     means = {f"avg_{name}": F.col(name) for name in ("hours_to_process", "hours_to_ship", "hours_to_deliver")}
@@ -105,9 +113,9 @@ def lead_times_by_warehouse(tables: Tables) -> DataFrame:
     return measured.withColumn("warehouse_name", or_unknown("warehouse_name"))
 
 
-def lead_time_quantiles(tables: Tables) -> DataFrame:
+def lead_time_quantiles(status_log: DataFrame) -> DataFrame:
     """Estimated quantiles of the hours from pending to delivered, per month in which orders came in and for 'all'."""
-    delivered = order_milestones(tables["fact_orders_history"]).where(F.col("delivered_at").isNotNull())
+    delivered = order_milestones(status_log).where(F.col("delivered_at").isNotNull())
     lead_times = delivered.select(
         F.explode(F.array(F.date_format(F.to_date("pending_at"), "yyyy-MM"), F.lit("all"))).alias("period"),
         in_hours(elapsed_seconds(F.col("pending_at"), F.col("delivered_at"))).alias("hours"),

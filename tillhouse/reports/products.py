@@ -8,18 +8,19 @@ from tillhouse.functions.numbers import TOTAL, ratio, total, zero_filled
 from tillhouse.operators.graphs import ancestor_chains
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sets import labelled_union
+from tillhouse.operators.skew import clustered_by
 from tillhouse.plans.facts import combine_lines
 from tillhouse.plans.marts import approved
-from tillhouse.reports.grocery import distinct_lines
+from tillhouse.reports.grocery import basket_lines
 
 
 def best_sellers(tables: Tables, places: int = 10) -> DataFrame:
     """The top products of each category in each source: by revenue, then by units, then by the lower id."""
     shop = combine_lines(tables["bronze_order_items"]).groupBy("product_id")
-    grocery = distinct_lines(tables).groupBy("product_id")
+    grocery = basket_lines(tables).groupBy("product_id")
     sales = {
         SHOP: shop.agg(F.sum("quantity").alias("units"), total("total_price").alias("revenue")),
-        GROCERY: grocery.agg(F.count("*").alias("units"), F.lit(0).cast(TOTAL).alias("revenue")),
+        GROCERY: grocery.agg(F.count_distinct("order_id").alias("units"), F.lit(0).cast(TOTAL).alias("revenue")),
     }
     sold = labelled_union("_source_system", sales).where(F.col("units") > 0)
     products = tables["dim_products"].withColumn("product_id", F.col("natural_product_id").cast("bigint"))
@@ -80,9 +81,11 @@ def category_tree_revenue(tables: Tables) -> DataFrame:
     ancestry = _category_chains(tables).select("category_id", F.explode("chain").alias("ancestor"))
     lines = tables["bronze_order_items"].select("order_id", "product_id", "subtotal")
     categorised = spread_join(lines, tables["bronze_products"].select("product_id", "category_id"), "product_id")
+    # Shuffling before a line is repeated for each ancestor lets every task count its own distinct orders.
+    categorised = clustered_by(categorised.drop("product_id"), "order_id", skewed_like=lines)
     is_own = F.col("category_id") == F.col("ancestor")
     sales = (
-        categorised.join(ancestry, "category_id")
+        spread_join(categorised, ancestry, "category_id")
         .groupBy("ancestor")
         .agg(
             total(F.when(is_own, F.col("subtotal"))).alias("own_revenue"),

@@ -1,24 +1,23 @@
 """Ready-made reports straight from the sources. Each takes a session and the folder of source tables."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.domain import PRESENT
-from tillhouse.reports import customers, grocery, orders, products, sales
+from tillhouse.reports import customers, grocery, orders, products, sales, service
 from tillhouse.reports.reorder_model import ReorderModel, fit_reorder_model
 from tillhouse.sources import Sources
 from tillhouse.sources.grocery import GroceryTables
+from tillhouse.sources.schemas import ORDERS
+from tillhouse.sources.shop import ShopExtracts
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Preview
 
 log = logging.getLogger(__name__)
 
-# The day on which the shop was first polled.
-HISTORY_START = date(2023, 1, 1)
-
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with its 7-day, 30-day, month-to-date and year-to-date totals, and active customers."""
@@ -44,22 +43,22 @@ def approx_category_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_backlog_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The number and value of orders in each status at the start of every day since the history began."""
-    return orders.daily_backlog(_shop(spark, folder), HISTORY_START, PRESENT.date())
+    return orders.daily_backlog(_shop(spark, folder), PRESENT.date())
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders move between each two statuses, and after how many hours."""
-    return orders.status_transitions(_shop(spark, folder))
+    return orders.status_transitions(_status_log(spark, folder))
 
 
 def warehouse_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Fulfilment hours per shipping warehouse, to find the slow ones."""
-    return orders.lead_times_by_warehouse(_shop(spark, folder))
+    return orders.lead_times_by_warehouse(_status_log(spark, folder), _shop(spark, folder))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the time to delivery, per month and overall."""
-    return orders.lead_time_quantiles(_shop(spark, folder))
+    return orders.lead_time_quantiles(_status_log(spark, folder))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +66,21 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return orders.payment_findings(_shop(spark, folder))
 
 
+def carrier_transit_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many shipments each carrier has taken on and delivered, and how many hours that took."""
+    return service.transit_times(_shop(spark, folder))
+
+
+def return_decision_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many returns were filed and decided for each reason, and how many hours the decision took."""
+    return service.return_decision_times(_shop(spark, folder))
+
+
+def payment_refund_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many payments of each method succeeded and were later refunded, and after how many hours."""
+    return service.refund_times(_shop(spark, folder))
+
+
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of every shop category and grocery department."""
     return products.best_sellers(_both(spark, folder))
@@ -92,6 +106,11 @@ def customer_segment_overview(spark: SparkSession, folder: str) -> DataFrame:
     return customers.segment_overview(_shop(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's first-time customers who order again in each later month, and their revenue."""
+    return customers.cohort_retention(_shop(spark, folder))
+
+
 def customer_rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four customer segments learned from the data, as an alternative to the fixed RFM rules."""
     return customers.rfm_clusters(_shop(spark, folder), PRESENT.date())
@@ -130,6 +149,11 @@ def _reorder_model(spark: SparkSession, folder: str) -> ReorderModel:
     return fit_reorder_model(source.read("orders"), source.all_basket_lines())
 
 
+def _status_log(spark: SparkSession, folder: str) -> DataFrame:
+    extracts = ShopExtracts(spark, folder).extracts(ORDERS).select("order_id", F.trim("status"), "extracted_at")
+    return extracts.toDF("natural_order_id", "order_status", "valid_from")
+
+
 def _shop(spark: SparkSession, folder: str) -> Preview:
     return Preview(Sources.shop_only(spark, folder), PRESENT)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.skew import clustered_by
 from tillhouse.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -102,7 +103,7 @@ def _candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.bool_or(is_next).alias("has_next"),
         F.bool_or(is_train).alias("labelled"),
     )
-    baskets = lines.select("order_id", "product_id").distinct()
+    baskets = clustered_by(lines.select("order_id", "product_id"), "order_id").distinct()
     purchases = (
         spread_join(baskets, orders.where(is_prior | is_train), "order_id", skewed_like=lines)
         .groupBy("user_id", "product_id")

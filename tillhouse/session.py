@@ -7,7 +7,13 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A commit file publishes each written folder, so no success marker is needed.
+    # Hashed keys are slow to sort, so partitions that turn out small enough are joined by hash instead.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The state of a stream holds a row per order, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A manifest publishes each written folder, so no success marker is needed.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A run plans many small expressions; recording the call site of each costs more than planning them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

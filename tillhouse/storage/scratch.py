@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.files import Files
 
+# Hashed keys are hex text, which Snappy cannot shrink. The fastest level of Zstandard halves it in the same time.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty folder that all executors share. It lasts until the application ends."""
@@ -23,7 +30,7 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
     """Writes Parquet to a new folder; returns the row count ('rows') and other aggregates from the same pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
-    rows.observe(observation, *aggregates).write.parquet(folder)
+    rows.observe(observation, *aggregates).write.options(**PARQUET_OPTIONS).parquet(folder)
     return observation.get
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_key
-from tillhouse.operators.joins import matching, spread_join
+from tillhouse.operators.joins import few_keys, matching, spread_join
 from tillhouse.operators.sets import no_rows, union_all
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import write_measured
@@ -180,25 +180,27 @@ class Table:
         if not batches:
             return no_rows(self.spark, schema)
         reader, folders = self.spark.read.schema(schema), [f"{self.path}/batches/{batch.folder}" for batch in batches]
-
-        def wanted(rows: DataFrame) -> DataFrame:
+        if not manifest.key or len(batches) == 1:
+            rows = reader.parquet(*folders)
             return rows if only is None else matching(rows, only)
+        rows = union_all(reader.parquet(folder).withColumn("_batch", F.lit(i)) for i, folder in enumerate(folders))
+        rows = rows if only is None else matching(rows, only)
+        if manifest.unique:
+            return _newest_rows(rows, manifest.key, sum(batch.rows for batch in batches[1:])).select(*schema.names)
+        return _newest_groups(rows, manifest.key).select(*schema.names)
 
-        if not manifest.key or len(batches) == 1:
-            return wanted(reader.parquet(*folders))
-        scans = [reader.parquet(folder).withColumn("_batch", F.lit(i)) for i, folder in enumerate(folders)]
-        rows, later = wanted(union_all(scans)), wanted(union_all(scans[1:]))
-        return _without_replaced(rows, later, manifest.key, manifest.unique).select(*schema.names)
-
-
-def _without_replaced(rows: DataFrame, later: DataFrame, key: Sequence[str], unique: bool) -> DataFrame:
-    is_replaced = F.col("_batch") < F.col("_later_batch")
-    if unique:
-        later_key = [f"_later_{name}" for name in key]
-        later = later.select(*key, "_batch").toDF(*later_key, "_later_batch")
-        return rows.join(later, same_key(key, later_key) & is_replaced, "left_anti")
-    last = later.groupBy(*key).agg(F.max("_batch").alias("_later_batch"))
-    return spread_join(rows, last, key, "left").where(~is_replaced.eqNullSafe(True))
+
+def _newest_rows(rows: DataFrame, key: Sequence[str], later_rows: int) -> DataFrame:
+    """The first batch is by far the largest. It is not shuffled while the keys of the others can be broadcast."""
+    later_key = [f"_later_{name}" for name in key]
+    later = rows.where("_batch > 0").select(*key, "_batch").toDF(*later_key, "_later_batch")
+    replaces = same_key(key, later_key) & (F.col("_batch") < F.col("_later_batch"))
+    return rows.join(F.broadcast(later) if few_keys(later, later_rows) else later, replaces, "left_anti")
+
+
+def _newest_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    last = rows.where("_batch > 0").groupBy(*key).agg(F.max("_batch").alias("_last_batch"))
+    return spread_join(rows, last, key, "left").where("_last_batch IS NULL OR _batch = _last_batch")
 
 
 def _file_name(manifest: Manifest) -> str:

@@ -1,9 +1,9 @@
 """The current state and the history of orders, from the stream of order extracts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.history import find_versions
-from tillhouse.operators.sequences import latest_rows
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.streaming.job import StreamJob, lacks_batch, log_and_recall
 
@@ -14,7 +14,8 @@ class CurrentOrders(StreamJob):
     reads = (ORDERS,)
 
     def _plan(self, orders: DataFrame) -> DataFrame:
-        return latest_rows(orders, "order_id", "extracted_at")
+        newest = F.max_by(F.struct(*orders.drop("order_id").columns), "extracted_at")
+        return orders.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the same rows again is harmless, and the state store needs the batch to be computed.

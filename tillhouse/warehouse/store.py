@@ -41,6 +41,15 @@ class Warehouse:
         model = MODELS[name]
         return Table(self.spark, f"{self.location}/{model.layer}/{name}", model.marks)
 
+    def stored(self) -> dict[str, Table]:
+        """The tables that have been loaded."""
+        return {name: table for name in MODELS if (table := self.table(name)).exists}
+
+    def create_views(self) -> None:
+        """Makes the tables, as they stand now, available to the session's SQL under their names."""
+        for name, table in self.stored().items():
+            table.read().createOrReplaceTempView(name)
+
     def run(
         self, sources: Sources, at: datetime, tables: Iterable[str] | None = None, rebuild: bool = False
     ) -> dict[str, int]:
@@ -83,7 +92,8 @@ class Warehouse:
         model = MODELS["mart_sales_performance_daily"]
         days = dimensions.calendar(self.spark, date(year, 1, 1), date(year, 12, 31))
         orders = Preview(sources, at)["fact_orders"].where(F.floor(F.col("date_id") / 10000) == year)
-        return self.table(model.name).upsert(model.stamped(marts.sales_performance_daily(orders, days), at), ["date_id"])
+        recomputed = model.stamped(marts.sales_performance_daily(orders, days), at)
+        return self.table(model.name).upsert(recomputed, ["date_id"])
 
     def _load_all(self, models: list[Model], run: Run, rebuild: bool) -> dict[str, int]:
         written = run_all(self.spark, lambda model: self._load(model, run, rebuild), models)
