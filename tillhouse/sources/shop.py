@@ -131,8 +131,8 @@ class ShopDatabase(ShopSource):
 
     def _id_ranges(self, name: str, column: str, updated_after: datetime | None) -> dict:
         """Options that split the wanted rows by id. Spark leaves the outer ranges open; the first takes nulls."""
-        wanted = "" if updated_after is None else f" WHERE updated_at > '{updated_after.isoformat(sep=' ')}'"
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}{wanted}) ids"
+        wanted = "" if updated_after is None else f""" WHERE "updated_at" > '{updated_after}'"""
+        bounds = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}{wanted}) ids'
         low, high = self._read(bounds, {}).first()
         if low is None:
             return {}
