@@ -12,10 +12,10 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "6g",
             # The tests run many short jobs, for which the optimizing compiler comes too late.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so this one has an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",

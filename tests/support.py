@@ -28,14 +28,17 @@ AS_IF_LARGE = {
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Sets options that the session otherwise leaves at their defaults."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:

@@ -44,7 +44,7 @@ def test_fanning_out_keeps_a_childless_parent_once(many, one, either_size):
 def test_a_key_with_a_third_of_all_rows_is_shared_among_the_tasks(spark, as_if_large):
     lines = spark.range(30_000).select(F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("key"), "id")
     partners = spark.range(30_000).groupBy(F.col("id").alias("key")).count()
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
         sizes = bag(spread_join(lines, partners, "key").select(F.spark_partition_id())).values()
     assert sum(sizes) == 30_000
     assert max(sizes) < 10_000

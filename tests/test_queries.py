@@ -1,8 +1,10 @@
 """Every ready-made query with an exact result, against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import SQL, assert_matches_sql, plan_of, queries_of
+from tests.support import AS_IF_LARGE, SQL, assert_matches_sql, plan_of, queries_of
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.warehouse import run_queries, table_queries
@@ -20,24 +22,38 @@ NEVER_EMPTY = [
     "watermark_missed_rows",
     "sales_overview",
 ]
+CASES = [
+    *((tables, name) for tables in ("sample", "odd") for name in EXACT),
+    *(("empty", name) for name in NEVER_EMPTY),
+]
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, odd_folder, empty_folder):
+    """A small query spends most of its time being planned on one core, so the selected cases run side by side.
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), SQL.statement(name), sample_folder)
+    The odd rows are treated as if they were large, which takes every query along its way for hot keys.
+    """
+    folders, as_if_large = {"sample": sample_folder, "odd": odd_folder, "empty": empty_folder}, spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        as_if_large.conf.set(*setting)
 
+    def compare(tables: str, name: str) -> None:
+        result = QUERIES[name](as_if_large if tables == "odd" else spark, folders[tables])
+        plan = plan_of(result)
+        assert [step for step in ("CartesianProduct", "NestedLoop", "EvalPython") if step in plan] == []
+        assert tables != "odd" or "Broadcast" not in plan
+        assert_matches_sql(result, SQL.statement(name), folders[tables])
 
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_rows_with_hot_keys(spark, odd_folder, as_if_large, name):
-    result = QUERIES[name](spark, odd_folder)
-    plan = plan_of(result)
-    assert [step for step in ("CartesianProduct", "Broadcast", "EvalPython") if step in plan] == []
-    assert_matches_sql(result, SQL.statement(name), odd_folder)
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", NEVER_EMPTY)
-def test_empty_sources(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), SQL.statement(name), empty_folder)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_only_estimates_models_and_the_full_suite_lack_sql():

@@ -15,9 +15,11 @@ DEFAULTS = {
     ),
     # A manifest publishes each written folder, so no success marker is needed.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    # A run plans many small expressions; recording the call site of each costs more than planning them.
+    # A run is some hundred short jobs. Recording call sites, describing plans in full and giving each session a
+    # class loader of its own would slow a small run markedly, and the next run repeats most compiled stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A run compiles several hundred stages, most of which the next run repeats.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -1,9 +1,9 @@
 """Upserting and replacing a Parquet table while it is being read.
 
-Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new folder, a *batch*, which becomes
-visible once a small manifest lists it:
+Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new partition, a *batch*, which
+becomes visible once a small manifest lists it:
 
-    <table>/batches/<id>/*.parquet
+    <table>/batches/_batch=<id>/*.parquet
     <table>/manifests/0000000007.json
 
 An upsert writes only its own rows, and reading leaves out the rows they replace with one anti-join. Nothing is
@@ -12,10 +12,10 @@ A table has one writer at a time.
 """
 
 import json
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_key
 from tillhouse.operators.joins import few_keys, matching, spread_join
-from tillhouse.operators.sets import no_rows, union_all
+from tillhouse.operators.sets import no_rows
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import write_measured
 
@@ -40,7 +40,7 @@ class MissingTable(KeyError):
 
 @dataclass(frozen=True)
 class Batch:
-    folder: str
+    id: int
     rows: int
     marks: dict[str, str | None]
 
@@ -129,9 +129,16 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """What the table no longer needs, for a retention job to remove once readers and writers have left."""
-        used = {_file_name(self._manifest), *(batch.folder for batch in self._manifest.batches)}
+        used = {self._manifest_path(self._manifest), *(self._batch_path(batch.id) for batch in self._manifest.batches)}
         folders = (f"{self.path}/batches", f"{self.path}/manifests")
-        return [f"{folder}/{name}" for folder in folders for name in self._files.names(folder) if name not in used]
+        present = (f"{folder}/{name}" for folder in folders for name in self._files.names(folder))
+        return [path for path in present if path not in used]
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batches/_batch={batch_id}"
+
+    def _manifest_path(self, manifest: Manifest) -> str:
+        return f"{self.path}/manifests/{manifest.number:010d}.json"
 
     def _newest_manifest(self) -> Manifest:
         name = self._files.last_name(f"{self.path}/manifests")
@@ -143,8 +150,8 @@ class Table:
     def _publish(self, manifest: Manifest) -> None:
         """Fails with FileExistsError if another writer has got there first."""
         manifest = replace(manifest, number=self._manifest.number + 1)
-        path = f"{self.path}/manifests/{_file_name(manifest)}"
-        self._files.publish_text(path, json.dumps(asdict(manifest)), staging_folder=f"{self.path}/batches")
+        text = json.dumps(asdict(manifest))
+        self._files.publish_text(self._manifest_path(manifest), text, staging_folder=f"{self.path}/batches")
         self._manifest = manifest
 
     def _extended_by(self, rows: DataFrame, key: Sequence[str], unique: bool) -> Manifest:
@@ -156,20 +163,21 @@ class Table:
         return replace(manifest, key=key, unique=unique)
 
     def _add(self, manifest: Manifest, rows: DataFrame, notes: dict) -> int:
-        batch = self._write(rows)
+        batch = self._write(rows, manifest)
         batches = [*manifest.batches, batch] if batch.rows else manifest.batches
         manifest = replace(manifest, schema=rows.schema.jsonValue(), batches=batches, notes=manifest.notes | notes)
         self._publish(self._merged(manifest, _merge_start(batches)) if len(batches) > MAX_BATCHES else manifest)
         return batch.rows
 
-    def _write(self, rows: DataFrame) -> Batch:
-        folder = uuid4().hex
+    def _write(self, rows: DataFrame, manifest: Manifest) -> Batch:
+        # Ids grow, and the clock keeps them clear of any folder that a failed write has left behind.
+        batch_id = max([time.time_ns(), *(batch.id + 1 for batch in manifest.batches)])
         greatest = {name: F.max(name).cast("string") for name in self._marks}
-        measured = write_measured(rows, f"{self.path}/batches/{folder}", **greatest)
-        return Batch(folder, measured["rows"], {name: measured[name] for name in self._marks})
+        measured = write_measured(rows, self._batch_path(batch_id), **greatest)
+        return Batch(batch_id, measured["rows"], {name: measured[name] for name in self._marks})
 
     def _merged(self, manifest: Manifest, start: int) -> Manifest:
-        batch = self._write(self._surviving(manifest, manifest.batches[start:]).hint("rebalance"))
+        batch = self._write(self._surviving(manifest, manifest.batches[start:]).hint("rebalance"), manifest)
         return replace(manifest, batches=[*manifest.batches[:start], batch])
 
     def _surviving(self, manifest: Manifest, batches: Sequence[Batch], only: DataFrame | None = None) -> DataFrame:
@@ -179,32 +187,28 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         if not batches:
             return no_rows(self.spark, schema)
-        reader, folders = self.spark.read.schema(schema), [f"{self.path}/batches/{batch.folder}" for batch in batches]
-        if not manifest.key or len(batches) == 1:
-            rows = reader.parquet(*folders)
-            return rows if only is None else matching(rows, only)
-        rows = union_all(reader.parquet(folder).withColumn("_batch", F.lit(i)) for i, folder in enumerate(folders))
-        rows = rows if only is None else matching(rows, only)
-        if manifest.unique:
-            return _newest_rows(rows, manifest.key, sum(batch.rows for batch in batches[1:])).select(*schema.names)
-        return _newest_groups(rows, manifest.key).select(*schema.names)
-
-
-def _newest_rows(rows: DataFrame, key: Sequence[str], later_rows: int) -> DataFrame:
-    """The first batch is by far the largest. It is not shuffled while the keys of the others can be broadcast."""
-    later_key = [f"_later_{name}" for name in key]
-    later = rows.where("_batch > 0").select(*key, "_batch").toDF(*later_key, "_later_batch")
-    replaces = same_key(key, later_key) & (F.col("_batch") < F.col("_later_batch"))
-    return rows.join(F.broadcast(later) if few_keys(later, later_rows) else later, replaces, "left_anti")
-
-
-def _newest_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    last = rows.where("_batch > 0").groupBy(*key).agg(F.max("_batch").alias("_last_batch"))
-    return spread_join(rows, last, key, "left").where("_last_batch IS NULL OR _batch = _last_batch")
-
-
-def _file_name(manifest: Manifest) -> str:
-    return f"{manifest.number:010d}.json"
+        reader = self.spark.read.schema(StructType([*schema]).add("_batch", "long"))
+        folders = [self._batch_path(batch.id) for batch in batches]
+        rows = reader.option("basePath", f"{self.path}/batches").parquet(*folders)
+        if only is not None:
+            rows = matching(rows, only)
+        if manifest.key and len(batches) > 1:
+            rows = _without_replaced(rows, manifest, batches)
+        return rows.drop("_batch")
+
+
+def _without_replaced(rows: DataFrame, manifest: Manifest, batches: Sequence[Batch]) -> DataFrame:
+    """The first batch is by far the largest. It is not shuffled as long as the later ones hold few keys."""
+    key, later = list(manifest.key), rows.where(f"_batch > {batches[0].id}")
+    few = few_keys(later, sum(batch.rows for batch in batches[1:]))
+    if manifest.unique:
+        later_key = [f"_later_{name}" for name in key]
+        later = later.select(*key, "_batch").toDF(*later_key, "_later_batch")
+        replaces = same_key(key, later_key) & F.expr("_batch < _later_batch")
+        return rows.join(F.broadcast(later) if few else later, replaces, "left_anti")
+    last = later.groupBy(*key).agg(F.max("_batch").alias("_last_batch"))
+    compared = rows.join(F.broadcast(last), key, "left") if few else spread_join(rows, last, key, "left")
+    return compared.where("_last_batch IS NULL OR _batch = _last_batch").select(rows.columns)
 
 
 def _greatest(batches: Sequence[Batch], column: str) -> datetime | None:
