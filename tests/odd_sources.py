@@ -21,10 +21,10 @@ from tillhouse.sources.schemas import TEXT, columns
 
 TICK = timedelta(microseconds=1)
 # Run times, and the moments just around them.
-EDGES = [run + offset for run in (domain.LAST_YEAR, domain.MID_YEAR, domain.PRESENT) for offset in (-TICK, 0 * TICK, TICK)]
+EDGES = [run + ticks * TICK for run in (domain.LAST_YEAR, domain.MID_YEAR, domain.PRESENT) for ticks in (-1, 0, 1)]
 FAR_OFF = [datetime(1969, 12, 31, 23, 30), datetime(2019, 12, 31, 23), datetime(2029, 12, 31, 23), domain.END_OF_TIME]
 
-ODD_TEXT = ["", " ", "Unknown", "N/A", "\ttab", " hard space", ' a, "b"\\\nc ', "d\r\ne", "Ünï 😀", "￭", "null"]
+ODD_TEXT = ["", " ", "Unknown", "N/A", "\ttab", "\u00a0hard", ' a, "b"\\\nc ', "d\r\ne", "Ünï 😀", "\uffed", "null"]
 CHOICES = {
     "payment_method": domain.PAYMENT_METHODS,
     "carrier": domain.CARRIERS,

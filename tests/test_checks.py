@@ -114,7 +114,8 @@ def test_exclusive_ranges_equal_a_comparison_by_hand(spark, either_size, column,
         *_, start, end = row
         next_start = following[-2] if following and following[:-2] == row[:-2] else None
         gap = (next_start - end) // step if next_start else None
-        if start >= end or gap is not None and not {"allowed": gap >= 0, "not_allowed": gap == 0, "required": gap > 0}[gaps]:
+        fits = gap is None or {"allowed": gap >= 0, "not_allowed": gap == 0, "required": gap > 0}[gaps]
+        if start >= end or not fits:
             expected.append((*row, next_start))
     stored = frame(spark, "id int, valid_from timestamp_ntz, valid_to timestamp_ntz", [*rows, (0, None, None)])
     assert bag(ExclusiveRanges("stays", column, gaps=gaps).failing_rows({"stays": stored})) == bag(expected)

@@ -44,7 +44,7 @@ def test_dividing_by_zero_gives_null(spark):
 
 
 def test_only_plain_spaces_are_trimmed(spark):
-    cleaned = {" a b ": "a b", "\ta\t": "\ta\t", " a": " a", " ": "", None: "Unknown"}
+    cleaned = {" a b ": "a b", "\ta\t": "\ta\t", "\u00a0a": "\u00a0a", " ": "", None: "Unknown"}
     texts = frame(spark, "text string", zip(cleaned))
     assert dict(texts.select("text", display_name("text")).collect()) == cleaned
 

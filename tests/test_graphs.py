@@ -27,7 +27,7 @@ def test_chains_end_at_a_root_at_an_unknown_parent_or_in_a_loop(spark, either_si
     loop_with_tail = {50: 51, 51: 52, 52: 53, 53: 54, 54: 50, 55: 52, 56: 55}
     parents = deep | wide | orphans | own_parent | loop_with_tail
     chains = ancestor_chains(frame(spark, "id bigint, parent bigint", parents.items())).collect()
-    assert {row.id: (row.chain, row.state) for row in chains} == {node: chain_by_hand(parents, node) for node in parents}
+    assert sorted(chains) == [(node, *chain_by_hand(parents, node)) for node in sorted(parents)]
 
 
 def test_components_span_long_chains_stars_and_cycles(spark, either_size):

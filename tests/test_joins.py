@@ -36,6 +36,11 @@ def test_a_spread_join_equals_a_plain_one(many, one, either_size, how):
     assert bag(spread_join(many, one, "key", how)) == bag(expected)
 
 
+def test_keys_of_different_types_are_refused(many, one):
+    with pytest.raises(TypeError, match="same type"):
+        spread_join(many, one.withColumn("key", F.col("key").cast("int")), "key")
+
+
 def test_fanning_out_keeps_a_childless_parent_once(many, one, either_size):
     expected = [(key, dict(ONE)[key], number) for key, number in MANY if key in (1, 3)] + [(5, "e", None)]
     assert bag(fan_out(one, many, "key").select("key", "name", "number")) == bag(expected)

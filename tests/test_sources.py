@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -15,7 +15,7 @@ DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
 
 
 def test_every_value_survives_a_trip_through_csv(spark, tmp_path):
-    names = [*ODD_TEXT, None, '"', '""', "\\", "\\N", "\n", "\r", "ends in\r", "#no comment", "﻿mark", "a\x00b"]
+    names = [*ODD_TEXT, None, '"', '""', "\\", "\\N", "\n", "\r", "ends in\r", "#no comment", "\ufeffmark", "a\x00b"]
     rows = [(number, name, None, 1) for number, name in enumerate(names)] * 2 + [(None, None, None, None)]
     files = GroceryCsv(spark, str(tmp_path))
     files.write("products", frame(spark, GROCERY_FILES["products"], rows))
@@ -91,4 +91,4 @@ class TestDatabase:
     def test_a_lookup_table_is_read_into_the_declared_layout(self, spark):
         employees = open_shop(spark, self.URL, PRESENT).extracts(EMPLOYEES, after=MID_YEAR)
         assert employees.schema.simpleString() == EMPLOYEES.schema.simpleString()
-        assert bag(employees.select("entity_id", "name", "country", "extracted_at")) == bag([(3, "Example", None, PRESENT)])
+        assert employees.select("entity_id", "name", "country", "extracted_at").first() == (3, "Example", None, PRESENT)

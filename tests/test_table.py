@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
+from tillhouse.storage.files import TemporaryFolder
 from tillhouse.storage.scratch import materialize, new_folder
 from tillhouse.storage.table import MAX_BATCHES, MissingTable, Table
 
@@ -111,5 +112,12 @@ def test_working_data_goes_to_the_shared_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert Path(new_folder(session, "trial")).parent == tmp_path
+    assert Path(new_folder(session, "trial").path).parent == tmp_path
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+
+
+def test_a_temporary_folder_removes_itself_and_nothing_else(spark, tmp_path):
+    (tmp_path / "neighbour").touch()
+    with TemporaryFolder(spark, str(tmp_path), "trial") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]

@@ -13,11 +13,8 @@ from tests.support import SQL, assert_matches_sql, bag
 from tillhouse.concurrency import run_all
 from tillhouse.domain import END_OF_TIME, LAST_YEAR, MID_YEAR, PRESENT
 from tillhouse.sources import Sources
-from tillhouse.sources.shop import ShopExtracts
-from tillhouse.storage.table import Table
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.catalog import BRONZE, GOLD, MODELS, SILVER, SNAPSHOTS, names
-from tillhouse.warehouse.line_log import append_new_lines
 from tillhouse.warehouse.models import LAYERS, Run
 
 DAY = timedelta(days=1)
@@ -157,17 +154,18 @@ def test_a_backfill_changes_one_year_and_repeating_it_changes_nothing(spark, war
 
 
 def test_a_mart_is_stored_in_its_order(spark, warehouse, odd_folder):
-    warehouse.publish(Sources.from_folder(spark, odd_folder), PRESENT, ["mart_product_performance"])
+    warehouse.load_with_inputs(Sources.from_folder(spark, odd_folder), PRESENT, ["mart_product_performance"])
     files = sorted(warehouse["mart_product_performance"].inputFiles())
     keys = [row.product_sk for path in files for row in spark.read.parquet(path).collect()]
     assert keys == sorted(keys)
 
 
-def test_appending_lines_leaves_earlier_files_alone_and_a_retry_adds_nothing(spark, tmp_path):
+def test_appending_lines_leaves_earlier_files_alone_and_a_retry_adds_nothing(spark, warehouse, tmp_path):
     lines = [{"order_id": 1, "extracted_at": at} for at in (LAST_YEAR, LAST_YEAR, MID_YEAR)]
-    folder, log = write_sources(tmp_path / "sources", shop_order_items=lines), Table(spark, str(tmp_path / "log"))
-    assert append_new_lines(log, ShopExtracts(spark, folder, LAST_YEAR), LAST_YEAR) == 2
-    earlier_files = set(log.read().inputFiles())
-    assert [append_new_lines(log, ShopExtracts(spark, folder), MID_YEAR) for _ in range(2)] == [1, 0]
-    assert earlier_files < set(log.read().inputFiles())
-    assert bag(log.read().select("_bronze_loaded_at")) == bag(zip([LAST_YEAR, LAST_YEAR, MID_YEAR]))
+    folder, log = write_sources(tmp_path / "sources", shop_order_items=lines), "bronze_order_line_log"
+    warehouse.run(Sources.from_folder(spark, folder, LAST_YEAR), LAST_YEAR, [log])
+    earlier_files = set(warehouse[log].inputFiles())
+    written = [warehouse.run(Sources.from_folder(spark, folder), at, [log]) for at in (MID_YEAR, MID_YEAR, PRESENT)]
+    assert written == [{log: 1}, {log: 0}, {log: 0}]
+    assert earlier_files < set(warehouse[log].inputFiles())
+    assert bag(warehouse[log].select("_bronze_loaded_at")) == bag(zip([LAST_YEAR, LAST_YEAR, MID_YEAR]))

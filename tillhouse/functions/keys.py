@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def surrogate_key(source: str, *ids: str) -> Column:
+def surrogate_key(source: Column | str, *ids: str) -> Column:
     """Lower-case hex MD5 of the source tag and the id columns, joined by '|'; null if any id is null."""
     parts = [F.lit(source)]
     for name in ids:

@@ -24,6 +24,7 @@ def spread_join(
     `one` is broadcast if all that it is computed from fits Spark's threshold. Otherwise both sides are shuffled.
     """
     key = [key] if isinstance(key, str) else list(key)
+    _require_same_types(many, one, key)
     if input_bytes(one) <= _broadcast_threshold(one):
         return many.join(F.broadcast(one), key, how)
     is_hot = hot_key_test(many, key, skewed_like)
@@ -32,6 +33,7 @@ def spread_join(
 
 def fan_out(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """Left join of one row per non-null key (`one`) to its children (`many`), of which it may have any number."""
+    _require_same_types(many, one, [key])
     is_hot = hot_key_test(many, [key])
     if is_hot is None:
         return one.join(many, key, "left")
@@ -61,6 +63,13 @@ def few_keys(keys: DataFrame, count: int) -> bool:
     return count <= MAX_BROADCAST_KEYS and _broadcast_threshold(keys) >= 0
 
 
+def _require_same_types(many: DataFrame, one: DataFrame, key: Sequence[str]) -> None:
+    """Hot keys are recognised by their hash, and equal values of different types have different hashes."""
+    for name in key:
+        if many.schema[name].dataType != one.schema[name].dataType:
+            raise TypeError(f"The join key {name} must have the same type on both sides.")
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

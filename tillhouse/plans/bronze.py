@@ -21,10 +21,10 @@ RENAMED = {
 }
 
 
-def shop_rows(table: ShopTable, rows: DataFrame, loaded_at: datetime) -> DataFrame:
+def shop_rows(table: ShopTable, rows: DataFrame, loaded_at: datetime, *also_kept: str) -> DataFrame:
     """Bronze rows from the shop's rows or, for a table with tracked columns, from its snapshot."""
     history = ["scd_id", "valid_from", "valid_to"] if table.tracked else []
-    landed = rows.select(*map(_widened, table.values), *history, *_audit_columns(SHOP, loaded_at))
+    landed = rows.select(*map(_widened, table.values), *history, *also_kept, *_audit_columns(SHOP, loaded_at))
     return landed.withColumnsRenamed(RENAMED.get(table.name, {}))
 
 

@@ -12,7 +12,6 @@ from tillhouse.functions.dates import date_key, timestamp
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.plans.snapshots import open_versions
-from tillhouse.sources.schemas import BASKET_LINE
 
 
 def orders(shop_orders: DataFrame, grocery_orders: DataFrame) -> DataFrame:
@@ -40,25 +39,34 @@ def orders(shop_orders: DataFrame, grocery_orders: DataFrame) -> DataFrame:
 
 
 def order_items(shop_lines: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
-    """One row per source, order and product. A grocery line stands for one unit and has no price."""
-    shop = combine_lines(shop_lines).select(*_item_identity(SHOP), "quantity", "unit_price", "total_price")
-    basket_lines = prior_lines.unionByName(train_lines).select(*BASKET_LINE.names)
-    grocery = basket_lines.distinct().select(
-        *_item_identity(GROCERY),
-        F.lit(1).cast("bigint").alias("quantity"),
-        "add_to_cart_order",
-        F.col("reordered").alias("is_reordered"),
+    """One row per source, order and product. A grocery line has no price, and its copies are one unit together."""
+    baskets = prior_lines.unionByName(train_lines)
+    items = (
+        shop_lines.unionByName(baskets, allowMissingColumns=True)
+        .groupBy((F.col("_source_system") == SHOP).alias("in_shop"), "order_id", "product_id")
+        .agg(
+            *line_totals(),
+            F.max("add_to_cart_order").alias("add_to_cart_order"),
+            F.max("reordered").alias("is_reordered"),
+        )
+    )
+    # The shuffle carries a flag in place of the source's tag.
+    source = F.when(F.col("in_shop"), SHOP).otherwise(GROCERY)
+    return items.select(
+        surrogate_key(source, "order_id", "product_id").alias("order_item_sk"),
+        *_keys("order", "product", source=source),
+        source.alias("_source_system"),
+        *items.drop("in_shop", "order_id", "product_id").columns,
     )
-    return shop.unionByName(grocery, allowMissingColumns=True)
 
 
-def combine_lines(shop_lines: DataFrame) -> DataFrame:
-    """Adds up the lines that repeat a product within an order. Without any quantity they count as one unit."""
-    return shop_lines.groupBy("order_id", "product_id").agg(
+def line_totals() -> list[Column]:
+    """Aggregates over the lines that repeat a product within an order. Without any quantity they are one unit."""
+    return [
         F.coalesce(F.sum("quantity"), F.lit(1)).alias("quantity"),
         F.max("unit_price").alias("unit_price"),
         F.sum("subtotal").cast(AMOUNT).alias("total_price"),
-    )
+    ]
 
 
 def payments(versions: DataFrame) -> DataFrame:
@@ -147,15 +155,7 @@ def _events(versions: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _item_identity(source: str) -> list[Column]:
-    return [
-        surrogate_key(source, "order_id", "product_id").alias("order_item_sk"),
-        *_keys("order", "product", source=source),
-        F.lit(source).alias("_source_system"),
-    ]
-
-
-def _keys(*entities: str, source: str = SHOP) -> list[Column]:
+def _keys(*entities: str, source: Column | str = SHOP) -> list[Column]:
     return [surrogate_key(source, f"{entity}_id").alias(f"{entity}_sk") for entity in entities]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import Tables
 from tillhouse.functions.dates import date_key, elapsed_seconds, in_hours, timestamp
-from tillhouse.operators.sets import labelled_union
+from tillhouse.operators.sets import labelled_union, union_all
 from tillhouse.plans.snapshots import open_versions
 from tillhouse.quality.checks import ERROR, PASS, WARN, missing_references
 from tillhouse.sources.schemas import (
@@ -53,12 +53,14 @@ RECONCILED = (ORDERS, PAYMENTS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
 
 # The references that each shop table makes, and how bad it is if one points at nothing.
 REFERENCES = {
-    "order_items": {"order_id": WARN, "product_id": WARN},
-    "orders": {"date_id": WARN},
-    "payments": {"order_id": WARN},
-    "shipments": {"order_id": WARN, "warehouse_id": ERROR},
-    "returns": {"order_id": ERROR},
-    "employees": {"warehouse_id": ERROR},
+    ("order_items", "order_id"): WARN,
+    ("order_items", "product_id"): WARN,
+    ("orders", "date_id"): WARN,
+    ("payments", "order_id"): WARN,
+    ("shipments", "order_id"): WARN,
+    ("shipments", "warehouse_id"): ERROR,
+    ("returns", "order_id"): ERROR,
+    ("employees", "warehouse_id"): ERROR,
 }
 
 
@@ -66,12 +68,12 @@ def freshness(shop: ShopSource, now: datetime, limits: Sequence[FreshnessLimit]
     """The age of each monitored table's newest record and its status. A table without any is in error."""
     age = in_hours(elapsed_seconds(F.col("max_loaded_at"), timestamp(now)))
 
-    def judged(limit: FreshnessLimit) -> DataFrame:
+    def rated(limit: FreshnessLimit) -> DataFrame:
         newest = shop.current(limit.table).agg(F.max(limit.column).cast("timestamp_ntz").alias("max_loaded_at"))
         status = F.when(age <= limit.warn_after, PASS).when(age <= limit.error_after, WARN).otherwise(ERROR)
         return newest.withColumns({"age_hours": age, "status": status})
 
-    return labelled_union("source_table", {limit.table.name: judged(limit) for limit in limits})
+    return labelled_union("source_table", {limit.table.name: rated(limit) for limit in limits})
 
 
 def missed_by_mark(shop: ShopSource, mark: datetime) -> DataFrame:
@@ -128,13 +130,14 @@ def dangling_references(shop: ShopSource, tables: Tables) -> DataFrame:
         "warehouse_id": shop.extracts(WAREHOUSES).select("entity_id"),
         "date_id": tables["dim_date"].select("date_id"),
     }
-    missing = missing_references(
-        labelled_union("model", {model: _references(rows, REFERENCES[model]) for model, rows in children.items()}),
-        labelled_union("column_name", {column: ids.toDF("missing_value") for column, ids in parents.items()}),
-    )
-    return missing.select("model", "column_name", "missing_value", "n_records", "severity")
-
-
-def _references(rows: DataFrame, severities: dict[str, str]) -> DataFrame:
-    cells = ", ".join(f"'{column}', bigint({column}), '{severity}'" for column, severity in severities.items())
-    return rows.selectExpr(f"stack({len(severities)}, {cells}) AS (column_name, missing_value, severity)")
+    missing = [
+        missing_references(children[model].select(column), parents[column].toDF(column)).select(
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("bigint").alias("missing_value"),
+            "n_records",
+            F.lit(severity).alias("severity"),
+        )
+        for (model, column), severity in REFERENCES.items()
+    ]
+    return union_all(missing)

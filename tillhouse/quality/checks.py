@@ -53,7 +53,7 @@ class Check(ABC):
 
 
 class RowRule(Check):
-    """A check that can judge each row by itself. It finds the rows themselves."""
+    """A check that looks at each row by itself. It finds the rows themselves."""
 
     @property
     @abstractmethod
@@ -106,7 +106,7 @@ class Holds(RowRule):
 
 
 class ValueRule(Check):
-    """A check that judges values. It finds each `suspect` one that over `tolerated` rows hold, with `n_records`."""
+    """A check of values. It finds each `suspect` one that over `tolerated` rows hold, with `n_records`."""
 
     tolerated = 0
 

@@ -42,32 +42,35 @@ SOURCE_IDS = {
 
 def dq_full_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the whole warehouse and runs every declared check on it: one row per check, with its layer."""
-    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
-    warehouse.run(sources, PRESENT)
-    summary = run_checks(warehouse, declared.all_checks(PRESENT.date(), sources.shop)).summary
+    sources = Sources.from_folder(spark, folder)
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(sources, PRESENT)
+        summary = run_checks(warehouse, declared.all_checks(PRESENT.date(), sources.shop)).summary
     layers = literal_rows(spark, [(name, model.layer) for name, model in MODELS.items()], "model string, layer string")
     return summary.join(layers, "model").select("layer", *summary.columns)
 
 
 def dq_grocery_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The failures and status of each check on the content of the six grocery bronze tables."""
-    warehouse, checks = Warehouse.temporary(spark), declared.GROCERY_CONTENT
-    warehouse.run(Sources.from_folder(spark, folder), PRESENT, {check.model for check in checks})
-    return _in_source_terms(run_checks(warehouse, checks).summary.drop("severity"))
+    checks = declared.GROCERY_CONTENT
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, folder), PRESENT, {check.model for check in checks})
+        return _in_source_terms(run_checks(warehouse, checks).summary.drop("severity"))
 
 
 def dq_order_facts_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The severity, failures and status of each check on the order fact and the line-item fact."""
-    warehouse, needed = Warehouse.temporary(spark), ["fact_order_items", "fact_orders", "dim_products", "dim_date"]
-    warehouse.store(Sources.from_folder(spark, folder), PRESENT, needed)
-    return run_checks(warehouse, declared.order_facts(PRESENT.date())).summary
+    needed = ["fact_order_items", "fact_orders", "dim_products", "dim_date"]
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.load_directly(Sources.from_folder(spark, folder), PRESENT, needed)
+        return run_checks(warehouse, declared.order_facts(PRESENT.date())).summary
 
 
 def dq_gold_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The failures and status of each check on the eight marts."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.publish(Sources.from_folder(spark, folder), PRESENT, names(GOLD))
-    return run_checks(warehouse, declared.MARTS).summary.drop("severity")
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.load_with_inputs(Sources.from_folder(spark, folder), PRESENT, names(GOLD))
+        return run_checks(warehouse, declared.MARTS).summary.drop("severity")
 
 
 def dq_source_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,14 @@ from tillhouse.operators.graphs import ancestor_chains
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sets import labelled_union
 from tillhouse.operators.skew import clustered_by
-from tillhouse.plans.facts import combine_lines
+from tillhouse.plans.facts import line_totals
 from tillhouse.plans.marts import approved
 from tillhouse.reports.grocery import basket_lines
 
 
 def best_sellers(tables: Tables, places: int = 10) -> DataFrame:
     """The top products of each category in each source: by revenue, then by units, then by the lower id."""
-    shop = combine_lines(tables["bronze_order_items"]).groupBy("product_id")
+    shop = tables["bronze_order_items"].groupBy("order_id", "product_id").agg(*line_totals()).groupBy("product_id")
     grocery = basket_lines(tables).groupBy("product_id")
     sales = {
         SHOP: shop.agg(F.sum("quantity").alias("units"), total("total_price").alias("revenue")),
@@ -81,24 +81,23 @@ def category_tree_revenue(tables: Tables) -> DataFrame:
     ancestry = _category_chains(tables).select("category_id", F.explode("chain").alias("ancestor"))
     lines = tables["bronze_order_items"].select("order_id", "product_id", "subtotal")
     categorised = spread_join(lines, tables["bronze_products"].select("product_id", "category_id"), "product_id")
-    # Shuffling before a line is repeated for each ancestor lets every task count its own distinct orders.
-    categorised = clustered_by(categorised.drop("product_id"), "order_id", skewed_like=lines)
-    is_own = F.col("category_id") == F.col("ancestor")
-    sales = (
-        spread_join(categorised, ancestry, "category_id")
+    revenues = categorised.groupBy("category_id").agg(F.sum("subtotal").alias("revenue"))
+    subtrees = (
+        ancestry.join(revenues, "category_id", "left")
         .groupBy("ancestor")
         .agg(
-            total(F.when(is_own, F.col("subtotal"))).alias("own_revenue"),
-            total("subtotal").alias("subtree_revenue"),
-            F.count_distinct("order_id").alias("subtree_orders"),
+            F.count("*").alias("subtree_categories"),
+            total(F.when(F.col("category_id") == F.col("ancestor"), F.col("revenue"))).alias("own_revenue"),
+            total("revenue").alias("subtree_revenue"),
         )
     )
-    sizes = ancestry.groupBy("ancestor").agg(F.count("*").alias("subtree_categories"))
-    return sizes.join(sales, "ancestor", "left").select(
-        F.col("ancestor").alias("category_id"),
-        "subtree_categories",
-        *zero_filled("own_revenue", "subtree_revenue", "subtree_orders"),
-    )
+    # Orders do not add up like revenue. Shuffling before a line is repeated for each ancestor lets every task
+    # count distinct orders by itself.
+    by_order = clustered_by(categorised.select("order_id", "category_id"), "order_id", skewed_like=lines)
+    reached = spread_join(by_order, ancestry, "category_id")
+    orders = reached.groupBy("ancestor").agg(F.count_distinct("order_id").alias("subtree_orders"))
+    figures = subtrees.join(orders, "ancestor", "left").select(*subtrees.columns, *zero_filled("subtree_orders"))
+    return figures.withColumnRenamed("ancestor", "category_id")
 
 
 def _category_chains(tables: Tables) -> DataFrame:

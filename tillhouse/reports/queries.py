@@ -36,7 +36,7 @@ def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_category_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Stores a sketch of the buyers per category and month, and estimates months, years and all time from those."""
-    sketches = Table(spark, f"{new_folder(spark, 'warehouse')}/gold/category_buyer_sketches")
+    sketches = Table(spark, f"{new_folder(spark, 'warehouse').path}/gold/category_buyer_sketches")
     sketches.replace(sales.buyer_sketches(_shop(spark, folder)))
     return sales.buyers_by_period(sketches.read())
 

@@ -2,7 +2,7 @@
 
 A user's 'prior' orders are their past. Their next order is a 'train' order, whose basket gives the labels, or a
 'test' order, whose basket is unknown. A logistic regression is fitted on four fifths of the labelled users and
-judged on the rest. No feature looks into a next order's basket.
+measured on the rest. No feature looks into a next order's basket.
 """
 
 import logging

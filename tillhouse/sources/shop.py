@@ -13,6 +13,7 @@ from tillhouse.functions.dates import timestamp
 from tillhouse.operators.sequences import latest_rows
 from tillhouse.operators.skew import is_small
 from tillhouse.sources.schemas import LOOKUPS, TEXT, ShopTable, columns
+from tillhouse.storage.scratch import materialize
 
 # Column names that the shop's database uses for the shared lookup layout.
 DATABASE_LOOKUP_COLUMNS = {
@@ -116,7 +117,8 @@ class ShopDatabase(ShopSource):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
-        return _after(self.current(table), "extracted_at", after)
+        # A snapshot passes over a poll several times. The live database is asked once, so all passes agree.
+        return materialize(_after(self.current(table), "extracted_at", after))
 
     def current(self, table: ShopTable, updated_after: datetime | None = None) -> DataFrame:
         stored_as = DATABASE_LOOKUP_COLUMNS.get(table.name) or {name: name for name in table.values.names}

@@ -46,14 +46,6 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise FileExistsError(target)
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Makes a folder of a new name, which Hadoop removes again when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        made = self._path(folder)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return folder
-
     def fingerprint(self, path: str) -> str:
         """A digest of the names, sizes and change times of a file, or of all files below a folder."""
         found, entries = self._fs.listFiles(self._path(path), True), []
@@ -64,3 +56,23 @@ class Files:
 
     def _sorted_listing(self, folder: str):
         return self._fs.globStatus(self._path(f"{folder}/*")) or []
+
+
+class TemporaryFolder(Files):
+    """A folder of a new name that this object makes below `parent`.
+
+    Hadoop removes it when the application ends. Used in a `with` statement, it is removed at the end of that.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._made = self._path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure) -> None:
+        self._fs.delete(self._made, True)

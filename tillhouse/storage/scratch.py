@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.files import Files
+from tillhouse.storage.files import TemporaryFolder
 
 # Hashed keys are hex text, which Snappy cannot shrink. The fastest level of Zstandard halves it in the same time.
 PARQUET_OPTIONS = {
@@ -16,14 +16,14 @@ PARQUET_OPTIONS = {
 }
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An empty folder that all executors share. It lasts until the application ends."""
+def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """An empty folder that all executors share."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = Path(tempfile.gettempdir()).as_uri()
-    return Files(spark, shared).temporary_folder(shared, f"tillhouse-{purpose}")
+    return TemporaryFolder(spark, shared, f"tillhouse-{purpose}")
 
 
 def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
@@ -37,7 +37,7 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Computes `rows` once and cuts their lineage. Returns the stored rows and what `write_measured` found."""
     spark = rows.sparkSession
-    folder = f"{new_folder(spark, 'step')}/rows"
+    folder = f"{new_folder(spark, 'step').path}/rows"
     measured = write_measured(rows, folder, **measures)
     return spark.read.schema(rows.schema).parquet(folder), measured
 

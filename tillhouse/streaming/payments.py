@@ -55,7 +55,8 @@ def paid_within_a_day(events: DataFrame) -> DataFrame:
 
     of_day = Window.partitionBy("order_id", "day")
     up_to_now, from_now = of_day.orderBy("moment"), of_day.orderBy(F.desc("moment"))
-    payments = F.count_if("always").over(of_day) + F.count_if("stops").over(from_now) + F.count_if("starts").over(up_to_now)
+    not_yet_stopped, started = F.count_if("stops").over(from_now), F.count_if("starts").over(up_to_now)
+    payments = F.count_if("always").over(of_day) + not_yet_stopped + started
     first_today = F.min(F.when(on_time & ~is_order, F.col("at"))).over(from_now)
     first_tomorrow = F.min(F.when(early, F.col("at"))).over(up_to_now)
     matched = entries.withColumns({"payments": payments, "first_paid_at": F.coalesce(first_today, first_tomorrow)})

@@ -71,7 +71,11 @@ class CategoryRevenue(StreamJob):
         updated = (
             _with_stored(categorised.withColumn("category_name", or_unknown("category_name")), totals)
             .groupBy("sale_day", "category_name")
-            .agg(F.sum("lines").alias("lines"), or_zero(F.sum("units")).alias("units"), total("revenue").alias("revenue"))
+            .agg(
+                F.sum("lines").alias("lines"),
+                or_zero(F.sum("units")).alias("units"),
+                total("revenue").alias("revenue"),
+            )
         )
         totals.replace(updated, batch=batch_id)
 

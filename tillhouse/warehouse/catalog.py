@@ -8,6 +8,7 @@ from tillhouse.warehouse.increments import affected_products, complete_items
 from tillhouse.warehouse.models import (
     BronzeCurrent,
     BronzeGrocery,
+    BronzeLineLog,
     BronzeVersions,
     Calendar,
     Gold,
@@ -109,13 +110,14 @@ GOLD = [
     Gold("mart_customer_rfm", marts.customer_rfm, inputs=["dim_customers", "fact_orders"], dated=True),
 ]
 
-# Too large to rebuild every few minutes, so it is loaded only when a run names it.
+# Large tables that no other one reads. They are loaded only when a run names them.
 ON_REQUEST = [
+    BronzeLineLog(),
     Gold(
         "order_accumulating_snapshot",
         order_lifecycle.accumulating_snapshot,
         inputs=["bronze_orders", "bronze_order_items", "bronze_payments", "bronze_shipments", "bronze_returns"],
-    )
+    ),
 ]
 
 # The event log of each shop table that has a snapshot.

@@ -11,7 +11,8 @@ from tillhouse.domain import DEFAULT_MARK, Tables
 from tillhouse.functions.dates import timestamp
 from tillhouse.plans import bronze, dimensions, snapshots
 from tillhouse.sources import Sources
-from tillhouse.sources.schemas import ShopTable
+from tillhouse.sources.schemas import ORDER_ITEMS, ShopTable
+from tillhouse.sources.shop import ShopExtracts
 from tillhouse.storage.table import Table
 
 LAYERS = ("snapshot", "bronze", "silver", "gold")
@@ -137,6 +138,27 @@ class BronzeCurrent(Model):
         return table.upsert(rows, (self.source.key,), run=run.label)
 
 
+class BronzeLineLog(Model):
+    """Every order line that the shop has delivered. It goes by the time of extraction and replaces nothing.
+
+    That mark is published together with the lines, so a retried run adds none of them twice.
+    """
+
+    name, layer, inputs = "bronze_order_line_log", "bronze", ()
+    marks = ("_bronze_loaded_at", "extracted_at")
+
+    def build(self, run: Run) -> DataFrame:
+        return self._lines(run, after=None)
+
+    def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
+        return table.append(self._lines(run, after=table.mark("extracted_at")), run=run.label)
+
+    def _lines(self, run: Run, after: datetime | None) -> DataFrame:
+        if not isinstance(run.sources.shop, ShopExtracts):
+            raise ValueError(f"{self.name} needs landed extracts; a database delivers all lines anew at every poll")
+        return bronze.shop_rows(ORDER_ITEMS, run.sources.shop.extracts(ORDER_ITEMS, after), run.at, "extracted_at")
+
+
 class BronzeGrocery(Model):
     """A static grocery data set. It is replaced when its files change and by a full refresh."""
 

@@ -3,6 +3,7 @@
 Each takes a session and the folder of source tables, and replays earlier runs on the extracts known at the time.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,10 @@ from tillhouse.functions.numbers import TOTAL, zero_filled
 from tillhouse.operators.sets import labelled_union, literal_rows, union_all
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
-from tillhouse.sources.shop import ShopExtracts, open_shop
-from tillhouse.storage.scratch import new_folder
-from tillhouse.storage.table import Table
+from tillhouse.sources.shop import open_shop
+from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.catalog import BRONZE, GOLD, HISTORY_FACTS, MODELS, SILVER, names
-from tillhouse.warehouse.line_log import append_new_lines
 
 # Three scheduled runs: the stamp of each, and the last extract that it sees.
 THREE_RUNS = {LAST_YEAR: LAST_YEAR, MID_YEAR: MID_YEAR, PRESENT: None}
@@ -40,58 +39,40 @@ CONTROL_AMOUNTS = ("total_amount", "payment_amount", "gross_amount", "total_reve
 
 def warehouse_first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Builds all four layers on empty storage and counts the rows of each silver and gold table."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.run(Sources.from_folder(spark, folder), PRESENT)
-    return control_totals(warehouse, names([*SILVER, *GOLD])).drop("amount")
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, folder), PRESENT)
+        return materialize(control_totals(warehouse, names([*SILVER, *GOLD])).drop("amount"))
 
 
 def warehouse_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Makes three runs on the same storage, and after each takes the control totals of the snapshot-based tables."""
-    warehouse, totals = Warehouse.temporary(spark), []
-    for number, (at, until) in enumerate(THREE_RUNS.items(), 1):
-        warehouse.run(Sources.from_folder(spark, folder, until), at)
-        # Later runs leave these files alone, so the totals can be computed at the end.
-        totals.append(control_totals(warehouse, SNAPSHOT_BASED).withColumn("run_number", F.lit(number)))
-    return union_all(totals).select("run_number", "table_name", "row_count", "amount")
+    with Warehouse.on_trial(spark) as warehouse:
+        totals = []
+        for number, (at, until) in enumerate(THREE_RUNS.items(), 1):
+            warehouse.run(Sources.from_folder(spark, folder, until), at)
+            # Later runs leave these files alone, so the totals can be computed at the end.
+            totals.append(control_totals(warehouse, SNAPSHOT_BASED).withColumn("run_number", F.lit(number)))
+        return materialize(union_all(totals).select("run_number", "table_name", "row_count", "amount"))
 
 
 def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stops a run halfway through silver, retries it, repeats it, and reports orders and order versions per day."""
-    warehouse, sources = Warehouse.temporary(spark), Sources.from_folder(spark, folder)
-    warehouse.run(Sources.from_folder(spark, folder, until=MID_YEAR), MID_YEAR)
-    # The stop leaves the current facts ahead of their histories, and gold as the first run built it.
-    warehouse.run(sources, PRESENT, tables=[*names(BRONZE), "fact_orders", "fact_order_items", "fact_payments"])
-    warehouse.run(sources, PRESENT)
-    warehouse.run(sources, PRESENT)
-
-    versions = (
-        warehouse["fact_orders_history"]
-        .groupBy(date_key("valid_from").alias("date_id"))
-        .agg(F.count("*").alias("order_versions"), F.sum("is_current_status").alias("open_versions"))
-    )
-    days = warehouse["mart_sales_performance_daily"].join(versions, "date_id", "left")
-    return days.select("date_id", "total_orders", "total_revenue", *zero_filled("order_versions", "open_versions"))
+    sources = Sources.from_folder(spark, folder)
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, folder, until=MID_YEAR), MID_YEAR)
+        # The stop leaves the current facts ahead of their histories, and gold as the first run built it.
+        warehouse.run(sources, PRESENT, tables=[*names(BRONZE), "fact_orders", "fact_order_items", "fact_payments"])
+        warehouse.run(sources, PRESENT)
+        warehouse.run(sources, PRESENT)
+        return materialize(_daily_orders_and_versions(warehouse))
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes a loaded warehouse in full, and counts the versions left in the history facts by status."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.run(Sources.from_folder(spark, folder, until=MID_YEAR), MID_YEAR)
-    warehouse.full_refresh(Sources.from_folder(spark, folder), PRESENT)
-
-    def events(entity: str) -> DataFrame:
-        status = F.col(f"{entity.removesuffix('s')}_status").alias("status")
-        return warehouse[HISTORY_FACTS[entity]].select(status, "is_current_status", "valid_from")
-
-    return (
-        labelled_union("entity", {entity: events(entity) for entity in HISTORY_FACTS})
-        .groupBy("entity", "status")
-        .agg(
-            F.count("*").alias("versions"),
-            F.sum("is_current_status").alias("open_versions"),
-            F.min("valid_from").alias("first_valid_from"),
-        )
-    )
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, folder, until=MID_YEAR), MID_YEAR)
+        warehouse.full_refresh(Sources.from_folder(spark, folder), PRESENT)
+        return materialize(_versions_by_status(warehouse))
 
 
 def dim_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,17 +86,17 @@ def dim_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sales_backfill(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """The daily sales mart as built a year ago, after one year of it has been backfilled with what is known now."""
     warehouse, mart = Warehouse.temporary(spark), "mart_sales_performance_daily"
-    warehouse.store(Sources.shop_only(spark, folder, until=LAST_YEAR), LAST_YEAR, [mart])
+    warehouse.load_directly(Sources.shop_only(spark, folder, until=LAST_YEAR), LAST_YEAR, [mart])
     warehouse.backfill_daily_sales(Sources.shop_only(spark, folder), PRESENT, year)
     return warehouse[mart].select("date_id", "total_orders", "total_revenue", "_gold_loaded_at")
 
 
 def order_items_append_load(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only log of order lines after three runs, of which the second was retried."""
-    log = Table(spark, f"{new_folder(spark, 'warehouse')}/bronze/bronze_order_line_log")
+    warehouse, log = Warehouse.temporary(spark), "bronze_order_line_log"
     for at in (LAST_YEAR, MID_YEAR, MID_YEAR, PRESENT):
-        append_new_lines(log, ShopExtracts(spark, folder, until=THREE_RUNS[at]), at)
-    return log.read()
+        warehouse.run(Sources.shop_only(spark, folder, until=THREE_RUNS[at]), at, [log])
+    return warehouse[log].drop("extracted_at")
 
 
 def shop_incremental_extract(spark: SparkSession, source: str, mark: datetime | None = MID_YEAR) -> DataFrame:
@@ -124,7 +105,7 @@ def shop_incremental_extract(spark: SparkSession, source: str, mark: datetime |
     return lines.drop("extracted_at")
 
 
-def control_totals(warehouse: Warehouse, tables: list[str] | tuple[str, ...]) -> DataFrame:
+def control_totals(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """The layer and row count of each stored table, and the sum of its main amount if it has one."""
 
     def amounts(rows: DataFrame) -> DataFrame:
@@ -139,3 +120,29 @@ def control_totals(warehouse: Warehouse, tables: list[str] | tuple[str, ...]) ->
     layers = [(name, MODELS[name].layer) for name in tables]
     listed = literal_rows(warehouse.spark, layers, "table_name string, layer string")
     return listed.join(totals, "table_name", "left").select("table_name", "layer", *zero_filled("row_count"), "amount")
+
+
+def _daily_orders_and_versions(warehouse: Warehouse) -> DataFrame:
+    versions = (
+        warehouse["fact_orders_history"]
+        .groupBy(date_key("valid_from").alias("date_id"))
+        .agg(F.count("*").alias("order_versions"), F.sum("is_current_status").alias("open_versions"))
+    )
+    days = warehouse["mart_sales_performance_daily"].join(versions, "date_id", "left")
+    return days.select("date_id", "total_orders", "total_revenue", *zero_filled("order_versions", "open_versions"))
+
+
+def _versions_by_status(warehouse: Warehouse) -> DataFrame:
+    def events(entity: str) -> DataFrame:
+        status = F.col(f"{entity.removesuffix('s')}_status").alias("status")
+        return warehouse[HISTORY_FACTS[entity]].select(status, "is_current_status", "valid_from")
+
+    return (
+        labelled_union("entity", {entity: events(entity) for entity in HISTORY_FACTS})
+        .groupBy("entity", "status")
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum("is_current_status").alias("open_versions"),
+            F.min("valid_from").alias("first_valid_from"),
+        )
+    )

@@ -1,7 +1,8 @@
 """A warehouse in a folder, and the runs that load it."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -32,7 +33,14 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse").path)
+
+    @classmethod
+    @contextmanager
+    def on_trial(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """An empty warehouse that lasts for one `with` statement, for when only a small summary of it is wanted."""
+        with new_folder(spark, "warehouse") as location:
+            yield cls(spark, location)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -75,14 +83,14 @@ class Warehouse:
         for model in SNAPSHOTS:
             self.table(model.name).drop()
 
-    def store(self, sources: Sources, at: datetime, tables: Iterable[str]) -> dict[str, int]:
+    def load_directly(self, sources: Sources, at: datetime, tables: Iterable[str]) -> dict[str, int]:
         """Replaces `tables` straight from the sources. The layers in between are computed but not kept."""
         return self._load_all([MODELS[name] for name in tables], Run(sources, at, Preview(sources, at)), rebuild=True)
 
-    def publish(self, sources: Sources, at: datetime, tables: Iterable[str]) -> dict[str, int]:
+    def load_with_inputs(self, sources: Sources, at: datetime, tables: Iterable[str]) -> dict[str, int]:
         """A one-off build of tables of one layer: stores their direct inputs, then loads them from those."""
         models = [MODELS[name] for name in tables]
-        written = self.store(sources, at, dict.fromkeys(name for model in models for name in model.inputs))
+        written = self.load_directly(sources, at, dict.fromkeys(name for model in models for name in model.inputs))
         return written | self._load_all(models, Run(sources, at, self), rebuild=False)
 
     def backfill_daily_sales(self, sources: Sources, at: datetime, year: int) -> int:

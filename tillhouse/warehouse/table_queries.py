@@ -1,8 +1,8 @@
 """Ready-made queries that load one table into a temporary warehouse and return it as stored.
 
 Each takes a session and the folder of source tables. Snapshots and bronze tables are loaded twice, at mid-year
-and at the present, so that the result shows what an incremental load keeps. Silver and gold tables are loaded
-once, from their stored inputs, and returned without their load time.
+and at the present, so that the result shows what an incremental load keeps. A silver table is what the first
+of its scheduled runs stores, and a mart is built from stored silver tables. Both are returned without their load time.
 """
 
 from collections.abc import Iterable
@@ -104,118 +104,118 @@ def bronze_grocery_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Shop customers and grocery users, with cleaned contact details and loyalty tiers."""
-    return _published(Sources.from_folder(spark, folder), "dim_customers")
+    return _silver(Sources.from_folder(spark, folder), "dim_customers")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Shop and grocery products, with the names of their category, sub-category and supplier."""
-    return _published(Sources.from_folder(spark, folder), "dim_products")
+    return _silver(Sources.from_folder(spark, folder), "dim_products")
 
 
 def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers and how to reach them."""
-    return _published(Sources.shop_only(spark, folder), "dim_suppliers")
+    return _silver(Sources.shop_only(spark, folder), "dim_suppliers")
 
 
 def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouses with their location and capacity."""
-    return _published(Sources.shop_only(spark, folder), "dim_warehouses")
+    return _silver(Sources.shop_only(spark, folder), "dim_warehouses")
 
 
 def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Employees, each with the key of their warehouse."""
-    return _published(Sources.shop_only(spark, folder), "dim_employees")
+    return _silver(Sources.shop_only(spark, folder), "dim_employees")
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every shop and grocery order."""
-    return _published(Sources.from_folder(spark, folder), "fact_orders")
+    return _silver(Sources.from_folder(spark, folder), "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and prices per order and product, from shop lines and grocery baskets."""
-    return _published(Sources.from_folder(spark, folder), "fact_order_items")
+    return _silver(Sources.from_folder(spark, folder), "fact_order_items")
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every payment."""
-    return _published(Sources.shop_only(spark, folder), "fact_payments")
+    return _silver(Sources.shop_only(spark, folder), "fact_payments")
 
 
 def fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every shipment."""
-    return _published(Sources.shop_only(spark, folder), "fact_shipments")
+    return _silver(Sources.shop_only(spark, folder), "fact_shipments")
 
 
 def fact_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every return."""
-    return _published(Sources.shop_only(spark, folder), "fact_returns")
+    return _silver(Sources.shop_only(spark, folder), "fact_returns")
 
 
 def fact_orders_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of orders: every version with its validity interval."""
-    return _published(Sources.shop_only(spark, folder), "fact_orders_history")
+    return _silver(Sources.shop_only(spark, folder), "fact_orders_history")
 
 
 def fact_payment_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of payments: every version with its validity interval."""
-    return _published(Sources.shop_only(spark, folder), "fact_payment_history")
+    return _silver(Sources.shop_only(spark, folder), "fact_payment_history")
 
 
 def fact_shipment_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of shipments: every version with its validity interval."""
-    return _published(Sources.shop_only(spark, folder), "fact_shipment_history")
+    return _silver(Sources.shop_only(spark, folder), "fact_shipment_history")
 
 
 def fact_returns_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of returns: every version with its validity interval."""
-    return _published(Sources.shop_only(spark, folder), "fact_returns_history")
+    return _silver(Sources.shop_only(spark, folder), "fact_returns_history")
 
 
 def mart_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Shop customers segmented by how recently, how often and for how much they ordered."""
-    return _published(Sources.shop_only(spark, folder), "mart_customer_rfm")
+    return _mart(Sources.shop_only(spark, folder), "mart_customer_rfm")
 
 
 def mart_fulfillment_times(spark: SparkSession, folder: str) -> DataFrame:
     """Hours between the milestones of each order, with the warehouse that shipped it."""
-    return _published(Sources.shop_only(spark, folder), "mart_fulfillment_times")
+    return _mart(Sources.shop_only(spark, folder), "mart_fulfillment_times")
 
 
 def mart_order_returns_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Every return next to its original order and the customer's loyalty tier."""
-    return _published(Sources.shop_only(spark, folder), "mart_order_returns_analysis")
+    return _mart(Sources.shop_only(spark, folder), "mart_order_returns_analysis")
 
 
 def mart_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Payments per day and method: volume, amounts, and rates of success, failure and refund."""
-    return _published(Sources.shop_only(spark, folder), "mart_payment_summary")
+    return _mart(Sources.shop_only(spark, folder), "mart_payment_summary")
 
 
 def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """All-time units, revenue and returns of every shop and grocery product."""
-    return _published(Sources.from_folder(spark, folder), "mart_product_performance")
+    return _mart(Sources.from_folder(spark, folder), "mart_product_performance")
 
 
 def mart_return_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """The return rate and commonest return reason of every shop product."""
-    return _published(Sources.shop_only(spark, folder), "mart_return_by_product")
+    return _mart(Sources.shop_only(spark, folder), "mart_return_by_product")
 
 
 def mart_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly orders, units, revenue and returns per product category."""
-    return _published(Sources.shop_only(spark, folder), "mart_sales_by_category")
+    return _mart(Sources.shop_only(spark, folder), "mart_sales_by_category")
 
 
 def mart_sales_performance_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Shop orders, revenue and average order value for every day of the calendar."""
-    return _published(Sources.shop_only(spark, folder), "mart_sales_performance_daily")
+    return _mart(Sources.shop_only(spark, folder), "mart_sales_performance_daily")
 
 
 def order_accumulating_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per shop order, with the totals of its lines, payments, shipments and returns."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.store(Sources.shop_only(spark, folder), PRESENT, ["order_accumulating_snapshot"])
+    warehouse.load_directly(Sources.shop_only(spark, folder), PRESENT, ["order_accumulating_snapshot"])
     return _unstamped(warehouse, "order_accumulating_snapshot")
 
 
@@ -241,9 +241,15 @@ def _grocery(spark: SparkSession, folder: str, *data_sets: str) -> dict[str, Dat
     return {data_set: warehouse[name] for data_set, name in tables.items()}
 
 
-def _published(sources: Sources, name: str) -> DataFrame:
+def _silver(sources: Sources, name: str) -> DataFrame:
     warehouse = Warehouse.temporary(sources.spark)
-    warehouse.publish(sources, PRESENT, [name])
+    warehouse.run(sources, PRESENT, [name])
+    return _unstamped(warehouse, name)
+
+
+def _mart(sources: Sources, name: str) -> DataFrame:
+    warehouse = Warehouse.temporary(sources.spark)
+    warehouse.load_with_inputs(sources, PRESENT, [name])
     return _unstamped(warehouse, name)
 
 
