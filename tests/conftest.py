@@ -6,9 +6,6 @@ from tests.odd_sources import odd_tables, write_sources
 from tests.support import AS_IF_LARGE, settings
 from tillhouse.session import build_session
 
-# The tests run many short jobs, for which the optimizing compiler comes too late.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +14,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so this one has an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",

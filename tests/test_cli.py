@@ -7,8 +7,8 @@ from tillhouse.cli import REPORTS, main
 from tillhouse.concurrency import run_all
 from tillhouse.domain import PRESENT
 from tillhouse.sources.grocery import GroceryCsv, GroceryTables
-from tillhouse.streaming.sales import CategoryRevenue
 from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse.catalog import SNAPSHOTS, names
 
 AT = ("--at", PRESENT.isoformat())
 
@@ -57,6 +57,12 @@ def test_compacting_after_a_backfill_lists_the_replaced_files(spark, location, o
     assert Warehouse(spark, location)["mart_sales_performance_daily"].count() == 3653
 
 
+def test_a_whole_layer_can_be_loaded_by_its_name(spark, odd_folder, tmp_path):
+    sources = ["--shop", odd_folder, "--no-grocery"]
+    assert main(["load", "--warehouse", str(tmp_path), *sources, "--tables", "snapshot", "dim_date"], spark) == 0
+    assert set(Warehouse(spark, str(tmp_path)).stored()) == {*names(SNAPSHOTS), "dim_date"}
+
+
 def test_grocery_data_is_loaded_from_csv(spark, odd_folder, tmp_path):
     products, folder = GroceryTables(spark, odd_folder).read("products"), str(tmp_path)
     GroceryCsv(spark, folder).write("products", products)
@@ -69,6 +75,8 @@ def test_a_stream_catches_up_with_the_stored_categories(spark, location, odd_fol
     (tmp_path / "shop_order_items").mkdir()
     shutil.copy(f"{odd_folder}/shop_order_items.parquet", tmp_path / "shop_order_items")
     assert main(["stream", "category_revenue", "--warehouse", location, "--landing", str(tmp_path)], spark) == 0
-    totals = CategoryRevenue(spark, f"{location}/streams/category_revenue", None).result().collect()
+    output = str(tmp_path / "totals")
+    assert main(["sql", "--warehouse", location, "--output", output, "TABLE stream_category_revenue"], spark) == 0
+    totals = spark.read.parquet(output).collect()
     assert sum(row.lines for row in totals) == len(expected_rows("order_items_append_load", odd_folder))
     assert {row.category_name for row in totals} > {"Unknown"}

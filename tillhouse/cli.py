@@ -24,12 +24,13 @@ from tillhouse.sources.grocery import GroceryCsv, GroceryTables, NoGrocery
 from tillhouse.sources.shop import ShopSource, open_shop
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.table import Table
-from tillhouse.streaming.job import StreamJob, read_extracts
+from tillhouse.streaming.job import StreamJob, read_extracts, result_table
 from tillhouse.streaming.orders import CurrentOrders, OrderHistory
 from tillhouse.streaming.payments import PaymentMatches
 from tillhouse.streaming.sales import CategoryRevenue, DailySales
 from tillhouse.warehouse import Warehouse
-from tillhouse.warehouse.catalog import MODELS
+from tillhouse.warehouse.catalog import MODELS, SCHEDULED
+from tillhouse.warehouse.models import LAYERS
 
 # Session settings with this prefix are passed to the JDBC source, which keeps passwords off the command line.
 JDBC_SETTINGS = "spark.tillhouse.jdbc."
@@ -81,7 +82,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Bring the warehouse up to date. To finish a run that stopped, repeat it with the same --at."""
-    Warehouse(spark, options.warehouse).run(_sources(spark, options), options.at, options.tables, options.rebuild)
+    Warehouse(spark, options.warehouse).run(_sources(spark, options), options.at, _tables(options), options.rebuild)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -99,7 +100,8 @@ def check(spark: SparkSession, options: Namespace) -> bool:
     """Run the declared checks on the stored tables and show those that did not pass."""
     warehouse = Warehouse(spark, options.warehouse)
     suite = declared.all_checks(options.at.date(), _shop(spark, options) if options.shop else None)
-    chosen = [one for one in suite if options.tables is None or one.model in options.tables]
+    tables = _tables(options)
+    chosen = [one for one in suite if one.model in tables]
     outcome = run_checks(warehouse, chosen)
     outcome.summary.where(F.col("status") != PASS).orderBy("model", "column_name").show(len(chosen), truncate=False)
     if options.store_failures:
@@ -121,8 +123,13 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query on the stored tables."""
-    Warehouse(spark, options.warehouse).create_views()
+    """Run a Spark SQL query on the stored tables. That of a streaming job is called stream_<name>."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.create_views()
+    for name in STREAMS:
+        table = result_table(spark, _stream_location(warehouse, name))
+        if table.exists:
+            table.read().createOrReplaceTempView(f"stream_{name}")
     _deliver(spark.sql(options.query), options)
 
 
@@ -130,7 +137,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the extracts that land in <landing>/shop_<table>, keeping a table in <warehouse>/streams/<name>."""
     kind, warehouse = STREAMS[options.name], Warehouse(spark, options.warehouse)
     static = [sales.product_categories(warehouse)] if kind is CategoryRevenue else []
-    job = kind(spark, f"{warehouse.location}/streams/{options.name}", *static)
+    job = kind(spark, _stream_location(warehouse, options.name), *static)
     streams = [read_extracts(spark, f"{options.landing}/shop_{table.name}", table) for table in job.reads]
     if options.every:
         job.start(*streams, processingTime=options.every).awaitTermination()
@@ -161,6 +168,15 @@ def _sources(spark: SparkSession, options: Namespace) -> Sources:
     return Sources(spark, _shop(spark, options), files)
 
 
+def _tables(options: Namespace) -> set[str]:
+    in_layers = {model.name for model in SCHEDULED if model.layer in options.tables}
+    return in_layers | (set(options.tables) - set(LAYERS))
+
+
+def _stream_location(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.location}/streams/{name}"
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -178,7 +194,9 @@ def _parser() -> ArgumentParser:
     one_of.add_argument("--grocery", help="folder of the grocery Parquet tables")
     one_of.add_argument("--grocery-csv", help="folder of the six grocery CSV data sets")
     one_of.add_argument("--no-grocery", action="store_true", help="keep the grocery tables empty")
-    chosen.add_argument("--tables", nargs="+", choices=MODELS, metavar="TABLE", help="only these tables")
+    chosen.add_argument(
+        "--tables", nargs="+", choices=[*LAYERS, *MODELS], default=LAYERS, metavar="NAME", help="tables or whole layers"
+    )
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=40, help="without --output, the number of rows to print")
 

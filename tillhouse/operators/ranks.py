@@ -28,6 +28,7 @@ def with_equal_groups(rows: DataFrame, order: Sequence[str], groups: int, name:
     placed = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(placed))
     partitions = ordered.groupBy("_partition").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    # These windows see one row per partition.
     before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
     offsets = partitions.select(
         "_partition", (before - F.col("first")).alias("_offset"), F.sum("size").over(Window.partitionBy()).alias("_all")

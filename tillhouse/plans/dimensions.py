@@ -97,17 +97,17 @@ def employees(rows: DataFrame) -> DataFrame:
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """One row per day, both ends included. Days of the week count from 1 for Monday."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(day(first), F.col("id").cast("int")).alias("full_date"))
-    day_of_week = F.weekday("full_date") + 1
+    days = offsets.select(F.date_add(day(first), F.col("id").cast("int")).alias("date"))
+    day_of_week = F.weekday("date") + 1
     return days.select(
-        date_key("full_date").alias("date_id"),
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.quarter("full_date").alias("quarter"),
-        F.month("full_date").alias("month"),
-        F.dayofmonth("full_date").alias("day_of_month"),
+        date_key("date").alias("date_id"),
+        "date",
+        F.year("date").alias("year"),
+        F.quarter("date").alias("quarter"),
+        F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day_of_month"),
         day_of_week.alias("day_of_week"),
-        F.dayofyear("full_date").alias("day_of_year"),
+        F.dayofyear("date").alias("day_of_year"),
         (day_of_week >= 6).cast("int").alias("is_weekend"),
     )
 

@@ -147,8 +147,8 @@ def payment_summary(payments: DataFrame, calendar: DataFrame) -> DataFrame:
         rounded_rate(F.count_if(failed), transactions).alias("failure_rate"),
         rounded_rate(F.count_if(refunded), transactions).alias("refund_rate"),
     )
-    days = calendar.select("date_id", "full_date", "year", "quarter", "month", "day_of_month", "is_weekend")
-    return days.join(daily, "date_id")
+    days = calendar.select("date_id", "date", "year", "quarter", "month", "day_of_month", "is_weekend")
+    return days.join(daily, "date_id").withColumnRenamed("date", "full_date")
 
 
 def product_performance(products: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def sales_performance_daily(orders: DataFrame, calendar: DataFrame) -> DataFrame
     )
     return calendar.join(sales, "date_id", "left").select(
         "date_id",
-        "full_date",
+        F.col("date").alias("full_date"),
         "day_of_week",
         "is_weekend",
         *zero_filled("total_orders", "total_revenue", "average_order_value"),

@@ -140,7 +140,7 @@ UNIQUE_CONTACTS = [
 _DAYS = (domain.CALENDAR_END - domain.CALENDAR_START).days + 1
 CALENDAR = [
     RowCount("dim_date", low=_DAYS, high=_DAYS),
-    NoDateGaps("dim_date", "full_date"),
+    NoDateGaps("dim_date", "date"),
     *_key("dim_date", "date_id"),
     *_required("dim_date", "year", "quarter", "month", "day_of_month", "day_of_week", "is_weekend"),
     InRange("dim_date", "date_id", _date_key(domain.CALENDAR_START), _date_key(domain.CALENDAR_END)),

@@ -1,5 +1,5 @@
 WITH days(series, date) AS (
-    SELECT 'dim_date', full_date FROM dim_date
+    SELECT 'dim_date', full_date FROM calendar_days
     UNION SELECT 'orders', order_date::DATE FROM open_orders
     UNION SELECT 'payments', payment_date::DATE FROM open_payments
     UNION SELECT 'shipments', shipment_date::DATE FROM open_shipments

@@ -45,6 +45,7 @@ def daily_backlog(tables: Tables, last: date, first: date = HISTORY_START) -> Da
         .groupBy("order_status", "changed_on")
         .agg(F.sum("sign").alias("orders"), total(F.col("sign") * F.col("total_amount")).alias("amount"))
     )
+    # This window sees one row per status and day.
     timeline = Window.partitionBy("order_status").orderBy("changed_on")
     unchanged_until = F.coalesce(F.date_sub(F.lead("changed_on").over(timeline), 1), day(last))
     levels = changes.select(

@@ -55,8 +55,9 @@ def overview(tables: Tables) -> DataFrame:
         total(F.when(starts, F.col("revenue"))).alias("revenue"),
         F.sum(F.when(F.col("customer_id").isNull(), 0).when(starts, 1).otherwise(-1)).alias("change"),
     )
-    days = tables["dim_date"].join(daily, "full_date", "left")
+    days = tables["dim_date"].withColumnRenamed("date", "full_date").join(daily, "full_date", "left")
 
+    # These windows see one row per day of the calendar.
     so_far = Window.orderBy("full_date")
     periods = {
         "revenue_7d": so_far.rowsBetween(-6, 0),
@@ -75,6 +76,7 @@ def overview(tables: Tables) -> DataFrame:
 def category_contribution(tables: Tables) -> DataFrame:
     """Each category's revenue, its rank, and the share of all revenue that it and the better ones make."""
     revenues = sold_lines(tables).groupBy("category_name").agg(total("subtotal").alias("revenue"))
+    # These windows see one row per category.
     ranking = Window.orderBy(F.desc("revenue"), "category_name")
     overall = F.sum("revenue").over(Window.partitionBy())
     return revenues.withColumns(

@@ -1,6 +1,6 @@
 WITH active AS (
     SELECT full_date, count(DISTINCT customer_id) AS customers
-    FROM dim_date
+    FROM calendar_days
     JOIN open_orders ON order_date::DATE BETWEEN full_date - 29 AND full_date AND year(order_date) >= 2020
     GROUP BY full_date
 )

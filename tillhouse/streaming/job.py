@@ -27,7 +27,7 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._table("result").read()
+        return self._result().read()
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Starts the job with one of Spark's triggers, such as `processingTime="5 minutes"`."""
@@ -46,16 +46,21 @@ class StreamJob(ABC):
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         """Applies a batch. After a failure Spark hands in the same one again, so each write notes the batch id."""
 
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+    def _result(self) -> Table:
+        return result_table(self.spark, self.location)
 
+    def _log_and_recall(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Appends a batch to the job's log, once, and returns all logged rows of the ids that occur in the batch."""
+        log = Table(self.spark, f"{self.location}/log")
+        if lacks_batch(log, batch_id):
+            log.append(batch.sortWithinPartitions(key), batch=batch_id)
+        return log.read(only=batch.select(key))
 
-def lacks_batch(table: Table, batch_id: int) -> bool:
-    return table.notes.get("batch", -1) < batch_id
+
+def result_table(spark: SparkSession, location: str) -> Table:
+    """The table that the job at `location` maintains."""
+    return Table(spark, f"{location}/result")
 
 
-def log_and_recall(log: Table, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-    """Appends a batch to a log, once, and returns all logged rows of the ids that occur in the batch."""
-    if lacks_batch(log, batch_id):
-        log.append(batch.sortWithinPartitions(key), batch=batch_id)
-    return log.read(only=batch.select(key))
+def lacks_batch(table: Table, batch_id: int) -> bool:
+    return table.notes.get("batch", -1) < batch_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import find_versions
 from tillhouse.sources.schemas import ORDERS
-from tillhouse.streaming.job import StreamJob, lacks_batch, log_and_recall
+from tillhouse.streaming.job import StreamJob, lacks_batch
 
 
 class CurrentOrders(StreamJob):
@@ -19,7 +19,7 @@ class CurrentOrders(StreamJob):
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the same rows again is harmless, and the state store needs the batch to be computed.
-        self._table("result").upsert(batch, ["order_id"], batch=batch_id)
+        self._result().upsert(batch, ["order_id"], batch=batch_id)
 
 
 class OrderHistory(StreamJob):
@@ -35,9 +35,9 @@ class OrderHistory(StreamJob):
         return orders.select("order_id", *ORDERS.tracked, "extracted_at")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._table("result")
+        history = self._result()
         if lacks_batch(history, batch_id):
-            extracts = log_and_recall(self._table("extracts"), batch, batch_id, "order_id")
+            extracts = self._log_and_recall(batch, batch_id, "order_id")
             versions = find_versions(extracts, "order_id", "extracted_at", ORDERS.tracked, position="version_number")
             rows = versions.select("order_id", "version_number", *ORDERS.tracked, "valid_from", "valid_to")
             history.replace_groups(rows, ["order_id"], batch=batch_id)

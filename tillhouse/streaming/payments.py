@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.schemas import ORDERS, PAYMENTS
-from tillhouse.streaming.job import StreamJob, lacks_batch, log_and_recall
+from tillhouse.streaming.job import StreamJob, lacks_batch
 
 
 class PaymentMatches(StreamJob):
@@ -23,9 +23,9 @@ class PaymentMatches(StreamJob):
         return placed.unionByName(paid, allowMissingColumns=True).dropna(subset=["order_id", "at"])
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        matches = self._table("result")
+        matches = self._result()
         if lacks_batch(matches, batch_id):
-            events = log_and_recall(self._table("events"), batch, batch_id, "order_id")
+            events = self._log_and_recall(batch, batch_id, "order_id")
             matches.upsert(paid_within_a_day(events), ["order_id", "order_date"], batch=batch_id)
 
 

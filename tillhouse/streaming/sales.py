@@ -7,7 +7,7 @@ from tillhouse.functions.numbers import or_zero, total
 from tillhouse.functions.text import or_unknown
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS
 from tillhouse.storage.table import Table
-from tillhouse.streaming.job import StreamJob, lacks_batch, log_and_recall
+from tillhouse.streaming.job import StreamJob, lacks_batch
 
 
 class DailySales(StreamJob):
@@ -24,11 +24,11 @@ class DailySales(StreamJob):
         return orders.select("order_id", F.struct(day, status, "total_amount").alias("sale"), "extracted_at")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._table("result")
+        totals = self._result()
         if not lacks_batch(totals, batch_id):
             return
         numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        extracts = log_and_recall(self._table("extracts"), numbered, batch_id, "order_id")
+        extracts = self._log_and_recall(numbered, batch_id, "order_id")
         known_at = F.when(F.col("batch_id") < batch_id, F.col("extracted_at"))
         before_and_now = F.create_map(F.lit(-1), F.max_by("sale", known_at), F.lit(1), F.max_by("sale", "extracted_at"))
         orders = extracts.groupBy("order_id").agg(before_and_now.alias("sales"))
@@ -60,7 +60,7 @@ class CategoryRevenue(StreamJob):
         return lines.select(sale_day, "product_id", "quantity", "subtotal")
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._table("result")
+        totals = self._result()
         if not lacks_batch(totals, batch_id):
             return
         # Adding up before the join leaves even the best-selling product one row per day.

@@ -7,6 +7,6 @@ WITH counted AS (
 )
 SELECT date_id, count(order_id) AS total_orders, coalesce(sum(total_amount), 0)::DECIMAL(28, 2) AS total_revenue,
     CASE year WHEN 2024 THEN TIMESTAMP '2026-01-01' ELSE TIMESTAMP '2025-01-01' END AS _gold_loaded_at
-FROM dim_date
+FROM calendar_days
 LEFT JOIN counted ON order_date::DATE = full_date
 GROUP BY ALL

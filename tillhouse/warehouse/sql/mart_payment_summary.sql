@@ -20,4 +20,4 @@ SELECT date_id, full_date, year, quarter, month, day_of_month, is_weekend, payme
     (failure_count * 20000 + n) // (2 * n) / 10000 AS failure_rate,
     (refund_count * 20000 + n) // (2 * n) / 10000 AS refund_rate
 FROM daily
-JOIN dim_date USING (full_date)
+JOIN calendar_days USING (full_date)

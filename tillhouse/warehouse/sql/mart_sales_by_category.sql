@@ -5,7 +5,7 @@ WITH monthly AS (
     FROM combined_shop_lines
     JOIN named_shop_products USING (product_id)
     JOIN open_orders USING (order_id)
-    JOIN dim_date ON full_date = order_date::DATE
+    JOIN calendar_days ON full_date = order_date::DATE
     GROUP BY category_name, year, quarter, month
 )
 SELECT category_name, 'N/A' AS sub_category_name, year, quarter, month,
