@@ -1,4 +1,4 @@
-"""Surrogate keys and equality of keys."""
+"""Surrogate keys, and comparing keys of several columns."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -16,6 +16,6 @@ def surrogate_key(source: Column | str, *ids: str) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def same_key(left: Sequence[str], right: Sequence[str]) -> Column:
-    """Join condition that pairs up two lists of columns. Null equals null."""
+def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
+    """Whether two lists of columns hold the same values. Null equals null."""
     return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)))

@@ -5,41 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import same_values
 from tillhouse.operators.sequences import Timeline, along_timelines
 
 
-def state_changes(
+def find_versions(
     rows: DataFrame,
     key: str,
     time: str,
     tracked: Sequence[str],
+    *,
     position: str | None = None,
+    look_ahead: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that are their key's first or differ from the previous one in a tracked column.
 
-    Null equals null, and rows equal in key and time are taken to be copies. The struct `successor` holds the time
-    and tracked values of the key's next change, null for the last. If `position` is given, a column of that name
-    numbers each key's changes from 1. Ordinary keys take one shuffle and one sort.
+    Null equals null, and rows equal in key and time are taken to be copies. `time`, which must not be null, becomes
+    `valid_from`; `valid_to` is the start of the next version, null for the open one. If `position` is given, a column
+    of that name numbers each key's versions from 1. Each column in `look_ahead` is joined by `next_<column>`, its
+    value in the next version. Ordinary keys take one shuffle and one sort.
     """
-    state = F.struct(*tracked)
+    previous = {f"_previous_{name}": name for name in tracked}
+    opens_version = F.col("_previous_time").isNull() | ~same_values(tracked, list(previous))
 
-    def keep_changes(observed: DataFrame, timeline: Timeline) -> DataFrame:
-        observed = timeline.with_previous(timeline.without_copies(observed), "_before", state)
-        changes = observed.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
-        changes = timeline.with_next(changes, "successor", F.struct(time, *tracked))
-        return timeline.with_position(changes, position) if position else changes
+    def versions(observed: DataFrame, timeline: Timeline) -> DataFrame:
+        compared = timeline.with_previous(timeline.without_copies(observed), _previous_time=time, **previous)
+        changes = compared.where(opens_version).drop("_previous_time", *previous)
+        if position:
+            changes = timeline.with_position(changes, position)
+        return timeline.with_next(changes, valid_to=time, **{f"next_{name}": name for name in look_ahead})
 
-    return along_timelines(rows, [key], [time], keep_changes, skewed_like)
-
-
-def find_versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str], **options) -> DataFrame:
-    """One row per version, with the values of the row that opened it. The options are those of `state_changes`.
-
-    `time` becomes `valid_from`; `valid_to` is the start of the next version, null for the open one.
-    """
-    changes = state_changes(rows, key, time, tracked, **options).withColumn("valid_to", F.col("successor")[time])
-    return changes.drop("successor").withColumnRenamed(time, "valid_from")
+    return along_timelines(rows, [key], [time], versions, skewed_like).withColumnRenamed(time, "valid_from")
 
 
 def extend_versions(stored: DataFrame, rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import clock_hour
@@ -30,20 +30,21 @@ class Timeline:
         """For callers to whom copies mean nothing. Removing them is worth a shuffle only for hot keys."""
         return rows
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Adds the `value` of the key's previous row, null for its first."""
-        return self._with_neighbour(rows, name, value, F.lag)
+    def with_previous(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Adds the given columns of the key's previous row under new names, null for its first."""
+        return self._with_neighbour(rows, columns, F.lag)
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Adds the `value` of the key's next row, null for its last."""
-        return self._with_neighbour(rows, name, value, F.lead)
+    def with_next(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Adds the given columns of the key's next row under new names, null for its last."""
+        return self._with_neighbour(rows, columns, F.lead)
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Numbers the rows of each key from 1. Keys and times must not be null."""
         return rows.withColumn(name, F.row_number().over(self._window()))
 
-    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable) -> DataFrame:
-        return rows.withColumn(name, shift(value).over(self._window()))
+    def _with_neighbour(self, rows: DataFrame, columns: dict[str, str], shift: Callable) -> DataFrame:
+        window = self._window()
+        return rows.withColumns({name: shift(column).over(window) for name, column in columns.items()})
 
     def _window(self, *slices: str) -> WindowSpec:
         return Window.partitionBy(*self.key, *slices).orderBy(*self.order)
@@ -63,10 +64,10 @@ class SlicedTimeline(Timeline):
         position = F.row_number().over(self._window("_hour")) + F.col("_offset")
         return rows.join(offsets, [*self.key, "_hour"]).withColumn(name, position.cast("int")).drop("_hour", "_offset")
 
-    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, columns: dict[str, str], shift: Callable) -> DataFrame:
         within_hour = self._window("_hour")
-        # The struct tells a neighbour whose value is null from no neighbour.
-        boxed = F.struct(value.alias("value"))
+        # The struct tells a neighbour whose values are null from no neighbour.
+        boxed = F.struct(*columns.values())
         rows = rows.withColumn("_hour", clock_hour(self.order[0])).withColumns(
             {
                 "_near": shift(boxed).over(within_hour),
@@ -78,7 +79,8 @@ class SlicedTimeline(Timeline):
         inner_hour = F.when((F.col("_position") > 1) & ~F.col("_last"), F.struct("_hour"))
         across_hours = Window.partitionBy(*self.key, inner_hour).orderBy(*self.order, "_position")
         neighbour = F.coalesce("_near", shift(boxed).over(across_hours))
-        return rows.withColumn(name, neighbour["value"]).drop("_hour", "_near", "_position", "_last")
+        values = {name: F.col("_near")[column] for name, column in columns.items()}
+        return rows.withColumn("_near", neighbour).withColumns(values).drop("_hour", "_near", "_position", "_last")
 
 
 def along_timelines(

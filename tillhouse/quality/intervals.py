@@ -18,7 +18,7 @@ def with_successors(
     """The key and bounds of each range in time, and `next_start` of the key's next. Null bounds make no range."""
 
     def look_ahead(ranges: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.with_next(ranges, "next_start", F.col(start))
+        return timeline.with_next(ranges, next_start=start)
 
     bounded = rows.select(*key, start, end).dropna(subset=[start, end])
     return along_timelines(bounded, key, [start, end], look_ahead, skewed_like)

@@ -14,7 +14,7 @@ from tillhouse.domain import Tables
 from tillhouse.functions.dates import day, elapsed_seconds, in_hours
 from tillhouse.functions.numbers import AMOUNT_TOLERANCE, TOTAL, or_zero, ratio, total, zero_filled
 from tillhouse.functions.text import or_unknown
-from tillhouse.operators.history import state_changes
+from tillhouse.operators.history import find_versions
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ranks import quantile, with_cumulative_counts
 from tillhouse.plans.bronze import from_shop
@@ -61,12 +61,12 @@ def daily_backlog(tables: Tables, last: date, first: date = HISTORY_START) -> Da
 def status_transitions(status_log: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long they had stayed in the first."""
     observed = status_log.select("natural_order_id", "order_status", "valid_from")
-    stays = state_changes(observed, "natural_order_id", "valid_from", ["order_status"])
-    moves = stays.where(F.col("successor").isNotNull()).select(
+    stays = find_versions(observed, "natural_order_id", "valid_from", ["order_status"], look_ahead=["order_status"])
+    moves = stays.where(F.col("valid_to").isNotNull()).select(
         "natural_order_id",
         F.col("order_status").alias("from_status"),
-        F.col("successor.order_status").alias("to_status"),
-        in_hours(elapsed_seconds(F.col("valid_from"), F.col("successor.valid_from"))).alias("hours"),
+        F.col("next_order_status").alias("to_status"),
+        in_hours(elapsed_seconds(F.col("valid_from"), F.col("valid_to"))).alias("hours"),
     )
     return moves.groupBy("from_status", "to_status").agg(
         F.count("*").alias("transitions"),

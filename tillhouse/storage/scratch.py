@@ -14,6 +14,8 @@ PARQUET_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.size.statistics.enabled": "false",
 }
+# Ids, amounts and times seldom repeat. A dictionary of them would slow a write and enlarge its files.
+VARIED_TYPES = ("bigint", "decimal", "timestamp")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -30,7 +32,8 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
     """Writes Parquet to a new folder; returns the row count ('rows') and other aggregates from the same pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
-    rows.observe(observation, *aggregates).write.options(**PARQUET_OPTIONS).parquet(folder)
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind.startswith(VARIED_TYPES)}
+    rows.observe(observation, *aggregates).write.options(**PARQUET_OPTIONS, **plain).parquet(folder)
     return observation.get
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import timestamp
-from tillhouse.functions.keys import same_key
+from tillhouse.functions.keys import same_values
 from tillhouse.operators.joins import few_keys, matching, spread_join
 from tillhouse.operators.sets import no_rows
 from tillhouse.storage.files import Files
@@ -204,7 +204,7 @@ def _without_replaced(rows: DataFrame, manifest: Manifest, batches: Sequence[Bat
     if manifest.unique:
         later_key = [f"_later_{name}" for name in key]
         later = later.select(*key, "_batch").toDF(*later_key, "_later_batch")
-        replaces = same_key(key, later_key) & F.expr("_batch < _later_batch")
+        replaces = same_values(key, later_key) & F.expr("_batch < _later_batch")
         return rows.join(F.broadcast(later) if few else later, replaces, "left_anti")
     last = later.groupBy(*key).agg(F.max("_batch").alias("_last_batch"))
     compared = rows.join(F.broadcast(last), key, "left") if few else spread_join(rows, last, key, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import Tables
-from tillhouse.functions.keys import same_key
+from tillhouse.functions.keys import same_values
 from tillhouse.operators.sets import union_all
 from tillhouse.warehouse.models import LINE_KEY
 
@@ -29,5 +29,5 @@ def complete_items(new: dict[str, DataFrame], tables: Tables) -> dict[str, DataF
     lines, lacks_id = new["bronze_order_items"], F.col("order_id").isNull() | F.col("product_id").isNull()
     new_key = [f"new_{name}" for name in LINE_KEY]
     touched = lines.where(lacks_id).select(*LINE_KEY).distinct().toDF(*new_key)
-    added_to = tables["bronze_order_items"].where(lacks_id).join(touched, same_key(LINE_KEY, new_key), "left_semi")
+    added_to = tables["bronze_order_items"].where(lacks_id).join(touched, same_values(LINE_KEY, new_key), "left_semi")
     return {"bronze_order_items": lines.where(~lacks_id).unionByName(added_to)}
