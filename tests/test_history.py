@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import bag, frame, plan_of
 from tillhouse.operators.history import extend_versions, find_versions
-from tillhouse.operators.sequences import latest_rows
+from tillhouse.operators.sequences import latest_rows, with_time_slices
 
 SCHEMA = "id bigint, at timestamp_ntz, status string, note int"
 START = datetime(2025, 1, 1)
@@ -58,6 +58,15 @@ def test_versions_of_ordinary_keys_take_one_shuffle_and_one_sort(spark):
     assert (plan.count(") Exchange"), plan.count(") Sort")) == (1, 1)
 
 
+def test_a_burst_of_rows_is_cut_into_slices_in_time_order(spark):
+    times = [datetime(1969, 1, 1), *(START + timedelta(microseconds=tick) for tick in range(3_000)), datetime.max]
+    sliced = sorted(with_time_slices(frame(spark, "at timestamp_ntz", zip(times)), "at").collect())
+    numbers = [number for _, number in sliced]
+    assert numbers == sorted(numbers)
+    assert max(bag(zip(numbers)).values()) < len(times) / 10
+    assert with_time_slices(frame(spark, "at date", []), "at").isEmpty()
+
+
 def test_the_latest_row_is_kept_whole_and_picked_before_the_shuffle(spark):
     rows = observations(3)
     latest = latest_rows(frame(spark, SCHEMA, rows), "id", "at")

@@ -1,13 +1,19 @@
 """Looking at the rows of a key in time order, without giving a hot key to a single task."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import clock_hour
-from tillhouse.operators.skew import hot_key_test
+from tillhouse.functions.dates import epoch_seconds
+from tillhouse.operators.skew import hot_key_test, shuffle_partitions
+
+# The time of hot keys is cut into several slices per shuffle partition, so that hashing spreads them evenly.
+SLICES_PER_PARTITION = 16
+MAX_SLICES = 10_000
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -21,7 +27,7 @@ def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key sorted by `order`, which starts with a timestamp column: a plain window per key."""
+    """The rows of each key sorted by `order`, which starts with a time that is never null: a plain window per key."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -51,36 +57,35 @@ class Timeline:
 
 
 class SlicedTimeline(Timeline):
-    """The same for hot keys: a window per key and hour, then one over only the first and last row of each hour."""
+    """The same for hot keys: a window per key and `_slice` of time, then one over the first and last row of each."""
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.withColumn("_hour", clock_hour(self.order[0]))
-        so_far = F.sum("count").over(Window.partitionBy(*self.key).orderBy("_hour"))
-        sizes = rows.groupBy(*self.key, "_hour").count()
-        offsets = sizes.select(*self.key, "_hour", (so_far - F.col("count")).alias("_offset"))
-        position = F.row_number().over(self._window("_hour")) + F.col("_offset")
-        return rows.join(offsets, [*self.key, "_hour"]).withColumn(name, position.cast("int")).drop("_hour", "_offset")
+        so_far = F.sum("count").over(Window.partitionBy(*self.key).orderBy("_slice"))
+        sizes = rows.groupBy(*self.key, "_slice").count()
+        offsets = sizes.select(*self.key, "_slice", (so_far - F.col("count")).alias("_offset"))
+        position = F.row_number().over(self._window("_slice")) + F.col("_offset")
+        return rows.join(offsets, [*self.key, "_slice"]).withColumn(name, position.cast("int")).drop("_offset")
 
     def _with_neighbour(self, rows: DataFrame, columns: dict[str, str], shift: Callable) -> DataFrame:
-        within_hour = self._window("_hour")
+        within = self._window("_slice")
         # The struct tells a neighbour whose values are null from no neighbour.
         boxed = F.struct(*columns.values())
-        rows = rows.withColumn("_hour", clock_hour(self.order[0])).withColumns(
+        rows = rows.withColumns(
             {
-                "_near": shift(boxed).over(within_hour),
-                "_position": F.row_number().over(within_hour),
-                "_last": F.lead(F.lit(False), default=True).over(within_hour),
+                "_near": shift(boxed).over(within),
+                "_position": F.row_number().over(within),
+                "_last": F.lead(F.lit(False), default=True).over(within),
             }
         )
-        # Rows inside an hour have their neighbours already and keep to their hour. The outer ones all meet.
-        inner_hour = F.when((F.col("_position") > 1) & ~F.col("_last"), F.struct("_hour"))
-        across_hours = Window.partitionBy(*self.key, inner_hour).orderBy(*self.order, "_position")
-        neighbour = F.coalesce("_near", shift(boxed).over(across_hours))
+        # Rows inside a slice have their neighbours already and keep to their slice. The outer ones all meet.
+        inner_slice = F.when((F.col("_position") > 1) & ~F.col("_last"), F.col("_slice"))
+        across = Window.partitionBy(*self.key, inner_slice).orderBy("_slice", "_position")
+        neighbour = F.coalesce("_near", shift(boxed).over(across))
         values = {name: F.col("_near")[column] for name, column in columns.items()}
-        return rows.withColumn("_near", neighbour).withColumns(values).drop("_hour", "_near", "_position", "_last")
+        return rows.withColumn("_near", neighbour).withColumns(values).drop("_near", "_position", "_last")
 
 
 def along_timelines(
@@ -94,10 +99,23 @@ def along_timelines(
 
     Without a key all rows form one timeline, which is always sliced.
     """
+
+    def in_slices(hot_rows: DataFrame) -> DataFrame:
+        return work(with_time_slices(hot_rows, order[0]), SlicedTimeline(key, order)).drop("_slice")
+
     if not key:
-        return work(rows, SlicedTimeline(key, order))
+        return in_slices(rows)
     is_hot = hot_key_test(rows, key, skewed_like)
     if is_hot is None:
         return work(rows, Timeline(key, order))
-    ordinary = work(rows.where(~is_hot), Timeline(key, order))
-    return ordinary.unionByName(work(rows.where(is_hot), SlicedTimeline(key, order)))
+    return work(rows.where(~is_hot), Timeline(key, order)).unionByName(in_slices(rows.where(is_hot)))
+
+
+def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
+    """Adds a `_slice` number that rises with `time`. The cuts are quantiles, so a burst of rows is divided too."""
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
+    timed = rows.withColumn("_seconds", epoch_seconds(time))
+    shares = F.expr(f"array({', '.join(f'{cut / slices}D' for cut in range(1, slices))})")
+    cuts = timed.agg(F.percentile_approx("_seconds", shares, 2 * slices)).first()[0] or [0.0]
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_seconds", outputCol="_slice")
+    return cutter.transform(timed).select(*rows.columns, F.col("_slice").cast("int"))
