@@ -115,7 +115,6 @@ def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
     """Adds a `_slice` number that rises with `time`. The cuts are quantiles, so a burst of rows is divided too."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
     timed = rows.withColumn("_seconds", epoch_seconds(time))
-    shares = F.expr(f"array({', '.join(f'{cut / slices}D' for cut in range(1, slices))})")
-    cuts = timed.agg(F.percentile_approx("_seconds", shares, 2 * slices)).first()[0] or [0.0]
+    cuts = timed.approxQuantile("_seconds", [cut / slices for cut in range(1, slices)], 0.5 / slices) or [0.0]
     cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_seconds", outputCol="_slice")
     return cutter.transform(timed).select(*rows.columns, F.col("_slice").cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
-MIN_BYTES = 16 * 1024 * 1024
+MIN_BYTES = 6 * 1024 * 1024
 # A key at the threshold shows up about this often in the estimate, which puts its error near 10%.
 PROBES_PER_HOT_KEY = 100
 # Keys beyond the most frequent thousand hold under 0.1% of the rows each and take the ordinary way.

@@ -40,6 +40,8 @@ class MissingTable(KeyError):
 
 @dataclass(frozen=True)
 class Batch:
+    """One write: how many rows it holds, and the greatest value of each marked column."""
+
     id: int
     rows: int
     marks: dict[str, str | None]
@@ -47,6 +49,8 @@ class Batch:
 
 @dataclass(frozen=True)
 class Manifest:
+    """One state of a table. Later batches replace earlier rows of the same `key`, which is `unique` or a group's."""
+
     number: int = 0
     generation: int = 0
     schema: dict | None = None
@@ -177,7 +181,9 @@ class Table:
         return Batch(batch_id, measured["rows"], {name: measured[name] for name in self._marks})
 
     def _merged(self, manifest: Manifest, start: int) -> Manifest:
-        batch = self._write(self._surviving(manifest, manifest.batches[start:]).hint("rebalance"), manifest)
+        rows = self._surviving(manifest, manifest.batches[start:]).hint("rebalance")
+        # The first column is the id. Sorting by it lets Parquet skip most of a file when few ids are read.
+        batch = self._write(rows.sortWithinPartitions(rows.columns[0]), manifest)
         return replace(manifest, batches=[*manifest.batches[:start], batch])
 
     def _surviving(self, manifest: Manifest, batches: Sequence[Batch], only: DataFrame | None = None) -> DataFrame:
