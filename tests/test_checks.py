@@ -97,8 +97,16 @@ def test_offending_values_are_listed_with_their_counts(tables):
 
 def test_failing_rows_are_stored_unless_a_check_opts_out(spark, tables, tmp_path):
     checks = [InRange("pets", "age", low=0), NotNull("pets", "id", store_failures=False)]
-    (path,) = store_failing_rows(spark, tables, checks, str(tmp_path))
-    assert bag(Table(spark, path).read()) == bag([PETS[1]])
+    store_failing_rows(tables, run_checks(tables, checks), str(tmp_path))
+    (path,) = (tmp_path / "pets").iterdir()
+    assert bag(Table(spark, str(path)).read()) == bag([PETS[1]])
+
+
+def test_stored_failures_are_dropped_once_the_check_passes(spark, tables, tmp_path):
+    corrected = {"pets": tables["pets"].where("age >= 0")}
+    for checked, failing in ((tables, True), (corrected, False)):
+        store_failing_rows(checked, run_checks(checked, [InRange("pets", "age", low=0)]), str(tmp_path))
+        assert Table(spark, f"{tmp_path}/pets/range_age").exists == failing
 
 
 @pytest.mark.parametrize("column", ["id", "*"])

@@ -105,7 +105,7 @@ def check(spark: SparkSession, options: Namespace) -> bool:
     outcome = run_checks(warehouse, chosen)
     outcome.summary.where(F.col("status") != PASS).orderBy("model", "column_name").show(len(chosen), truncate=False)
     if options.store_failures:
-        store_failing_rows(spark, warehouse, outcome.failed, options.store_failures)
+        store_failing_rows(warehouse, outcome, options.store_failures)
     return not outcome.passed
 
 

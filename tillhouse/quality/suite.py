@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
@@ -27,9 +27,10 @@ SUMMARY = "model string, column_name string, check_name string, severity string,
 
 @dataclass(frozen=True)
 class Outcome:
-    """The `summary` of a suite, with one row per check, and the checks that `failed`, whatever their severity."""
+    """The `summary` of a suite, with a row for each of its `checks`, and those that `failed` at either severity."""
 
     summary: DataFrame
+    checks: Sequence[Check]
     failed: Sequence[Check]
 
     @property
@@ -54,7 +55,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> Outcome:
     errors = sum(check.severity == ERROR for check in failed)
     level = logging.WARNING if errors else logging.INFO
     log.log(level, "Of %d checks, %d ended in error and %d in a warning", len(checks), errors, len(failed) - errors)
-    return Outcome(literal_rows(counted.sparkSession, results, SUMMARY), failed)
+    return Outcome(literal_rows(counted.sparkSession, results, SUMMARY), checks, failed)
 
 
 def offending_values(tables: Tables, checks: Sequence[ValueRule]) -> DataFrame:
@@ -68,15 +69,22 @@ def offending_values(tables: Tables, checks: Sequence[ValueRule]) -> DataFrame:
     return spread_join(found, described, "number").select("model", "column_name", "value", "n_records", "severity")
 
 
-def store_failing_rows(spark: SparkSession, tables: Tables, checks: Sequence[Check], folder: str) -> dict[str, int]:
-    """Replaces one table per check with its failing rows, unless the check opts out. Returns their paths and sizes."""
+def store_failing_rows(tables: Tables, outcome: Outcome, folder: str) -> None:
+    """Keeps the failing rows of each check, unless it opts out, in the table `<folder>/<model>/<check>_<column>`.
 
-    def store(check: Check) -> tuple[str, int]:
+    The table of a check that passes now is dropped, so that earlier failures are not taken for present ones.
+    """
+    spark = outcome.summary.sparkSession
+
+    def store(check: Check) -> None:
         name = "_".join(re.findall(r"\w+", f"{check.name} {check.column}"))
         table = Table(spark, f"{folder}/{check.model}/{name}")
-        return table.path, table.replace(check.failing_rows(tables))
+        if check in outcome.failed:
+            table.replace(check.failing_rows(tables))
+        else:
+            table.drop()
 
-    return dict(run_all(spark, store, [check for check in checks if check.store_failures]))
+    run_all(spark, store, [check for check in outcome.checks if check.store_failures])
 
 
 def _failure_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
