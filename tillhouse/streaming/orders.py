@@ -19,7 +19,8 @@ class CurrentOrders(StreamJob):
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the same rows again is harmless, and the state store needs the batch to be computed.
-        self._result().upsert(batch, ["order_id"], batch=batch_id)
+        # Rebalancing avoids a small file for each partition of the state.
+        self._result().upsert(batch.hint("rebalance"), ["order_id"], batch=batch_id)
 
 
 class OrderHistory(StreamJob):
