@@ -1,13 +1,16 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of that depth.
 
-Every pass is written to shared storage, which keeps plans short and survives the loss of an executor.
+Every pass is written to shared storage, which keeps plans short and survives the loss of an executor. A pass is
+removed as soon as the next one has been written.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
-from tillhouse.storage.scratch import materialize, materialize_measured
+from tillhouse.storage.scratch import new_folder, store_in
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:
@@ -19,20 +22,20 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     loops = F.array_contains("chain", F.col("parent"))
     goes_on = F.col("parent").isNotNull() & ~F.col("orphaned") & ~loops
     start = nodes.select("id", F.array("id").alias("chain"), "parent", F.lit(False).alias("orphaned"))
-    chains, measured = materialize_measured(start, unfinished=F.count_if(goes_on))
-    while measured["unfinished"]:
-        # Appending the whole chain of the next node doubles the length of each.
+
+    def doubled(chains: DataFrame) -> DataFrame:
+        """Appending the whole chain of the next node doubles the length of each."""
         above = chains.select(F.col("id").alias("next"), F.struct("chain", "parent", "orphaned").alias("above"))
         found = F.col("above").isNotNull()
-        longer = spread_join(chains.withColumn("next", F.when(goes_on, F.col("parent"))), above, "next", "left").select(
+        return spread_join(chains.withColumn("next", F.when(goes_on, F.col("parent"))), above, "next", "left").select(
             "id",
             F.when(found, F.array_union("chain", "above.chain")).otherwise(F.col("chain")).alias("chain"),
             F.when(found, F.col("above.parent")).otherwise(F.col("parent")).alias("parent"),
             F.coalesce("above.orphaned", F.col("orphaned") | goes_on).alias("orphaned"),
         )
-        chains, measured = materialize_measured(longer, unfinished=F.count_if(goes_on))
+
     state = F.when(loops, "loop").when(F.col("orphaned"), "orphaned").otherwise("rooted")
-    return chains.select("id", "chain", state.alias("state"))
+    return _repeat(doubled, start, unfinished=goes_on).select("id", "chain", state.alias("state"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,13 +45,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014). The number of links never grows, and no step gathers the neighbours of a node.
     """
     ordered = links.select(F.greatest(*links.columns).alias("member"), F.least(*links.columns).alias("root"))
-    edges = materialize(ordered.where(F.col("member") != F.col("root")))
+    start = ordered.where(F.col("member") != F.col("root")).withColumn("moved", F.lit(True))
+
+    def contracted(edges: DataFrame) -> DataFrame:
+        return _small_star(_large_star(edges)).groupBy("member", "root").agg(F.bool_or("moved").alias("moved"))
+
+    return _repeat(contracted, start, unfinished=F.col("moved")).drop("moved")
+
+
+def _repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, unfinished: Column) -> DataFrame:
+    """Applies `step` until no row is `unfinished`."""
+    earlier = None
     while True:
-        merged = _small_star(_large_star(edges)).groupBy("member", "root").agg(F.bool_or("moved").alias("moved"))
-        stored, measured = materialize_measured(merged, moved=F.count_if("moved"))
-        edges = stored.drop("moved")
-        if not measured["moved"]:
-            return edges
+        folder = new_folder(rows.sparkSession, "pass")
+        stored, measured = store_in(folder.path, rows, unfinished=F.count_if(unfinished))
+        if earlier:
+            earlier.remove()
+        if not measured["unfinished"]:
+            return stored
+        earlier, rows = folder, step(stored)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

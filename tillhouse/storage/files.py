@@ -14,6 +14,10 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._sorted_listing(folder)]
 
@@ -75,4 +79,8 @@ class TemporaryFolder(Files):
         return self.path
 
     def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -2,6 +2,7 @@
 
 import tempfile
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ PARQUET_OPTIONS = {
 }
 # Ids, amounts and times seldom repeat. A dictionary of them would slow a write and enlarge its files.
 VARIED_TYPES = ("bigint", "decimal", "timestamp")
+# Without this setting, shuffle files stay on the executors' disks until a garbage collection finds them unused.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -37,14 +40,44 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
     return observation.get
 
 
+def store_in(folder: str, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Writes `rows` to a new place below `folder`. Returns the stored rows and what `write_measured` found."""
+    path = f"{folder}/{uuid4().hex}"
+    measured = write_measured(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Computes `rows` once and cuts their lineage. Returns the stored rows and what `write_measured` found."""
-    spark = rows.sparkSession
-    folder = f"{new_folder(spark, 'step').path}/rows"
-    measured = write_measured(rows, folder, **measures)
-    return spark.read.schema(rows.schema).parquet(folder), measured
+    """Computes `rows` once and cuts their lineage. They are kept until the application ends."""
+    return store_in(new_folder(rows.sparkSession, "step").path, rows, **measures)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes `rows` once and cuts their lineage."""
     return materialize_measured(rows)[0]
+
+
+class Workspace:
+    """The intermediate tables of one computation, which go at the end of its `with` statement.
+
+    What is to outlast that must be materialized. Meanwhile each step's shuffle files go as soon as it is stored.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Workspace":
+        self._freed_before = self._spark.conf.get(FREE_SHUFFLES)
+        self._spark.conf.set(FREE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._spark.conf.set(FREE_SHUFFLES, self._freed_before)
+        self._folder.remove()
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        return store_in(self._folder.path, rows, **measures)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self.store_measured(rows)[0]
