@@ -12,6 +12,8 @@ HASH_BITS = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> HASH_BITS for byte in range(256)], np.uint16)
 # A cut beats so many gaps on each side. Chunks then hold more words than this, and on average twice as many plus one.
 REACH = 3
+# Text that repeats every few words has no lowest hash. It is cut after so many words, a multiple of all such periods.
+MAX_WORDS = 24
 SPACE = ord(" ")
 
 
@@ -41,7 +43,8 @@ def cuts(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
         lowest[distance:] &= falls
         lowest[:-distance] &= ~falls
     lowest[-1] = True
-    words_before = np.flatnonzero(lowest)
+    places = np.arange(len(gaps))
+    words_before = np.flatnonzero((places - np.maximum.accumulate(places * lowest)) % MAX_WORDS == 0)
     return gaps[words_before], words_before
 
 
