@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 
 from tests.support import bag, frame, plan_of
-from tillhouse.operators.history import extend_versions, find_versions
+from tillhouse.operators.history import as_of, extend_versions, find_versions
 from tillhouse.operators.sequences import latest_rows, with_time_slices
 
 SCHEMA = "id bigint, at timestamp_ntz, status string, note int"
@@ -67,6 +67,27 @@ def test_a_burst_of_rows_is_cut_into_slices_in_time_order(spark):
     assert with_time_slices(frame(spark, "at date", []), "at").isEmpty()
 
 
+def test_ranges_with_one_start_are_cut_by_their_ends(spark):
+    ranges = [(START, START + timedelta(seconds=second)) for second in range(3_000)] + [(datetime.max, START)]
+    sliced = with_time_slices(frame(spark, "since timestamp_ntz, until timestamp_ntz", ranges), "since", "until")
+    numbers = [number for *_, number in sorted(sliced.collect())]
+    assert numbers == sorted(numbers)
+    assert max(bag(zip(numbers)).values()) < len(ranges) / 10
+
+
+def test_each_row_gets_the_state_in_force_or_else_the_first(spark, either_size):
+    states, chance = observations(4), random.Random(4)
+    moments = [None, *(START + timedelta(minutes=5 * step) for step in range(-9, 310))]
+    rows = [(chance.choice((0, 0, 1, 2, 99, None)), chance.choice(moments)) for _ in range(300)] + [(0, None)] * 30
+
+    def in_force(key: int | None, at: datetime | None) -> tuple:
+        own = sorted((state for state in states if state[0] == key and at), key=lambda state: state[1])
+        return ([state for state in own if state[1] <= at][-1:] or own[:1] or [(None,) * 4])[0][2:]
+
+    found = as_of(frame(spark, "id bigint, asked timestamp_ntz", rows), frame(spark, SCHEMA, states), "id", "asked", "at")
+    assert bag(found) == bag((*row, *in_force(*row)) for row in rows)
+
+
 def test_the_latest_row_is_kept_whole_and_picked_before_the_shuffle(spark):
     rows = observations(3)
     latest = latest_rows(frame(spark, SCHEMA, rows), "id", "at")

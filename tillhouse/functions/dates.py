@@ -46,9 +46,10 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def epoch_seconds(moment: str) -> Column:
-    """A date or timestamp as a number that rises with it."""
-    return elapsed_seconds(timestamp(datetime(1970, 1, 1)), F.col(moment).cast("timestamp_ntz")).cast("double")
+def epoch_micros(moment: str) -> Column:
+    """A date or timestamp as a whole number that rises with it."""
+    seconds = elapsed_seconds(timestamp(datetime(1970, 1, 1)), F.col(moment).cast("timestamp_ntz"))
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def in_hours(seconds: Column) -> Column:

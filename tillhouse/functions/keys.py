@@ -1,5 +1,6 @@
-"""Surrogate keys, and comparing keys of several columns."""
+"""Surrogate keys, and comparing keys with each other and with cut points."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -19,3 +20,14 @@ def surrogate_key(source: Column | str, *ids: str) -> Column:
 def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
     """Whether two lists of columns hold the same values. Null equals null."""
     return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)))
+
+
+def cuts_up_to(value: Column, cuts: Sequence, kind: str) -> Column:
+    """How many of the sorted `cuts`, which are of the SQL type `kind`, do not exceed `value`; by binary search."""
+    listed = F.from_json(F.lit(json.dumps(list(cuts))), f"array<{kind}>")
+    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(listed, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -1,11 +1,14 @@
 """Type 2 history: turning repeated observations of an id into versions with validity intervals."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_values
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sequences import Timeline, along_timelines
 
 
@@ -48,3 +51,32 @@ def extend_versions(stored: DataFrame, rows: DataFrame, key: str, time: str, tra
     observed = still_open.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
     versions = find_versions(observed, key, time, tracked, skewed_like=rows)
     return versions.where(F.col("_new") | F.col("valid_to").isNotNull()).drop("_new")
+
+
+def replay_versions(
+    stored: DataFrame, rows: DataFrame, key: str, time: str, tracked: Sequence[str], since: datetime
+) -> DataFrame:
+    """The versions from `since` on, anew: from the `stored` ones in force then and all observations after it."""
+    began, ended = (F.col(bound) <= timestamp(since) for bound in ("valid_from", "valid_to"))
+    in_force = stored.where(began & ~ended.eqNullSafe(True)).withColumnRenamed("valid_from", time)
+    return find_versions(in_force.select(*rows.columns).unionByName(rows), key, time, tracked, skewed_like=rows)
+
+
+def as_of(rows: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Adds to each row the other columns of its key's state that was in force `at` its time.
+
+    That is the state with the greatest `since` up to then, or the key's first if all are later. The columns are null
+    if the key is unknown, or it or the time is null. Rows and states meet on one timeline and are never paired.
+    """
+    values = states.drop(key, since).columns
+    known = states.select(key, F.col(since).alias(at), F.struct(since, *values).alias("_state"))
+    firsts = known.groupBy(key).agg(F.min("_state").alias("_state")).withColumn(at, timestamp(datetime.min))
+    asked = rows.select(key, at).dropna().withColumn("_state", F.lit(None))
+    moments = known.unionByName(firsts).unionByName(asked)
+
+    def in_force(own: DataFrame, timeline: Timeline) -> DataFrame:
+        distinct = own.groupBy(*own.drop("_state").columns).agg(F.max("_state").alias("_state"))
+        return timeline.with_running(distinct, "_state", F.max)
+
+    found = along_timelines(moments, [key], [at], in_force, skewed_like=known.unionByName(asked))
+    return spread_join(rows, found, [key, at], "left").select(*rows.columns, *(f"_state.{name}" for name in values))

@@ -1,19 +1,19 @@
 """Looking at the rows of a key in time order, without giving a hot key to a single task."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import epoch_seconds
+from tillhouse.functions.dates import epoch_micros
+from tillhouse.functions.keys import cuts_up_to
 from tillhouse.operators.skew import hot_key_test, shuffle_partitions
 
 # The time of hot keys is cut into several slices per shuffle partition, so that hashing spreads them evenly.
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 10_000
+PROBES_PER_SLICE = 10
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key sorted by `order`, which starts with a time that is never null: a plain window per key."""
+    """The rows of each key sorted by `order`, one or more times that are never null: a plain window per key."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -48,12 +48,17 @@ class Timeline:
         """Numbers the rows of each key from 1. Keys and times must not be null."""
         return rows.withColumn(name, F.row_number().over(self._window()))
 
+    def with_running(self, rows: DataFrame, name: str, aggregate: Callable, backward: bool = False) -> DataFrame:
+        """Replaces a column by its sum, min or max up to each row, or from it on. Keys must not be null."""
+        frame = (Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, aggregate(name).over(self._window(backward=backward).rowsBetween(*frame)))
+
     def _with_neighbour(self, rows: DataFrame, columns: dict[str, str], shift: Callable) -> DataFrame:
         window = self._window()
         return rows.withColumns({name: shift(column).over(window) for name, column in columns.items()})
 
-    def _window(self, *slices: str) -> WindowSpec:
-        return Window.partitionBy(*self.key, *slices).orderBy(*self.order)
+    def _window(self, *slices: str, backward: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self.key, *slices).orderBy(*map(F.desc if backward else F.asc, self.order))
 
 
 class SlicedTimeline(Timeline):
@@ -69,6 +74,17 @@ class SlicedTimeline(Timeline):
         position = F.row_number().over(self._window("_slice")) + F.col("_offset")
         return rows.join(offsets, [*self.key, "_slice"]).withColumn(name, position.cast("int")).drop("_offset")
 
+    def with_running(self, rows: DataFrame, name: str, aggregate: Callable, backward: bool = False) -> DataFrame:
+        # Each slice starts with an extra row that carries the aggregate of the slices before it.
+        direction = F.desc if backward else F.asc
+        earlier = Window.partitionBy(*self.key).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+        slices = rows.groupBy(*self.key, "_slice").agg(aggregate(name).alias(name))
+        carried = slices.withColumns({name: aggregate(name).over(earlier), "_carried": F.lit(True)})
+        within = Window.partitionBy(*self.key, "_slice").orderBy(F.desc("_carried"), *map(direction, self.order))
+        running = aggregate(name).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        both = rows.unionByName(carried, allowMissingColumns=True).withColumn(name, running)
+        return both.where(F.col("_carried").isNull()).drop("_carried")
+
     def _with_neighbour(self, rows: DataFrame, columns: dict[str, str], shift: Callable) -> DataFrame:
         within = self._window("_slice")
         # The struct tells a neighbour whose values are null from no neighbour.
@@ -101,7 +117,7 @@ def along_timelines(
     """
 
     def in_slices(hot_rows: DataFrame) -> DataFrame:
-        return work(with_time_slices(hot_rows, order[0]), SlicedTimeline(key, order)).drop("_slice")
+        return work(with_time_slices(hot_rows, *order), SlicedTimeline(key, order)).drop("_slice")
 
     if not key:
         return in_slices(rows)
@@ -111,10 +127,15 @@ def along_timelines(
     return work(rows.where(~is_hot), Timeline(key, order)).unionByName(in_slices(rows.where(is_hot)))
 
 
-def with_time_slices(rows: DataFrame, time: str) -> DataFrame:
-    """Adds a `_slice` number that rises with `time`. The cuts are quantiles, so a burst of rows is divided too."""
+def with_time_slices(rows: DataFrame, *times: str) -> DataFrame:
+    """Adds a `_slice` number that rises with `times`.
+
+    The cuts are drawn from the rows themselves, so a burst is divided too, and so are rows that share their first time.
+    """
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-    timed = rows.withColumn("_seconds", epoch_seconds(time))
-    cuts = timed.approxQuantile("_seconds", [cut / slices for cut in range(1, slices)], 0.5 / slices) or [0.0]
-    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_seconds", outputCol="_slice")
-    return cutter.transform(timed).select(*rows.columns, F.col("_slice").cast("int"))
+    timed = rows.withColumn("_times", F.array(*map(epoch_micros, times)))
+    probes = timed.select("_times", F.rand(seed=0).alias("draw")).orderBy("draw").take(PROBES_PER_SLICE * slices)
+    cuts = sorted(probe[0] for probe in probes)[PROBES_PER_SLICE::PROBES_PER_SLICE]
+    # As an element of an array, the times are computed once and not at every step of the search.
+    number = F.transform(F.array("_times"), lambda moment: cuts_up_to(moment, cuts, "array<bigint>"))[0]
+    return timed.select(*rows.columns, number.alias("_slice"))

@@ -16,12 +16,13 @@ HOT_ROWS = 100_000
 MIN_BYTES = 6 * 1024 * 1024
 # A key at the threshold shows up about this often in the estimate, which puts its error near 10%.
 PROBES_PER_HOT_KEY = 100
-# Keys beyond the most frequent thousand hold under 0.1% of the rows each and take the ordinary way.
-MAX_HOT_KEYS = 1_000
+# So many keys per shuffle partition are split at most. Any other holds under a quarter of a partition's share of rows.
+HOT_KEYS_PER_PARTITION = 4
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Total size of the inputs that `rows` is computed from; very large if Spark does not know one."""
+    """Total size of the inputs that `rows` is computed from; `UNKNOWN_BYTES` or more if one is not known."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
@@ -43,7 +44,8 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], skewed_like: DataFrame | N
     fraction = min(1.0, PROBES_PER_HOT_KEY / hot_rows)
     fingerprint = F.xxhash64(*key)
     counts = examined.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-    hot = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    frequent = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
+    hot = frequent.take(HOT_KEYS_PER_PARTITION * shuffle_partitions(rows))
     return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
 
 
