@@ -25,6 +25,9 @@ AS_IF_LARGE = {
     "spark.tillhouse.skew.hotRows": "20",
 }
 
+# A table of some thousand rows is stored in many parts.
+SMALL_PARTS = {"spark.tillhouse.storage.partBytes": "16000"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

@@ -50,13 +50,24 @@ def test_stale_sources_set_the_exit_status(spark, sample_folder, now, status):
     assert main(["freshness", "--shop", sample_folder, "--at", now], spark) == status
 
 
-def test_compacting_after_a_backfill_lists_the_replaced_files(spark, location, odd_folder, capsys):
+def test_the_files_that_a_backfill_replaced_are_listed_after_the_grace(spark, location, odd_folder, capsys):
     assert main(["backfill", "2025", "--warehouse", location, "--shop", odd_folder, *AT], spark) == 0
-    assert main(["compact", "--warehouse", location], spark) == 0
-    assert capsys.readouterr().out.count("mart_sales_performance_daily/batches/") == 2
+    for grace, listed in (("1", 0), ("0", 1)):
+        assert main(["unused", "--warehouse", location, "--grace", grace], spark) == 0
+        assert capsys.readouterr().out.count("mart_sales_performance_daily/batches/") == listed
     assert Warehouse(spark, location)["mart_sales_performance_daily"].count() == 3653
 
 
+def test_a_run_stamped_too_early_or_with_failing_checks_sets_the_exit_status(spark, odd_folder, tmp_path):
+    options = ["--warehouse", str(tmp_path), "--shop", odd_folder, "--no-grocery"]
+    load = ["load", *options, "--tables", "dim_warehouses"]
+    assert main([*load, "--at", "2052-01-01"], spark) == 0
+    assert main([*load, *AT], spark) == 1
+    assert main(["rewind", *options, *AT], spark) == 0
+    assert main([*load, *AT], spark) == 0
+    assert main([*load, *AT, "--check"], spark) == 1
+
+
 def test_a_whole_layer_can_be_loaded_by_its_name(spark, odd_folder, tmp_path):
     sources = ["--shop", odd_folder, "--no-grocery"]
     assert main(["load", "--warehouse", str(tmp_path), *sources, "--tables", "snapshot", "dim_date"], spark) == 0

@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of, settings
-from tillhouse.operators import joins
-from tillhouse.operators.joins import fan_out, matching, spread_join
+from tillhouse.operators.joins import BYTES_PER_ID, fan_out, matching, spread_join
 from tillhouse.operators.skew import clustered_by, hot_key_test
+from tillhouse.storage.scratch import materialize
 
 # Key 1 is hot, key 2 is hot and has no partner, and so is null.
 MANY = [(key, number % 7) for key in (1, 2, None) for number in range(50)] + [(3, 0), (3, 0), (4, 0)]
@@ -67,11 +67,11 @@ def test_matching_keeps_each_row_of_the_ids_once(spark, many, either_size, wante
     assert bag(found) == bag(row for row in MANY if row[0] is not None and row[0] in wanted)
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
-def test_ids_are_broadcast_only_if_their_count_allows(spark, many, one, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    with settings(spark, {"spark.tillhouse.skew.minBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "0"}):
-        found = matching(many, one.select("key"))
+@pytest.mark.parametrize(("ids", "broadcast"), [(3, True), (2, False)])
+def test_ids_are_broadcast_only_if_their_bytes_fit_the_threshold(spark, many, one, ids, broadcast):
+    limits = {"spark.tillhouse.skew.minBytes": "0", "spark.sql.autoBroadcastJoinThreshold": f"{ids * BYTES_PER_ID}b"}
+    with settings(spark, limits):
+        found = matching(materialize(many), materialize(one.select("key")))
         assert ("Broadcast" in plan_of(found)) == broadcast
         assert found.count() == 52
 

@@ -56,8 +56,15 @@ def test_a_query_matches_its_sql(comparisons, case):
     comparisons[case].result()
 
 
-def test_only_estimates_models_and_the_full_suite_lack_sql():
+def test_tidying_keeps_every_row_in_order_and_leaves_no_dead_file(spark, odd_folder):
+    report = run_queries.warehouse_storage_upkeep(spark, odd_folder)
+    assert_matches_sql(report.drop("bytes_freed"), SQL.statement("tidied_row_counts"), odd_folder)
+    assert report.where("layer = 'gold' AND bytes_freed > 0").count() == 8
+
+
+def test_only_estimates_models_file_sizes_and_the_full_suite_lack_sql():
     assert set(QUERIES) - set(EXACT) == {
+        "warehouse_storage_upkeep",
         "approx_category_buyers",
         "approx_lead_time_quantiles",
         "customer_rfm_clusters",

@@ -4,11 +4,17 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_sources import ODD_TEXT, write_sources
-from tests.support import bag, frame, plan_of
+from tests.support import bag, expected_rows, frame, plan_of
+from tillhouse.concurrency import run_all
 from tillhouse.domain import MID_YEAR, PRESENT
-from tillhouse.sources.grocery import GroceryCsv
-from tillhouse.sources.schemas import CUSTOMERS, EMPLOYEES, GROCERY_FILES, ORDER_ITEMS
-from tillhouse.sources.shop import ShopExtracts, open_shop
+from tillhouse.quality.loads import load_and_profile_grocery
+from tillhouse.sources import Sources
+from tillhouse.sources.grocery import GroceryCsv, NoGrocery
+from tillhouse.sources.schemas import CUSTOMERS, EMPLOYEES, GROCERY_FILES, ORDER_ITEMS, SHOP_TABLES
+from tillhouse.sources.shop import ShopExtracts, live_names, open_shop
+from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse.catalog import SILVER, names
+from tillhouse.warehouse.inspection import bronze_totals
 from tillhouse.warehouse.run_queries import shop_incremental_extract
 
 DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
@@ -45,6 +51,14 @@ def test_the_fingerprint_of_a_data_set_changes_with_its_files(spark, tmp_path):
     assert files.fingerprint("aisles") != before
 
 
+def test_the_profile_of_a_load_counts_rows_copies_nulls_and_characters(spark, tmp_path, caplog):
+    aisles = [{"shelf_id": key, "name": name, "kind": "aisle"} for key, name in [(1, "tèa"), (1, "tèa"), (2, None)]]
+    sources = Sources.from_folder(spark, write_sources(tmp_path, grocery_shelves=aisles))
+    profiles = load_and_profile_grocery(Warehouse(spark, str(tmp_path / "warehouse")), sources, PRESENT)
+    assert bag(profiles) == bag((name, *((3, 2, 1, 6) if name == "aisles" else (0,) * 4)) for name in GROCERY_FILES)
+    assert "bronze_grocery_orders is empty" in caplog.text
+
+
 def test_the_mark_applies_to_the_current_row_and_not_to_earlier_ones(spark, tmp_path, either_size):
     polls = [(1, 1, MID_YEAR + DAY), (1, 2, None), (2, -1, MID_YEAR), (2, 3, MID_YEAR + TICK), (3, 1, MID_YEAR)]
     rows = [{"customer_id": key, "extracted_at": MID_YEAR + days * DAY, "updated_at": at} for key, days, at in polls]
@@ -92,3 +106,25 @@ class TestDatabase:
         employees = open_shop(spark, self.URL, PRESENT).extracts(EMPLOYEES, after=MID_YEAR)
         assert employees.schema.simpleString() == EMPLOYEES.schema.simpleString()
         assert employees.select("entity_id", "name", "country", "extracted_at").first() == (3, "Example", None, PRESENT)
+
+    def test_two_runs_on_all_tables_of_a_schema_equal_the_same_runs_on_files(self, spark, odd_folder, tmp_path):
+        from_database, from_files = (Warehouse(spark, str(tmp_path / name)) for name in ("database", "files"))
+        for schema, at, until in (("summer", MID_YEAR, MID_YEAR), ("winter", PRESENT, None)):
+            for table in SHOP_TABLES:
+                rows = ShopExtracts(spark, odd_folder, until).current(table).select(*live_names(table), "updated_at")
+                rows = rows.toDF(*live_names(table).values(), "updated_at").coalesce(1)
+                rows.write.jdbc(self.URL, f"{schema}.{table.name}")
+                rows.write.parquet(str(tmp_path / schema / f"{table.name}.parquet"))
+            for warehouse, location in ((from_database, self.URL), (from_files, f"export:{tmp_path / schema}")):
+                warehouse.run(Sources(spark, open_shop(spark, location, at, schema), NoGrocery(spark)), at, names(SILVER))
+
+        def compare(name: str) -> None:
+            assert bag(from_database[name]) == bag(from_files[name]), name
+
+        run_all(spark, compare, from_files.stored())
+        assert bag(from_database["bronze_customers"]) == bag(expected_rows("bronze_customers", odd_folder))
+        spans = bag(from_database["bronze_orders"].select("valid_from", "valid_to"))
+        closed, unchanged, opened = spans[MID_YEAR, PRESENT], spans[MID_YEAR, None], spans[PRESENT, None]
+        totals = bronze_totals(from_database, PRESENT).where("table_name = 'orders'").first()
+        assert min(closed, unchanged, opened) > 0
+        assert totals[1:4] == (closed + unchanged + opened, closed, closed + opened)

@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.odd_sources import odd_tables
-from tests.support import bag, frame
+from tests.support import SMALL_PARTS, bag, frame, settings
 from tillhouse.storage.files import Files
+from tillhouse.storage.table import Table
 from tillhouse.streaming.job import StreamJob, read_extracts
 from tillhouse.streaming.orders import CurrentOrders, OrderHistory
 from tillhouse.streaming.payments import PaymentMatches, paid_within_a_day
@@ -97,7 +99,7 @@ def land(folder: Path, kind: type[StreamJob], *deliveries: int) -> None:
 def catch_up(spark, folder: Path, kind: type[StreamJob]) -> StreamJob:
     """Starts the job anew, as after a restart, and has it take one file at a time."""
     categories = frame(spark, "product_id bigint, category_name string", CATEGORIES.items())
-    job = kind(spark, str(folder / "job"), *([categories] if kind is CategoryRevenue else []))
+    job = kind(spark, str(folder / "job"), *([categories] if kind is CategoryRevenue else []), free_after=timedelta(0))
     job.catch_up(*(read_extracts(spark, str(folder / table.name), table, files_per_batch=1) for table in kind.reads))
     return job
 
@@ -116,7 +118,7 @@ def test_a_batch_that_fails_counts_exactly_once(spark, tmp_path, kind, published
     publish = Files.publish_text
 
     def failing(files: Files, path: str, *arguments, **options) -> None:
-        is_second_result = path.endswith("result/manifests/0000000002.json")
+        is_second_result = path.endswith("result/manifests/0000000/002.json")
         if published or not is_second_result:
             publish(files, path, *arguments, **options)
         if is_second_result:
@@ -129,7 +131,7 @@ def test_a_batch_that_fails_counts_exactly_once(spark, tmp_path, kind, published
     assert bag(catch_up(spark, tmp_path, kind).result()) == bag(EXPECTED[kind]())
 
 
-def test_matching_without_pairs_equals_comparing_all_pairs(spark):
+def test_matching_without_pairs_equals_comparing_all_pairs(spark, either_size):
     chance = random.Random(0)
 
     def moment() -> datetime:
@@ -139,3 +141,26 @@ def test_matching_without_pairs_equals_comparing_all_pairs(spark):
     payments = [(chance.randint(2, 5), moment(), chance.randint(1, 12)) for _ in range(150)]
     events = frame(spark, "order_id int, at timestamp_ntz, payment_id int", [(*one, None) for one in orders] + payments)
     assert bag(paid_within_a_day(events)) == bag(matches(orders, payments))
+
+
+def test_one_orders_payments_on_one_day_are_shared_among_tasks(spark, as_if_large):
+    times = [datetime(2025, 1, 1) + timedelta(seconds=second) for second in range(2_000)]
+    rows = [(1, at, payment) for number, at in enumerate(times) for payment in (None, number)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = paid_within_a_day(frame(spark, "order_id int, at timestamp_ntz, payment_id int", rows))
+        found = matched.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:4] for row in found) == bag((1, at, 2_000 - number, at) for number, at in enumerate(times))
+    assert max(bag(row[4:] for row in found).values()) < 1_000
+
+
+def test_a_batch_with_an_old_and_a_new_order_rewrites_only_their_part_of_the_log(spark, tmp_path):
+    def logged_files(day: int, order_ids: list[int]) -> set[str]:
+        rows = [{"order_id": key, "status": str(key**day), "extracted_at": datetime(2025, 1, day)} for key in order_ids]
+        (tmp_path / "orders").mkdir(exist_ok=True)
+        schema = to_arrow_schema(OrderHistory.reads[0].schema)
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "orders" / f"{day}.parquet")
+        return set(Table(spark, f"{catch_up(spark, tmp_path, OrderHistory).location}/log").read().inputFiles())
+
+    with settings(spark, SMALL_PARTS):
+        before, after = logged_files(8, list(range(8_000))), logged_files(9, [3, 8_001])
+    assert len(before) >= 4 and len(before - after) == 1

@@ -1,32 +1,50 @@
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, plan_of
-from tillhouse.storage.files import TemporaryFolder
-from tillhouse.storage.scratch import materialize, new_folder
-from tillhouse.storage.table import MAX_BATCHES, MissingTable, Table
+from tests.support import SMALL_PARTS, bag, frame, plan_of, settings
+from tillhouse.storage.files import OwnFiles, TemporaryFolder
+from tillhouse.storage.layout import Layout
+from tillhouse.storage.scratch import FREE_SHUFFLES, Workspace, materialize, new_folder
+from tillhouse.storage.table import MAX_SMALL_PARTS, MissingTable, Table
 
 SCHEMA = "id bigint, value string"
+BY_ID = Layout("id", ["id"])
+AT_ONCE, AN_HOUR = timedelta(0), timedelta(hours=1)
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table(spark, str(tmp_path / "table"))
+    table = Table(spark, str(tmp_path / "table"), BY_ID)
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (None, "n")]), run=1)
     return table
 
 
+@pytest.fixture
+def large(spark, tmp_path):
+    """The even ids below 20,000, in about a dozen parts."""
+    with settings(spark, SMALL_PARTS):
+        table = Table(spark, str(tmp_path / "large"), BY_ID)
+        table.replace(materialize(spark.range(0, 20_000, 2).withColumn("value", F.md5(F.col("id").cast("string")))))
+        yield table
+
+
 def reopened(table: Table) -> Table:
-    return Table(table.spark, table.path)
+    return Table(table.spark, table.path, table.layout)
+
+
+def files_of(rows: DataFrame) -> set[Path]:
+    return {Path(path.removeprefix("file://")) for path in rows.inputFiles()}
 
 
-def test_an_upsert_replaces_by_key_and_null_is_a_key(spark, table, either_size):
-    assert table.upsert(frame(spark, SCHEMA, [(2, None), (3, "c"), (None, "m")]), ["id"]) == 3
-    assert bag(reopened(table).read()) == bag([(1, "a"), (2, None), (3, "c"), (None, "m")])
+def test_an_upsert_replaces_and_deletes_by_key_and_null_is_a_key(spark, table, either_size):
+    rows, deleted = frame(spark, SCHEMA, [(2, None), (3, "c"), (None, "m")]), table.read().where("id = 1")
+    assert table.upsert(rows, ["id"], deleted) == 3
+    assert bag(reopened(table).read()) == bag([(2, None), (3, "c"), (None, "m")])
 
 
 def test_groups_are_replaced_whole_and_null_equals_nothing(spark, table, either_size):
@@ -35,33 +53,56 @@ def test_groups_are_replaced_whole_and_null_equals_nothing(spark, table, either_
     assert bag(table.read()) == bag([(1, "a"), (2, "y"), (2, "y"), (3, "c"), (3, "c"), (None, "n"), (None, "m")])
 
 
-def test_many_upserts_equal_a_dictionary_and_keep_reads_short(spark, tmp_path):
-    chance, table, expected = random.Random(0), Table(spark, str(tmp_path)), {}
-    for step in range(MAX_BATCHES + 4):
-        batch = dict.fromkeys(chance.sample(range(40), 5) if step else range(1_000), str(step))
-        table.upsert(frame(spark, SCHEMA, batch.items()), ["id"])
+def test_many_upserts_equal_a_dictionary_and_reading_stays_a_plain_scan(spark, large):
+    chance, expected = random.Random(0), dict(large.read().collect())
+    for step in range(6):
+        batch = dict.fromkeys([None, 2**62 - step, *chance.sample(range(-500, 21_000), 3)], str(step))
+        large.upsert(frame(spark, SCHEMA, batch.items()), ["id"])
         expected |= batch
-        if not step:
-            first_files = set(table.read().inputFiles())
-    files = set(table.read().inputFiles())
-    assert bag(table.read()) == bag(expected.items())
-    assert bag(table.read(only=spark.range(30, 45))) == bag((key, expected[key]) for key in range(30, 45))
-    assert len({Path(path).parent for path in files}) <= MAX_BATCHES
-    assert first_files <= files, "a few small batches must not cause the large one to be rewritten"
+    assert bag(large.read()) == bag(expected.items())
+    assert bag(large.read(only=spark.range(30, 45, 2))) == bag((key, expected[key]) for key in range(30, 45, 2))
+    assert [step for step in ("Join", "Exchange") if step in plan_of(large.read())] == []
+    placed = large.read_with_places().dropna().orderBy("_file", "_place").collect()
+    assert placed == sorted(placed, key=lambda row: (row._file, row.id))
+
+
+def test_an_old_and_a_new_id_touch_only_their_own_files(spark, large):
+    before = files_of(large.read())
+    for _ in range(2):
+        batch = frame(spark, SCHEMA, [(2, "old"), (19_990, "recent"), (20_001, "new")])
+        assert len(files_of(large.read(only=batch.select("id")))) <= 3
+        large.upsert(batch, ["id"])
+    assert len(before) >= 8 and len(before - files_of(large.read())) == 2
+    assert len(files_of(large.read(only=spark.range(10_000, 10_001)))) == 1
+
+
+def test_small_writes_are_merged_without_rewriting_large_parts(spark, large):
+    before = files_of(large.read())
+    for step in range(MAX_SMALL_PARTS + 2):
+        large.append(frame(spark, SCHEMA, [(30_000 + step, "new")]).coalesce(1))
+    assert before < files_of(large.read()) and len(files_of(large.read()) - before) <= 3
+    assert large.read().count() == 10_000 + MAX_SMALL_PARTS + 2
+
+
+def test_an_empty_upsert_writes_nothing(spark, table):
+    before = set(Path(table.path).rglob("*"))
+    assert table.upsert(frame(spark, SCHEMA, []), ["id"], run=1) == 0
+    assert set(Path(table.path).rglob("*")) == before
 
 
 def test_a_write_that_fails_halfway_is_never_seen(spark, table):
     before = bag(table.read())
     failing = spark.range(100).withColumn("value", F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise("z"))
-    with pytest.raises(Exception, match="disk full"):
-        table.upsert(failing, ["id"], run=2)
+    for write in (table.replace, table.append):
+        with pytest.raises(Exception, match="disk full"):
+            write(failing, run=2)
     assert bag(reopened(table).read()) == before
     assert reopened(table).notes == {"run": 1}
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced_and_dropped(spark, table):
     opened = table.read()
-    table.replace(frame(spark, "other int", [(1,)]))
+    table.replace(frame(spark, "id int", [(1,)]))
     table.drop()
     table.drop()
     assert opened.count() == 3
@@ -77,41 +118,57 @@ def test_the_second_of_two_writers_fails(spark, table):
     assert (1, "first") in bag(reopened(table).read())
 
 
-def test_other_columns_and_another_key_are_refused(spark, table):
+def test_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="replace it"):
         table.append(frame(spark, "id int, value string", []))
-    table.upsert(frame(spark, SCHEMA, [(1, "z")]), ["id"])
-    with pytest.raises(ValueError, match="compact it"):
-        table.upsert(frame(spark, SCHEMA, [(1, "z")]), ["value"])
-
-
-def test_compacting_removes_the_join_and_lists_what_is_left_over(spark, table):
-    table.upsert(frame(spark, SCHEMA, [(1, "z")]), ["id"])
-    before = bag(table.read())
-    table.compact()
-    unused = table.unused_paths()
-    assert bag(table.read()) == before
-    assert "Join" not in plan_of(table.read())
-    assert len([path for path in unused if "/batches/" in path]) == 2
-    assert not [path for path in unused for file in table.read().inputFiles() if path in file]
+    with pytest.raises(ValueError, match="not laid out by value"):
+        table.read(only=table.read().select("value"))
 
 
-def test_reading_after_a_mark_opens_only_newer_batches(spark, tmp_path):
-    table, times = Table(spark, str(tmp_path), marks=["at"]), [datetime(2025, 1, 1, 0, 0, 0, tick) for tick in range(3)]
+def test_reading_after_a_mark_opens_only_newer_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout("id", marks=["at"]))
+    times = [datetime(2025, 1, 1, 0, 0, 0, tick) for tick in range(3)]
     assert table.mark("at") is None
-    for at, ids in zip(times, ([1, 2, 3], [2, 3], [3]), strict=True):
+    for at, ids in zip(times, ([1], [2, 3], [3]), strict=True):
         table.upsert(frame(spark, "id int, at timestamp_ntz", [(key, at) for key in ids]), ["id"])
     newer = table.read_after("at", times[0])
     assert table.mark("at") == times[2]
     assert bag(newer) == bag([(2, times[1]), (3, times[2])])
-    assert len({Path(path).parent for path in newer.inputFiles()}) == 2
+    assert files_of(newer) < files_of(table.read())
     assert table.read_after("at", times[2]).isEmpty()
 
 
+def test_only_replaced_files_of_the_same_writer_are_freed_and_only_after_the_grace(spark, table):
+    foreign, files = files_of(table.read()), OwnFiles(spark, table.path)
+    own = Table(spark, table.path, BY_ID, files)
+    own.upsert(frame(spark, SCHEMA, [(1, "y")]), ["id"])
+    replaced = files_of(own.read())
+    own.upsert(frame(spark, SCHEMA, [(1, "z")]), ["id"])
+    assert files.free(AN_HOUR) == {} and all(path.exists() for path in replaced)
+    assert sum(files.free(AT_ONCE).values()) > 0
+    assert set(Path(table.path).rglob("*.parquet")) == foreign | files_of(own.read())
+    assert bag(reopened(table).read()) == bag([(1, "z"), (2, "b"), (None, "n")])
+    own.drop()
+    files.free(AT_ONCE)
+    assert set(Path(table.path).rglob("*.parquet")) == foreign
+
+
+def test_unused_paths_are_listed_after_the_grace_and_never_hold_a_live_file(spark, large):
+    before = files_of(large.read())
+    large.upsert(frame(spark, SCHEMA, [(2, "z")]), ["id"])
+    assert reopened(large).unused_paths(AN_HOUR) == []
+    manifest, *unused = map(Path, reopened(large).unused_paths(AT_ONCE))
+    assert manifest.name == "001.json"
+    assert set(unused) == before - files_of(large.read())
+
+
 def test_working_data_goes_to_the_shared_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with Workspace(session, "trial") as work:
+        assert work.store(session.range(3)).count() == 3 and len(list(tmp_path.iterdir())) == 1
+    assert list(tmp_path.iterdir()) == [] and session.conf.get(FREE_SHUFFLES) == "false"
     assert Path(new_folder(session, "trial").path).parent == tmp_path
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
 

@@ -1,20 +1,23 @@
 """Runs on stored state: increments, retries, refreshes and backfills."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_sources import write_sources
-from tests.support import SQL, assert_matches_sql, bag
+from tests.support import SMALL_PARTS, SQL, assert_matches_sql, bag, plan_of, settings
 from tillhouse.concurrency import run_all
 from tillhouse.domain import END_OF_TIME, LAST_YEAR, MID_YEAR, PRESENT
 from tillhouse.sources import Sources
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.catalog import BRONZE, GOLD, MODELS, SILVER, SNAPSHOTS, names
+from tillhouse.warehouse.inspection import unsorted_rows
 from tillhouse.warehouse.models import LAYERS, Run
 
 DAY = timedelta(days=1)
@@ -55,10 +58,37 @@ def test_a_first_run_stores_what_the_sql_of_each_table_states(spark, warehouse,
     written = warehouse.run(Sources.from_folder(spark, odd_folder), PRESENT)
     for model in (*SILVER, *GOLD):
         stored = warehouse[model.name]
-        assert_matches_sql(stored.drop(model.loaded_at), SQL.statement(model.name), odd_folder)
+        for_layout = ["natural_order_id"] if model.name == "fact_order_items" else []
+        assert_matches_sql(stored.drop(model.loaded_at, *for_layout), SQL.statement(model.name), odd_folder)
         assert bag(stored.select(model.loaded_at)) == Counter({(PRESENT,): written[model.name]})
 
 
+def test_no_table_is_built_by_pairing_all_rows_and_shop_marts_skip_the_grocery_files(spark, warehouse, odd_folder):
+    run = Run(Sources.from_folder(spark, odd_folder), PRESENT, warehouse)
+    warehouse.run(run.sources, PRESENT, [name for name, model in MODELS.items() if model.layer != "gold"])
+    plans = {name: plan_of(model.build(run)) for name, model in MODELS.items()}
+    slow_steps = ("CartesianProduct", "NestedLoop", "EvalPython")
+    assert [name for name, plan in plans.items() if any(step in plan for step in slow_steps)] == []
+    for mart in ("mart_sales_by_category", "mart_return_by_product"):
+        (scan,) = (step for step in plans[mart].split("\n\n") if "/fact_order_items/" in step)
+        assert re.search(r"PartitionFilters: .*_source_system#\d+ = ecommerce_postgres", scan)
+
+
+def test_a_small_run_on_tables_of_many_parts_leaves_most_files_alone(spark, warehouse, tmp_path):
+    orders = [order(key, md5(bytes(key)).hexdigest(), LAST_YEAR) for key in range(8_000)]
+    orders += [order(5, "SHIPPED", PRESENT), order(8_001, "PENDING", PRESENT)]
+    folder = write_sources(tmp_path / "sources", shop_orders=orders, grocery_orders=[{"order_id": 5}])
+    tables = ["snapshot_orders", "bronze_orders", "fact_orders", "fact_orders_history"]
+    with settings(spark, SMALL_PARTS):
+        warehouse.run(Sources.from_folder(spark, folder, MID_YEAR), MID_YEAR, tables)
+        before = {name: set(warehouse[name].inputFiles()) for name in tables}
+        warehouse.run(Sources.from_folder(spark, folder), PRESENT, tables)
+    for name, files in before.items():
+        assert len(files) >= 8 and len(files - set(warehouse[name].inputFiles())) == 1
+    assert [warehouse[name].count() for name in tables] == [8_002] * 4
+    assert bag(unsorted_rows(warehouse, tables).select("unsorted_rows")) == {(0,): 4}
+
+
 def test_silver_and_gold_loaded_in_steps_equal_a_rebuild_from_their_inputs(spark, warehouse, odd_folder):
     for at, until in ((LAST_YEAR, LAST_YEAR), (MID_YEAR, MID_YEAR), (PRESENT, None)):
         warehouse.run(Sources.from_folder(spark, odd_folder, until), at)

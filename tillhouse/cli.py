@@ -1,17 +1,17 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts.
 
-The exit status is 1 if a check or a freshness limit ended in error, so that a scheduler can hold back what follows.
+The exit status is 1 if a run was refused, or a check or a freshness limit ended in error, so that a scheduler can hold
+back what follows.
 """
 
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_all
 from tillhouse.domain import Tables
 from tillhouse.quality import audits, declared
 from tillhouse.quality.checks import ERROR, PASS
@@ -24,13 +24,16 @@ from tillhouse.sources.grocery import GroceryCsv, GroceryTables, NoGrocery
 from tillhouse.sources.shop import ShopSource, open_shop
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.table import Table
-from tillhouse.streaming.job import StreamJob, read_extracts, result_table
+from tillhouse.streaming.job import TABLES, StreamJob, read_extracts
 from tillhouse.streaming.orders import CurrentOrders, OrderHistory
 from tillhouse.streaming.payments import PaymentMatches
 from tillhouse.streaming.sales import CategoryRevenue, DailySales
 from tillhouse.warehouse import Warehouse
 from tillhouse.warehouse.catalog import MODELS, SCHEDULED
 from tillhouse.warehouse.models import LAYERS
+from tillhouse.warehouse.store import RunOutOfOrder
+
+log = logging.getLogger(__name__)
 
 # Session settings with this prefix are passed to the JDBC source, which keeps passwords off the command line.
 JDBC_SETTINGS = "spark.tillhouse.jdbc."
@@ -76,13 +79,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    failed = options.command(spark or build_session(), options)
+    try:
+        failed = options.command(spark or build_session(), options)
+    except RunOutOfOrder as refusal:
+        log.error("%s", refusal)
+        return 1
     return 1 if failed else 0
 
 
-def load(spark: SparkSession, options: Namespace) -> None:
+def load(spark: SparkSession, options: Namespace) -> bool:
     """Bring the warehouse up to date. To finish a run that stopped, repeat it with the same --at."""
     Warehouse(spark, options.warehouse).run(_sources(spark, options), options.at, _tables(options), options.rebuild)
+    return options.check and check(spark, options)
+
+
+def rewind(spark: SparkSession, options: Namespace) -> None:
+    """Recover from a run that was stamped too late: keep the history, and rebuild the rest at --at."""
+    Warehouse(spark, options.warehouse).rewind(_sources(spark, options), options.at)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +140,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.create_views()
     for name in STREAMS:
-        table = result_table(spark, _stream_location(warehouse, name))
+        table = Table(spark, f"{_stream_location(warehouse, name)}/result")
         if table.exists:
             table.read().createOrReplaceTempView(f"stream_{name}")
     _deliver(spark.sql(options.query), options)
@@ -137,7 +150,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the extracts that land in <landing>/shop_<table>, keeping a table in <warehouse>/streams/<name>."""
     kind, warehouse = STREAMS[options.name], Warehouse(spark, options.warehouse)
     static = [sales.product_categories(warehouse)] if kind is CategoryRevenue else []
-    job = kind(spark, _stream_location(warehouse, options.name), *static)
+    job = kind(spark, _stream_location(warehouse, options.name), *static, free_after=options.free_after)
     streams = [read_extracts(spark, f"{options.landing}/shop_{table.name}", table) for table in job.reads]
     if options.every:
         job.start(*streams, processingTime=options.every).awaitTermination()
@@ -145,12 +158,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job.catch_up(*streams)
 
 
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each table in one piece, and list the paths that a retention job may then remove."""
-    tables = Warehouse(spark, options.warehouse).stored().values()
-    run_all(spark, Table.compact, tables)
-    for table in tables:
-        for path in table.unused_paths():
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the paths that no table or stream has needed for the grace period, for a retention job to remove."""
+    warehouse = Warehouse(spark, options.warehouse)
+    streamed = [Table(spark, f"{_stream_location(warehouse, job)}/{name}") for job in STREAMS for name in TABLES]
+    for table in [*map(warehouse.table, MODELS), *streamed]:
+        for path in table.unused_paths(options.grace):
             print(path)
 
 
@@ -184,12 +197,16 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parser() -> ArgumentParser:
-    stored, timed, shop, files, chosen, output = (ArgumentParser(add_help=False) for _ in range(6))
+    stored, timed, shop, files, chosen, failures, output = (ArgumentParser(add_help=False) for _ in range(7))
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     stored.add_argument("--warehouse", required=True, help="folder of the warehouse")
     timed.add_argument("--at", type=datetime.fromisoformat, default=now, help="run time on the shop's clock (now, UTC)")
-    shop.add_argument("--shop", required=True, help="folder of the shop's extracts, or JDBC URL of its database")
+    shop.add_argument("--shop", required=True, help="folder of extracts, JDBC URL, or export:<folder of its tables>")
     one_of = files.add_mutually_exclusive_group(required=True)
     one_of.add_argument("--grocery", help="folder of the grocery Parquet tables")
     one_of.add_argument("--grocery-csv", help="folder of the six grocery CSV data sets")
@@ -197,6 +214,7 @@ def _parser() -> ArgumentParser:
     chosen.add_argument(
         "--tables", nargs="+", choices=[*LAYERS, *MODELS], default=LAYERS, metavar="NAME", help="tables or whole layers"
     )
+    failures.add_argument("--store-failures", metavar="FOLDER", help="keep the failing rows of each check there")
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=40, help="without --output, the number of rows to print")
 
@@ -208,14 +226,14 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(load, stored, shop, files, timed, chosen).add_argument(
-        "--rebuild", action="store_true", help="ignore all high-water marks, but keep the history"
-    )
+    loading = add(load, stored, shop, files, timed, chosen, failures)
+    loading.add_argument("--rebuild", action="store_true", help="ignore all high-water marks, but keep the history")
+    loading.add_argument("--check", action="store_true", help="then run the declared checks on the loaded tables")
+    add(rewind, stored, shop, files, timed)
     add(refresh, stored, shop, files, timed)
     add(backfill, stored, shop, timed).add_argument("year", type=int)
-    checking = add(check, stored, timed, chosen)
+    checking = add(check, stored, timed, chosen, failures)
     checking.add_argument("--shop", help="also compare row counts with this shop")
-    checking.add_argument("--store-failures", metavar="FOLDER", help="keep the failing rows of each check there")
     add(freshness, shop, timed)
     add(report, stored, timed, output).add_argument("name", choices=REPORTS)
     add(sql, stored, output).add_argument("query")
@@ -223,5 +241,6 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="folder in which extracts land")
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes', not only until caught up")
-    add(compact, stored)
+    streaming.add_argument("--free-after", type=hours, metavar="HOURS", help="remove its replaced files after so long")
+    add(unused, stored).add_argument("--grace", type=hours, default="24", metavar="HOURS", help="time left to readers")
     return parser

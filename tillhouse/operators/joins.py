@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import hot_key_test, input_bytes, is_small, shuffle_partitions
 
-# As a hash table, about 50 MB of ids or 150 MB of hashed keys.
-MAX_BROADCAST_KEYS = 1_500_000
+# What an id takes in the hash table of a broadcast join.
+BYTES_PER_ID = 64
 
 
 def spread_join(
@@ -45,7 +45,7 @@ def fan_out(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
 def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that hold one of `ids`, a DataFrame of one numeric column.
 
-    A batch usually names few ids of a large table. If a count confirms that, they are broadcast, so that the
+    A batch usually names few ids of a large table. If they fit the threshold they are broadcast, so that the
     table is filtered where it is read instead of being shuffled. Their range lets Parquet skip row groups.
     """
     (name,) = ids.columns
@@ -53,16 +53,11 @@ def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
         return rows.join(ids, name, "left_semi").select(*rows.columns)
     count, low, high = ids.agg(F.count(name), F.min(name), F.max(name)).first()
     in_range = rows.where(F.col(name).between(low, high))
-    if few_keys(ids, count):
+    if count * BYTES_PER_ID <= _broadcast_threshold(ids):
         return in_range.join(F.broadcast(ids.dropna()), name, "left_semi").select(*rows.columns)
     return spread_join(in_range, ids.distinct(), name).select(*rows.columns)
 
 
-def few_keys(keys: DataFrame, count: int) -> bool:
-    """Whether `keys`, of which there are known to be at most `count`, may be broadcast."""
-    return count <= MAX_BROADCAST_KEYS and _broadcast_threshold(keys) >= 0
-
-
 def _require_same_types(many: DataFrame, one: DataFrame, key: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, and equal values of different types have different hashes."""
     for name in key:
@@ -71,7 +66,9 @@ def _require_same_types(many: DataFrame, one: DataFrame, key: Sequence[str]) ->
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    number = setting.rstrip("kmgtp")
+    return int(number) * 1024 ** " kmgtp".index(setting.removeprefix(number))
 
 
 def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str, is_hot: Column) -> DataFrame:

@@ -1,9 +1,11 @@
 """Snapshots: the history of shop rows that the shop itself overwrites."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.history import extend_versions, find_versions
+from tillhouse.operators.history import extend_versions, find_versions, replay_versions
 from tillhouse.sources.schemas import ShopTable
 
 
@@ -17,6 +19,11 @@ def changed_versions(table: ShopTable, stored: DataFrame, extracts: DataFrame) -
     return _identified(table, extend_versions(stored, extracts, table.key, "extracted_at", table.tracked))
 
 
+def replayed_versions(table: ShopTable, stored: DataFrame, extracts: DataFrame, since: datetime) -> DataFrame:
+    """The versions in force at or after `since`, given all extracts after that time."""
+    return _identified(table, replay_versions(stored, extracts, table.key, "extracted_at", table.tracked, since))
+
+
 def open_versions(history: DataFrame) -> DataFrame:
     """Each id's last version."""
     return history.where(F.col("valid_to").isNull())

@@ -9,10 +9,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hashed keys are slow to sort, so partitions that turn out small enough are joined by hash instead.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The state of a stream holds a row per order, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A manifest publishes each written folder, so no success marker is needed.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A run is some hundred short jobs. Recording call sites, describing plans in full and giving each session a

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.sets import no_rows
 from tillhouse.sources.schemas import BASKET_LINE, GROCERY_FILES, TEXT, columns
-from tillhouse.storage.files import Files
+from tillhouse.storage.files import listing, listing_digest
 
 # The landed table of each data set and, where two share one, the column and value that tell them apart.
 LANDED_IN = {
@@ -65,7 +65,7 @@ class GroceryFolder(GrocerySource):
         """Where the data set of that name lies."""
 
     def fingerprint(self, name: str) -> str:
-        return Files(self.spark, self.folder).fingerprint(self.path(name))
+        return str(listing(self.spark, self.path(name)).agg(listing_digest()).first()[0])
 
 
 class GroceryTables(GroceryFolder):

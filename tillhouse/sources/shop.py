@@ -1,20 +1,26 @@
 """Reading the shop, which overwrites its rows in place: from a log of polled extracts, or from the database itself."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.operators.sequences import latest_rows
 from tillhouse.operators.skew import is_small
-from tillhouse.sources.schemas import LOOKUPS, TEXT, ShopTable, columns
+from tillhouse.sources.schemas import LOOKUPS, TEXT, TIME, ShopTable, columns
+from tillhouse.storage.files import listing, listing_digest
 from tillhouse.storage.scratch import materialize
 
+# A receipt holds a digest of the files older than each of these ages. A file that is moved in with an old change time
+# spoils only the digests that should have included it, so only files since the next older age are read again.
+RECEIPT_AGES = (timedelta(0), timedelta(minutes=15), timedelta(hours=6), timedelta(days=7))
+
 # Column names that the shop's database uses for the shared lookup layout.
 DATABASE_LOOKUP_COLUMNS = {
     "categories": {"entity_id": "category_id", "name": "category_name", "parent_category_id": "parent_category_id"},
@@ -42,8 +48,23 @@ DATABASE_LOOKUP_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A `receipt` for all that a source holds now, and the `late` rows, if there may be any."""
+
+    receipt: dict | None = None
+    late: DataFrame | None = None
+
+
 class ShopSource(ABC):
-    """Both methods return the columns of `ShopTable.schema`. Marks are literals, so the source applies them."""
+    """Rows have the columns of `ShopTable.schema`. Marks are literals, so the source applies them."""
+
+    def arrivals(self, table: ShopTable, receipt: dict | None = None, mark: datetime | None = None) -> Arrivals:
+        """Finds extracts up to `mark` that have turned up since `receipt`, possibly among some that were there.
+
+        Call it before reading, so that what lands in between is found next time. A live source is never late.
+        """
+        return Arrivals()
 
     @abstractmethod
     def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
@@ -59,18 +80,37 @@ class ShopExtracts(ShopSource):
     """Parquet tables `shop_<name>.parquet` to which each poll appends the rows that are new or changed.
 
     The four lookup tables are landed together in `shop_lookups.parquet`. With `until`, later polls are not seen.
+    A poll may land in several parts, and after newer ones.
     """
 
     spark: SparkSession
     folder: str
     until: datetime | None = None
 
+    def arrivals(self, table: ShopTable, receipt: dict | None = None, mark: datetime | None = None) -> Arrivals:
+        earlier = dict(receipt["files"]) if receipt else {}
+        cutoffs = [time.time_ns() // 1_000 - age // timedelta(microseconds=1) for age in RECEIPT_AGES]
+        asked = [*cutoffs, *earlier]
+        found = listing(self.spark, self._path(table)).agg(*map(listing_digest, asked)).first()
+        digests = dict(zip(asked, found, strict=True))
+        held = {"files": [(at, digests[at]) for at in cutoffs], "until": self.until and self.until.isoformat()}
+        if mark is None:
+            return Arrivals(held)
+        late = self.extracts(table).where(F.col("extracted_at") <= timestamp(mark))
+        if unchanged := [at for at, digest in earlier.items() if digests[at] == digest]:
+            # Spark applies a condition on the file alone to its listing, so older files are not opened.
+            unseen = F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(max(unchanged)))
+            if receipt["until"] and (seen_until := datetime.fromisoformat(receipt["until"])) < mark:
+                unseen |= F.col("extracted_at") > timestamp(seen_until)
+            late = late.where(unseen)
+        return Arrivals(held, late)
+
     def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
         if table in LOOKUPS:
-            landed = self._read("lookups", StructType([*table.schema, *columns(entity=TEXT)]))
+            landed = self._read(table, StructType([*table.schema, *columns(entity=TEXT)]))
             rows = landed.where(F.col("entity") == table.name).drop("entity")
         else:
-            rows = self._read(table.name, table.schema)
+            rows = self._read(table, table.schema)
         if self.until is not None:
             rows = rows.where(F.col("extracted_at") <= timestamp(self.until))
         return _after(rows, "extracted_at", after)
@@ -85,8 +125,11 @@ class ShopExtracts(ShopSource):
             rows = rows.limit(0) if first is None else rows.where(F.col("extracted_at") >= timestamp(first))
         return _after(latest_rows(rows, table.key, "extracted_at"), "updated_at", updated_after)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/shop_{name}.parquet")
+    def _path(self, table: ShopTable) -> str:
+        return f"{self.folder}/shop_{'lookups' if table in LOOKUPS else table.name}.parquet"
+
+    def _read(self, table: ShopTable, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
 
 @dataclass(frozen=True)
@@ -96,6 +139,9 @@ class SinglePoll(ShopSource):
     shop: ShopSource
     polled_at: datetime
 
+    def arrivals(self, table: ShopTable, receipt: dict | None = None, mark: datetime | None = None) -> Arrivals:
+        return self.shop.arrivals(table)
+
     def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
         return _after(self.current(table), "extracted_at", after)
 
@@ -104,33 +150,56 @@ class SinglePoll(ShopSource):
 
 
 @dataclass(frozen=True)
-class ShopDatabase(ShopSource):
-    """The shop's own tables over JDBC, read in up to `connections` id ranges at once and stamped `polled_at`.
-
-    `options` are passed to Spark's JDBC source (user, password, fetchsize and so on).
-    """
+class LiveShop(ShopSource):
+    """The shop's own eleven tables, which show only their present state. Their rows are stamped `polled_at`."""
 
     spark: SparkSession
-    url: str
+    location: str
     polled_at: datetime
-    connections: int = 8
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
-        # A snapshot passes over a poll several times. The live database is asked once, so all passes agree.
-        return materialize(_after(self.current(table), "extracted_at", after))
+        return _after(self.current(table), "extracted_at", after)
 
     def current(self, table: ShopTable, updated_after: datetime | None = None) -> DataFrame:
-        stored_as = DATABASE_LOOKUP_COLUMNS.get(table.name) or {name: name for name in table.values.names}
-        split_by = stored_as[table.key or "order_id"]
-        rows = self._read(table.name, self._id_ranges(table.name, split_by, updated_after))
+        stored_as = live_names(table)
         values = [
             (F.col(stored_as[column.name]) if column.name in stored_as else F.lit(None)).cast(column.dataType)
             for column in table.values
         ]
-        rows = _after(rows, "updated_at", updated_after)
+        rows = _after(self._table(table, updated_after), "updated_at", updated_after)
         return rows.select(*values, "updated_at", timestamp(self.polled_at)).toDF(*table.schema.names)
 
+    @abstractmethod
+    def _table(self, table: ShopTable, updated_after: datetime | None) -> DataFrame:
+        """The table with the columns of `live_schema`. The mark may serve to plan the read."""
+
+
+class ShopExport(LiveShop):
+    """The tables as Parquet files or folders `<location>/<name>.parquet`."""
+
+    def _table(self, table: ShopTable, updated_after: datetime | None) -> DataFrame:
+        return self.spark.read.schema(live_schema(table)).parquet(f"{self.location}/{table.name}.parquet")
+
+
+@dataclass(frozen=True)
+class ShopDatabase(LiveShop):
+    """The tables in a `schema` of the database at a JDBC URL, each read in up to `connections` id ranges at once.
+
+    `options` are passed to Spark's JDBC source (user, password, fetchsize and so on).
+    """
+
+    schema: str | None = None
+    connections: int = 8
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def extracts(self, table: ShopTable, after: datetime | None = None) -> DataFrame:
+        # A snapshot passes over a poll several times. The live database is asked once, so all passes agree.
+        return materialize(super().extracts(table, after))
+
+    def _table(self, table: ShopTable, updated_after: datetime | None) -> DataFrame:
+        name = f"{self.schema}.{table.name}" if self.schema else table.name
+        return self._read(name, self._id_ranges(name, live_names(table)[table.key or "order_id"], updated_after))
+
     def _id_ranges(self, name: str, column: str, updated_after: datetime | None) -> dict:
         """Options that split the wanted rows by id. Spark leaves the outer ranges open; the first takes nulls."""
         wanted = "" if updated_after is None else f""" WHERE "updated_at" > '{updated_after}'"""
@@ -142,13 +211,27 @@ class ShopDatabase(ShopSource):
 
     def _read(self, relation: str, ranges: dict) -> DataFrame:
         options = {"fetchsize": 10_000, **self.options, "preferTimestampNTZ": True, **ranges}
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options).load()
+        return self.spark.read.format("jdbc").options(url=self.location, dbtable=relation, **options).load()
+
+
+def live_names(table: ShopTable) -> dict[str, str]:
+    """The columns that the shop's own table has, with the names that it gives them."""
+    return DATABASE_LOOKUP_COLUMNS.get(table.name) or {name: name for name in table.values.names}
+
+
+def live_schema(table: ShopTable) -> StructType:
+    values = [StructField(stored, table.values[name].dataType) for name, stored in live_names(table).items()]
+    return StructType([*values, *columns(updated_at=TIME)])
 
 
-def open_shop(spark: SparkSession, location: str, polled_at: datetime, **jdbc_options: str) -> ShopSource:
-    """The shop's database if `location` is a JDBC URL, otherwise the extracts in that folder."""
+def open_shop(
+    spark: SparkSession, location: str, polled_at: datetime, schema: str | None = None, **jdbc_options: str
+) -> ShopSource:
+    """The shop's database at a JDBC URL, its exported tables at `export:<folder>`, or else a folder of extracts."""
     if location.startswith("jdbc:"):
-        return ShopDatabase(spark, location, polled_at, options=jdbc_options)
+        return ShopDatabase(spark, location, polled_at, schema, options=jdbc_options)
+    if location.startswith("export:"):
+        return ShopExport(spark, location.removeprefix("export:"), polled_at)
     return ShopExtracts(spark, location)
 
 

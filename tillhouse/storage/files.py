@@ -1,9 +1,24 @@
 """The few file operations that DataFrames do not offer, through Hadoop so that they work wherever Spark reads."""
 
-import hashlib
+import time
+from collections.abc import Iterable
+from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modified` (microseconds since 1970) of a data file, or of all below a folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def listing_digest(modified_until: int | None = None) -> Column:
+    """Aggregate over a `listing`: a number that changes when a file of at most that age comes, goes or changes."""
+    entry = F.xxhash64("path", "length", "modified")
+    return F.bit_xor(entry if modified_until is None else F.when(F.col("modified") <= modified_until, entry))
 
 
 class Files:
@@ -23,8 +38,12 @@ class Files:
 
     def last_name(self, folder: str) -> str | None:
         """The name that sorts last in a folder, found without fetching the others."""
-        listing = self._sorted_listing(folder)
-        return listing[-1].getPath().getName() if listing else None
+        found = self._sorted_listing(folder)
+        return found[-1].getPath().getName() if found else None
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -35,7 +54,7 @@ class Files:
 
     def publish_text(self, path: str, text: str, staging_folder: str) -> None:
         """Makes a new file appear complete or not at all."""
-        draft = f"{staging_folder}/{uuid4().hex}"
+        draft = f"{staging_folder}/_draft-{uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -50,14 +69,6 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise FileExistsError(target)
 
-    def fingerprint(self, path: str) -> str:
-        """A digest of the names, sizes and change times of a file, or of all files below a folder."""
-        found, entries = self._fs.listFiles(self._path(path), True), []
-        while found.hasNext():
-            status = found.next()
-            entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-
     def _sorted_listing(self, folder: str):
         return self._fs.globStatus(self._path(f"{folder}/*")) or []
 
@@ -84,3 +95,32 @@ class TemporaryFolder(Files):
     def remove(self) -> None:
         self._fs.delete(self._made, True)
         self._fs.cancelDeleteOnExit(self._made)
+
+
+class OwnFiles(Files):
+    """Remembers what tables have written through it and since released, and can remove exactly that.
+
+    It is never told of anything that was there before, so a wrong location cannot make it delete foreign data.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._made: set[str] = set()
+        self._released_at: dict[str, float] = {}
+
+    def record(self, paths: Iterable[str]) -> None:
+        self._made.update(paths)
+
+    def release(self, paths: Iterable[str]) -> None:
+        for path in self._made.intersection(paths):
+            self._made.remove(path)
+            self._released_at[path] = time.monotonic()
+
+    def free(self, grace: timedelta) -> dict[str, int]:
+        """Removes what was released at least `grace` ago, when readers should be done. Returns each path's bytes."""
+        due = [path for path, at in self._released_at.copy().items() if time.monotonic() - at >= grace.total_seconds()]
+        freed = {path: self.size(path) for path in due if self._fs.exists(self._path(path))}
+        for path in due:
+            self._fs.delete(self._path(path), True)
+            del self._released_at[path]
+        return freed

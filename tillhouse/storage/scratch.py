@@ -1,6 +1,7 @@
 """Working space that outlives any executor: new folders below `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Sequence
 from pathlib import Path
 from uuid import uuid4
 
@@ -31,12 +32,13 @@ def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared, f"tillhouse-{purpose}")
 
 
-def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
+def write_measured(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column) -> dict:
     """Writes Parquet to a new folder; returns the row count ('rows') and other aggregates from the same pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
     plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind.startswith(VARIED_TYPES)}
-    rows.observe(observation, *aggregates).write.options(**PARQUET_OPTIONS, **plain).parquet(folder)
+    writer = rows.observe(observation, *aggregates).write.options(**PARQUET_OPTIONS, **plain)
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 

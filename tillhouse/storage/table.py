@@ -1,21 +1,22 @@
 """Upserting and replacing a Parquet table while it is being read.
 
-Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new partition, a *batch*, which
-becomes visible once a small manifest lists it:
+Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new folder, a *batch*, whose files become
+visible once a small manifest lists them:
 
-    <table>/batches/_batch=<id>/*.parquet
-    <table>/manifests/0000000007.json
+    <table>/batches/_batch=<time>/.../*.parquet
+    <table>/manifests/0000000/007.json
 
-An upsert writes only its own rows, and reading leaves out the rows they replace with one anti-join. Nothing is
-changed in place or deleted, so a write that stops halfway is never seen and DataFrames opened earlier stay valid.
-A table has one writer at a time.
+An upsert rewrites the files that may hold its ids and no others, so reading is always a plain scan. Nothing is changed
+in place: a write that stops halfway is never seen, and DataFrames opened earlier stay valid until their files are
+freed. A table has one writer at a time.
 """
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,55 +24,45 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_values
-from tillhouse.operators.joins import few_keys, matching, spread_join
+from tillhouse.operators.joins import matching, spread_join
 from tillhouse.operators.sets import no_rows
-from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import write_measured
+from tillhouse.storage.files import OwnFiles
+from tillhouse.storage.layout import Layout, Part, part_bytes, parts_holding
+from tillhouse.storage.scratch import new_folder, store_in
 
-# A write that leaves more batches than this also rewrites the newest ones as one.
-MAX_BATCHES = 12
-# That rewrite takes in an older batch only if it is at most this many times as large as the newer ones together.
-MERGE_RATIO = 4
+# A write that finds so many parts of under a quarter of the usual size rewrites them along with its own rows.
+MAX_SMALL_PARTS = 12
 
 
 class MissingTable(KeyError):
     """The table was never written, or has been dropped."""
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One write: how many rows it holds, and the greatest value of each marked column."""
-
-    id: int
-    rows: int
-    marks: dict[str, str | None]
-
-
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table. Later batches replace earlier rows of the same `key`, which is `unique` or a group's."""
+    """One state of a table, and when it was `published`, in nanoseconds since 1970."""
 
     number: int = 0
+    published: int = 0
     generation: int = 0
     schema: dict | None = None
-    batches: Sequence[Batch] = ()
-    key: Sequence[str] = ()
-    unique: bool = True
+    parts: Sequence[Part] = ()
     notes: dict = field(default_factory=dict)
 
 
 class Table:
     """The table at `path`, as it stood when this object was made or last wrote to it.
 
-    Every write returns the number of rows written and records the greatest value of each timestamp column named
-    in `marks`. Its keyword arguments are *notes*, which are published together with the rows.
+    Every write returns the number of rows given to it. Its keyword arguments are *notes*, which are published together
+    with the rows. What it writes and replaces is recorded in `files`, whose owner can free that storage.
     """
 
-    def __init__(self, spark: SparkSession, path: str, marks: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, files: OwnFiles | None = None):
         self.spark = spark
         self.path = path
-        self._marks = marks
-        self._files = Files(spark, path)
+        self.layout = layout or Layout()
+        self._files = files or OwnFiles(spark, path)
+        self._batches = f"{path}/batches"
         self._manifest = self._newest_manifest()
 
     @property
@@ -89,141 +80,175 @@ class Table:
 
     def mark(self, column: str) -> datetime | None:
         """The high-water mark: the greatest value written to `column`, None if the table has no rows."""
-        return _greatest(self._manifest.batches, column)
+        return _greatest(self._manifest.parts, column)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or `only` those that hold one of the given ids."""
-        return self._surviving(self._manifest, self._manifest.batches, only)
+        """The table's rows, or `only` those of the given values of its id column, for which few files are opened."""
+        if only is None:
+            return self._scan(self._manifest.parts)
+        if only.columns != [self.layout.id]:
+            raise ValueError(f"{self.path} is not laid out by {', '.join(only.columns)}")
+        return matching(self._scan(parts_holding(self._manifest.parts, only)), only)
 
     def read_after(self, column: str, mark: datetime) -> DataFrame:
-        """The rows whose `column` is strictly after `mark`. Batches from before the first such row are not opened."""
-        batches = list(self._manifest.batches)
-        while batches and (_greatest(batches[:1], column) or mark) <= mark:
-            del batches[0]
-        return self._surviving(self._manifest, batches).where(F.col(column) > timestamp(mark))
+        """The rows whose `column` is strictly after `mark`. Files without such a row are not opened."""
+        newer = [part for part in self._manifest.parts if (_greatest([part], column) or mark) > mark]
+        return self._scan(newer).where(F.col(column) > timestamp(mark))
 
     def read_nothing(self) -> DataFrame:
         """The table's columns without any row."""
-        return self._surviving(self._manifest, [])
+        return self._scan([])
+
+    def read_with_places(self) -> DataFrame:
+        """The table's rows, each with its `_file` and its `_place` there."""
+        if not self._manifest.parts:
+            return self.read_nothing().withColumns({"_file": F.lit(""), "_place": F.lit(0)})
+        places = {"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")}
+        return self.read().withColumns(places)
 
     def replace(self, rows: DataFrame, **notes) -> int:
         """Makes `rows` the table's whole content."""
-        return self._add(Manifest(generation=self.generation + 1), rows, notes)
+        parts, written = self._write(rows)
+        self._publish(Manifest(generation=self.generation + 1, schema=rows.schema.jsonValue(), parts=parts), notes)
+        return written
 
     def append(self, rows: DataFrame, **notes) -> int:
-        return self._add(self._extended_by(rows, (), unique=False), rows, notes)
+        return self._merge(rows, None, notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, **notes) -> int:
+        """Replaces or adds one row per key, and removes the stored rows in `deleted`. Null is a key like any other."""
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
-        """Replaces or adds one row per key. Null is a key value like any other."""
-        return self._add(self._extended_by(rows, key, unique=True), rows, notes)
+        def unaffected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            changed = [f"_changed_{name}" for name in key]
+            return stored.join(changes.select(*key).toDF(*changed), same_values(key, changed), "left_anti")
+
+        return self._merge(rows, unaffected, notes, deleted)
 
     def replace_groups(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
         """Deletes all stored rows that share a key with one of `rows`, then adds them all. Null equals nothing."""
-        return self._add(self._extended_by(rows, key, unique=False), rows, notes)
+
+        def unaffected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            changed = changes.select(*key).distinct().withColumn("_changed", F.lit(True))
+            return spread_join(stored, changed, key, "left").where("_changed IS NULL").drop("_changed")
+
+        return self._merge(rows, unaffected, notes)
 
     def drop(self) -> None:
         """Ends the table, if there is one. Its files stay for readers that are under way."""
         if self.exists:
-            self._publish(Manifest(generation=self.generation + 1))
-
-    def compact(self) -> None:
-        """Rewrites the table as one batch, so that reading needs no join."""
-        if len(self._manifest.batches) > 1:
-            self._publish(self._merged(self._manifest, 0))
+            self._publish(Manifest(generation=self.generation + 1), {})
+
+    def unused_paths(self, grace: timedelta) -> list[str]:
+        """The files and folders that no state of the table has needed for `grace`, for a retention job to remove."""
+        since, needed = time.time_ns() - int(grace.total_seconds() * 1e9), set()
+        manifests = [f"{folder}/{name}" for folder in self._manifest_folders() for name in self._files.names(folder)]
+        while manifests:
+            manifest = self._read_manifest(manifests.pop())
+            needed.update(PurePosixPath(part.path) for part in manifest.parts)
+            if manifest.published <= since:
+                break
+        above_needed = {folder for path in needed for folder in path.parents}
+
+        def unused(path: PurePosixPath) -> Iterator[str]:
+            if path in above_needed:
+                for name in self._files.names(f"{self._batches}/{path}"):
+                    yield from unused(path / name)
+            elif path not in needed and path.name != "_SUCCESS":
+                yield f"{self._batches}/{path}"
+
+        # A younger batch may belong to a write that is under way.
+        batches = [name.partition("=") for name in self._files.names(self._batches)]
+        old = [PurePosixPath(f"_batch={at}") for kind, _, at in batches if kind == "_batch" and int(at) <= since]
+        return [*manifests, *(path for batch in old for path in unused(batch))]
+
+    def _merge(
+        self,
+        rows: DataFrame,
+        unaffected: Callable[[DataFrame, DataFrame], DataFrame] | None,
+        notes: dict,
+        deleted: DataFrame | None = None,
+    ) -> int:
+        """Rewrites the parts that the changes touch with `rows` and those of their own that are `unaffected`."""
+        if not self.exists:
+            return self.replace(rows, **notes)
+        stored_as, given = StructType.fromJson(self._manifest.schema).simpleString(), rows.schema.simpleString()
+        if stored_as != given:
+            raise ValueError(f"{self.path} holds {stored_as}; replace it to store {given}")
+        changes = rows.withColumn("_stays", F.lit(True))
+        if deleted is not None:
+            changes = changes.unionByName(deleted.withColumn("_stays", F.lit(False)))
+        with new_folder(self.spark, "changes") as folder:
+            changes, found = store_in(folder, changes, added=F.count_if("_stays"), **self.layout.extent())
+            parts = self._merged_parts(changes, found, unaffected) if found["rows"] else self._manifest.parts
+        if found["rows"] or self.notes | notes != self.notes:
+            self._publish(replace(self._manifest, parts=parts), notes)
+        return found["added"]
+
+    def _merged_parts(self, changes: DataFrame, extent: dict, unaffected: Callable | None) -> list[Part]:
+        nearby = [part for part in self._manifest.parts if part.section in (None, *extent["sections"])]
+        touched = [part for part in nearby if unaffected and part.low <= extent["high"] and extent["low"] <= part.high]
+        if self.layout.id:
+            touched = parts_holding(touched, changes.select(self.layout.id))
+        small_bytes = part_bytes(self.spark) / 4
+        small = [part for part in nearby if part.bytes < small_bytes]
+        rewritten = {part.path: part for part in touched + small * (len(small) >= MAX_SMALL_PARTS)}
+        rows, cuts = changes.where("_stays").drop("_stays"), []
+        if rewritten:
+            stored = self._scan(list(rewritten.values()))
+            rows = rows.unionByName(unaffected(stored, changes) if unaffected else stored)
+        if self.layout.id and unaffected:
+            # A file that reached across the parts which stay would be touched by every later write to those.
+            low = min([extent["low"], *(part.low for part in rewritten.values())])
+            high = max([extent["high"], *(part.high for part in rewritten.values())])
+            cuts = sorted({part.low for part in nearby if part.path not in rewritten and low < part.low < high})
+        return [part for part in self._manifest.parts if part.path not in rewritten] + self._write(rows, cuts)[0]
+
+    def _write(self, rows: DataFrame, cuts: Sequence[int] = ()) -> tuple[list[Part], int]:
+        parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts)
+        self._files.record(self._paths(parts))
+        if not written:
+            self._files.release(self._paths(parts))
+        return (parts if written else []), written
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not self.exists:
+            raise MissingTable(self.path)
+        schema = StructType.fromJson(self._manifest.schema)
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._batches)
+        return reader.parquet(*self._paths(parts)).select(schema.names)
 
-    def unused_paths(self) -> list[str]:
-        """What the table no longer needs, for a retention job to remove once readers and writers have left."""
-        used = {self._manifest_path(self._manifest), *(self._batch_path(batch.id) for batch in self._manifest.batches)}
-        folders = (f"{self.path}/batches", f"{self.path}/manifests")
-        present = (f"{folder}/{name}" for folder in folders for name in self._files.names(folder))
-        return [path for path in present if path not in used]
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        return [f"{self._batches}/{part.path}" for part in parts]
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batches/_batch={batch_id}"
+    def _manifest_path(self, number: int) -> str:
+        """A thousand to a folder, so that finding the newest never takes a long listing."""
+        return f"{self.path}/manifests/{number // 1000:07d}/{number % 1000:03d}.json"
 
-    def _manifest_path(self, manifest: Manifest) -> str:
-        return f"{self.path}/manifests/{manifest.number:010d}.json"
+    def _manifest_folders(self) -> list[str]:
+        return [f"{self.path}/manifests/{name}" for name in self._files.names(f"{self.path}/manifests")]
 
     def _newest_manifest(self) -> Manifest:
-        name = self._files.last_name(f"{self.path}/manifests")
-        if name is None:
-            return Manifest()
-        stored = json.loads(self._files.read_text(f"{self.path}/manifests/{name}"))
-        return Manifest(**stored | {"batches": [Batch(**batch) for batch in stored["batches"]]})
+        for folder in reversed(self._manifest_folders()):
+            if name := self._files.last_name(folder):
+                return self._read_manifest(f"{folder}/{name}")
+        return Manifest()
 
-    def _publish(self, manifest: Manifest) -> None:
+    def _read_manifest(self, path: str) -> Manifest:
+        stored = json.loads(self._files.read_text(path))
+        return Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+
+    def _publish(self, manifest: Manifest, notes: dict) -> None:
         """Fails with FileExistsError if another writer has got there first."""
-        manifest = replace(manifest, number=self._manifest.number + 1)
-        text = json.dumps(asdict(manifest))
-        self._files.publish_text(self._manifest_path(manifest), text, staging_folder=f"{self.path}/batches")
+        earlier, number = self._manifest, self._manifest.number + 1
+        manifest = replace(manifest, number=number, published=time.time_ns(), notes=manifest.notes | notes)
+        self._files.publish_text(self._manifest_path(number), json.dumps(asdict(manifest)), self._batches)
         self._manifest = manifest
+        self._files.record([self._manifest_path(number)])
+        replaced = set(self._paths(earlier.parts)) - set(self._paths(manifest.parts))
+        self._files.release([self._manifest_path(earlier.number), *replaced])
 
-    def _extended_by(self, rows: DataFrame, key: Sequence[str], unique: bool) -> Manifest:
-        manifest, given = self._manifest, rows.schema.simpleString()
-        if self.exists and (stored := StructType.fromJson(manifest.schema).simpleString()) != given:
-            raise ValueError(f"{self.path} holds {stored}; replace it to store {given}")
-        if len(manifest.batches) > 1 and (list(manifest.key), manifest.unique) != (list(key), unique):
-            raise ValueError(f"{self.path} has been written by key {list(manifest.key)}; compact it to change that")
-        return replace(manifest, key=key, unique=unique)
-
-    def _add(self, manifest: Manifest, rows: DataFrame, notes: dict) -> int:
-        batch = self._write(rows, manifest)
-        batches = [*manifest.batches, batch] if batch.rows else manifest.batches
-        manifest = replace(manifest, schema=rows.schema.jsonValue(), batches=batches, notes=manifest.notes | notes)
-        self._publish(self._merged(manifest, _merge_start(batches)) if len(batches) > MAX_BATCHES else manifest)
-        return batch.rows
-
-    def _write(self, rows: DataFrame, manifest: Manifest) -> Batch:
-        # Ids grow, and the clock keeps them clear of any folder that a failed write has left behind.
-        batch_id = max([time.time_ns(), *(batch.id + 1 for batch in manifest.batches)])
-        greatest = {name: F.max(name).cast("string") for name in self._marks}
-        measured = write_measured(rows, self._batch_path(batch_id), **greatest)
-        return Batch(batch_id, measured["rows"], {name: measured[name] for name in self._marks})
-
-    def _merged(self, manifest: Manifest, start: int) -> Manifest:
-        rows = self._surviving(manifest, manifest.batches[start:]).hint("rebalance")
-        # The first column is the id. Sorting by it lets Parquet skip most of a file when few ids are read.
-        batch = self._write(rows.sortWithinPartitions(rows.columns[0]), manifest)
-        return replace(manifest, batches=[*manifest.batches[:start], batch])
-
-    def _surviving(self, manifest: Manifest, batches: Sequence[Batch], only: DataFrame | None = None) -> DataFrame:
-        """The rows of `batches` that no later one of them replaces."""
-        if manifest.schema is None:
-            raise MissingTable(self.path)
-        schema = StructType.fromJson(manifest.schema)
-        if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType([*schema]).add("_batch", "long"))
-        folders = [self._batch_path(batch.id) for batch in batches]
-        rows = reader.option("basePath", f"{self.path}/batches").parquet(*folders)
-        if only is not None:
-            rows = matching(rows, only)
-        if manifest.key and len(batches) > 1:
-            rows = _without_replaced(rows, manifest, batches)
-        return rows.drop("_batch")
-
-
-def _without_replaced(rows: DataFrame, manifest: Manifest, batches: Sequence[Batch]) -> DataFrame:
-    """The first batch is by far the largest. It is not shuffled as long as the later ones hold few keys."""
-    key, later = list(manifest.key), rows.where(f"_batch > {batches[0].id}")
-    few = few_keys(later, sum(batch.rows for batch in batches[1:]))
-    if manifest.unique:
-        later_key = [f"_later_{name}" for name in key]
-        later = later.select(*key, "_batch").toDF(*later_key, "_later_batch")
-        replaces = same_values(key, later_key) & F.expr("_batch < _later_batch")
-        return rows.join(F.broadcast(later) if few else later, replaces, "left_anti")
-    last = later.groupBy(*key).agg(F.max("_batch").alias("_last_batch"))
-    compared = rows.join(F.broadcast(last), key, "left") if few else spread_join(rows, last, key, "left")
-    return compared.where("_last_batch IS NULL OR _batch = _last_batch").select(rows.columns)
-
-
-def _greatest(batches: Sequence[Batch], column: str) -> datetime | None:
-    return max((datetime.fromisoformat(batch.marks[column]) for batch in batches if batch.marks[column]), default=None)
-
-
-def _merge_start(batches: Sequence[Batch]) -> int:
-    """Where the batches begin that are worth rewriting: a large old one is not rewritten for a few new rows."""
-    start = len(batches) - 2
-    while start > 0 and batches[start - 1].rows <= MERGE_RATIO * sum(batch.rows for batch in batches[start:]):
-        start -= 1
-    return start
+
+def _greatest(parts: Sequence[Part], column: str) -> datetime | None:
+    return max((datetime.fromisoformat(part.marks[column]) for part in parts if part.marks[column]), default=None)

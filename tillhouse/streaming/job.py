@@ -1,13 +1,20 @@
 """What all streaming jobs share: reading landed files, saving progress and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.schemas import ShopTable
+from tillhouse.storage.files import OwnFiles
+from tillhouse.storage.layout import Layout
 from tillhouse.storage.table import Table
 
+# A job's result, and what it has to remember beside that.
+TABLES = ("result", "log")
+BY_ORDER = Layout("order_id", ["order_id"])
+
 
 def read_extracts(spark: SparkSession, folder: str, table: ShopTable, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files of one shop table that land in or below a folder, as a stream."""
@@ -16,14 +23,20 @@ def read_extracts(spark: SparkSession, folder: str, table: ShopTable, files_per_
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress under `location`, and resumes from there when started again."""
+    """A job that keeps its tables and its progress under `location`, and resumes from there when started again.
+
+    With `free_after`, files that it has written and replaced since it was started are removed after that time.
+    """
 
     # The shop tables whose streams the job takes, in the order of the arguments.
     reads: tuple[ShopTable, ...]
+    layout = Layout()
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, free_after: timedelta | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._free_after = free_after
+        self._files = OwnFiles(spark, location)
 
     def result(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -31,7 +44,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Starts the job with one of Spark's triggers, such as `processingTime="5 minutes"`."""
-        writer = self._plan(*streams).writeStream.outputMode("update").foreachBatch(self._write)
+        writer = self._plan(*streams).writeStream.foreachBatch(self._write_and_free)
         return writer.option("checkpointLocation", f"{self.location}/progress").trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -46,20 +59,22 @@ class StreamJob(ABC):
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         """Applies a batch. After a failure Spark hands in the same one again, so each write notes the batch id."""
 
-    def _result(self) -> Table:
-        return result_table(self.spark, self.location)
+    def _write_and_free(self, batch: DataFrame, batch_id: int) -> None:
+        self._write(batch, batch_id)
+        if self._free_after is not None:
+            self._files.free(self._free_after)
 
-    def _log_and_recall(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """Appends a batch to the job's log, once, and returns all logged rows of the ids that occur in the batch."""
-        log = Table(self.spark, f"{self.location}/log")
-        if lacks_batch(log, batch_id):
-            log.append(batch.sortWithinPartitions(key), batch=batch_id)
-        return log.read(only=batch.select(key))
+    def _result(self) -> Table:
+        return Table(self.spark, f"{self.location}/result", self.layout, self._files)
 
+    def _log(self) -> Table:
+        return Table(self.spark, f"{self.location}/log", BY_ORDER, self._files)
 
-def result_table(spark: SparkSession, location: str) -> Table:
-    """The table that the job at `location` maintains."""
-    return Table(spark, f"{location}/result")
+    def _log_and_recall(self, batch: DataFrame) -> DataFrame:
+        """Adds a batch to the log and returns all logged rows of its orders. Only their files are touched."""
+        log = self._log()
+        log.upsert(batch.distinct(), batch.columns)
+        return log.read(only=batch.select("order_id"))
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:

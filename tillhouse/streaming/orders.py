@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import find_versions
+from tillhouse.operators.sequences import latest_rows
 from tillhouse.sources.schemas import ORDERS
-from tillhouse.streaming.job import StreamJob, lacks_batch
+from tillhouse.streaming.job import BY_ORDER, StreamJob, lacks_batch
 
 
 class CurrentOrders(StreamJob):
-    """Each order's newest extract. Spark's state store holds it, so a batch never reads the table."""
+    """Each order's newest extract. The table is the only state; a batch is compared with the rows of its orders."""
 
-    reads = (ORDERS,)
+    reads, layout = (ORDERS,), BY_ORDER
 
     def _plan(self, orders: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*orders.drop("order_id").columns), "extracted_at")
-        return orders.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+        return orders
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the same rows again is harmless, and the state store needs the batch to be computed.
-        # Rebalancing avoids a small file for each partition of the state.
-        self._result().upsert(batch.hint("rebalance"), ["order_id"], batch=batch_id)
+        current = self._result()
+        if lacks_batch(current, batch_id):
+            seen = batch.unionByName(current.read(only=batch.select("order_id"))) if current.exists else batch
+            current.upsert(latest_rows(seen, "order_id", "extracted_at"), ["order_id"], batch=batch_id)
 
 
 class OrderHistory(StreamJob):
@@ -30,7 +31,7 @@ class OrderHistory(StreamJob):
     each order in a batch is worked out again from its log.
     """
 
-    reads = (ORDERS,)
+    reads, layout = (ORDERS,), BY_ORDER
 
     def _plan(self, orders: DataFrame) -> DataFrame:
         return orders.select("order_id", *ORDERS.tracked, "extracted_at")
@@ -38,7 +39,7 @@ class OrderHistory(StreamJob):
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         history = self._result()
         if lacks_batch(history, batch_id):
-            extracts = self._log_and_recall(batch, batch_id, "order_id")
+            extracts = self._log_and_recall(batch)
             versions = find_versions(extracts, "order_id", "extracted_at", ORDERS.tracked, position="version_number")
             rows = versions.select("order_id", "version_number", *ORDERS.tracked, "valid_from", "valid_to")
             history.replace_groups(rows, ["order_id"], batch=batch_id)

@@ -1,10 +1,11 @@
 """Matching the streams of orders and payments, to see which orders were paid within a day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sequences import Timeline, along_timelines
 from tillhouse.sources.schemas import ORDERS, PAYMENTS
-from tillhouse.streaming.job import StreamJob, lacks_batch
+from tillhouse.streaming.job import BY_ORDER, StreamJob, lacks_batch
 
 
 class PaymentMatches(StreamJob):
@@ -14,7 +15,7 @@ class PaymentMatches(StreamJob):
     log, and each order that a batch touches, from either side, is matched again from its log.
     """
 
-    reads = (ORDERS, PAYMENTS)
+    reads, layout = (ORDERS, PAYMENTS), BY_ORDER
 
     def _plan(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         placed = orders.select("order_id", F.col("order_date").alias("at"))
@@ -25,39 +26,52 @@ class PaymentMatches(StreamJob):
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         matches = self._result()
         if lacks_batch(matches, batch_id):
-            events = self._log_and_recall(batch, batch_id, "order_id")
-            matches.upsert(paid_within_a_day(events), ["order_id", "order_date"], batch=batch_id)
+            matches.upsert(paid_within_a_day(self._log_and_recall(batch)), ["order_id", "order_date"], batch=batch_id)
 
 
 def paid_within_a_day(events: DataFrame) -> DataFrame:
     """Matches rows of `order_id`, `at` and `payment_id`, which is null where the row is the order itself.
 
-    Orders are never paired with payments, which would be quadratic for an id with many of both. An order placed on
-    some day is matched by the payments later on that day, and by those of the next day up to the same time of day.
-    So payments are also entered 24 hours early, and both kinds are counted by running totals per order and day.
+    Orders are never paired with payments, which would be quadratic for an id with many of both. A payment matches the
+    orders of the 24 hours up to it, so on the id's timeline a running total rises where that span starts and falls
+    where it has ended. The first matching payment is the next one on the timeline.
     """
-    is_order, early, on_time = F.col("payment_id").isNull(), F.col("days_early") == 1, F.col("days_early") == 0
-    shifts = F.explode(F.when(is_order, F.lit([0])).otherwise(F.lit([0, 1])))
-    entries = events.distinct().withColumn("days_early", shifts)
-    entries = entries.withColumn("moment", F.col("at") - F.make_dt_interval("days_early"))
-    entries = entries.withColumn("day", F.to_date("moment"))
-
-    # A payment may have several dates but counts once. It stops matching with its last entry on time, and starts
-    # with its first early one; if it starts before it stops, it matches all day.
-    of_payment = Window.partitionBy("order_id", "day", "payment_id")
-    stop = F.max(F.when(on_time & ~is_order, F.col("moment"))).over(of_payment)
-    start = F.min(F.when(early, F.col("moment"))).over(of_payment)
-    all_day = (start <= stop).eqNullSafe(True)
-    is_stop, is_start = on_time & (F.col("moment") == stop), early & (F.col("moment") == start)
-    entries = entries.withColumns(
-        {"always": is_stop & all_day, "stops": is_stop & ~all_day, "starts": is_start & ~all_day}
+    is_order = F.col("payment_id").isNull()
+    happened = events.select("order_id", "at", is_order.alias("placed"), F.when(~is_order, F.col("at")).alias("paid"))
+    steps = happened.unionByName(_matching_spans(events.where(~is_order)), allowMissingColumns=True)
+
+    def totals(own: DataFrame, timeline: Timeline) -> DataFrame:
+        moments = own.groupBy(own.drop("placed", "paid", "payments").columns).agg(
+            F.bool_or("placed").alias("placed"), F.min("paid").alias("paid"), F.sum("payments").alias("payments")
+        )
+        return timeline.with_running(timeline.with_running(moments, "payments", F.sum), "paid", F.min, backward=True)
+
+    matched = along_timelines(steps, ["order_id"], ["at"], totals, skewed_like=events).where("placed")
+    first_paid_at = F.when(F.col("payments") > 0, F.col("paid"))
+    return matched.select("order_id", "at", F.zeroifnull("payments"), first_paid_at).toDF(
+        "order_id", "order_date", "payments", "first_paid_at"
+    )
+
+
+def _matching_spans(payments: DataFrame) -> DataFrame:
+    """The moments `at` which the number of an order's matching `payments` goes up or down by one.
+
+    A payment may have several dates but counts once, so its spans are merged day by day. On each day it matches until
+    its last date, and from 24 hours before its first date of the next day.
+    """
+    day, tick = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 MICROSECOND")
+    entries = payments.withColumn("early", F.explode(F.lit([False, True])))
+    moment = F.when(F.col("early"), F.col("at") - day).otherwise(F.col("at"))
+    days = entries.groupBy("order_id", "payment_id", F.to_date(moment).cast("timestamp_ntz").alias("midnight")).agg(
+        (F.max(F.when(~F.col("early"), moment)) + tick).alias("stop"),
+        F.min(F.when(F.col("early"), moment)).alias("start"),
     )
+    midnight = F.col("midnight")
+    stop = F.coalesce("stop", midnight)
+    start = F.greatest(stop, F.coalesce("start", midnight + day))
+
+    def step(at: Column, change: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("payments"))
 
-    of_day = Window.partitionBy("order_id", "day")
-    up_to_now, from_now = of_day.orderBy("moment"), of_day.orderBy(F.desc("moment"))
-    not_yet_stopped, started = F.count_if("stops").over(from_now), F.count_if("starts").over(up_to_now)
-    payments = F.count_if("always").over(of_day) + not_yet_stopped + started
-    first_today = F.min(F.when(on_time & ~is_order, F.col("at"))).over(from_now)
-    first_tomorrow = F.min(F.when(early, F.col("at"))).over(up_to_now)
-    matched = entries.withColumns({"payments": payments, "first_paid_at": F.coalesce(first_today, first_tomorrow)})
-    return matched.where(is_order).select("order_id", F.col("at").alias("order_date"), "payments", "first_paid_at")
+    spans = F.array(step(midnight, 1), step(stop, -1), step(start, 1), step(midnight + day, -1))
+    return days.select("order_id", F.inline(spans))

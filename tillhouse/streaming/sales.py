@@ -1,5 +1,7 @@
 """Running sales totals, from the streams of orders and of order lines."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,9 @@ class DailySales(StreamJob):
         totals = self._result()
         if not lacks_batch(totals, batch_id):
             return
-        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        extracts = self._log_and_recall(numbered, batch_id, "order_id")
-        known_at = F.when(F.col("batch_id") < batch_id, F.col("extracted_at"))
-        before_and_now = F.create_map(F.lit(-1), F.max_by("sale", known_at), F.lit(1), F.max_by("sale", "extracted_at"))
-        orders = extracts.groupBy("order_id").agg(before_and_now.alias("sales"))
-        changes = orders.select(F.explode("sales").alias("sign", "sale")).select(
+        before_and_now = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("sale"))
+        orders = self._newest_sales(batch, batch_id)
+        changes = orders.select(F.explode(before_and_now).alias("sign", "sale")).select(
             "sale.order_day",
             "sale.order_status",
             F.col("sign").alias("total_orders"),
@@ -45,14 +44,25 @@ class DailySales(StreamJob):
         )
         totals.replace(updated.where(F.col("total_orders") > 0), batch=batch_id)
 
+    def _newest_sales(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each order of the batch with its `sale` and the one `before` the batch. The log keeps just that one row."""
+        log, ids = self._log(), batch.select("order_id")
+        if lacks_batch(log, batch_id):
+            seen = batch.withColumn("before", F.when(F.lit(False), F.col("sale")))
+            if log.exists:
+                seen = seen.unionByName(log.read(only=ids).withColumn("before", F.col("sale")))
+            newest = seen.groupBy("order_id").agg(F.max_by("sale", "extracted_at"), F.max("extracted_at"), F.max("before"))
+            log.upsert(newest.toDF(*seen.columns), ["order_id"], batch=batch_id)
+        return log.read(only=ids)
+
 
 class CategoryRevenue(StreamJob):
     """Lines, units and revenue per day and category. `categories` gives the `category_name` of each `product_id`."""
 
     reads = (ORDER_ITEMS,)
 
-    def __init__(self, spark: SparkSession, location: str, categories: DataFrame):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, categories: DataFrame, free_after: timedelta | None = None):
+        super().__init__(spark, location, free_after)
         self._categories = categories
 
     def _plan(self, lines: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-from tillhouse.plans import dimensions, facts, marts, order_lifecycle
-from tillhouse.sources.schemas import GROCERY_FILES, SHOP_TABLES, VERSIONED
+from tillhouse.plans import dimensions, facts, marts, order_lifecycle, sold_lines
+from tillhouse.sources.schemas import CUSTOMERS, GROCERY_FILES, PRODUCTS, SHOP_TABLES, VERSIONED
 from tillhouse.warehouse.increments import affected_products, complete_items
 from tillhouse.warehouse.models import (
     BronzeCurrent,
@@ -11,6 +11,7 @@ from tillhouse.warehouse.models import (
     BronzeLineLog,
     BronzeVersions,
     Calendar,
+    EventLog,
     Gold,
     Model,
     Silver,
@@ -29,20 +30,26 @@ SILVER = [
         "fact_order_items",
         facts.order_items,
         inputs=["bronze_order_items", "bronze_grocery_order_products_prior", "bronze_grocery_order_products_train"],
-        # order_item_sk is null where an id is; the other two tell such rows apart.
-        key=["order_item_sk", "order_sk", "product_sk"],
+        # order_item_sk is null where either id is, so it cannot serve as the key.
+        key=["_source_system", "order_sk", "product_sk"],
+        order_by=["order_item_sk"],
+        entity="order",
         widen=complete_items,
     ),
-    Silver("fact_orders", facts.orders, inputs=["bronze_orders", "bronze_grocery_orders"], key=["order_sk"]),
-    Silver("fact_payments", facts.payments, inputs=["bronze_payments"], key=["payment_sk"]),
-    Silver("fact_shipments", facts.shipments, inputs=["bronze_shipments"], key=["shipment_sk"]),
-    Silver("fact_returns", facts.returns, inputs=["bronze_returns"], key=["return_sk"]),
-    Silver("fact_orders_history", facts.order_history, inputs=["bronze_orders"], key=["event_sk"]),
-    Silver("fact_payment_history", facts.payment_history, inputs=["bronze_payments"], key=["event_sk"]),
-    Silver("fact_shipment_history", facts.shipment_history, inputs=["bronze_shipments"], key=["event_sk"]),
-    Silver("fact_returns_history", facts.return_history, inputs=["bronze_returns"], key=["event_sk"]),
+    Silver("fact_orders", facts.orders, ["bronze_orders", "bronze_grocery_orders"], key=["order_sk"], entity="order"),
+    Silver("fact_payments", facts.payments, ["bronze_payments"], key=["payment_sk"], entity="payment"),
+    Silver("fact_shipments", facts.shipments, ["bronze_shipments"], key=["shipment_sk"], entity="shipment"),
+    Silver("fact_returns", facts.returns, ["bronze_returns"], key=["return_sk"], entity="return"),
+    EventLog("fact_orders_history", facts.order_history, ["bronze_orders"], ["event_sk"], entity="order"),
+    EventLog("fact_payment_history", facts.payment_history, ["bronze_payments"], ["event_sk"], entity="payment"),
+    EventLog("fact_shipment_history", facts.shipment_history, ["bronze_shipments"], ["event_sk"], entity="shipment"),
+    EventLog("fact_returns_history", facts.return_history, ["bronze_returns"], ["event_sk"], entity="return"),
     Silver(
-        "dim_customers", dimensions.customers, inputs=["bronze_customers", "bronze_grocery_orders"], key=["customer_sk"]
+        "dim_customers",
+        dimensions.customers,
+        inputs=["bronze_customers", "bronze_grocery_orders"],
+        key=["customer_sk"],
+        entity="customer",
     ),
     Silver(
         "dim_products",
@@ -56,11 +63,12 @@ SILVER = [
             "bronze_grocery_aisles",
         ],
         key=["product_sk"],
+        entity="product",
         widen=affected_products,
     ),
-    Silver("dim_suppliers", dimensions.suppliers, inputs=["bronze_suppliers"], key=["supplier_sk"]),
-    Silver("dim_warehouses", dimensions.warehouses, inputs=["bronze_warehouses"], key=["warehouse_sk"]),
-    Silver("dim_employees", dimensions.employees, inputs=["bronze_employees"], key=["employee_sk"]),
+    Silver("dim_suppliers", dimensions.suppliers, ["bronze_suppliers"], key=["supplier_sk"], entity="supplier"),
+    Silver("dim_warehouses", dimensions.warehouses, ["bronze_warehouses"], key=["warehouse_sk"], entity="warehouse"),
+    Silver("dim_employees", dimensions.employees, ["bronze_employees"], key=["employee_sk"], entity="employee"),
     Calendar(),
 ]
 
@@ -118,6 +126,12 @@ ON_REQUEST = [
         order_lifecycle.accumulating_snapshot,
         inputs=["bronze_orders", "bronze_order_items", "bronze_payments", "bronze_shipments", "bronze_returns"],
     ),
+    Gold(
+        "order_lines_as_sold",
+        sold_lines.lines_as_sold,
+        inputs=["bronze_order_line_log", "bronze_orders", "bronze_categories", "bronze_suppliers"],
+        extracts=[PRODUCTS, CUSTOMERS],
+    ),
 ]
 
 # The event log of each shop table that has a snapshot.
@@ -127,6 +141,8 @@ HISTORY_FACTS = {
     "shipments": "fact_shipment_history",
     "returns": "fact_returns_history",
 }
+# The facts that rest on snapshots, so that loading them in steps gives the same as loading them at once.
+VERSION_FACTS = (*(f"fact_{entity}" for entity in HISTORY_FACTS), *HISTORY_FACTS.values())
 
 SCHEDULED = [*SNAPSHOTS, *BRONZE, *SILVER, *GOLD]
 MODELS: dict[str, Model] = {model.name: model for model in (*SCHEDULED, *ON_REQUEST)}

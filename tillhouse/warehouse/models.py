@@ -3,16 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.domain import DEFAULT_MARK, Tables
 from tillhouse.functions.dates import timestamp
+from tillhouse.operators.joins import matching
 from tillhouse.plans import bronze, dimensions, snapshots
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ShopTable
-from tillhouse.sources.shop import ShopExtracts
+from tillhouse.sources.shop import Arrivals, ShopExtracts
+from tillhouse.storage.layout import Layout
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 LAYERS = ("snapshot", "bronze", "silver", "gold")
@@ -46,14 +50,17 @@ class Model(ABC):
         return f"_{self.layer}_loaded_at"
 
     @property
-    def marks(self) -> Sequence[str]:
-        """The columns whose greatest value is kept with the table."""
-        return (self.loaded_at,)
+    def layout(self) -> Layout:
+        return Layout(marks=[self.loaded_at])
 
     def origin(self, run: Run, inputs: Sequence[Table]) -> list:
         """What the table was built from. It is built anew when this changes, as when an input has been replaced."""
         return [table.generation for table in inputs]
 
+    def first_notes(self, run: Run, inputs: Sequence[Table]) -> dict:
+        """What a full build leaves for later updates to know."""
+        return {"corrected": _last_correction(inputs)}
+
     @abstractmethod
     def build(self, run: Run) -> DataFrame:
         """The whole table."""
@@ -76,26 +83,47 @@ class Model(ABC):
 
 
 class Snapshot(Model):
-    """The versions of a shop table. A run compares only new extracts with the open versions of their ids."""
+    """The versions of a shop table. A run compares only new extracts with the open versions of their ids.
+
+    If extracts turn up that are no newer than the newest version, the history of their ids is replayed from there.
+    """
 
     layer = "snapshot"
 
     def __init__(self, source: ShopTable):
         self.name, self.inputs, self.source = f"snapshot_{source.name}", (), source
+        self.key = (source.key, "valid_from")
 
     @property
-    def marks(self) -> Sequence[str]:
-        return self.loaded_at, "valid_from"
+    def layout(self) -> Layout:
+        return Layout(self.source.key, self.key, marks=[self.loaded_at, "valid_from"])
+
+    def first_notes(self, run: Run, inputs: Sequence[Table]) -> dict:
+        return {"receipt": run.sources.shop.arrivals(self.source).receipt}
 
     def build(self, run: Run) -> DataFrame:
         return self.stamped(snapshots.versions(self.source, run.sources.shop.extracts(self.source)), run.at)
 
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
+        mark = table.mark("valid_from")
+        arrivals = run.sources.shop.arrivals(self.source, table.notes["receipt"], mark)
+        since, done = _before_late(arrivals), {"run": run.label, "receipt": arrivals.receipt}
         # Some extracts after the newest version may have been seen before. They changed nothing then either.
-        extracts = run.sources.shop.extracts(self.source, after=table.mark("valid_from"))
+        extracts = run.sources.shop.extracts(self.source, after=mark)
         stored = table.read(only=extracts.select(self.source.key))
         changed = self.stamped(snapshots.changed_versions(self.source, stored, extracts), run.at)
-        return table.upsert(changed, (self.source.key, "valid_from"), run=run.label)
+        if since is None:
+            return table.upsert(changed, self.key, **done)
+        return table.upsert(changed, self.key) + self._correct(run, table, arrivals.late, since, done)
+
+    def _correct(self, run: Run, table: Table, late: DataFrame, since: datetime, notes: dict) -> int:
+        """Writes the versions that late extracts add or resize, and deletes those that no longer change anything."""
+        ids = late.select(self.source.key)
+        stored, extracts = table.read(only=ids), matching(run.sources.shop.extracts(self.source, after=since), ids)
+        replayed = materialize(snapshots.replayed_versions(self.source, stored, extracts, since))
+        changed = self.stamped(replayed.subtract(stored.drop(self.loaded_at)), run.at)
+        deleted = stored.where(F.col("valid_from") > timestamp(since)).join(replayed, list(self.key), "left_anti")
+        return table.upsert(changed, self.key, deleted, corrected=run.label, **notes)
 
 
 class BronzeVersions(Model):
@@ -106,14 +134,23 @@ class BronzeVersions(Model):
     def __init__(self, source: ShopTable):
         self.name, self.inputs, self.source = f"bronze_{source.name}", (f"snapshot_{source.name}",), source
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.source.key, ["scd_id"], marks=[self.loaded_at])
+
     def build(self, run: Run) -> DataFrame:
         return bronze.shop_rows(self.source, run.tables[self.inputs[0]], run.at)
 
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
-        new = self._newly_loaded(table, inputs)
-        if not new:
+        new = self._newly_loaded(table, inputs).get(self.inputs[0])
+        if new is None:
             return 0
-        return table.upsert(bronze.shop_rows(self.source, new[self.inputs[0]], run.at), ("scd_id",), run=run.label)
+        corrected, deleted = _last_correction(inputs), None
+        if corrected != table.notes["corrected"]:
+            ids = new.select(self.source.key)
+            deleted = table.read(only=ids).join(inputs[0].read(only=ids), "scd_id", "left_anti")
+        rows = bronze.shop_rows(self.source, new, run.at)
+        return table.upsert(rows, ["scd_id"], deleted, run=run.label, corrected=corrected)
 
 
 class BronzeCurrent(Model):
@@ -127,6 +164,11 @@ class BronzeCurrent(Model):
     def __init__(self, source: ShopTable):
         self.name, self.inputs, self.source = f"bronze_{source.name}", (), source
 
+    @property
+    def layout(self) -> Layout:
+        key = (self.source.key,) if self.source.key else LINE_KEY
+        return Layout(key[0], key, marks=[self.loaded_at])
+
     def build(self, run: Run) -> DataFrame:
         return bronze.shop_rows(self.source, run.sources.shop.current(self.source), run.at)
 
@@ -141,22 +183,35 @@ class BronzeCurrent(Model):
 class BronzeLineLog(Model):
     """Every order line that the shop has delivered. It goes by the time of extraction and replaces nothing.
 
-    That mark is published together with the lines, so a retried run adds none of them twice.
+    That mark is published together with the lines, so a retried run adds none of them twice. If lines turn up that
+    are not after it, the polls from the earliest of them on are compared with the log, and what it lacks is added.
     """
 
     name, layer, inputs = "bronze_order_line_log", "bronze", ()
-    marks = ("_bronze_loaded_at", "extracted_at")
+    layout = Layout(order=["extracted_at"], marks=["_bronze_loaded_at", "extracted_at"])
+
+    def first_notes(self, run: Run, inputs: Sequence[Table]) -> dict:
+        return {"receipt": self._shop(run).arrivals(ORDER_ITEMS).receipt}
 
     def build(self, run: Run) -> DataFrame:
-        return self._lines(run, after=None)
+        return self._logged(self._shop(run).extracts(ORDER_ITEMS), run)
 
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
-        return table.append(self._lines(run, after=table.mark("extracted_at")), run=run.label)
-
-    def _lines(self, run: Run, after: datetime | None) -> DataFrame:
+        shop, mark = self._shop(run), table.mark("extracted_at")
+        arrivals = shop.arrivals(ORDER_ITEMS, table.notes["receipt"], mark)
+        since = _before_late(arrivals)
+        lines = shop.extracts(ORDER_ITEMS, after=since or mark).drop("updated_at")
+        if since is not None:
+            lines = lines.exceptAll(table.read_after("extracted_at", since).select(lines.columns))
+        return table.append(self._logged(lines, run), run=run.label, receipt=arrivals.receipt)
+
+    def _logged(self, lines: DataFrame, run: Run) -> DataFrame:
+        return bronze.shop_rows(ORDER_ITEMS, lines, run.at, "extracted_at")
+
+    def _shop(self, run: Run) -> ShopExtracts:
         if not isinstance(run.sources.shop, ShopExtracts):
             raise ValueError(f"{self.name} needs landed extracts; a database delivers all lines anew at every poll")
-        return bronze.shop_rows(ORDER_ITEMS, run.sources.shop.extracts(ORDER_ITEMS, after), run.at, "extracted_at")
+        return run.sources.shop
 
 
 class BronzeGrocery(Model):
@@ -176,6 +231,7 @@ class BronzeGrocery(Model):
 
 class Calendar(Model):
     name, layer, inputs = "dim_date", "silver", ()
+    layout = Layout(order=["date_id"], marks=["_silver_loaded_at"])
 
     def build(self, run: Run) -> DataFrame:
         return self.stamped(dimensions.calendar(run.sources.spark), run.at)
@@ -185,16 +241,24 @@ class Calendar(Model):
 class Silver(Model):
     """A dimension or fact, upserted by `key` from the bronze rows that are new.
 
-    Where a row depends on more than those, `widen` takes them and all tables and adds the bronze rows needed.
+    Where a row depends on more than those, `widen` takes them and all tables and adds the bronze rows needed. Files
+    hold ranges of the natural id of `entity`, sorted by `order_by` or else the key, with each source apart.
     """
 
     name: str
     plan: Callable[..., DataFrame]
     inputs: Sequence[str]
     key: Sequence[str]
+    entity: str
+    order_by: Sequence[str] = ()
     widen: Callable[[dict[str, DataFrame], Tables], dict[str, DataFrame]] | None = None
     layer = "silver"
 
+    @property
+    def layout(self) -> Layout:
+        section = "_source_system" if any("grocery" in name for name in self.inputs) else None
+        return Layout(f"natural_{self.entity}_id", self.order_by or self.key, section, [self.loaded_at])
+
     def build(self, run: Run) -> DataFrame:
         return self.stamped(self.plan(*(run.tables[name] for name in self.inputs)), run.at)
 
@@ -206,24 +270,59 @@ class Silver(Model):
             new = self.widen(new, run.tables)
         named = zip(self.inputs, inputs, strict=True)
         changed = self.plan(*(new[name] if name in new else source.read_nothing() for name, source in named))
-        return table.upsert(self.stamped(changed, run.at), self.key, run=run.label)
+        return self._store(self.stamped(changed, run.at), table, inputs, run=run.label)
+
+    def _store(self, rows: DataFrame, table: Table, inputs: Sequence[Table], **notes) -> int:
+        return table.upsert(rows, self.key, **notes)
+
+
+class EventLog(Silver):
+    """A fact with a row per version. A version that a late extract has taken out of bronze goes from it too."""
+
+    def _store(self, rows: DataFrame, table: Table, inputs: Sequence[Table], **notes) -> int:
+        (versions,), corrected, deleted = inputs, _last_correction(inputs), None
+        if corrected != table.notes["corrected"]:
+            ids = rows.select(self.layout.id)
+            valid = self.plan(versions.read(only=ids.toDF(versions.layout.id)))
+            deleted = table.read(only=ids).join(valid, list(self.key), "left_anti")
+        return table.upsert(rows, self.key, deleted, corrected=corrected, **notes)
 
 
 @dataclass(frozen=True)
 class Gold(Model):
-    """A mart, replaced by every run and sorted so that readers can skip files. A `dated` plan is told today's date."""
+    """A mart, replaced by every run and sorted so that readers can skip files.
+
+    After its inputs, the plan is given the `extracts` of some shop tables. A `dated` plan is told today's date.
+    """
 
     name: str
     plan: Callable[..., DataFrame]
     inputs: Sequence[str]
     order_by: Sequence[str] = ()
     dated: bool = False
+    extracts: Sequence[ShopTable] = ()
     layer = "gold"
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(order=self.order_by, marks=[self.loaded_at])
+
     def build(self, run: Run) -> DataFrame:
         today = {"today": run.at.date()} if self.dated else {}
-        rows = self.stamped(self.plan(*(run.tables[name] for name in self.inputs), **today), run.at)
+        inputs = [*(run.tables[name] for name in self.inputs), *map(run.sources.shop.extracts, self.extracts)]
+        rows = self.stamped(self.plan(*inputs, **today), run.at)
         return rows.orderBy(*self.order_by) if self.order_by else rows
 
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
         return table.replace(self.build(run), run=run.label, origin=self.origin(run, inputs))
+
+
+def _before_late(arrivals: Arrivals) -> datetime | None:
+    """The last moment before the earliest late extract; None if none is late."""
+    first = None if arrivals.late is None else arrivals.late.agg(F.min("extracted_at")).first()[0]
+    return first and first - timedelta(microseconds=1)
+
+
+def _last_correction(tables: Sequence[Table]) -> str:
+    """The last run in which late extracts may have removed versions from one of the tables."""
+    return max((table.notes.get("corrected", "") for table in tables), default="")

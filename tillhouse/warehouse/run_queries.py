@@ -4,9 +4,9 @@ Each takes a session and the folder of source tables, and replays earlier runs o
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import DEFAULT_MARK, LAST_YEAR, MID_YEAR, PRESENT
@@ -14,26 +14,17 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.numbers import TOTAL, zero_filled
 from tillhouse.operators.sets import labelled_union, literal_rows, union_all
 from tillhouse.sources import Sources
-from tillhouse.sources.schemas import ORDER_ITEMS
+from tillhouse.sources.schemas import ORDER_ITEMS, SHOP_TABLES
 from tillhouse.sources.shop import open_shop
 from tillhouse.storage.scratch import materialize
-from tillhouse.warehouse import Warehouse
-from tillhouse.warehouse.catalog import BRONZE, GOLD, HISTORY_FACTS, MODELS, SILVER, names
+from tillhouse.warehouse import Warehouse, inspection
+from tillhouse.warehouse.catalog import BRONZE, GOLD, HISTORY_FACTS, MODELS, SILVER, VERSION_FACTS, names
 
 # Three scheduled runs: the stamp of each, and the last extract that it sees.
 THREE_RUNS = {LAST_YEAR: LAST_YEAR, MID_YEAR: MID_YEAR, PRESENT: None}
 
 # The tables that rest on snapshots, so that loading them in steps gives the same as loading them at once.
-SNAPSHOT_BASED = (
-    "fact_orders",
-    "fact_payments",
-    "fact_shipments",
-    "fact_returns",
-    *HISTORY_FACTS.values(),
-    "mart_fulfillment_times",
-    "mart_payment_summary",
-    "mart_sales_performance_daily",
-)
+SNAPSHOT_BASED = (*VERSION_FACTS, "mart_fulfillment_times", "mart_payment_summary", "mart_sales_performance_daily")
 CONTROL_AMOUNTS = ("total_amount", "payment_amount", "gross_amount", "total_revenue")
 
 
@@ -75,6 +66,26 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return materialize(_versions_by_status(warehouse))
 
 
+def warehouse_storage_upkeep(spark: SparkSession, folder: str, grace: timedelta = timedelta(0)) -> DataFrame:
+    """Frees what the second of two runs replaced, and reports each table's rows, their order and its leftover files."""
+    ordered = [*(f"bronze_{table.name}" for table in SHOP_TABLES), *names(SILVER)]
+    tables = [*ordered, *names(GOLD)]
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, folder, until=MID_YEAR), MID_YEAR)
+        warehouse.run(Sources.from_folder(spark, folder), PRESENT)
+        report = materialize(inspection.row_counts(warehouse, tables, "rows_before"))
+        freed = warehouse.free_storage(grace)
+        for figures in (
+            inspection.row_counts(warehouse, tables, "rows_after"),
+            inspection.unsorted_rows(warehouse, ordered),
+            inspection.dead_files(warehouse, tables),
+            literal_rows(spark, [(name, freed[name]) for name in tables], "table_name string, bytes_freed bigint"),
+        ):
+            report = report.join(figures, "table_name", "left")
+        short_name = F.regexp_replace("table_name", "^bronze_", "")
+        return materialize(report.select(_layer(), "*").withColumn("table_name", short_name))
+
+
 def dim_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The shop products after two runs. The second rewrites those whose own row, category or supplier it loaded."""
     warehouse = Warehouse.temporary(spark)
@@ -107,19 +118,15 @@ def shop_incremental_extract(spark: SparkSession, source: str, mark: datetime |
 
 def control_totals(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """The layer and row count of each stored table, and the sum of its main amount if it has one."""
+    frames = {name: warehouse[name] for name in tables}
+    amounts = {name: rows.select(inspection.main_amount(rows, CONTROL_AMOUNTS)) for name, rows in frames.items()}
+    totals = inspection.per_table(amounts, row_count=F.count("*"), amount=F.sum("amount").cast(TOTAL))
+    return totals.select("table_name", _layer(), *zero_filled("row_count"), "amount")
 
-    def amounts(rows: DataFrame) -> DataFrame:
-        amount = next((F.col(name) for name in CONTROL_AMOUNTS if name in rows.columns), F.lit(None))
-        return rows.select(amount.cast(TOTAL).alias("amount"))
 
-    totals = (
-        labelled_union("table_name", {name: amounts(warehouse[name]) for name in tables})
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").cast(TOTAL).alias("amount"))
-    )
-    layers = [(name, MODELS[name].layer) for name in tables]
-    listed = literal_rows(warehouse.spark, layers, "table_name string, layer string")
-    return listed.join(totals, "table_name", "left").select("table_name", "layer", *zero_filled("row_count"), "amount")
+def _layer() -> Column:
+    layers = F.create_map(*(F.lit(text) for name, model in MODELS.items() for text in (name, model.layer)))
+    return layers[F.col("table_name")].alias("layer")
 
 
 def _daily_orders_and_versions(warehouse: Warehouse) -> DataFrame:

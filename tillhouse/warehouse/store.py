@@ -1,19 +1,22 @@
 """A warehouse in a folder, and the runs that load it."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
 from tillhouse.domain import CALENDAR_END, CALENDAR_START
+from tillhouse.functions.dates import timestamp
 from tillhouse.plans import dimensions, marts
 from tillhouse.sources import Sources
 from tillhouse.sources.shop import SinglePoll
+from tillhouse.storage.files import OwnFiles
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.catalog import MODELS, SCHEDULED, SNAPSHOTS, names, with_upstream
@@ -23,12 +26,17 @@ from tillhouse.warehouse.preview import Preview
 log = logging.getLogger(__name__)
 
 
+class RunOutOfOrder(ValueError):
+    """A run is stamped before one that the warehouse has seen, so its high-water marks would hide new rows."""
+
+
 class Warehouse:
     """The tables stored under `<location>/<layer>/<name>`. `warehouse[name]` reads one."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._files = OwnFiles(spark, location)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -47,7 +55,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         model = MODELS[name]
-        return Table(self.spark, f"{self.location}/{model.layer}/{name}", model.marks)
+        return Table(self.spark, f"{self.location}/{model.layer}/{name}", model.layout, self._files)
 
     def stored(self) -> dict[str, Table]:
         """The tables that have been loaded."""
@@ -66,16 +74,37 @@ class Warehouse:
         A missing table is loaded in full, any other from its high-water mark. A layer starts when the one before
         has succeeded. To finish a run that stopped, repeat it with the same `at`: the tables that it completed are
         left alone. `rebuild` ignores all marks and replaces every table but the snapshots, which hold the history.
+        An `at` before the last run's is refused, and nothing is changed.
         """
-        wanted = with_upstream(names(SCHEDULED) if tables is None else tables)
-        run, written = Run(sources, at, self), {}
-        for layer in LAYERS:
-            models = [model for name, model in MODELS.items() if name in wanted and model.layer == layer]
-            written |= self._load_all(models, run, rebuild and layer != "snapshot")
-        return written
+        wanted, run = with_upstream(names(SCHEDULED) if tables is None else tables), Run(sources, at, self)
+        self._require_order(run, wanted)
+        return self._load_layers(wanted, run, rebuild)
+
+    def rewind(self, sources: Sources, at: datetime) -> dict[str, int]:
+        """Recovers from a run that was stamped too late, keeping the history.
+
+        Stamps in the snapshots are set back to `at`. A run at that time then rebuilds all other stored tables.
+        """
+        stored = self.stored()
+        for model in SNAPSHOTS:
+            if table := stored.get(model.name):
+                restamped = table.read().withColumn(model.loaded_at, F.least(model.loaded_at, timestamp(at)))
+                table.replace(restamped, **table.notes | {"run": ""})
+        return self._load_layers(with_upstream(stored), Run(sources, at, self), rebuild=True)
+
+    def free_storage(self, grace: timedelta) -> Counter[str]:
+        """Removes what this object wrote and at least `grace` ago replaced or dropped; returns the bytes per table.
+
+        Files that other applications wrote are never removed. `Table.unused_paths` lists those.
+        """
+        freed = Counter()
+        for path, size in self._files.free(grace).items():
+            freed[path.removeprefix(self.location).split("/")[2]] += size
+        return freed
 
     def full_refresh(self, sources: Sources, at: datetime) -> dict[str, int]:
         """Forgets all history and rebuilds every layer from the sources as they stand."""
+        self._require_order(Run(sources, at, self), names(SCHEDULED))
         self.drop_snapshots()
         return self.run(replace(sources, shop=SinglePoll(sources.shop, at)), at, rebuild=True)
 
@@ -94,7 +123,7 @@ class Warehouse:
         return written | self._load_all(models, Run(sources, at, self), rebuild=False)
 
     def backfill_daily_sales(self, sources: Sources, at: datetime, year: int) -> int:
-        """Recomputes one year of the stored daily sales mart from the sources. Other years are not rewritten."""
+        """Recomputes one year of the stored daily sales mart from the sources. Other years stay as they are."""
         if not CALENDAR_START.year <= year <= CALENDAR_END.year:
             raise ValueError(f"{year} is not a year of the calendar")
         model = MODELS["mart_sales_performance_daily"]
@@ -103,6 +132,18 @@ class Warehouse:
         recomputed = model.stamped(marts.sales_performance_daily(orders, days), at)
         return self.table(model.name).upsert(recomputed, ["date_id"])
 
+    def _require_order(self, run: Run, tables: Iterable[str]) -> None:
+        latest = max((self.table(name).notes.get("run", "") for name in tables), default="")
+        if run.label < latest:
+            raise RunOutOfOrder(f"{run.label} is before the last run, {latest}. If that was stamped wrongly, rewind.")
+
+    def _load_layers(self, wanted: set[str], run: Run, rebuild: bool) -> dict[str, int]:
+        written = {}
+        for layer in LAYERS:
+            models = [model for name, model in MODELS.items() if name in wanted and model.layer == layer]
+            written |= self._load_all(models, run, rebuild and layer != "snapshot")
+        return written
+
     def _load_all(self, models: list[Model], run: Run, rebuild: bool) -> dict[str, int]:
         written = run_all(self.spark, lambda model: self._load(model, run, rebuild), models)
         return dict(zip(names(models), written, strict=True))
@@ -111,7 +152,8 @@ class Warehouse:
         table, inputs = self.table(model.name), [self.table(name) for name in model.inputs]
         origin = model.origin(run, inputs)
         if rebuild or not table.exists or table.notes.get("origin") != origin:
-            written = table.replace(model.build(run), run=run.label, origin=origin)
+            notes = model.first_notes(run, inputs)
+            written = table.replace(model.build(run), run=run.label, origin=origin, **notes)
         elif table.notes["run"] < run.label:
             written = model.update(run, table, inputs)
         else:

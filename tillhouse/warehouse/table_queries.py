@@ -1,8 +1,8 @@
 """Ready-made queries that load one table into a temporary warehouse and return it as stored.
 
-Each takes a session and the folder of source tables. Snapshots and bronze tables are loaded twice, at mid-year
-and at the present, so that the result shows what an incremental load keeps. A silver table is what the first
-of its scheduled runs stores, and a mart is built from stored silver tables. Both are returned without their load time.
+Each takes a session and the folder of source tables. Snapshots, bronze tables and the facts that rest on snapshots are
+loaded twice, at mid-year and at the present, so that the result shows what an incremental load keeps. Any other silver
+table is what its first run stores, and a mart is built from stored silver tables. Only bronze shows its load time.
 """
 
 from collections.abc import Iterable
@@ -20,22 +20,22 @@ from tillhouse.warehouse.catalog import MODELS
 
 def snapshot_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The history of orders: a new version whenever the status or the total changes."""
-    return _snapshot(spark, folder, "snapshot_orders")
+    return _in_two_runs(spark, folder, "snapshot_orders")
 
 
 def snapshot_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The history of payments: a new version whenever the status or the amount changes."""
-    return _snapshot(spark, folder, "snapshot_payments")
+    return _in_two_runs(spark, folder, "snapshot_payments")
 
 
 def snapshot_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The history of shipments: a new version whenever the status, carrier or warehouse changes."""
-    return _snapshot(spark, folder, "snapshot_shipments")
+    return _in_two_runs(spark, folder, "snapshot_shipments")
 
 
 def snapshot_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The history of returns: a new version whenever the status or the reason changes."""
-    return _snapshot(spark, folder, "snapshot_returns")
+    return _in_two_runs(spark, folder, "snapshot_returns")
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,47 +129,47 @@ def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every shop and grocery order."""
-    return _silver(Sources.from_folder(spark, folder), "fact_orders")
+    return _in_two_runs(spark, folder, "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities and prices per order and product, from shop lines and grocery baskets."""
-    return _silver(Sources.from_folder(spark, folder), "fact_order_items")
+    return _silver(Sources.from_folder(spark, folder), "fact_order_items").drop("natural_order_id")
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every payment."""
-    return _silver(Sources.shop_only(spark, folder), "fact_payments")
+    return _in_two_runs(spark, folder, "fact_payments")
 
 
 def fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every shipment."""
-    return _silver(Sources.shop_only(spark, folder), "fact_shipments")
+    return _in_two_runs(spark, folder, "fact_shipments")
 
 
 def fact_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every return."""
-    return _silver(Sources.shop_only(spark, folder), "fact_returns")
+    return _in_two_runs(spark, folder, "fact_returns")
 
 
 def fact_orders_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of orders: every version with its validity interval."""
-    return _silver(Sources.shop_only(spark, folder), "fact_orders_history")
+    return _in_two_runs(spark, folder, "fact_orders_history")
 
 
 def fact_payment_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of payments: every version with its validity interval."""
-    return _silver(Sources.shop_only(spark, folder), "fact_payment_history")
+    return _in_two_runs(spark, folder, "fact_payment_history")
 
 
 def fact_shipment_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of shipments: every version with its validity interval."""
-    return _silver(Sources.shop_only(spark, folder), "fact_shipment_history")
+    return _in_two_runs(spark, folder, "fact_shipment_history")
 
 
 def fact_returns_history(spark: SparkSession, folder: str) -> DataFrame:
     """The event log of returns: every version with its validity interval."""
-    return _silver(Sources.shop_only(spark, folder), "fact_returns_history")
+    return _in_two_runs(spark, folder, "fact_returns_history")
 
 
 def mart_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,9 +214,12 @@ def mart_sales_performance_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_accumulating_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per shop order, with the totals of its lines, payments, shipments and returns."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.load_directly(Sources.shop_only(spark, folder), PRESENT, ["order_accumulating_snapshot"])
-    return _unstamped(warehouse, "order_accumulating_snapshot")
+    return _wide(Sources.shop_only(spark, folder), "order_accumulating_snapshot")
+
+
+def order_lines_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per order line, with the product's price and the customer's tier at the time of the order."""
+    return _wide(Sources.shop_only(spark, folder), "order_lines_as_sold")
 
 
 def loaded_twice(spark: SparkSession, folder: str, tables: Iterable[str], rebuild: bool = False) -> Warehouse:
@@ -227,7 +230,7 @@ def loaded_twice(spark: SparkSession, folder: str, tables: Iterable[str], rebuil
     return warehouse
 
 
-def _snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _in_two_runs(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _unstamped(loaded_twice(spark, folder, [name]), name)
 
 
@@ -253,5 +256,11 @@ def _mart(sources: Sources, name: str) -> DataFrame:
     return _unstamped(warehouse, name)
 
 
+def _wide(sources: Sources, name: str) -> DataFrame:
+    warehouse = Warehouse.temporary(sources.spark)
+    warehouse.load_directly(sources, PRESENT, [name])
+    return _unstamped(warehouse, name)
+
+
 def _unstamped(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse[name].drop(MODELS[name].loaded_at)
