@@ -6,7 +6,7 @@ guest account costs one row per task in the shuffle.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.domain import NOT_APPLICABLE, SHOP
@@ -153,14 +153,16 @@ def payment_summary(payments: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def product_performance(products: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """All-time units, revenue and returns per product. A return counts for every product of its order."""
-    sales = items.groupBy("product_sk").agg(
-        F.sum("quantity").alias("total_quantity_sold"), total("total_price").alias("total_revenue_generated")
+    lines = items.select("_source_system", "order_sk", "product_sk", "quantity", "total_price")
+    shop_lines = spread_join(from_shop(lines), returns.groupBy("order_sk").count(), "order_sk", "left")
+    all_lines = shop_lines.unionByName(lines.where(F.col("_source_system") != SHOP), allowMissingColumns=True)
+    sales = all_lines.groupBy("product_sk").agg(
+        F.sum("quantity").alias("total_quantity_sold"),
+        total("total_price").alias("total_revenue_generated"),
+        F.sum("count").alias("return_count"),
     )
-    returns_per_order = returns.groupBy("order_sk").count()
-    returned_items = spread_join(from_shop(items).select("order_sk", "product_sk"), returns_per_order, "order_sk")
-    returned = returned_items.groupBy("product_sk").agg(F.sum("count").alias("return_count"))
     sold = F.col("total_quantity_sold")
-    figures = products.join(sales, "product_sk", "left").join(returned, "product_sk", "left")
+    figures = products.join(sales, "product_sk", "left")
     return figures.select(
         "product_sk",
         "product_name",
@@ -176,23 +178,31 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
 
     An order that was returned for two reasons counts under both, so the rate can exceed 1.
     """
-    items = from_shop(items)
+    reasons = approved(returns).select("order_sk", "return_reason").distinct()
+    reasons = reasons.withColumn("nth", F.row_number().over(Window.partitionBy("order_sk").orderBy("return_reason")))
+    lines = from_shop(items).select("order_sk", "product_sk", "quantity", "unit_price", "total_price")
     # The fact has one row per order and product, so plain counts are counts of distinct orders.
-    sales = items.groupBy("product_sk").agg(
-        F.count("order_sk").alias("total_orders"),
+    by_reason = spread_join(lines, reasons, "order_sk", "left").groupBy("product_sk", "return_reason")
+
+    def as_sale(column: str) -> Column:
+        """A line is repeated for each reason of its order, and only the first counts as sold."""
+        return F.when(F.coalesce("nth", F.lit(1)) == 1, F.col(column))
+
+    parts = by_reason.agg(
+        F.count("nth").alias("returned"),
+        F.count(as_sale("order_sk")).alias("orders"),
+        F.count(as_sale("product_sk")).alias("lines"),
+        *(F.sum(as_sale(name)).alias(name) for name in ("quantity", "unit_price", "total_price")),
+    )
+    sales = parts.groupBy("product_sk").agg(
+        F.sum("orders").alias("total_orders"),
         F.sum("quantity").alias("total_units_sold"),
         total("total_price").alias("total_revenue"),
-        rounded_amount(total("unit_price"), F.count("*")).alias("avg_selling_price"),
-    )
-    reasons = approved(returns).select("order_sk", "return_reason").distinct()
-    returned_items = spread_join(items.select("order_sk", "product_sk"), reasons, "order_sk")
-    returned = (
-        returned_items.groupBy("product_sk", "return_reason")
-        .agg(F.count("*").alias("orders"))
-        .groupBy("product_sk")
-        .agg(F.sum("orders").alias("total_return_orders"), F.max(F.struct("orders", "return_reason")).alias("top"))
+        rounded_amount(total("unit_price"), F.sum("lines")).alias("avg_selling_price"),
+        F.sum("returned").alias("total_return_orders"),
+        F.max(F.when(F.col("returned") > 0, F.struct("returned", "return_reason"))).alias("top"),
     )
-    figures = from_shop(products).join(sales, "product_sk", "left").join(returned, "product_sk", "left")
+    figures = from_shop(products).join(sales, "product_sk", "left")
     return figures.select(
         "product_sk",
         "product_name",
@@ -203,7 +213,7 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
         *zero_filled("avg_selling_price", "total_return_orders"),
         rounded_rate(or_zero("total_return_orders"), F.col("total_orders")).alias("return_rate"),
         F.coalesce("top.return_reason", F.lit(NOT_APPLICABLE)).alias("top_return_reason"),
-        or_zero("top.orders").alias("top_reason_count"),
+        or_zero("top.returned").alias("top_reason_count"),
     )
 
 
