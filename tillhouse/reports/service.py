@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import Tables
-from tillhouse.functions.dates import clock_hours_between
+from tillhouse.functions.dates import elapsed_seconds, in_hours
 from tillhouse.functions.numbers import or_zero, ratio
+from tillhouse.operators.joins import fan_out
 from tillhouse.operators.ranks import quantile, with_cumulative_counts
 
 
@@ -28,30 +29,29 @@ def refund_times(tables: Tables) -> DataFrame:
 
 
 def waiting_times(history: DataFrame, entity: str, group: str, start: str, ends: Sequence[str]) -> DataFrame:
-    """How many ids of an event log `started` and `finished`, and exact statistics of the clock hours in between.
+    """How many ids of an event log `started` and `finished`, and the mean, median and 90th percentile of the hours.
 
-    An id starts when it first has the status `start` and finishes when it first has one of `ends`, which may be
-    earlier if its status stepped back. It counts under the value of `group` in its last version.
+    An id starts when it first has the status `start`, and finishes when it first has one of `ends` after that. It
+    counts under the value of `group` in its last version. Waits are measured in whole seconds, so the quantiles come
+    from a histogram whose size depends on the longest wait and not on the number of ids.
     """
-
-    def first_in(*statuses: str) -> Column:
-        return F.min(F.when(F.col(f"{entity}_status").isin(*statuses), F.col("valid_from")))
-
-    waits = history.groupBy(f"natural_{entity}_id").agg(
-        F.max_by(group, "valid_from").alias(group),
-        first_in(start).alias("started_at"),
-        clock_hours_between(first_in(start), first_in(*ends)).alias("hours"),
+    key, status, since = f"natural_{entity}_id", F.col(f"{entity}_status"), F.col("valid_from")
+    starts = history.groupBy(key).agg(
+        F.max_by(group, since).alias(group), F.min(F.when(status == start, since)).alias("started_at")
     )
-    histogram = waits.where(F.col("started_at").isNotNull()).groupBy(group, "hours").count()
-    finished = or_zero(F.sum(F.when(F.col("hours").isNotNull(), F.col("count"))))
+    endings = history.where(status.isin(*ends)).select(key, since)
+    waited = F.floor(elapsed_seconds(F.col("started_at"), since)).cast("bigint")
+    waits = fan_out(starts.dropna(subset="started_at"), endings, key).groupBy(key, group)
+    histogram = waits.agg(F.min(F.when(waited >= 0, waited)).alias("seconds")).groupBy(group, "seconds").count()
+    finished = or_zero(F.sum(F.when(F.col("seconds").isNotNull(), F.col("count"))))
     return (
-        with_cumulative_counts(histogram, group, "hours", "count")
+        with_cumulative_counts(histogram, group, "seconds", "count")
         .groupBy(group)
         .agg(
             F.sum("count").alias("started"),
             finished.alias("finished"),
-            ratio(F.sum(F.col("hours") * F.col("count")), finished).alias("avg_hours"),
-            quantile("hours", Fraction(1, 2)).alias("median_hours"),
-            quantile("hours", Fraction(9, 10)).alias("p90_hours"),
+            ratio(F.sum(in_hours(F.col("seconds")) * F.col("count")), finished).alias("avg_hours"),
+            in_hours(quantile("seconds", Fraction(1, 2))).alias("median_hours"),
+            in_hours(quantile("seconds", Fraction(9, 10))).alias("p90_hours"),
         )
     )

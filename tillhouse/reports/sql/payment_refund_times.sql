@@ -1,14 +1,16 @@
-WITH waits AS (
-    SELECT payment_id, min(extracted_at) FILTER (trim(status, ' ') = 'SUCCESS') AS started_at,
-        min(extracted_at) FILTER (trim(status, ' ') = 'REFUNDED') AS finished_at
-    FROM shop_payments
-    GROUP BY payment_id
+WITH starts AS (
+    SELECT payment_id, min(extracted_at) AS started_at FROM shop_payments WHERE trim(status, ' ') = 'SUCCESS' GROUP BY 1
+), waits AS (
+    SELECT payment_id, (
+        SELECT date_sub('second', started_at, min(extracted_at)) / 3600 FROM shop_payments
+        WHERE payment_id = starts.payment_id AND trim(status, ' ') IN ('REFUNDED') AND extracted_at > started_at
+    ) AS waited
+    FROM starts
 ), grouped AS (
-    SELECT trim(payment_method, ' ') AS payment_method, count(*) AS started, count(finished_at) AS finished,
-        list_sort(list(date_diff('hour', started_at, finished_at)) FILTER (finished_at IS NOT NULL)) AS hours
+    SELECT trim(payment_method, ' ') AS payment_method, count(*) AS started, count(waited) AS finished,
+        list_sort(list(waited) FILTER (waited IS NOT NULL)) AS hours
     FROM waits
     JOIN open_payments USING (payment_id)
-    WHERE started_at IS NOT NULL
     GROUP BY 1
 )
 SELECT payment_method, started, finished, list_avg(hours) AS avg_hours,

@@ -1,14 +1,16 @@
-WITH waits AS (
-    SELECT return_id, min(extracted_at) FILTER (trim(status, ' ') = 'PENDING') AS started_at,
-        min(extracted_at) FILTER (trim(status, ' ') IN ('APPROVED', 'REJECTED')) AS finished_at
-    FROM shop_returns
-    GROUP BY return_id
+WITH starts AS (
+    SELECT return_id, min(extracted_at) AS started_at FROM shop_returns WHERE trim(status, ' ') = 'PENDING' GROUP BY 1
+), waits AS (
+    SELECT return_id, (
+        SELECT date_sub('second', started_at, min(extracted_at)) / 3600 FROM shop_returns
+        WHERE return_id = starts.return_id AND trim(status, ' ') IN ('APPROVED', 'REJECTED') AND extracted_at > started_at
+    ) AS waited
+    FROM starts
 ), grouped AS (
-    SELECT trim(reason, ' ') AS return_reason, count(*) AS started, count(finished_at) AS finished,
-        list_sort(list(date_diff('hour', started_at, finished_at)) FILTER (finished_at IS NOT NULL)) AS hours
+    SELECT trim(reason, ' ') AS return_reason, count(*) AS started, count(waited) AS finished,
+        list_sort(list(waited) FILTER (waited IS NOT NULL)) AS hours
     FROM waits
     JOIN open_returns USING (return_id)
-    WHERE started_at IS NOT NULL
     GROUP BY 1
 )
 SELECT return_reason, started, finished, list_avg(hours) AS avg_hours,
