@@ -4,11 +4,14 @@ Spark ML draws its first centres per partition, so its clusters depend on how th
 Starting from a grouping instead makes the result repeatable, and never worse than that grouping.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 # The clusters are settled once at most this share of the points lies nearer to another cluster's mean.
 SETTLED_SHARE = 0.02
@@ -39,6 +42,8 @@ def refine_clusters(points: DataFrame, coordinates: Sequence[str], first_groupin
         for empty in sorted(set(range(clusters)) - set(centres)):
             centres[empty] = _farthest_point(points, coordinates, centres)
         previous, label = label, _nearest(coordinates, centres)["label"]
+    else:
+        log.warning("The clusters have not settled after %d iterations", MAX_ITERATIONS)
     return label
 
 

@@ -1,6 +1,6 @@
 """Ready-made reports straight from the sources. Each takes a session and the folder of source tables."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Preview
 
-log = logging.getLogger(__name__)
-
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with its 7-day, 30-day, month-to-date and year-to-date totals, and active customers."""
@@ -132,10 +130,10 @@ def grocery_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grocery_reorder_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each grocery user is to buy each earlier product again. The holdout quality is logged."""
+    """How likely each grocery user is to buy each earlier product again. The holdout quality goes to stderr."""
     model = _reorder_model(spark, folder)
-    for quality in model.holdout_quality().collect():
-        log.info("Holdout quality of %s on %d rows: ROC AUC %s, log loss %s", *quality)
+    for predictor, rows, roc_auc, log_loss in model.holdout_quality().collect():
+        print(f"Holdout quality of {predictor} on {rows} rows: ROC AUC {roc_auc}, log loss {log_loss}", file=sys.stderr)
     return model.predictions()
 
 

@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 # Users whose id is a multiple of this are held out.
 HOLDOUT_EVERY = 5
 REGULARISATION = 1e-3
+MAX_ITERATIONS = 100
 # Scores that agree to this many decimals count as tied in the ROC curve, which bounds the number of its points.
+# The area is off by at most half the share of pairs of a positive and a negative whose scores tie in this way.
 ROC_DECIMALS = 5
 
 
@@ -60,7 +62,9 @@ def fit_reorder_model(orders: DataFrame, lines: DataFrame) -> ReorderModel:
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     training = assembler.transform(candidates.where(F.col("split") == "fit"))
-    fitted = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(training)
+    fitted = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The reorder model has not settled after %d iterations", MAX_ITERATIONS)
     weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
     log.info("Reorder model: intercept %.3f, weights %s", fitted.intercept, weights)
     margin = sum((F.col(name) * weight for name, weight in weights.items()), F.lit(fitted.intercept))
