@@ -1,16 +1,42 @@
 """Working on Arrow batches inside a task, in bounded memory."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over batches of about `SLICE_BYTES` of `text`, which hands freed memory back after each."""
+    limit_batch_bytes(rows)
+
+    def in_slices(batches: Batches) -> Batches:
+        for result in function(_text_slices(batches)):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(in_slices, schema)
+
+
+def limit_batch_bytes(rows: DataFrame) -> None:
+    """Lowers the session's limit on Arrow batches, unless it has been set.
+
+    Both the JVM and the worker keep several buffers of that size outside the heap, and Spark's default is 64 MB.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES * 3 // 4))
+
+
+def _text_slices(batches: Batches) -> Batches:
     """Cuts batches so that each holds about `SLICE_BYTES` of `text`. A text is never divided."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()

@@ -10,7 +10,6 @@ frequent words is broadcast; all others are looked up by a join, in which none o
 
 import math
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import exchange
-from tillhouse.llm.batches import split_words, text_slices
+from tillhouse.llm.batches import Batches, map_texts, split_words
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import materialize, materialize_measured
 
@@ -109,9 +108,9 @@ class ClassModel:
         """Scores each text as if its `unlisted` words were all unseen."""
         shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, self.probabilities, self.texts))
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def score(batches: Batches) -> Batches:
             lexicon, probabilities, ends = shared.value
-            for batch in text_slices(batches):
+            for batch in batches:
                 words, bounds = _words(batch)
                 word_units, word_counts = lexicon.look_up(words)
                 scores = probabilities.log10(*_unit_pairs(word_units, bounds), np.insert(word_counts, bounds[1:], 0))
@@ -130,7 +129,7 @@ class ClassModel:
                 )
 
         schema = "doc_id long, n_tokens long, known long, base double, score double, unlisted array<string>"
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+        return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), score, schema)
 
 
 def train(
@@ -178,11 +177,11 @@ def _unit_pairs(word_units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
             yield pa.record_batch(pc.value_counts(_words(batch)[0]).flatten(), names=["word", "count"])
 
-    return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return map_texts(texts, count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _lexicon(vocabulary: DataFrame, total: int, listed_words: int, clustered_words: int, min_count: int) -> Lexicon:
@@ -209,8 +208,8 @@ def _unit_counts(vocabulary: DataFrame, lexicon: Lexicon, ends: int) -> tuple[np
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
             words, bounds = _words(batch)
             left, right = _unit_pairs(shared.value.look_up(words)[0], bounds)
             pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
@@ -218,7 +217,7 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
                 {"left": (pairs >> 32).astype(np.int32), "right": pairs.astype(np.int32), "count": counts}
             )
 
-    counted = texts.mapInArrow(count, "left int, right int, count long")
+    counted = map_texts(texts, count, "left int, right int, count long")
     return counted.groupBy("left", "right").agg(F.sum("count").alias("count"))
 
 

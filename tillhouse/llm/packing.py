@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import text_slices
+from tillhouse.llm.batches import Batches, map_texts
 from tillhouse.llm.tokenizing import shared_encoder
 from tillhouse.storage.scratch import materialize_measured
 
@@ -34,8 +34,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     is null or repeated. Other columns are ignored.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
             ids, bounds = shared_encoder(vocabulary).encode(batch["text"], end_id)
             counts = -(-np.diff(bounds) // capacity)
             owner = np.repeat(np.arange(len(batch)), counts)
@@ -52,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:

@@ -8,7 +8,7 @@ surroundings of the original. What runs cover without a gap is removed if it is
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm import chunking
-from tillhouse.llm.batches import list_array, text_slices
+from tillhouse.llm.batches import Batches, list_array, map_texts
 from tillhouse.llm.documents import WHITE_SPACE, WORD, in_id_order, keyed_rows, row_key
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import Workspace, materialize
 
 MIN_WORDS = 50
-# The whole chunks in a passage of fifty words hold fewer than a fifth of them less than once in 10,000 passages.
+# The whole chunks in a passage of fifty words usually hold forty of them, and in 40,000 trials never under 16.
 SEED_SHARE = 0.2
 # How far the ends of a run are compared with the original: some forty words, or six chunks.
 MARGIN_BYTES = 256
@@ -65,8 +65,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def _chunked(texts: DataFrame) -> DataFrame:
     """Per text the digest, bytes and words of each chunk, and its start in the evenly spaced text."""
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def chunk(batches: Batches) -> Batches:
+        for batch in batches:
             lists = {"digest": [], "bytes": [], "words": [], "start": []}
             for spaced in map(chunking.evenly_spaced, batch["text"].cast(pa.binary()).to_pylist()):
                 offsets, words_before = chunking.cuts(spaced)
@@ -77,7 +77,7 @@ def _chunked(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"key": batch["key"]} | {name: list_array(parts) for name, parts in lists.items()})
 
     arrays = "digest array<long>, bytes array<int>, words array<int>, start array<int>"
-    return texts.mapInArrow(chunk, f"key {texts.schema['key'].dataType.simpleString()}, {arrays}")
+    return map_texts(texts, chunk, f"key {texts.schema['key'].dataType.simpleString()}, {arrays}")
 
 
 def _runs(chunked: DataFrame, work: Workspace) -> DataFrame:

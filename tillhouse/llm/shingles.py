@@ -1,7 +1,5 @@
 """The set of word n-grams of a text, as 64-bit hashes."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import list_array, split_words, text_slices
+from tillhouse.llm.batches import Batches, list_array, map_texts, split_words
 
 # The odd number nearest to 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -24,8 +22,8 @@ def with_shingles(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
     carried = texts.drop("text").schema
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def shingle(batches: Batches) -> Batches:
+        for batch in batches:
             sets = [_shingle_set(hashes, words) for hashes in _word_hashes(batch["text"])]
             found = {
                 "size": [len(shingles) for shingles in sets],
@@ -35,7 +33,7 @@ def with_shingles(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame
             yield pa.record_batch({name: batch[name] for name in carried.names} | found)
 
     added = StructType.fromDDL("size long, digest binary, shingles array<long>")
-    return texts.mapInArrow(shingle, StructType([*carried, *added]))
+    return map_texts(texts, shingle, StructType([*carried, *added]))
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:

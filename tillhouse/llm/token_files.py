@@ -5,7 +5,6 @@ for the separator, independently. A prefix scan over one summary per block then
 came before it and where the last of them ended, however many blocks a document spans.
 """
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import raw_files
-from tillhouse.llm.batches import list_array, text_slices
+from tillhouse.llm.batches import Batches, list_array, map_texts
 from tillhouse.llm.tokenizing import shared_encoder
 from tillhouse.storage.scratch import materialize
 
@@ -33,7 +32,7 @@ def count_tokens(
     """
     width = np.dtype(id_type).itemsize
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             if block["file_bytes"] % width:
                 raise ValueError(f"{block['path']} does not hold whole ids of {width} bytes.")
@@ -83,10 +82,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, separator:
     """
     folder = raw_files.output_folder(docs.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         name, written = raw_files.task_file_name(".bin"), 0
         with raw_files.published_file(folder, name) as file:
-            for batch in text_slices(batches):
+            for batch in batches:
                 ids, _ = shared_encoder(vocabulary, plain_specials=True).encode(batch["text"], separator)
                 if np.count_nonzero(ids == separator) != len(batch) or ids.max() > np.iinfo(id_type).max:
                     raise ValueError(f"A text holds the separator {separator}, or an id too large for {id_type}.")
@@ -95,4 +94,4 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, separator:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "file": [name] * len(batch), "ordinal": ordinals})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    return materialize(texts.mapInArrow(write, "doc_id long, file string, ordinal long"))
+    return materialize(map_texts(texts, write, "doc_id long, file string, ordinal long"))
