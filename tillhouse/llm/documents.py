@@ -32,3 +32,11 @@ def in_id_order(key: str = "key", *then: str) -> Column:
 def keyed_rows(docs: DataFrame, *others: str) -> DataFrame:
     """Each document's `key` and its whole `row` as one struct, out of the way of any working column."""
     return docs.select(row_key(*others), F.struct("*").alias("row"))
+
+
+def per_document(findings: DataFrame) -> DataFrame:
+    """Marks the narrow side of a join with the texts.
+
+    It grows with the corpus, so it is not broadcast at any size. It is hashed by partition, which spares sorting texts.
+    """
+    return findings.hint("shuffle_hash")

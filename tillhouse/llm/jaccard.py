@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import prefix_tree
-from tillhouse.llm.documents import in_id_order, keyed_rows, row_key
+from tillhouse.llm.documents import in_id_order, keyed_rows, per_document, row_key
 from tillhouse.llm.shingles import with_shingles
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import spread_join
@@ -58,7 +58,8 @@ def similar_groups(
         rows = work.store(screened.withColumn("row", F.monotonically_increasing_id()))
         sets = work.store(_distinct_sets(rows))
         hopeful = work.store(_without_loners(sets, rows, threshold).select("set_id", "copies", "first.key"))
-        whole = work.store(with_shingles(texts.join(hopeful, "key").drop("key").dropDuplicates(["set_id"]), words))
+        their_texts = texts.join(per_document(hopeful), "key").drop("key").dropDuplicates(["set_id"])
+        whole = work.store(with_shingles(their_texts, words))
         profiles = work.store(_profiles(whole, threshold, work))
         twins = work.store(_twins(profiles))
         forests = work.store(_join_tiles(_tiles(twins, threshold, block_bits, work), threshold))
