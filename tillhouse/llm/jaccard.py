@@ -82,7 +82,7 @@ def similar_groups(
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, threshold: Fraction | float = THRESHOLD) -> DataFrame:
     """The first document of each component, with all its columns. Of rows equal in id and text, one stays."""
     firsts = similar_groups(docs, words, threshold).where("is_first").select("key")
-    return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    return keyed_rows(docs).dropDuplicates(["key"]).join(per_document(firsts), "key", "left_semi").select("row.*")
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:

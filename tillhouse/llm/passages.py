@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm import chunking
 from tillhouse.llm.batches import Batches, list_array, map_texts
-from tillhouse.llm.documents import WHITE_SPACE, WORD, in_id_order, keyed_rows, row_key
+from tillhouse.llm.documents import WHITE_SPACE, WORD, in_id_order, keyed_rows, per_document, row_key
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import Workspace, materialize
 
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return pa.array([its_runs and _shortened(text, its_runs, min_words) for text, its_runs in rows], SHORTENED)
 
     suspect = F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary"))
-    joined = keyed_rows(docs.drop("removed")).join(evidence, "key", "left")
+    joined = keyed_rows(docs.drop("removed")).join(per_document(evidence), "key", "left")
     cut = joined.select("row", shortened(suspect, "runs").alias("cut"))
     rewritten = cut.withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
     return rewritten.select("row.*", F.coalesce("cut.removed", F.array()).alias("removed"))
@@ -97,7 +97,8 @@ def _runs(chunked: DataFrame, work: Workspace) -> DataFrame:
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Adds the bytes `before` and `after` each run's original."""
-    needed = texts.dropDuplicates(["key"]).join(runs.select(F.col("source").alias("key")).distinct(), "key")
+    named = runs.select(F.col("source").alias("key")).distinct()
+    needed = texts.dropDuplicates(["key"]).join(per_document(named), "key")
     spaced = F.regexp_replace(F.concat(F.lit(" "), "text", F.lit(" ")), WHITE_SPACE, " ").cast("binary")
     sources = work.store(needed.select(F.col("key").alias("source"), spaced.alias("original")))
     start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import WORD, keyed_rows, row_key, text_or_empty
+from tillhouse.llm.documents import WORD, keyed_rows, per_document, row_key, text_or_empty
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import materialize
 
@@ -71,7 +71,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, mi
 def keep_good(docs: DataFrame, **settings) -> DataFrame:
     """The rows of `docs` that `judge` keeps, with all their columns."""
     rejected = judge(docs, **settings).where(~F.col("kept")).select("key")
-    return keyed_rows(docs, *GROUP).join(rejected, "key", "left_anti").select("row.*")
+    return keyed_rows(docs, *GROUP).join(per_document(rejected), "key", "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
