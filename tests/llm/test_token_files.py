@@ -57,11 +57,11 @@ def test_an_empty_table_gives_no_documents(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), END_OF_TEXT).isEmpty()
 
 
-def test_a_separator_that_text_produces_is_refused_and_leaves_no_file_in_sight(spark, tmp_path):
+def test_a_separator_that_text_produces_is_refused_and_leaves_no_file(spark, tmp_path):
     (token,) = Tokenizer.from_file(default_vocabulary()).encode("the").ids
     with pytest.raises(Exception, match="holds the separator"):
         write_token_files(documents(spark, [(1, "the end")], partitions=1), str(tmp_path), default_vocabulary(), token)
-    assert list(tmp_path.glob("part-*")) == []
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_file_that_ends_inside_an_id_is_refused(spark, tmp_path):

@@ -60,8 +60,13 @@ def published_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that appears complete or not at all. Until then it has a name that Spark's listings skip."""
     file_system, inner_path = _locate(folder)
     draft = f"{inner_path}/_draft-{uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, f"{inner_path}/{name}")
 
 
