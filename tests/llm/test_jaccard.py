@@ -1,6 +1,6 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, folded_words, odd_rows, prose, with_clashing_columns
 from tests.support import SQL, assert_matches_sql, bag
-from tillhouse.llm import jaccard, prefix_tree, queries
+from tillhouse.llm import jaccard, queries
+from tillhouse.llm.prefix_tree import Member, PrefixTree
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -35,7 +36,8 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for _ in range(edits):
         place = chance.randrange(len(words))
-        words[place : place + chance.randint(0, 1)] = chance.choices(["x", "y", prose(chance, 1)], k=chance.randint(0, 2))
+        new_words = chance.choices(["x", "y", prose(chance, 1)], k=chance.randint(0, 2))
+        words[place : place + chance.randint(0, 1)] = new_words
     return " ".join(words)
 
 
@@ -98,10 +100,18 @@ def test_an_empty_table_has_no_groups(spark):
     st.integers(0, 2**9),
 )
 def test_two_trees_that_divide_the_first_ngrams_find_each_pair_once(sets, threshold, owned):
-    members = [prefix_tree.Member(rank, max(1, bits.bit_count() + own), bits) for rank, (bits, own) in enumerate(sets)]
-    tree = prefix_tree.build(members)
-    for probe in members:
-        overlaps = [(other, (other.bits & probe.bits).bit_count()) for other in members[: probe.rank]]
-        expected = [other.rank for other, both in overlaps if both >= threshold * (probe.size + other.size - both)]
-        found = [rank for part in (owned, ~owned) for rank in prefix_tree.partners(tree, probe, threshold, part)]
-        assert sorted(found) == expected
+    members = [Member(node, 1, max(1, bits.bit_count() + own), bits) for node, (bits, own) in enumerate(sets)]
+    tree = PrefixTree(members)
+    assert sorted(tree.members, key=lambda one: one.node) == members
+    for before, probe in enumerate(tree.members):
+        overlaps = [(other.size, (other.bits & probe.bits).bit_count()) for other in tree.members[:before]]
+        expected = [at for at, (size, both) in enumerate(overlaps) if both >= threshold * (probe.size + size - both)]
+        ranges = [found for part in (owned, ~owned) for found in tree.partners(probe, threshold, part, before)]
+        assert sorted(chain(*ranges)) == expected
+
+
+def test_a_subtree_that_the_remaining_lengths_settle_is_taken_or_left_whole():
+    whole = (1 << 200) - 1
+    tree = PrefixTree([Member(gap, 1, 200, whole ^ (1 << gap)) for gap in range(1, 200)])
+    for bits, expected in ((whole, [range(199)]), (whole >> 100, [])):
+        assert list(tree.partners(Member(0, 1, 200, bits), Fraction(4, 5), owned=1, before=199)) == expected

@@ -5,38 +5,29 @@
    for most sets; one for which it does not simply stays, so no link is lost.
 3. The n-grams of the rest are ordered globally, rarest first. Those held by the very same sets are adjacent in that
    order and travel as one weighted *run*. Sets that differ only in n-grams of their own are *twins*, joined once.
-4. Similar sets share a run near the start of both. So a set goes to the *anchor*, the smallest holder, of each run
-   in its prefix. A crowded anchor is divided into tiles of bounded size.
-5. A task puts a tile into a prefix tree and probes it. It hands out counts of links and a spanning forest, never
-   the pairs, and the forests are merged into components.
+4. Sets meet in the prefix trees of `tree_join`. A run's anchor is its smallest holder, so a family of near copies
+   meets in one place and not once per n-gram. Tasks hand out counts of links and spanning forests, never pairs.
+5. The forests are merged into components.
 
 N-grams are compared by 64-bit hashes; nothing else is approximate.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import groupby, pairwise
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import prefix_tree
 from tillhouse.llm.documents import in_id_order, keyed_rows, per_document, row_key
 from tillhouse.llm.shingles import with_shingles
+from tillhouse.llm.tree_join import BLOCK_BITS, reaches, spanning_forests
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.scratch import Workspace, materialize
 
 WORDS = 5
 THRESHOLD = Fraction(4, 5)
 # Step 2 counts this multiple of the share of n-grams in which linked sets may differ.
 SCREEN_MARGIN = 1.75
-# The sets of a block times their n-grams, which bounds the bits in a tile's tree. A tile is two blocks.
-BLOCK_BITS = 1 << 27
 
 
 def similar_groups(
@@ -62,7 +53,7 @@ def similar_groups(
         whole = work.store(with_shingles(their_texts, words))
         profiles = work.store(_profiles(whole, threshold, work))
         twins = work.store(_twins(profiles))
-        forests = work.store(_join_tiles(_tiles(twins, threshold, block_bits, work), threshold))
+        forests = work.store(spanning_forests(twins, threshold, block_bits, work))
         labelled = work.store(_labelled(sets, profiles, work.store(_linked_twins(twins, forests, threshold))))
         firsts = work.store(labelled.groupBy("label").agg(F.min("first").alias("first")))
         named = work.store(spread_join(labelled.drop("first"), firsts, "label"))
@@ -85,10 +76,6 @@ def keep_one_per_group(docs: DataFrame, words: int = WORDS, threshold: Fraction
     return keyed_rows(docs).dropDuplicates(["key"]).join(per_document(firsts), "key", "left_semi").select("row.*")
 
 
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
-
-
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     by_set = rows.where("size > 0").groupBy("digest", "size")
     return by_set.agg(F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min(in_id_order()).alias("first"))
@@ -100,7 +87,7 @@ def _without_loners(sets: DataFrame, rows: DataFrame, threshold: Fraction) -> Da
     holders = by_shingle.agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
     own = holders.groupBy("set_id", "copies").agg(F.count("*").alias("own"))
     could_share = F.col("size") - F.zeroifnull("own")
-    return sets.join(own, ["set_id", "copies"], "left").where(_reaches(could_share, F.col("size"), threshold))
+    return sets.join(own, ["set_id", "copies"], "left").where(reaches(could_share, F.col("size"), threshold))
 
 
 def _profiles(whole: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
@@ -115,7 +102,7 @@ def _profiles(whole: DataFrame, threshold: Fraction, work: Workspace) -> DataFra
     listed = runs.groupBy("set_id").agg(ordered.alias("runs"), F.sum("weight").alias("shared"))
     sized = listed.join(whole.select("set_id", "size", "copies"), "set_id")
     profile = F.struct("size", F.xxhash64("runs").alias("long_hash"), F.hash("runs").alias("short_hash"))
-    return sized.where(_reaches(F.col("shared"), F.col("size"), threshold)).withColumn("profile", profile)
+    return sized.where(reaches(F.col("shared"), F.col("size"), threshold)).withColumn("profile", profile)
 
 
 def _twins(profiles: DataFrame) -> DataFrame:
@@ -124,105 +111,14 @@ def _twins(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(twins: DataFrame, threshold: Fraction, block_bits: int, work: Workspace) -> DataFrame:
-    """Each set once per tile, which is an `anchor` and a `low` and a `high` block of the sets that go to it."""
-
-    def step(state: Column, run: Column) -> Column:
-        # A run is in the prefix if it and the runs after it would be overlap enough.
-        in_prefix = _reaches(state["left"], F.col("size"), threshold).cast("int")
-        return F.struct((state["left"] - run["weight"]).alias("left"), (state["runs"] + in_prefix).alias("runs"))
-
-    prefix = F.aggregate("runs", F.struct(F.col("shared").alias("left"), F.lit(0).alias("runs")), step)["runs"]
-    anchor = F.explode(F.array_distinct(F.slice("runs.anchor", 1, prefix))).alias("anchor")
-    routed = twins.select("node", "size", "shared", "documents", "runs", anchor)
-    blocks = F.ceil(F.sqrt(F.count("*") * (F.sum("shared") / block_bits))).alias("blocks")
-    crowds = routed.groupBy("anchor").agg(F.count("*").alias("sets"), blocks).where("sets > 1")
-    divided = spread_join(routed, work.store(crowds), "anchor").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    paired = divided.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select("anchor", low, high, "block", "node", "size", "documents", "runs")
-
-
-class _Run(NamedTuple):
-    holders: int
-    anchor: int
-    which: int
-    weight: int
-
-
-class _TiledSet(NamedTuple):
-    anchor: int
-    low: int
-    high: int
-    block: int
-    node: int
-    size: int
-    documents: int
-    runs: list[tuple]
-
-
-def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per tile and linked `node`: the `root` of its tree in the spanning forest, and the documents it `reaches`."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tile in groupby(_tiled_sets(batches), key=lambda one: (one.anchor, one.low, one.high)):
-            if found := _join_tile(list(tile), threshold):
-                yield pa.RecordBatch.from_pylist(found)
-
-    together = tiles.repartition(shuffle_partitions(tiles), "anchor", "low", "high")
-    ordered = together.sortWithinPartitions("anchor", "low", "high", "block", "node")
-    return ordered.mapInArrow(join, "node long, root long, reaches long")
-
-
-def _tiled_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[_TiledSet]:
-    for batch in batches:
-        fields = [values.to_numpy() for values in batch["runs"].values.flatten()]
-        plain = [batch[name].to_pylist() for name in _TiledSet._fields[:-1]]
-        for *cells, (start, end) in zip(*plain, pairwise(batch["runs"].offsets.to_pylist()), strict=True):
-            yield _TiledSet(*cells, list(zip(*(values[start:end].tolist() for values in fields), strict=True)))
-
-
-def _join_tile(tile: Sequence[_TiledSet], threshold: Fraction) -> list[dict]:
-    """Probes a tree of the low block with the sets of the high one, which come later in `tile` or are the same."""
-    masks, owned, position = {}, 0, 0
-    holders = Counter(run for one in tile for run in one.runs)
-    for run in sorted(_Run(*run) for run, count in holders.items() if count > 1):
-        masks[run] = (position, (1 << run.weight) - 1)
-        if run.anchor == tile[0].anchor:
-            owned |= masks[run][1] << position
-        position += run.weight
-    members = [
-        prefix_tree.Member(rank, one.size, sum(mask << at for at, mask in filter(None, map(masks.get, one.runs))))
-        for rank, one in enumerate(tile)
-    ]
-    tree = prefix_tree.build([member for member in members if tile[member.rank].block == tile[0].low])
-    parents, reaches = list(range(len(tile))), Counter()
-
-    def root(rank: int) -> int:
-        while parents[rank] != rank:
-            parents[rank] = parents[parents[rank]]
-            rank = parents[rank]
-        return rank
-
-    for probe in (member for member in members if tile[member.rank].block == tile[0].high):
-        for rank in prefix_tree.partners(tree, probe, threshold, owned):
-            reaches[rank] += tile[probe.rank].documents
-            reaches[probe.rank] += tile[rank].documents
-            parents[root(rank)] = probe.rank
-    smallest: dict[int, int] = {}
-    for rank in sorted(reaches, key=lambda rank: tile[rank].node):
-        smallest.setdefault(root(rank), tile[rank].node)
-    return [{"node": tile[rank].node, "root": smallest[root(rank)], "reaches": n} for rank, n in reaches.items()]
-
-
 def _linked_twins(twins: DataFrame, forests: DataFrame, threshold: Fraction) -> DataFrame:
     """Per profile with any link: its component's `root`, and the documents it reaches `outside` and `among` twins."""
     roots = connected_components(forests.select("node", "root")).withColumnRenamed("member", "node")
-    reached = forests.groupBy("node").agg(F.sum("reaches").alias("outside"))
-    mutual = _reaches(F.col("shared"), 2 * F.col("size") - F.col("shared"), threshold)
+    reached = forests.groupBy("node").agg(F.sum("linked").alias("outside"))
+    mutual = reaches(F.col("shared"), 2 * F.col("size") - F.col("shared"), threshold)
     linked = twins.join(reached, "node", "left").where(mutual | F.col("outside").isNotNull())
-    among = F.when(mutual, F.col("documents")).alias("among")
-    return linked.join(roots, "node", "left").select("profile", F.coalesce("root", "node").alias("root"), "outside", among)
+    root, among = F.coalesce("root", "node").alias("root"), F.when(mutual, F.col("documents")).alias("among")
+    return linked.join(roots, "node", "left").select("profile", root, "outside", among)
 
 
 def _labelled(sets: DataFrame, profiles: DataFrame, linked_twins: DataFrame) -> DataFrame:

@@ -4,87 +4,102 @@ N-grams are numbered in the global order, and a set is an integer with a bit for
 path, and a path without branches is one edge, so a probe computes its overlap with a common prefix only once.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 
 @dataclass(frozen=True, slots=True)
 class Member:
-    """A set. `size` also counts the n-grams that have no bit because no other set holds them."""
+    """A set that stands for some `documents`. `size` also counts the n-grams that no other set holds."""
 
-    rank: int
+    node: int
+    documents: int
     size: int
     bits: int
 
 
 @dataclass(slots=True)
 class Node:
-    """The sets that agree on all n-grams before `end`, of which the `edge` from the parent holds the last."""
+    """The members from `first` to before `stop`, which share a path whose last n-grams are the `edge`.
 
+    The first `ending` of them have no further n-gram. `below` holds all further n-grams of the others.
+    """
+
+    first: int
+    stop: int
+    ending: int
     edge: int
-    end: int
+    below: int
+    below_count: int
+    least_left: int
     most_left: int
     least_size: int
-    least_rank: int
-    members: list[Member] = field(default_factory=list)
+    greatest_size: int
     children: list["Node"] = field(default_factory=list)
 
 
-def build(members: Sequence[Member]) -> list[Node]:
-    """The root of the tree over `members`, as a list that is empty if they are."""
-    top: list[Node] = []
-    pending = [(top, members, 0)] if members else []
-    while pending:
-        siblings, below, start = pending.pop()
-        path, differing = below[0].bits, 0
-        for member in below:
-            differing |= member.bits ^ path
-        end = _first(differing) if differing else path.bit_length()
-        node = Node(
-            edge=path & ((1 << end) - (1 << start)),
-            end=end,
-            most_left=max((member.bits >> end).bit_count() for member in below),
-            least_size=min(member.size for member in below),
-            least_rank=min(member.rank for member in below),
-        )
-        siblings.append(node)
-        branches = defaultdict(list)
-        for member in below:
-            rest = member.bits >> end
-            (branches[_first(rest)] if rest else node.members).append(member)
-        pending += ((node.children, branch, end) for branch in branches.values())
-    return top
-
-
-def partners(tree: Sequence[Node], probe: Member, threshold: Fraction, owned: int) -> Iterator[int]:
-    """The ranks below the probe's whose Jaccard similarity with it reaches `threshold`.
-
-    A subtree is left when even matching all that remains, of the probe or of its longest set, would not suffice. It
-    is also left when the first common n-gram is not among the `owned` bits, as another task then finds those pairs.
-    """
-    # overlap / (a + b - overlap) >= p / q is overlap * (p + q) >= p * (a + b).
-    p, p_and_q = threshold.numerator, threshold.numerator + threshold.denominator
-    pending = [(tree, 0)]
-    while pending:
-        nodes, shared = pending.pop()
-        for node in nodes:
-            if node.least_rank >= probe.rank:
-                continue
-            common = probe.bits & node.edge
-            if common and not shared and not common & -common & owned:
-                continue
-            overlap = shared + common.bit_count()
-            reachable = overlap + (node.most_left and min(node.most_left, (probe.bits >> node.end).bit_count()))
-            if reachable * p_and_q < p * (probe.size + node.least_size):
-                continue
-            for member in node.members:
-                if member.rank < probe.rank and overlap * p_and_q >= p * (probe.size + member.size):
-                    yield member.rank
-            if node.children:
+class PrefixTree:
+    """`members` lists the sets in the order of the tree, so that those of any subtree are a range."""
+
+    def __init__(self, members: Sequence[Member]):
+        self.members = list(members)
+        self._top: list[Node] = []
+        pending = deque([(self._top, members, 0, 0)] if members else [])
+        while pending:
+            siblings, sets, first, start = pending.popleft()
+            path = sets[0].bits
+            differing = reduce(or_, (one.bits ^ path for one in sets))
+            end = _lowest(differing) if differing else path.bit_length()
+            branches = defaultdict(list)
+            for one in sets:
+                branches[_lowest(one.bits >> end)].append(one)
+            ending = branches.pop(_lowest(0), [])
+            self.members[first : first + len(ending)] = ending
+            below = reduce(or_, (one.bits for one in sets)) >> end << end
+            left, sizes = [(one.bits >> end).bit_count() for one in sets], [one.size for one in sets]
+            edge = path & ((1 << end) - (1 << start))
+            limits = min(left), max(left), min(sizes), max(sizes)
+            node = Node(first, first + len(sets), len(ending), edge, below, below.bit_count(), *limits)
+            siblings.append(node)
+            first += len(ending)
+            for branch in branches.values():
+                pending.append((node.children, branch, first, end))
+                first += len(branch)
+
+    def partners(self, probe: Member, threshold: Fraction, owned: int, before: int) -> Iterator[range]:
+        """Ranges of the members `before` a place whose Jaccard similarity with the probe reaches `threshold`.
+
+        The lengths that remain below a node bound the overlap from both sides, so a subtree is left, or taken whole,
+        as soon as they settle it. It is also left when the first common n-gram is not among the `owned` bits, because
+        another task finds those pairs.
+        """
+        # overlap / (a + b - overlap) >= p / q is overlap * (p + q) >= p * (a + b).
+        p, p_and_q = threshold.numerator, threshold.numerator + threshold.denominator
+        pending = [(self._top, 0)]
+        while pending:
+            nodes, shared = pending.pop()
+            for node in nodes:
+                if node.first >= before:
+                    break
+                common = probe.bits & node.edge
+                if common and not shared and not common & -common & owned:
+                    continue
+                overlap, possible = shared + common.bit_count(), (probe.bits & node.below).bit_count()
+                if (overlap + min(possible, node.most_left)) * p_and_q < p * (probe.size + node.least_size):
+                    continue
+                certain = overlap + max(0, node.least_left - (node.below_count - possible))
+                if overlap and certain * p_and_q >= p * (probe.size + node.greatest_size):
+                    yield range(node.first, min(node.stop, before))
+                    continue
+                for place in range(node.first, min(node.first + node.ending, before)):
+                    if overlap * p_and_q >= p * (probe.size + self.members[place].size):
+                        yield range(place, place + 1)
                 pending.append((node.children, overlap))
 
 
-def _first(bits: int) -> int:
+def _lowest(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
