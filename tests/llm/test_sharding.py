@@ -76,6 +76,12 @@ def test_a_text_that_is_half_of_all_rows_is_spread(spark):
     assert set(loads(slot_map.assign(hot).collect()).values()) == {2_500}
 
 
+def test_smaller_groups_are_split_too_if_they_cannot_be_dealt_evenly(spark):
+    lumpy = as_records(documents(spark, [(key, f"text {key % 5}") for key in range(2_000)]))
+    assert SlotMap.plan(lumpy, 5).split_groups == ()
+    assert set(loads(SlotMap.plan(lumpy, 4).assign(lumpy).collect()).values()) == {3_500}
+
+
 def test_odd_and_repeated_rows_each_get_a_position_and_keep_their_columns(spark, tmp_path, either_size):
     odd = as_records(with_clashing_columns(documents(spark, odd_rows() + [(7, "again")] * 90)))
     assigned = SlotMap.plan(odd, 4).assign(odd)

@@ -17,6 +17,9 @@ from tillhouse.operators.sets import literal_rows
 from tillhouse.storage.scratch import Workspace, materialize
 
 SLOTS = 4096
+TOLERANCE = 0.01
+# Groups above the first of these shares of a shard are split, and above the next if the shards are still uneven.
+SPLIT_SHARES = (1, 1 / 4, 1 / 16)
 MAP_COLUMNS = "shards int, owners array<int>, split_groups array<bigint>"
 
 
@@ -33,8 +36,8 @@ def as_records(docs: DataFrame) -> DataFrame:
 class SlotMap:
     """One version of the map: `owners[slot]` is the slot's shard.
 
-    Records (doc_id, size, group) of one group share a slot, so that copies can be found shard by shard. The
-    exception is a group larger than a whole shard: those are listed in `split_groups` and hashed by id.
+    Records (doc_id, size, group) of one group share a slot, so that copies can be found shard by shard. Groups
+    too large for even shards are the exception: they are listed in `split_groups` and hashed by id.
     """
 
     version: int
@@ -43,26 +46,29 @@ class SlotMap:
     split_groups: tuple[int, ...] = ()
 
     @classmethod
-    def plan(cls, records: DataFrame, shards: int, slots: int = SLOTS) -> "SlotMap":
+    def plan(cls, records: DataFrame, shards: int, slots: int = SLOTS, tolerance: float = TOLERANCE) -> "SlotMap":
         """The first version: the largest slot goes to the lightest shard, and so on. Empty slots are dealt in turn."""
-        total = records.agg(F.sum("size")).first()[0] or 0
+        _require_shards(shards, slots)
+        shard_bytes = (records.agg(F.sum("size")).first()[0] or 0) / shards
         groups = records.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("records"))
-        # Fewer groups than there are shards can each be larger than a shard.
-        oversized = groups.where((F.col("size") > total / max(shards, 1)) & (F.col("records") > 1)).collect()
-        blank = cls(0, 0, (-1,) * slots, tuple(sorted(row.group for row in oversized)))
-        return blank.rebalanced(records, shards)
-
-    def rebalanced(self, records: DataFrame, shards: int | None = None, tolerance: float = 0.01) -> "SlotMap":
+        # At most sixteen groups per shard can be this large.
+        large = groups.where((F.col("size") > SPLIT_SHARES[-1] * shard_bytes) & (F.col("records") > 1)).collect()
+        for share in SPLIT_SHARES:
+            split_groups = tuple(sorted(row.group for row in large if row.size > share * shard_bytes))
+            blank = cls(0, 0, (-1,) * slots, split_groups)
+            owners, loads = _levelled(blank.owners, blank._slot_sizes(records), shards, tolerance)
+            if max(loads) <= (1 + tolerance) * shard_bytes or len(split_groups) == len(large):
+                break
+        return cls(1, shards, owners, split_groups)
+
+    def rebalanced(self, records: DataFrame, shards: int | None = None, tolerance: float = TOLERANCE) -> "SlotMap":
         """The next version, for the present `records` and optionally another number of shards.
 
         Slots move only from a removed shard, or from one that exceeds the lightest by `tolerance` of the mean.
         """
         shards = self.shards if shards is None else shards
-        if not 1 <= shards <= len(self.owners):
-            raise ValueError(f"The number of shards must be from 1 to {len(self.owners)}.")
-        found = dict(records.groupBy(self._slot()).agg(F.sum("size")).collect())
-        sizes = [found.get(slot, 0) for slot in range(len(self.owners))]
-        owners = _levelled(self.owners, sizes, shards, tolerance * sum(sizes) / shards)
+        _require_shards(shards, len(self.owners))
+        owners, _ = _levelled(self.owners, self._slot_sizes(records), shards, tolerance)
         return replace(self, version=self.version + 1, shards=shards, owners=owners)
 
     def assign(self, records: DataFrame) -> DataFrame:
@@ -88,6 +94,10 @@ class SlotMap:
         member = F.when(F.col("group").isin(list(self.split_groups)), F.col("doc_id").cast("long"))
         return F.pmod(F.xxhash64("group", member), len(self.owners)).cast("int")
 
+    def _slot_sizes(self, records: DataFrame) -> list[int]:
+        found = dict(records.groupBy(self._slot()).agg(F.sum("size")).collect())
+        return [found.get(slot, 0) for slot in range(len(self.owners))]
+
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
     """Writes a folder per shard, sorted by slot so that the records of a moved slot are cheap to read."""
@@ -113,9 +123,17 @@ def with_positions(assigned: DataFrame) -> DataFrame:
     return spread_join(ordered, shifts, ["shard", "part"]).select("row.*", position)
 
 
-def _levelled(owners: Sequence[int], sizes: Sequence[int], shards: int, slack: float) -> tuple[int, ...]:
-    """Finds a shard for every slot without one, then moves slots to the lightest shard while that narrows a gap."""
-    held, loads = [set() for _ in range(shards)], [0] * shards
+def _require_shards(shards: int, slots: int) -> None:
+    if not 1 <= shards <= slots:
+        raise ValueError(f"The number of shards must be from 1 to {slots}.")
+
+
+def _levelled(owners: Sequence[int], sizes: Sequence[int], shards: int, tolerance: float) -> tuple[tuple, list[int]]:
+    """Each slot's new shard, and each shard's bytes.
+
+    Slots without a shard are given one first. Then slots move to the lightest shard for as long as that narrows a gap.
+    """
+    held, loads, slack = [set() for _ in range(shards)], [0] * shards, tolerance * sum(sizes) / shards
 
     def give(slot: int, shard: int) -> None:
         held[shard].add(slot)
@@ -142,4 +160,5 @@ def _levelled(owners: Sequence[int], sizes: Sequence[int], shards: int, slack: f
         give(slot, loads.index(min(loads)))
         held[giver].remove(slot)
         loads[giver] -= sizes[slot]
-    return tuple(shard for _, shard in sorted((slot, shard) for shard in range(shards) for slot in held[shard]))
+    placed = {slot: shard for shard in range(shards) for slot in held[shard]}
+    return tuple(placed[slot] for slot in range(len(owners))), loads
