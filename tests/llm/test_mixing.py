@@ -35,9 +35,10 @@ def test_entangled_margins_all_reach_their_targets_in_expectation_and_in_the_sam
         source = chance.choices(["web", "books", None], [6, 3, 1])[0]
         lang = chance.choices(["en", "de"], [4, 1] if source == "web" else [1, 1])[0]
         rows.append((source, lang, chance.choice([0, 1, lang == "en"]) + 0, chance.randint(1, 99), chance.random()))
-    targets = {"source": {"web": 5, "books": 3, None: 2, "absent": 9}, "lang": {"en": 1, "de": 1}, "topic": {0: 1, 1: 1}}
+    even = {"lang": {"en": 0.5, "de": 0.5}, "topic": {0: 0.5, 1: 0.5}}
+    targets = {"source": {"web": 5, "books": 3, None: 2, "absent": 9}} | even
     drawn = mixing.draw_sample(frame(spark, DESCRIBED, rows), targets, budget=0.25).collect()
-    wanted = {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": {"en": 0.5, "de": 0.5}, "topic": {0: 0.5, 1: 0.5}}
+    wanted = {"source": {"web": 0.5, "books": 0.3, None: 0.2}} | even
     for column, target in wanted.items():
         assert shares(drawn, column) == pytest.approx(target, abs=1e-3)
         assert shares(drawn, column, "sampled") == pytest.approx(target, abs=0.02)
@@ -58,7 +59,7 @@ def test_odd_rows_keep_their_columns_and_their_fate_in_any_partitioning(spark):
     docs, as_they_are = with_clashing_columns(documents(spark, rows + odd_rows())), {"source": 1.0, "topic": 1.0}
     assert bag(mixing.mix(docs, as_they_are, budget=1)) == bag(docs)
     sample = bag(mixing.mix(docs, as_they_are))
-    assert 30 < sample.total() < 80 and all(bag(docs)[row] == copies for row, copies in list(sample.items())[:3])
+    assert 30 < sample.total() < 80 and sample.items() < bag(docs).items()
     assert bag(mixing.mix(docs.repartition(1), as_they_are)) == sample
 
 

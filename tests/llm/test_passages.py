@@ -67,7 +67,8 @@ def test_planted_passages_go_to_the_word_and_shorter_ones_stay(spark, either_siz
 
 def test_what_is_left_keeps_its_white_space_and_the_first_occurrence_stays(spark):
     passage = prose(random.Random(3), 60)
-    rows = [(None, passage), (2, f"Ü\n\n{passage} \tand\n more "), (3, f" head\t{passage}\n"), (1, passage), (1, passage)]
+    rows = [(None, passage), (2, f"Ü\n\n{passage} \tand\n more "), (3, f" head\t{passage}\n")]
+    rows += [(1, passage)] * 2
     found = passages.remove_repeats(documents(spark, rows)).collect()
     assert bag((row.doc_id, row.text, *map(tuple, row.removed)) for row in found) == bag(
         [(None, "", (0, 60)), (2, "Ü\n\nand\n more ", (1, 60)), (3, " head", (1, 60)), (1, passage), (1, passage)]

@@ -33,7 +33,7 @@ def expected_pages(rows: list[tuple], min_revisit_bytes: int) -> list[tuple]:
     found = []
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        original = max((key for key, _, other in rows if (other or "") == (html or "") and key is not None), default=None)
+        original = max({key for key, _, other in rows if (other or "") == (html or "")} - {None}, default=None)
         revisit = len(payload) >= min_revisit_bytes and original != page_id
         kind = ("revisit", original, None) if revisit else ("response", None, html or "")
         found.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
@@ -45,7 +45,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, as_if_large, min_revi
     chance, folder = random.Random(0), str(tmp_path / "with space")
     texts = [*ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(chance, 50_000), *["hot"] * 60]
     rows = [(key, f"https://example.com/{key}", text) for key, text in enumerate(texts * 2, -5)]
-    rows += [(None, None, "one"), (None, "", "only"), (500, "https://example.com/a b\r\nX: ü", "own"), rows[-1], rows[3]]
+    rows += [(None, None, "one"), (None, "", "only"), (500, "https://example.com/a b\r\nX: ü", "own")]
+    rows += [rows[-4], rows[3]]
     pages = with_clashing_columns(frame(spark, PAGES, rows))
     assert write_archives(pages, folder, CAPTURED, min_revisit_bytes) == len(rows)
     read = as_pages(read_archives(spark, folder, range_bytes))

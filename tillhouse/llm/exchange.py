@@ -1,8 +1,8 @@
 """Exchange clustering (Kneser and Ney, 1993) for the class bigram model of Brown et al. (1992).
 
 A unit, usually a word, is taken out of its class and put into the one that makes the corpus most likely. As in
-Uszkoreit and Brants (2008), tasks weigh their units side by side against the counts of the last round, and only
-part of the vocabulary may move in a round so that moves do not undo each other. Unit 0 is the end of a text; it is
+Uszkoreit and Brants (2008), tasks weigh their units side by side against the counts of the last turn, and only
+part of the vocabulary may move in a turn so that moves do not undo each other. Unit 0 is the end of a text; it is
 alone in class 0.
 """
 
@@ -28,7 +28,7 @@ def cluster(bigrams: DataFrame, counts: np.ndarray, classes: int, sweeps: int) -
     """Each unit's class and the matrix of class bigram counts, from rows of `left`, `right` and `count`.
 
     `counts` holds how often each unit occurs. The most frequent units start in classes of their own and the rest in
-    the last. A sweep offers each unit one move. The most likely assignment of any round is returned.
+    the last. A sweep offers each unit one move. The most likely assignment of any turn is returned.
     """
     if classes < 2:
         raise ValueError("At least two classes are needed: one for the end of a text and one for words.")
@@ -36,14 +36,14 @@ def cluster(bigrams: DataFrame, counts: np.ndarray, classes: int, sweeps: int) -
     assigned[1 + np.argsort(-counts[1:], kind="stable")] = np.minimum(np.arange(1, len(counts)), classes - 1)
     with Workspace(bigrams.sparkSession, "exchange") as work:
         units = work.store(_neighbours(bigrams)).coalesce(MAX_TASKS)
-        rounds = [(assigned, _class_bigrams(units, assigned, classes))]
+        states = [(assigned, _class_bigrams(units, assigned, classes))]
         for turn in range(sweeps * TURNS):
-            assigned = _exchanged(units.where(F.col("unit") % TURNS == turn % TURNS), *rounds[-1])
-            rounds.append((assigned, _class_bigrams(units, assigned, classes)))
-            log.info("Exchange round %d moved %d units", turn + 1, np.count_nonzero(assigned != rounds[-2][0]))
-            if len(rounds) > TURNS and np.array_equal(assigned, rounds[-1 - TURNS][0]):
+            assigned = _exchanged(units.where(F.col("unit") % TURNS == turn % TURNS), *states[-1])
+            states.append((assigned, _class_bigrams(units, assigned, classes)))
+            log.info("Exchange turn %d moved %d units", turn + 1, np.count_nonzero(assigned != states[-2][0]))
+            if len(states) > TURNS and np.array_equal(assigned, states[-1 - TURNS][0]):
                 break
-    return max(rounds, key=lambda state: log_likelihood(state[1]))
+    return max(states, key=lambda state: log_likelihood(state[1]))
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
