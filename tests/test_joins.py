@@ -36,6 +36,11 @@ def test_a_spread_join_equals_a_plain_one(many, one, either_size, how):
     assert bag(spread_join(many, one, "key", how)) == bag(expected)
 
 
+def test_keys_may_differ_in_nullability_and_rows_may_hold_maps(spark, as_if_large):
+    many = spark.range(60).select(F.array(F.lit(1)).alias("key"), F.create_map(F.lit("id"), "id").alias("tags"))
+    assert spread_join(many, frame(spark, "key array<int>", [([1],)]), "key").count() == 60
+
+
 def test_keys_of_different_types_are_refused(many, one):
     with pytest.raises(TypeError, match="same type"):
         spread_join(many, one.withColumn("key", F.col("key").cast("int")), "key")

@@ -61,7 +61,7 @@ def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def _require_same_types(many: DataFrame, one: DataFrame, key: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, and equal values of different types have different hashes."""
     for name in key:
-        if many.schema[name].dataType != one.schema[name].dataType:
+        if many.schema[name].dataType.simpleString() != one.schema[name].dataType.simpleString():
             raise TypeError(f"The join key {name} must have the same type on both sides.")
 
 
@@ -74,8 +74,9 @@ def _broadcast_threshold(rows: DataFrame) -> int:
 def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str, is_hot: Column) -> DataFrame:
     """Deals the rows of hot keys over all shuffle partitions and gives each of those a copy of their partner."""
     salts = shuffle_partitions(many)
+    hashable = [name for name, kind in many.dtypes if "map<" not in kind and "variant" not in kind]
     # A retried task repeats this salt. The input partition in it separates even identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
     salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
