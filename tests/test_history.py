@@ -84,7 +84,8 @@ def test_each_row_gets_the_state_in_force_or_else_the_first(spark, either_size):
         own = sorted((state for state in states if state[0] == key and at), key=lambda state: state[1])
         return ([state for state in own if state[1] <= at][-1:] or own[:1] or [(None,) * 4])[0][2:]
 
-    found = as_of(frame(spark, "id bigint, asked timestamp_ntz", rows), frame(spark, SCHEMA, states), "id", "asked", "at")
+    asked = frame(spark, "id bigint, asked timestamp_ntz", rows)
+    found = as_of(asked, frame(spark, SCHEMA, states), "id", "asked", "at")
     assert bag(found) == bag((*row, *in_force(*row)) for row in rows)
 
 

@@ -98,7 +98,8 @@ def test_a_receipt_limits_the_search_for_late_rows_to_files_that_may_be_new(spar
 
 
 def test_a_run_before_the_last_is_refused_and_rewinding_keeps_the_history(spark, warehouse, tmp_path):
-    customers = [{"customer_id": n, "updated_at": MID_YEAR + n * DAY, "extracted_at": MID_YEAR + n * DAY} for n in (0, 2)]
+    sign_ups = enumerate([MID_YEAR, MID_YEAR + DAY])
+    customers = [{"customer_id": key, "updated_at": at, "extracted_at": at} for key, at in sign_ups]
     orders = [order(1, "PENDING", -1), order(1, "SHIPPED", 0), order(1, "DELIVERED", 2)]
     folder = write_sources(tmp_path / "sources", shop_orders=orders, shop_customers=customers)
     tables, early = ["fact_orders_history", "dim_customers"], Sources.shop_only(spark, folder, MID_YEAR)

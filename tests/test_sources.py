@@ -116,7 +116,8 @@ class TestDatabase:
                 rows.write.jdbc(self.URL, f"{schema}.{table.name}")
                 rows.write.parquet(str(tmp_path / schema / f"{table.name}.parquet"))
             for warehouse, location in ((from_database, self.URL), (from_files, f"export:{tmp_path / schema}")):
-                warehouse.run(Sources(spark, open_shop(spark, location, at, schema), NoGrocery(spark)), at, names(SILVER))
+                shop = open_shop(spark, location, at, schema)
+                warehouse.run(Sources(spark, shop, NoGrocery(spark)), at, names(SILVER))
 
         def compare(name: str) -> None:
             assert bag(from_database[name]) == bag(from_files[name]), name

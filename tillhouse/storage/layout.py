@@ -87,7 +87,9 @@ class Layout:
         name = F.substring_index("_metadata.file_path", "/", -1 - len(folders)).alias("name")
         measures = [value.alias(label) for label, value in self._measures().items()]
         found = stored.groupBy(name, "_metadata.file_size").agg(*measures).collect()
-        parts = [self._part(f"{batch}/{one.name}", one.file_size, min(one.sections, default=None), one) for one in found]
+        parts = [
+            self._part(f"{batch}/{file.name}", file.file_size, min(file.sections, default=None), file) for file in found
+        ]
         return parts, written["rows"]
 
     def _measures(self) -> dict[str, Column]:

@@ -1,7 +1,6 @@
 """The current state and the history of orders, from the stream of order extracts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.history import find_versions
 from tillhouse.operators.sequences import latest_rows

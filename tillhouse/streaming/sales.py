@@ -51,8 +51,8 @@ class DailySales(StreamJob):
             seen = batch.withColumn("before", F.when(F.lit(False), F.col("sale")))
             if log.exists:
                 seen = seen.unionByName(log.read(only=ids).withColumn("before", F.col("sale")))
-            newest = seen.groupBy("order_id").agg(F.max_by("sale", "extracted_at"), F.max("extracted_at"), F.max("before"))
-            log.upsert(newest.toDF(*seen.columns), ["order_id"], batch=batch_id)
+            newest = F.max_by("sale", "extracted_at"), F.max("extracted_at"), F.max("before")
+            log.upsert(seen.groupBy("order_id").agg(*newest).toDF(*seen.columns), ["order_id"], batch=batch_id)
         return log.read(only=ids)
 
 
