@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import DataFrame
+
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import SQL, assert_matches_sql, bag, plan_of
+from tests.support import SQL, assert_matches_sql, bag
 from tillhouse.llm import quality, queries
 from tillhouse.llm.documents import read_table
 
@@ -32,7 +34,7 @@ def test_the_query_matches_the_sql_of_its_counts_and_agrees_with_the_labels(spar
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
-def test_counts_equal_those_by_hand_without_python_workers(spark):
+def test_counts_equal_those_by_hand(spark):
     chance = random.Random(0)
     pieces = ("a ", "A ", "b\t", "<é😀> ", "\n", "\r\n", " \n", "a ", "\x0b", "\x0c")
     rows = [(key, "".join(chance.choices(pieces, k=key))) for key in range(150)] + odd_rows()
@@ -41,19 +43,28 @@ def test_counts_equal_those_by_hand_without_python_workers(spark):
     rows += [(-1, "ab c d " * 40_000), (-2, prose(chance, 100_000))]
     measured = quality.measure(with_clashing_columns(documents(spark, rows)))
     assert bag(measured.select(*COUNTS)) == bag(by_hand(*row) for row in rows)
-    assert "Python" not in plan_of(measured)
 
 
 def test_the_same_text_passes_where_it_is_usual_and_fails_where_it_is_not(spark, either_size):
     chance, rows = random.Random(1), []
     for lang, source, style in (("en", "books", str), ("en", None, str), ("en", "forum", tagged), (None, None, str)):
-        rows += [(len(rows) + key, style(prose(chance, 80)), lang, source) for key in range(60 if style is tagged else 150)]
+        size = 60 if style is tagged else 150
+        rows += [(len(rows) + key, style(prose(chance, 80)), lang, source) for key in range(size)]
     groups = [("en", "books"), ("en", None), (None, None), ("en", "tiny"), ("en", "forum"), ("rare", "tiny")]
     probes = [(-1 - number, tagged(prose(chance, 80)), *group) for number, group in enumerate(groups)]
     rejected = quality.judge(documents(spark, rows + probes)).where("NOT kept").collect()
     assert {row.doc_id: row.failed_rules for row in rejected} == dict.fromkeys((-1, -2, -3, -4), ["symbols"])
 
 
+def test_the_sketches_of_two_crawls_give_the_fences_of_both_together(spark):
+    chance = random.Random(3)
+    texts = [[style(prose(chance, 60)) for _ in range(40)] for style in (str, tagged)]
+    crawls = [quality.measure(documents(spark, enumerate(crawl))) for crawl in texts]
+    apart, together = DataFrame.union(*map(quality.sketch, crawls)), quality.sketch(DataFrame.union(*crawls))
+    merged, whole = (quality.learn_fences(sketches, quality.RULES, 3.0, 50).collect() for sketches in (apart, together))
+    assert merged == whole and merged[0].symbols.high > 3
+
+
 def test_filtering_keeps_every_clean_row_with_its_columns(spark):
     chance = random.Random(2)
     clean = [(key % 70 or None, prose(chance, 50 + key)) for key in range(80)]

@@ -21,8 +21,9 @@ MAX_REPEAT_PERCENT = 50
 WINDOW = 3
 SYMBOL = "[#*$%&|<>]"
 NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
-# The rank of a sketched quartile is off by at most one part in this many.
-SKETCH_ACCURACY = 2_000
+# A sketch of this size takes about 5 KB, and the rank of its quartiles is off by about one percent at most.
+SKETCH_SIZE = 200
+SKETCHES_PER_MERGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Rule:
 
     @property
     def signal(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        return F.zeroifnull(F.try_divide(self.count, self.per))
 
 
 RULES = (
@@ -59,8 +60,8 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, mi
     outside its group's quartiles; a value on a fence passes. A null language or source is a group like any other.
     Repeated rows each count and get the same verdict. Other columns of `docs` are ignored.
     """
-    measured = materialize(measure(docs))
-    fences = materialize(learn_fences(measured, rules, reach, min_group))
+    measured = measure(docs)
+    fences = materialize(learn_fences(materialize(sketch(measured, rules)), rules, reach, min_group))
     grouped = measured.withColumn("group", F.struct(*GROUP))
     outside = [F.when(~rule.signal.between(*_fence(rule)), rule.name) for rule in rules]
     judged = spread_join(grouped, fences, "group", "left").withColumn("failed_rules", F.array_compact(F.array(outside)))
@@ -77,7 +78,8 @@ def keep_good(docs: DataFrame, **settings) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over each whole text, all zero for a null or empty one, and whether they fail the base rules.
 
-    `base_failed` marks texts that are too short for ratios to mean much, or more than half repetition.
+    `base_failed` marks texts that are too short for ratios to mean much, or more than half repetition. The counts
+    are stored, because a filter pushed into their expressions would compute the arrays anew for every element.
     """
     words = F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
@@ -95,21 +97,31 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    return materialize(counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
 
 
-def learn_fences(measured: DataFrame, rules: Sequence[Rule], reach: float, min_group: int) -> DataFrame:
+def sketch(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per language and source, the `documents` that pass the base rules and a KLL sketch of each rule's signal.
+
+    Each task sketches its own rows. Only sketches are shuffled, and they are merged in two steps, so a huge source
+    costs no task more than a small one. The sketches of several crawls can be stored and simply put together.
+    """
+    bundle = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    sound = measured.where(~F.col("base_failed")).withColumn("bundle", bundle)
+    sketches = [F.kll_sketch_agg_double(rule.signal, SKETCH_SIZE).alias(rule.name) for rule in rules]
+    return _merged(sound.groupBy(*GROUP, "bundle").agg(F.count("*").alias("documents"), *sketches), GROUP, rules)
+
+
+def learn_fences(sketches: DataFrame, rules: Sequence[Rule], reach: float, min_group: int) -> DataFrame:
     """Per `group` of language and source, a struct of `low` and `high` for each rule.
 
-    The quartiles come from Greenwald-Khanna sketches of all documents that pass the base rules. Each task sketches
-    its own rows and only sketches are shuffled and merged, so a huge source costs no more than a small one. A group
-    of fewer than `min_group` documents takes its language's quartiles; if that is as small, it has no fences.
+    A group of fewer than `min_group` documents takes the quartiles of its language's merged sketches. If the language
+    is as small, the group has no fences.
     """
-    sound = measured.where(~F.col("base_failed"))
-    quartiles = [F.percentile_approx(rule.signal, [0.25, 0.75], SKETCH_ACCURACY).alias(rule.name) for rule in rules]
-    if_enough = F.when(F.count("*") >= min_group, F.struct(*quartiles))
-    groups = sound.groupBy(*GROUP).agg(if_enough.alias("own")).withColumn("language", F.struct("lang"))
-    languages = sound.groupBy(F.struct("lang").alias("language")).agg(if_enough.alias("pooled"))
+    quartiles = [F.kll_sketch_get_quantile_double(rule.name, F.lit([0.25, 0.75])).alias(rule.name) for rule in rules]
+    if_enough, language = F.when(F.col("documents") >= min_group, F.struct(*quartiles)), F.struct("lang")
+    groups = _merged(sketches, GROUP, rules).select(*GROUP, language.alias("language"), if_enough.alias("own"))
+    languages = _merged(sketches, ["lang"], rules).select(language.alias("language"), if_enough.alias("pooled"))
 
     def fence(rule: Rule) -> Column:
         first, third = (F.coalesce("own", "pooled")[rule.name][index] for index in (0, 1))
@@ -117,7 +129,12 @@ def learn_fences(measured: DataFrame, rules: Sequence[Rule], reach: float, min_g
         low = first - margin if rule.also_below else F.lit(0.0)
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(rule.name)
 
-    return groups.join(languages, "language").select(F.struct(*GROUP).alias("group"), *map(fence, rules))
+    return spread_join(groups, languages, "language").select(F.struct(*GROUP).alias("group"), *map(fence, rules))
+
+
+def _merged(sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    merged = [F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules]
+    return sketches.groupBy(*by).agg(F.sum("documents").alias("documents"), *merged)
 
 
 def _fence(rule: Rule) -> tuple[Column, Column]:
