@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import SMALL_PARTS, bag, frame, plan_of, settings
 from tillhouse.storage.files import OwnFiles, TemporaryFolder
-from tillhouse.storage.layout import Layout
+from tillhouse.storage.layout import MAX_SMALL_PARTS, Layout, Part, with_small_neighbours
 from tillhouse.storage.scratch import FREE_SHUFFLES, Workspace, materialize, new_folder
-from tillhouse.storage.table import MAX_SMALL_PARTS, MissingTable, Table
+from tillhouse.storage.table import MissingTable, Table
 
 SCHEMA = "id bigint, value string"
 BY_ID = Layout("id", ["id"])
@@ -84,6 +84,12 @@ def test_small_writes_are_merged_without_rewriting_large_parts(spark, large):
     assert large.read().count() == 10_000 + MAX_SMALL_PARTS + 2
 
 
+def test_a_small_part_is_rewritten_only_next_to_a_touched_one_or_among_many():
+    sizes = [1, 90] * MAX_SMALL_PARTS + [1] * MAX_SMALL_PARTS
+    parts = [Part(str(low), size, low, low, None, {}) for low, size in enumerate(sizes)]
+    assert with_small_neighbours([parts[3]], parts, 100) == parts[2:5] + parts[-MAX_SMALL_PARTS:]
+
+
 def test_an_empty_upsert_writes_nothing(spark, table):
     before = set(Path(table.path).rglob("*"))
     assert table.upsert(frame(spark, SCHEMA, []), ["id"], run=1) == 0
@@ -129,8 +135,9 @@ def test_reading_after_a_mark_opens_only_newer_files(spark, tmp_path):
     table = Table(spark, str(tmp_path), Layout("id", marks=["at"]))
     times = [datetime(2025, 1, 1, 0, 0, 0, tick) for tick in range(3)]
     assert table.mark("at") is None
-    for at, ids in zip(times, ([1], [2, 3], [3]), strict=True):
-        table.upsert(frame(spark, "id int, at timestamp_ntz", [(key, at) for key in ids]), ["id"])
+    with settings(spark, SMALL_PARTS):
+        for at, ids in zip(times, (range(-9_000, 2), [2, 3], [3]), strict=True):
+            table.upsert(materialize(frame(spark, "id int, at timestamp_ntz", [(key, at) for key in ids])), ["id"])
     newer = table.read_after("at", times[0])
     assert table.mark("at") == times[2]
     assert bag(newer) == bag([(2, times[1]), (3, times[2])])

@@ -119,8 +119,10 @@ class OwnFiles(Files):
     def free(self, grace: timedelta) -> dict[str, int]:
         """Removes what was released at least `grace` ago, when readers should be done. Returns each path's bytes."""
         due = [path for path, at in self._released_at.copy().items() if time.monotonic() - at >= grace.total_seconds()]
-        freed = {path: self.size(path) for path in due if self._fs.exists(self._path(path))}
+        freed = {}
         for path in due:
-            self._fs.delete(self._path(path), True)
+            if self._fs.exists(self._path(path)):
+                freed[path] = self.size(path)
+                self._fs.delete(self._path(path), True)
             del self._released_at[path]
         return freed

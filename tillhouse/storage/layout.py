@@ -8,6 +8,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ PART_BYTES = 64 * 1024 * 1024
 # A single part is still written by a few tasks, unless it is tiny.
 FILES_PER_PART = 8
 MIN_FILE_BYTES = 256 * 1024
+MAX_SMALL_PARTS = 12
 NULL_ID = -(2**63)
 
 
@@ -116,3 +118,17 @@ def parts_holding(parts: Sequence[Part], ids: DataFrame) -> list[Part]:
     spans = sorted(between_lows.agg(F.max(number), F.min(number)).drop("stretch").collect())
     highs, lows = [high for high, _ in spans], [*(low for _, low in spans), math.inf]
     return [part for part in parts if lows[bisect_left(highs, part.low)] <= part.high]
+
+
+def with_small_neighbours(touched: Sequence[Part], parts: Sequence[Part], usual_bytes: int) -> list[Part]:
+    """The `touched` parts and those that are worth merging on the same occasion.
+
+    These are parts of under a quarter of the usual size that adjoin a touched one, or lie `MAX_SMALL_PARTS` in a row.
+    """
+    needed, chosen = {part.path for part in touched}, []
+    in_order = sorted(parts, key=lambda part: (part.section or "", part.low))
+    for eligible, stretch in groupby(in_order, lambda part: part.path in needed or part.bytes < usual_bytes / 4):
+        stretch = list(stretch)
+        if eligible and (len(stretch) >= MAX_SMALL_PARTS or any(part.path in needed for part in stretch)):
+            chosen += stretch
+    return chosen

@@ -27,12 +27,9 @@ from tillhouse.functions.keys import same_values
 from tillhouse.operators.joins import matching, spread_join
 from tillhouse.operators.sets import no_rows
 from tillhouse.storage.files import OwnFiles
-from tillhouse.storage.layout import Layout, Part, part_bytes, parts_holding
+from tillhouse.storage.layout import Layout, Part, part_bytes, parts_holding, with_small_neighbours
 from tillhouse.storage.scratch import new_folder, store_in
 
-# A write that finds so many parts of under a quarter of the usual size rewrites them along with its own rows.
-MAX_SMALL_PARTS = 12
-
 
 class MissingTable(KeyError):
     """The table was never written, or has been dropped."""
@@ -189,9 +186,7 @@ class Table:
         touched = [part for part in nearby if unaffected and part.low <= extent["high"] and extent["low"] <= part.high]
         if self.layout.id:
             touched = parts_holding(touched, changes.select(self.layout.id))
-        small_bytes = part_bytes(self.spark) / 4
-        small = [part for part in nearby if part.bytes < small_bytes]
-        rewritten = {part.path: part for part in touched + small * (len(small) >= MAX_SMALL_PARTS)}
+        rewritten = {part.path: part for part in with_small_neighbours(touched, nearby, part_bytes(self.spark))}
         rows, cuts = changes.where("_stays").drop("_stays"), []
         if rewritten:
             stored = self._scan(list(rewritten.values()))
@@ -205,9 +200,9 @@ class Table:
 
     def _write(self, rows: DataFrame, cuts: Sequence[int] = ()) -> tuple[list[Part], int]:
         parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts)
-        self._files.record(self._paths(parts))
+        self._files.record(self._storage(parts))
         if not written:
-            self._files.release(self._paths(parts))
+            self._files.release(self._storage(parts))
         return (parts if written else []), written
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
@@ -217,10 +212,11 @@ class Table:
         if not parts:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._batches)
-        return reader.parquet(*self._paths(parts)).select(schema.names)
+        return reader.parquet(*(f"{self._batches}/{part.path}" for part in parts)).select(schema.names)
 
-    def _paths(self, parts: Sequence[Part]) -> list[str]:
-        return [f"{self._batches}/{part.path}" for part in parts]
+    def _storage(self, parts: Sequence[Part]) -> set[str]:
+        """The paths of some parts and of the batches that they belong to."""
+        return {f"{self._batches}/{path}" for part in parts for path in (part.path, part.path.partition("/")[0])}
 
     def _manifest_path(self, number: int) -> str:
         """A thousand to a folder, so that finding the newest never takes a long listing."""
@@ -246,7 +242,7 @@ class Table:
         self._files.publish_text(self._manifest_path(number), json.dumps(asdict(manifest)), self._batches)
         self._manifest = manifest
         self._files.record([self._manifest_path(number)])
-        replaced = set(self._paths(earlier.parts)) - set(self._paths(manifest.parts))
+        replaced = self._storage(earlier.parts) - self._storage(manifest.parts)
         self._files.release([self._manifest_path(earlier.number), *replaced])
 
 
