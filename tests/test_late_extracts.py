@@ -14,8 +14,9 @@ from tests.support import bag
 from tillhouse.concurrency import run_all
 from tillhouse.domain import MID_YEAR, PRESENT
 from tillhouse.sources import Sources
+from tillhouse.sources.grocery import NoGrocery
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, VERSIONED
-from tillhouse.sources.shop import ShopExtracts
+from tillhouse.sources.shop import ShopExport, ShopExtracts, live_schema
 from tillhouse.warehouse import Preview, Warehouse
 from tillhouse.warehouse.catalog import HISTORY_FACTS, MODELS, VERSION_FACTS, with_upstream
 from tillhouse.warehouse.inspection import LINE_LOG, corrections
@@ -81,6 +82,14 @@ def test_the_rest_of_a_poll_and_an_older_poll_are_taken_and_reported(spark, ware
     )
 
 
+def test_a_correction_keeps_versions_whose_extracts_have_been_discarded(spark, warehouse, tmp_path):
+    for number, orders in enumerate([[order(1, "A", 0), order(1, "C", 2)], [order(1, "B", 1)]]):
+        land(folder := tmp_path / str(number), "only", {"shop_orders": orders})
+        warehouse.run(Sources.shop_only(spark, str(folder)), PRESENT + number * DAY, ["snapshot_orders"])
+    expected = [("A", MID_YEAR + DAY), ("B", MID_YEAR + 2 * DAY), ("C", None)]
+    assert bag(warehouse["snapshot_orders"].select("status", "valid_to")) == bag(expected)
+
+
 def test_a_receipt_limits_the_search_for_late_rows_to_files_that_may_be_new(spark, tmp_path):
     shop = ShopExtracts(spark, str(tmp_path))
 
@@ -115,3 +124,18 @@ def test_a_run_before_the_last_is_refused_and_rewinding_keeps_the_history(spark,
         [("PENDING", MID_YEAR), ("SHIPPED", PRESENT), ("DELIVERED", PRESENT)]
     )
     assert warehouse["dim_customers"].count() == 2
+
+
+def test_rewinding_sets_back_the_versions_of_a_live_shop(spark, warehouse, tmp_path):
+    def poll(status: str, at: datetime) -> tuple[Sources, datetime]:
+        rows = pa.Table.from_pylist([{"order_id": 1, "status": status}], to_arrow_schema(live_schema(ORDERS)))
+        pq.write_table(rows, tmp_path / "orders.parquet")
+        return Sources(spark, ShopExport(spark, str(tmp_path), at), NoGrocery(spark)), at
+
+    for status, at in (("A", MID_YEAR), ("B", datetime(2052, 7, 1)), ("C", datetime(2052, 7, 2))):
+        warehouse.run(*poll(status, at), ["bronze_orders"])
+    warehouse.rewind(*poll("C", MID_YEAR + DAY))
+    warehouse.run(*poll("D", PRESENT), ["bronze_orders"])
+    assert bag(warehouse["bronze_orders"].select("order_status", "valid_from", "valid_to")) == bag(
+        [("A", MID_YEAR, MID_YEAR + DAY), ("C", MID_YEAR + DAY, PRESENT), ("D", PRESENT, None)]
+    )

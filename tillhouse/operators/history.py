@@ -56,10 +56,13 @@ def extend_versions(stored: DataFrame, rows: DataFrame, key: str, time: str, tra
 def replay_versions(
     stored: DataFrame, rows: DataFrame, key: str, time: str, tracked: Sequence[str], since: datetime
 ) -> DataFrame:
-    """The versions from `since` on, anew: from the `stored` ones in force then and all observations after it."""
-    began, ended = (F.col(bound) <= timestamp(since) for bound in ("valid_from", "valid_to"))
-    in_force = stored.where(began & ~ended.eqNullSafe(True)).withColumnRenamed("valid_from", time)
-    return find_versions(in_force.select(*rows.columns).unionByName(rows), key, time, tracked, skewed_like=rows)
+    """The versions in force at or after `since`, anew, given the observations after that time.
+
+    The `stored` versions count as observations too, so none is lost because its own has been discarded since.
+    """
+    lasting = stored.where(F.col("valid_to").isNull() | (F.col("valid_to") > timestamp(since)))
+    remembered = lasting.withColumnRenamed("valid_from", time).join(rows.select(key, time), [key, time], "left_anti")
+    return find_versions(rows.unionByName(remembered.select(rows.columns)), key, time, tracked, skewed_like=rows)
 
 
 def as_of(rows: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:

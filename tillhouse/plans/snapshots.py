@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import timestamp
 from tillhouse.operators.history import extend_versions, find_versions, replay_versions
 from tillhouse.sources.schemas import ShopTable
 
@@ -24,6 +25,13 @@ def replayed_versions(table: ShopTable, stored: DataFrame, extracts: DataFrame,
     return _identified(table, replay_versions(stored, extracts, table.key, "extracted_at", table.tracked, since))
 
 
+def set_back(table: ShopTable, stored: DataFrame, at: datetime) -> DataFrame:
+    """The history as if all polls after `at` had been made then, so that only the last of them leaves a version."""
+    start = F.least("valid_from", timestamp(at))
+    end = F.when(F.col("valid_to").isNotNull(), F.least("valid_to", timestamp(at)))
+    return _identified(table, stored.where(~start.eqNullSafe(end)).withColumns({"valid_from": start, "valid_to": end}))
+
+
 def open_versions(history: DataFrame) -> DataFrame:
     """Each id's last version."""
     return history.where(F.col("valid_to").isNull())

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_all
 from tillhouse.domain import CALENDAR_END, CALENDAR_START
-from tillhouse.functions.dates import timestamp
-from tillhouse.plans import dimensions, marts
+from tillhouse.plans import dimensions, marts, snapshots
 from tillhouse.sources import Sources
-from tillhouse.sources.shop import SinglePoll
+from tillhouse.sources.shop import LiveShop, SinglePoll
 from tillhouse.storage.files import OwnFiles
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.table import Table
@@ -83,13 +82,15 @@ class Warehouse:
     def rewind(self, sources: Sources, at: datetime) -> dict[str, int]:
         """Recovers from a run that was stamped too late, keeping the history.
 
-        Stamps in the snapshots are set back to `at`. A run at that time then rebuilds all other stored tables.
+        The snapshots are stamped `at`. Versions of a live shop begin at the stamp of their run, so later ones are set
+        back to `at` as well. A run at that time then rebuilds all other stored tables.
         """
         stored = self.stored()
         for model in SNAPSHOTS:
             if table := stored.get(model.name):
-                restamped = table.read().withColumn(model.loaded_at, F.least(model.loaded_at, timestamp(at)))
-                table.replace(restamped, **table.notes | {"run": ""})
+                live = isinstance(sources.shop, LiveShop)
+                history = snapshots.set_back(model.source, table.read(), at) if live else table.read()
+                table.replace(model.stamped(history, at), **table.notes | {"run": ""})
         return self._load_layers(with_upstream(stored), Run(sources, at, self), rebuild=True)
 
     def free_storage(self, grace: timedelta) -> Counter[str]:
