@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import each_list, list_array
 from tillhouse.operators.skew import shuffle_partitions
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_measured
 
 BLOCK_ROWS = 16
 # A segment or a batch of queries holds at most so many weights, or one vector.
 SEGMENT_WEIGHTS = 1 << 20
+BATCHES_PER_TASK = 8
 # Integer sums below each limit are exact in its type, and the narrower type is the faster.
 EXACT_TYPES = ((2**24, np.float32), (2**53, np.float64), (2**63, np.int64))
 
@@ -75,8 +76,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
                 yield _search_segment(Segment.unpacked(block_rows, *stored), query_ids, asked, k, skip_own_id)
 
     distinct = queries.select("id", "weights").distinct()
-    query_batches = materialize(distinct.mapInArrow(batched, "query_ids array<long>, query_weights array<long>"))
-    hits = _tiles(materialize(index), query_batches).mapInArrow(search, "query_id long, id long, score long")
+    query_batches = distinct.mapInArrow(batched, "query_ids array<long>, query_weights array<long>")
+    hits = _tiles(index, query_batches).mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -103,7 +104,7 @@ class Segment:
     def best(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best rows, and the number of blocks scored.
 
-        Blocks are taken in rounds of doubling size, so that a long search needs few steps of Python.
+        Blocks are taken in waves of doubling size, so that a long search needs few steps of Python.
         """
         bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
         waiting, scored = np.argsort(-bounds), 0
@@ -142,15 +143,22 @@ def _search_segment(
 
 
 def _tiles(segments: DataFrame, query_batches: DataFrame) -> DataFrame:
-    """Each segment with each batch of queries. On a grid of tasks, either side is copied only along one axis."""
-    side = math.isqrt(shuffle_partitions(segments) - 1) + 1
+    """Each segment with each batch of queries. On a grid of tasks, either side is copied only along one axis.
 
-    def on_grid(rows: DataFrame, ids: str, own_step: int, other_step: int) -> DataFrame:
-        first = F.pmod(F.hash(ids), side) * own_step
-        cells = F.sequence(first, first + (side - 1) * other_step, F.lit(other_step))
-        return rows.withColumn("cell", F.explode(cells)).repartitionById(side * side, "cell")
-
-    return on_grid(segments, "ids", side, 1).join(on_grid(query_batches, "query_ids", 1, side).hint("merge"), "cell")
+    A task holds its few batches of queries while its segments stream past.
+    """
+    (segments, indexed), (query_batches, asked) = map(materialize_measured, (segments, query_batches))
+    tasks = shuffle_partitions(segments)
+    columns = max(1, min(asked["rows"], math.isqrt(tasks)), math.ceil(asked["rows"] / BATCHES_PER_TASK))
+    rows = max(1, min(indexed["rows"], math.ceil(tasks / columns)))
+
+    def copied(side: DataFrame, first: Column, step: int, copies: int) -> DataFrame:
+        cells = F.sequence(first, first + (copies - 1) * step, F.lit(step))
+        return side.withColumn("cell", F.explode(cells)).repartitionById(rows * columns, "cell")
+
+    along_rows = copied(segments, F.pmod(F.hash("ids"), rows) * columns, 1, columns)
+    along_columns = copied(query_batches, F.pmod(F.hash("query_ids"), columns), columns, rows)
+    return along_rows.join(along_columns.hint("merge"), "cell")
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
