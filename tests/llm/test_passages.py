@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 from tillhouse.llm import chunking, passages, queries
 from tillhouse.llm.documents import read_table
 
@@ -77,5 +77,7 @@ def test_what_is_left_keeps_its_white_space_and_the_first_occurrence_stays(spark
 
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    assert bag(passages.remove_repeats(docs).drop("removed")) == bag(docs)
+    unchanged = passages.remove_repeats(docs).where("size(removed) = 0")
+    assert plan_of(unchanged).count(") ArrowEvalPython") == 1
+    assert bag(unchanged.drop("removed")) == bag(docs)
     assert passages.remove_repeats(documents(spark, [])).isEmpty()

@@ -57,7 +57,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     suspect = F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary"))
     joined = keyed_rows(docs.drop("removed")).join(per_document(evidence), "key", "left")
-    cut = joined.select("row", shortened(suspect, "runs").alias("cut"))
+    # Unless it is marked so, Spark runs the function a second time for any filter on its result.
+    cut = joined.select("row", shortened.asNondeterministic()(suspect, "runs").alias("cut"))
     rewritten = cut.withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
     return rewritten.select("row.*", F.coalesce("cut.removed", F.array()).alias("removed"))
 
