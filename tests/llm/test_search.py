@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import SQL, assert_matches_sql, bag, frame, plan_of
+from tests.support import SQL, assert_matches_sql, bag, frame, plan_of, settings
 from tillhouse.llm import queries, search
 
 VECTORS = "id bigint, weights array<bigint>"
@@ -20,6 +20,11 @@ def by_brute_force(rows: list[tuple], asked: list[tuple], k: int, skip_own_id: b
     return found
 
 
+def one_segment(spark, rows: list[tuple]) -> search.Segment:
+    (stored,) = search.build_index(frame(spark, VECTORS, rows).coalesce(1), block_rows=10).collect()
+    return search.Segment.unpacked(stored.block_rows, *map(np.array, stored[:4]))
+
+
 def test_the_query_matches_its_sql(spark, sample_folder):
     found = queries.nearest_vectors(spark, sample_folder)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_of(found).split())
@@ -38,13 +43,37 @@ def test_ties_negative_weights_repeats_and_uneven_lengths_equal_brute_force(spar
 
 def test_blocks_whose_bound_is_below_the_kth_score_are_not_scored(spark):
     rows = [(key, [5 + key % 7 if term == key // 100 else 0 for term in range(20)]) for key in range(2_000)]
-    (stored,) = search.build_index(frame(spark, VECTORS, rows).coalesce(1), block_rows=10).collect()
-    segment = search.Segment.unpacked(stored.block_rows, *map(np.array, stored[:4]))
-    ids, scores, scored = segment.best(np.array(rows[750][1]), 3, None)
+    segment = one_segment(spark, rows)
+    (ids, scores), scored = segment.best(np.array(rows[750][1]), 3, None)
     assert list(zip(ids, scores, strict=True)) == [row[2:] for row in by_brute_force(rows, [rows[750]], 3, False)]
     assert scored <= 10 < len(segment.maxima)
 
 
+def test_copies_of_one_vector_are_settled_by_their_first_block(spark):
+    hits, scored = one_segment(spark, [(key, [3, -2]) for key in range(500)]).best(np.array([3, -2]), 3, 1)
+    assert (hits.ids.tolist(), hits.scores.tolist(), scored) == ([0, 2, 3], [13] * 3, 1)
+
+
+@pytest.mark.parametrize(
+    ("first_id", "weight", "best_ids", "blocks"),
+    [(0, 4, [100, 101], 0), (200, 5, [100, 101], 0), (0, 5, [0, 1], 1), (200, 6, [200, 201], 1)],
+)
+def test_the_hits_of_one_segment_prune_the_next(spark, first_id, weight, best_ids, blocks):
+    earlier, _ = one_segment(spark, [(100 + key, [5]) for key in range(100)]).best(np.array([1]), 2, None)
+    later = one_segment(spark, [(first_id + key, [weight]) for key in range(100)])
+    hits, scored = later.best(np.array([1]), 2, None, earlier)
+    assert (hits.ids.tolist(), scored) == (best_ids, blocks)
+
+
+def test_many_segments_and_query_batches_in_each_task_equal_brute_force(spark):
+    chance = random.Random(4)
+    rows = [(key, [chance.randint(-2, 2) * 2 ** (key % 3 * 13) for _ in range(3)]) for key in range(400)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        index = search.build_index(frame(spark, VECTORS, sorted(rows, key=lambda row: row[0] % 3)), block_rows=2)
+        found = bag(search.top_k(index, frame(spark, VECTORS, rows[::4]), 5))
+    assert found == bag(by_brute_force(rows, rows[::4], 5))
+
+
 def test_unusable_vectors_take_no_part_and_components_are_rounded_down(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf]), (None, [1.0]), (6, [])]
     vectors = with_clashing_columns(frame(spark, "vec int, embedding array<float>", rows))

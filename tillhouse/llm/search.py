@@ -5,12 +5,14 @@ forward index, every term's greatest and least weight in it. Their sum under a q
 the block. A query scores blocks from the highest bound down and stops once a bound falls below its kth score.
 Pruning pays where neighbouring ids have similar or sparse vectors; on unordered noise all blocks get scored.
 
-The index is a table of segments of bounded size. Each segment meets each batch of queries in one task.
+The index is a table of segments of bounded size. Each segment meets each batch of queries in one task. A query carries
+its best rows through all segments of that task, so a good score in one segment prunes the blocks of the later ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,20 +70,50 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
         return (_packed(query_ids=ids, query_weights=weights) for ids, weights in _matrices(batches))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, found = {}, {}
         for batch in batches:
             names = ("query_ids", "query_weights", "ids", "weights", "maxima", "minima")
-            tiles = zip(batch["block_rows"].to_pylist(), *(each_list(batch[name]) for name in names), strict=True)
-            for block_rows, query_ids, query_weights, *stored in tiles:
-                asked = query_weights.reshape(len(query_ids), -1)
-                yield _search_segment(Segment.unpacked(block_rows, *stored), query_ids, asked, k, skip_own_id)
-
+            numbers = (batch[name].to_pylist() for name in ("query_batch", "block_rows"))
+            tiles = zip(*numbers, *(each_list(batch[name]) for name in names), strict=True)
+            for number, block_rows, query_ids, query_weights, *stored in tiles:
+                if number not in asking:
+                    asking[number], found[number] = query_ids.copy(), [NO_HITS] * len(query_ids)
+                segment, asked = Segment.unpacked(block_rows, *stored), query_weights.reshape(len(query_ids), -1)
+                skipped_ids = query_ids if skip_own_id else [None] * len(query_ids)
+                found[number] = _search_segment(segment, asked, k, skipped_ids, found[number])
+        return (_hit_rows(query_ids, found[number]) for number, query_ids in asking.items())
+
+    if k < 1:
+        raise ValueError("Ask for at least one row per query.")
     distinct = queries.select("id", "weights").distinct()
     query_batches = distinct.mapInArrow(batched, "query_ids array<long>, query_weights array<long>")
+    query_batches = query_batches.withColumn("query_batch", F.monotonically_increasing_id())
     hits = _tiles(index, query_batches).mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
+class Hits(NamedTuple):
+    """The best rows of one query so far, best first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def beaten_by(self, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+        """Which of some rows would be among the best `k`."""
+        if len(self.ids) < k:
+            return np.ones(len(ids), bool)
+        return (scores > self.scores[-1]) | ((scores == self.scores[-1]) & (ids < self.ids[-1]))
+
+    def merged(self, ids: np.ndarray, scores: np.ndarray, k: int) -> "Hits":
+        ids, scores = np.concatenate([self.ids, ids]), np.concatenate([self.scores, scores])
+        best = np.lexsort((ids, -scores))[:k]
+        return Hits(ids[best], scores[best])
+
+
+NO_HITS = Hits(*np.empty((2, 0), np.int64))
+
+
 @dataclass(frozen=True)
 class Segment:
     """Vectors in id order as the rows of `weights`, and one row of `maxima` and `minima` per block of them."""
@@ -101,44 +133,48 @@ class Segment:
         matrices = (matrix[:, :terms].astype(number_type) for matrix in (self.weights, self.maxima, self.minima))
         return Segment(self.block_rows, self.ids, *matrices)
 
-    def best(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best rows, and the number of blocks scored.
+    def best(self, query: np.ndarray, k: int, skipped_id: int | None, hits: Hits = NO_HITS) -> tuple[Hits, int]:
+        """The best among the earlier `hits` and these rows, and the number of blocks scored.
 
         Blocks are taken in waves of doubling size, so that a long search needs few steps of Python.
         """
-        bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
-        waiting, scored = np.argsort(-bounds), 0
-        ids, scores = self.ids[:0], bounds[:0]
+        bounds = (self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)).astype(np.int64)
+        # No row of a block does better than its bound under its first id, which also settles most ties unscored.
+        first_ids = self.ids[:: self.block_rows]
+        hopeful = np.flatnonzero(hits.beaten_by(first_ids, bounds, k))
+        waiting, scored = hopeful[np.argsort(-bounds[hopeful], kind="stable")], 0
         while len(waiting):
             blocks, waiting = waiting[: scored + 1], waiting[scored + 1 :]
             scored += len(blocks)
             rows = (blocks[:, None] * self.block_rows + np.arange(self.block_rows)).ravel()
             rows = rows[rows < len(self.ids)]
-            new_scores = self.weights.take(rows, axis=0) @ query
-            wanted = new_scores >= (scores[-1] if len(scores) == k else -np.inf)
+            ids, scores = self.ids[rows], (self.weights.take(rows, axis=0) @ query).astype(np.int64)
+            better = hits.beaten_by(ids, scores, k)
             if skipped_id is not None:
-                wanted &= self.ids[rows] != skipped_id
-            ids, scores = np.concatenate([ids, self.ids[rows[wanted]]]), np.concatenate([scores, new_scores[wanted]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                # A block whose bound equals the kth score may still hold a smaller id.
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return ids, scores.astype(np.int64), scored
+                better &= ids != skipped_id
+            if better.any():
+                hits = hits.merged(ids[better], scores[better], k)
+                waiting = waiting[hits.beaten_by(first_ids[waiting], bounds[waiting], k)]
+        return hits, scored
 
 
 def _search_segment(
-    segment: Segment, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool
-) -> pa.RecordBatch:
+    segment: Segment, queries: np.ndarray, k: int, skipped_ids: Sequence[int | None], found: Sequence[Hits]
+) -> list[Hits]:
     terms = min(segment.weights.shape[1], queries.shape[1])
     heaviest = np.abs(np.vstack([segment.maxima, segment.minima])[:, :terms].astype(float)).max(axis=0)
     reach = (np.abs(queries[:, :terms].astype(float)) @ heaviest).max()
     number_type = next((kind for limit, kind in EXACT_TYPES if reach < limit), None)
     if number_type is None:
         raise OverflowError("Scores may exceed 64 bits; quantize with a smaller scale.")
-    segment, asked = segment.narrowed(terms, number_type), zip(query_ids, queries[:, :terms].astype(number_type))
-    ids, scores, _ = zip(*(segment.best(query, k, own if skip_own_id else None) for own, query in asked), strict=True)
-    repeated = np.repeat(query_ids, [len(found) for found in ids])
+    segment = segment.narrowed(terms, number_type)
+    asked = zip(queries[:, :terms].astype(number_type), skipped_ids, found, strict=True)
+    return [segment.best(query, k, skipped_id, hits)[0] for query, skipped_id, hits in asked]
+
+
+def _hit_rows(query_ids: np.ndarray, found: Sequence[Hits]) -> pa.RecordBatch:
+    ids, scores = zip(*found, strict=True)
+    repeated = np.repeat(query_ids, list(map(len, ids)))
     return pa.record_batch({"query_id": repeated, "id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
