@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import SQL, assert_matches_sql, bag
+from tests.support import SQL, assert_matches_sql, bag, frame
 from tillhouse.llm import quality, queries
 from tillhouse.llm.documents import read_table
 
@@ -65,6 +67,22 @@ def test_the_sketches_of_two_crawls_give_the_fences_of_both_together(spark):
     assert merged == whole and merged[0].symbols.high > 3
 
 
+def test_fences_lie_at_the_exact_quartiles_and_are_the_same_in_any_partitioning(spark):
+    chance, rule = random.Random(4), quality.Rule("ratio", "part", "whole", least_spread=0, also_below=True)
+    parts = {
+        "wide": [int(chance.lognormvariate(8, 3)) for _ in range(20_000)],
+        "mostly zero": [0] * 600 + list(range(400)),
+    }
+    rows = [("en", source, False, part, 1_000) for source, values in parts.items() for part in values]
+    measured = frame(spark, "lang string, source string, base_failed boolean, part bigint, whole bigint", rows)
+    sketches = (quality.sketch(measured.repartition(tasks), [rule]) for tasks in (1, 7))
+    whole, split = (bag(quality.learn_fences(one, [rule], reach=0, min_group=1)) for one in sketches)
+    assert whole == split and len(whole) == len(parts)
+    for group, fence in whole:
+        exact = np.quantile(parts[group.source], [0.25, 0.75], method="inverted_cdf") / 1_000
+        assert list(fence) == pytest.approx(exact.tolist(), rel=0.0051)
+
+
 def test_filtering_keeps_every_clean_row_with_its_columns(spark):
     chance = random.Random(2)
     clean = [(key % 70 or None, prose(chance, 50 + key)) for key in range(80)]

@@ -3,12 +3,15 @@
 A fixed cutoff that suits English prose rejects German compounds or a forum about code. Here each signal's quartiles
 are sketched per language and source, and a document fails if it lies far outside those of its own group. Unlike a
 percentile cutoff, such a fence takes nothing from a group that is clean. Everything runs in the JVM.
+
+A sketch counts values in buckets of logarithmic width (DDSketch: Masson, Rim and Lee, 2019). Merging only adds counts,
+so the verdicts are the same in every run, however the corpus is partitioned and whichever tasks are retried.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import WORD, keyed_rows, per_document, row_key, text_or_empty
@@ -21,9 +24,8 @@ MAX_REPEAT_PERCENT = 50
 WINDOW = 3
 SYMBOL = "[#*$%&|<>]"
 NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
-# A sketch of this size takes about 5 KB, and the rank of its quartiles is off by about one percent at most.
-SKETCH_SIZE = 200
-SKETCHES_PER_MERGE = 1_000
+# Quartiles are off by about half a percent of their value at most, and a ratio of counts has under 4,400 buckets.
+BUCKET_WIDTH = 0.01
 
 
 @dataclass(frozen=True)
@@ -101,15 +103,18 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per language and source, the `documents` that pass the base rules and a KLL sketch of each rule's signal.
+    """Per language, source and `rule`, how many `documents` that pass the base rules have a signal in each `bucket`.
 
-    Each task sketches its own rows. Only sketches are shuffled, and they are merged in two steps, so a huge source
+    The bucket of zero is null. Each task counts its own rows, and the counts are shuffled by bucket, so a huge source
     costs no task more than a small one. The sketches of several crawls can be stored and simply put together.
     """
-    bundle = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
-    sound = measured.where(~F.col("base_failed")).withColumn("bundle", bundle)
-    sketches = [F.kll_sketch_agg_double(rule.signal, SKETCH_SIZE).alias(rule.name) for rule in rules]
-    return _merged(sound.groupBy(*GROUP, "bundle").agg(F.count("*").alias("documents"), *sketches), GROUP, rules)
+
+    def placed(rule: Rule) -> Column:
+        bucket = F.rint(F.log(rule.signal) / BUCKET_WIDTH).cast("int")
+        return F.struct(F.lit(rule.name).alias("rule"), bucket.alias("bucket"))
+
+    signals = measured.where(~F.col("base_failed")).select(*GROUP, F.inline(F.array(*map(placed, rules))))
+    return signals.groupBy(*GROUP, "rule", "bucket").agg(F.count("*").alias("documents"))
 
 
 def learn_fences(sketches: DataFrame, rules: Sequence[Rule], reach: float, min_group: int) -> DataFrame:
@@ -118,10 +123,9 @@ def learn_fences(sketches: DataFrame, rules: Sequence[Rule], reach: float, min_g
     A group of fewer than `min_group` documents takes the quartiles of its language's merged sketches. If the language
     is as small, the group has no fences.
     """
-    quartiles = [F.kll_sketch_get_quantile_double(rule.name, F.lit([0.25, 0.75])).alias(rule.name) for rule in rules]
-    if_enough, language = F.when(F.col("documents") >= min_group, F.struct(*quartiles)), F.struct("lang")
-    groups = _merged(sketches, GROUP, rules).select(*GROUP, language.alias("language"), if_enough.alias("own"))
-    languages = _merged(sketches, ["lang"], rules).select(language.alias("language"), if_enough.alias("pooled"))
+    language = F.struct("lang").alias("language")
+    groups = _quartiles(sketches, GROUP, rules, min_group).select(*GROUP, language, F.col("quartiles").alias("own"))
+    languages = _quartiles(sketches, ["lang"], rules, min_group).select(language, F.col("quartiles").alias("pooled"))
 
     def fence(rule: Rule) -> Column:
         first, third = (F.coalesce("own", "pooled")[rule.name][index] for index in (0, 1))
@@ -132,9 +136,18 @@ def learn_fences(sketches: DataFrame, rules: Sequence[Rule], reach: float, min_g
     return spread_join(groups, languages, "language").select(F.struct(*GROUP).alias("group"), *map(fence, rules))
 
 
-def _merged(sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    merged = [F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules]
-    return sketches.groupBy(*by).agg(F.sum("documents").alias("documents"), *merged)
+def _quartiles(sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule], min_group: int) -> DataFrame:
+    """Merges the sketches `by` some columns. `quartiles` holds each rule's first and third, or is null for too few."""
+    merged = sketches.groupBy(*by, "rule", "bucket").agg(F.sum("documents").alias("documents"))
+    documents, buckets = F.sum("documents"), Window.partitionBy(*by, "rule")
+    ranked = merged.withColumns({"rank": documents.over(buckets.orderBy("bucket")), "total": documents.over(buckets)})
+
+    def quartile(rule: Rule, quarters: int) -> Column:
+        reached = (F.col("rule") == rule.name) & (4 * F.col("rank") >= quarters * F.col("total"))
+        return F.min(F.when(reached, F.zeroifnull(F.exp(F.col("bucket") * BUCKET_WIDTH))))
+
+    both = F.struct(*(F.array(quartile(rule, 1), quartile(rule, 3)).alias(rule.name) for rule in rules))
+    return ranked.groupBy(*by).agg(F.when(F.max("total") >= min_group, both).alias("quartiles"))
 
 
 def _fence(rule: Rule) -> tuple[Column, Column]:
