@@ -2,15 +2,24 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables. All but
 the last return the columns of the documents, and any further ones that they came with. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py /data/crawl /data/corpus
 """
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import jaccard, mixing, packing, passages, quality
 from tillhouse.llm.documents import read_table
 from tillhouse.llm.tokenizing import default_vocabulary
-from tillhouse.storage.scratch import new_folder, store_in
+from tillhouse.session import build_session
+from tillhouse.storage.files import Files, listing, listing_digest
+from tillhouse.storage.scratch import new_folder, store_in, write_measured
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +71,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, dict]:
+    """Like `run`, but keeps every stage's result in `output`, and last the pieces joined into `sequences`.
+
+    Returns each stage's `rows` and its `folder` below `output`. That record is published once the stage is written
+    whole, so a build that stopped goes on after its last finished stage. An output made from other input files is
+    refused. Nothing in `output` is ever replaced or removed.
+    """
+    files, records = Files(spark, output), {}
+    docs = read_table(spark, sf_dir, "documents")
+    made_from = listing(spark, f"{sf_dir}/documents.parquet").agg(listing_digest()).first()[0]
+    for name, stage in [*STAGES, ("sequences", _join_pieces)]:
+        if f"{name}.json" not in files.names(output):
+            folder = f"{name}/{uuid4().hex}"
+            rows = write_measured(stage(spark, docs, sf_dir), f"{output}/{folder}")["rows"]
+            record = {"rows": rows, "folder": folder, "made_from": made_from}
+            files.publish_text(f"{output}/{name}.json", json.dumps(record), output)
+        record = records[name] = json.loads(files.read_text(f"{output}/{name}.json"))
+        if record.pop("made_from") != made_from:
+            raise FileExistsError(f"The stage {name} in {output} was made from other input. Choose a new folder.")
+        docs, made_from = spark.read.parquet(f"{output}/{record['folder']}"), record["folder"]
+    return records
+
+
+def _join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.sequences(pieces)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences. Repeat a command to resume it.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    try:
+        records = build(spark or build_session(), options.tables, options.output)
+    except FileExistsError as refusal:
+        parser.exit(1, f"{refusal}\n")
+    for name, record in records.items():
+        print(f"{name:<18}{record['rows']:>16,} rows  {options.output}/{record['folder']}")
+
+
+if __name__ == "__main__":
+    main()
