@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_packing import pieces_by_hand, sound_sequences
@@ -51,3 +54,31 @@ def test_a_run_reads_the_table_and_returns_sound_sequences(spark, tmp_path):
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_build_that_stopped_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped for the test")).cast("string"))
+
+    def only_working(names: list[str]) -> None:
+        stages = [(name, stage if name in names else failing) for name, stage in real]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    real, tables, output = corpus_pipeline.STAGES, str(tmp_path), str(tmp_path / "corpus")
+    documents(spark, planted_rows()).write.parquet(f"{tables}/documents.parquet")
+    only_working(["quality_rules", "near_duplicates"])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.build(spark, tables, output)
+    only_working(["repeated_passages", "source_mix", "packing"])
+    records = corpus_pipeline.build(spark, tables, output)
+    assert [record["rows"] for record in records.values()][:3] == [205, 202, 201]
+    *_, mixed, _, sequences = (spark.read.parquet(f"{output}/{one['folder']}").collect() for one in records.values())
+    assert sorted(key for row in sequences for key in row.doc_ids) == sorted(row.doc_id for row in mixed)
+
+    only_working([])
+    corpus_pipeline.main([tables, output], spark)
+    assert records["sequences"]["folder"] in capsys.readouterr().out
+    documents(spark, [(999, "a later delivery")]).write.mode("append").parquet(f"{tables}/documents.parquet")
+    with pytest.raises(SystemExit, match="1"):
+        corpus_pipeline.main([tables, output], spark)
+    assert "other input" in capsys.readouterr().err
