@@ -68,6 +68,27 @@ def test_components_and_links_equal_brute_force_in_any_tiling(spark, as_if_large
     assert bag(found.select(*RESULT)) == bag(by_brute_force(rows, width, Fraction(threshold)))
 
 
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_bits"),
+    [(5, Fraction(4, 5), 100), (2, Fraction(9, 10), 30), (1, Fraction(3, 10), 200)],
+)
+def test_components_are_the_same_when_links_are_not_counted(spark, as_if_large, width, threshold, block_bits):
+    rows = families(width) + odd_rows()
+    found = jaccard.similar_groups(documents(spark, rows), width, threshold, block_bits, count_links=False)
+    assert "n_links" not in found.columns
+    assert bag(found.select(*RESULT[:3])) == bag(row[:3] for row in by_brute_force(rows, width, threshold))
+
+
+def test_a_text_whose_only_link_is_far_away_in_a_large_family_still_joins_it(spark):
+    chance, base = random.Random(2), [f"w{number}" for number in range(100)]
+    family = [chance.sample(base, 95) for _ in range(200)]
+    fringe = [chance.sample(words, 76) for words in family[:20]]
+    strangers = [chance.sample(base, 70) for _ in range(5)]
+    rows = list(enumerate(" ".join(words) for words in family + fringe + strangers))
+    found = jaccard.similar_groups(documents(spark, rows), words=1, block_bits=2_000, count_links=False)
+    assert bag(found.select("component_id")) == {(0,): 220} | {(key,): 1 for key in range(220, 225)}
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]

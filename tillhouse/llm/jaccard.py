@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import in_id_order, keyed_rows, per_document, row_key
 from tillhouse.llm.shingles import with_shingles
-from tillhouse.llm.tree_join import BLOCK_BITS, reaches, spanning_forests
+from tillhouse.llm.tree_join import BLOCK_BITS, connecting_forests, reaches, spanning_forests
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import Workspace, materialize
@@ -31,14 +31,18 @@ SCREEN_MARGIN = 1.75
 
 
 def similar_groups(
-    docs: DataFrame, words: int = WORDS, threshold: Fraction | float = THRESHOLD, block_bits: int = BLOCK_BITS
+    docs: DataFrame,
+    words: int = WORDS,
+    threshold: Fraction | float = THRESHOLD,
+    block_bits: int = BLOCK_BITS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id`, `n_links`, `is_first` and its row `key`.
 
     Two documents are linked if their similarity is at least `threshold`. The component is named after the smallest
     id that links lead to, and `is_first` marks that document. A text without words, or null, is linked with nothing.
     Every row is a document, so repeated rows are linked with each other; a null id comes after all others. Other
-    columns are ignored.
+    columns are ignored. Without `count_links` there is no `n_links`, and large families of near copies cost far less.
     """
     threshold = Fraction(threshold).limit_denominator(1_000_000)
     if words < 1 or not 0 < threshold <= 1:
@@ -53,17 +57,19 @@ def similar_groups(
         whole = work.store(with_shingles(their_texts, words))
         profiles = work.store(_profiles(whole, threshold, work))
         twins = work.store(_twins(profiles))
-        forests = work.store(spanning_forests(twins, threshold, block_bits, work))
+        join = spanning_forests if count_links else connecting_forests
+        forests = work.store(join(twins, threshold, block_bits, work))
         labelled = work.store(_labelled(sets, profiles, work.store(_linked_twins(twins, forests, threshold))))
         firsts = work.store(labelled.groupBy("label").agg(F.min("first").alias("first")))
         named = work.store(spread_join(labelled.drop("first"), firsts, "label"))
         first = F.coalesce("first.key", "key")
+        links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
         return materialize(
             spread_join(rows.select("key", "size", "digest"), named, "digest", "left").select(
                 "key.doc_id",
                 F.col("size").alias("n_shingles"),
                 first["doc_id"].alias("component_id"),
-                F.zeroifnull("n_links").alias("n_links"),
+                *links,
                 (first == F.col("key")).alias("is_first"),
                 "key",
             )
@@ -72,7 +78,7 @@ def similar_groups(
 
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, threshold: Fraction | float = THRESHOLD) -> DataFrame:
     """The first document of each component, with all its columns. Of rows equal in id and text, one stays."""
-    firsts = similar_groups(docs, words, threshold).where("is_first").select("key")
+    firsts = similar_groups(docs, words, threshold, count_links=False).where("is_first").select("key")
     return keyed_rows(docs).dropDuplicates(["key"]).join(per_document(firsts), "key", "left_semi").select("row.*")
 
 

@@ -4,6 +4,8 @@ A set is a list of weighted *runs* of n-grams in a global order. Similar sets sh
 set goes to the *anchor* of each run in its prefix, and a pair belongs to the anchor of its first common run. The sets
 of a crowded anchor are dealt into blocks, and every two blocks form a *tile*, the work of one tree. A block is packed
 into one bit per set and run before it is copied to its tiles.
+
+Counting links takes every tile. Finding components does not: sets that are known to be connected need not meet.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,16 +21,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import Batches
 from tillhouse.llm.prefix_tree import Member, PrefixTree
+from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.scratch import Workspace
 
 # The sets of a block times their n-grams, which bounds the bits in a tree.
 BLOCK_BITS = 1 << 27
+# In a ring of so many blocks or fewer, every two are neighbours.
+COMPLETE_RING = 3
 RUN = np.dtype([("holders", "<i8"), ("anchor", "<i8"), ("which", "<i8"), ("weight", "<i8")])
 PACKED_SET = pa.struct({"node": pa.int64(), "documents": pa.int64(), "size": pa.int64(), "holds": pa.binary()})
 PACKED_BLOCK = pa.schema(
-    {"anchor": pa.int64(), "blocks": pa.int64(), "block": pa.int64(), "runs": pa.binary(), "sets": pa.list_(PACKED_SET)}
+    {"anchor": pa.int64(), "meets": pa.int64(), "block": pa.int64(), "runs": pa.binary(), "sets": pa.list_(PACKED_SET)}
 )
 
 
@@ -41,8 +46,40 @@ def spanning_forests(sets: DataFrame, threshold: Fraction, block_bits: int, work
 
     Per tile and linked `node`, it returns the `root` of its component there and the documents that it is `linked` to.
     """
-    blocks = _packed(_dealt(sets, threshold, block_bits, work))
-    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return _joined(_dealt(_routed(sets, threshold), F.lit(False), block_bits, work)[0], _all_blocks(), threshold)
+
+
+def connecting_forests(sets: DataFrame, threshold: Fraction, block_bits: int, work: Workspace) -> DataFrame:
+    """Gives exactly the components of `spanning_forests` from fewer tiles, so `linked` is not a count of all links.
+
+    First each block meets only its neighbours in a ring, which connects nearly all of a family of near copies. Then,
+    at each crowded anchor, the sets outside its largest component meet all others. The work so grows with the size
+    of a family times that of its fringe, instead of with its square.
+    """
+    routed = _routed(sets, threshold)
+    dealt, crowds = _dealt(routed, F.lit(False), block_bits, work)
+    neighbours = F.array_distinct(F.array(*(F.pmod(F.col("block") + step, "meets") for step in (-1, 0, 1))))
+    ring = _joined(dealt, neighbours, threshold)
+    unfinished = crowds.where(F.col("loose_blocks") > COMPLETE_RING).select("anchor")
+    if unfinished.isEmpty():
+        return ring
+    ring = work.store(ring)
+    roots = connected_components(ring.select("node", "root")).withColumnRenamed("member", "node")
+    rooted = _routed(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), threshold)
+    crowded = work.store(spread_join(rooted, unfinished, "anchor", skewed_like=routed))
+    largest = crowded.groupBy("anchor", "root").count().groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"])
+    marked = spread_join(crowded, work.store(largest.toDF("anchor", "largest")), "anchor")
+    dealt, _ = _dealt(marked, F.col("root") == F.col("largest"), block_bits, work)
+    return ring.union(_joined(dealt, _all_blocks(), threshold))
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)
+
+
+def _joined(dealt: DataFrame, partners: Column, threshold: Fraction) -> DataFrame:
+    """The forests of the tiles that each block forms with its `partners`, each of which must name it in turn."""
+    paired = _packed(dealt).withColumn("other", F.explode(partners))
     tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def join(batches: Batches) -> Batches:
@@ -59,8 +96,8 @@ def _together(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
 
 
-def _dealt(sets: DataFrame, threshold: Fraction, block_bits: int, work: Workspace) -> DataFrame:
-    """Each set once per `anchor` at which it meets another, with its `block` among that anchor's `blocks`."""
+def _routed(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once per `anchor` of a run in its prefix."""
 
     def step(state: Column, run: Column) -> Column:
         # A run is in the prefix if it and the runs after it would be overlap enough.
@@ -68,12 +105,27 @@ def _dealt(sets: DataFrame, threshold: Fraction, block_bits: int, work: Workspac
         return F.struct((state["left"] - run["weight"]).alias("left"), (state["runs"] + in_prefix).alias("runs"))
 
     prefix = F.aggregate("runs", F.struct(F.col("shared").alias("left"), F.lit(0).alias("runs")), step)["runs"]
-    routed = sets.withColumn("anchor", F.explode(F.array_distinct(F.slice("runs.anchor", 1, prefix))))
-    blocks = F.ceil(F.sqrt(F.count("*") * (F.sum("shared") / block_bits))).alias("blocks")
-    crowds = routed.groupBy("anchor").agg(F.count("*").alias("sets"), blocks).where("sets > 1")
-    block = F.pmod(F.hash("node"), "blocks").alias("block")
-    dealt = spread_join(routed, work.store(crowds), "anchor")
-    return dealt.select("anchor", "blocks", block, "node", "documents", "size", "runs")
+    return sets.withColumn("anchor", F.explode(F.array_distinct(F.slice("runs.anchor", 1, prefix))))
+
+
+def _dealt(routed: DataFrame, settled: Column, block_bits: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The routed sets that have another to meet, each with its `block`; and each anchor's numbers of blocks.
+
+    A block `meets` so many of its anchor's blocks, from the first on. The `settled` sets need not meet each other,
+    so their blocks come last and meet only those of the loose ones.
+    """
+
+    def blocks(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("shared")).otherwise(0))
+        return F.ceil(F.sqrt(F.count_if(chosen) * (weight / block_bits)))
+
+    counts = F.count("*").alias("sets"), blocks(~settled).alias("loose_blocks"), blocks(settled).alias("settled_blocks")
+    crowds = work.store(routed.groupBy("anchor").agg(*counts).where("sets > 1 AND loose_blocks > 0"))
+    loose, others, lot = F.col("loose_blocks"), F.col("settled_blocks"), F.hash("node")
+    block = F.when(settled, loose + F.pmod(lot, others)).otherwise(F.pmod(lot, loose)).alias("block")
+    meets = F.when(settled, loose).otherwise(loose + others).alias("meets")
+    dealt = spread_join(routed, crowds, "anchor")
+    return dealt.select("anchor", meets, block, "node", "documents", "size", "runs"), crowds
 
 
 def _packed(dealt: DataFrame) -> DataFrame:
@@ -87,7 +139,7 @@ def _packed(dealt: DataFrame) -> DataFrame:
                 yield row | {"runs": runs[start:end]}
 
     def pack(batches: Batches) -> Batches:
-        for block, rows in groupby(unpacked(batches), itemgetter("anchor", "blocks", "block")):
+        for block, rows in groupby(unpacked(batches), itemgetter("anchor", "meets", "block")):
             places, sets = {}, []
             for row in rows:
                 own = [places.setdefault(run, len(places)) for run in row["runs"].tolist()]
