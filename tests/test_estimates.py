@@ -14,7 +14,7 @@ from tests.support import bag, expected_rows, frame, settings
 from tillhouse.domain import MID_YEAR
 from tillhouse.operators.clustering import refine_clusters
 from tillhouse.reports import queries
-from tillhouse.reports.reorder_model import fit_reorder_model
+from tillhouse.reports.reorder_model import binary_quality, fit_reorder_model
 from tillhouse.sources.grocery import GroceryTables
 
 
@@ -116,10 +116,21 @@ def test_the_reorder_model_beats_rules_of_thumb_on_held_out_users(spark, sample_
     assert auc >= roc_auc(held_out.label, held_out.rate) - 0.01
     assert loss < log_loss(held_out.label, base_rate)
     reported = {row.predictor: row[1:] for row in model.holdout_quality().collect()}
-    assert reported["model"] == pytest.approx((len(held_out), auc, loss), abs=1e-4)
+    assert reported["model"] == pytest.approx((len(held_out), auc, loss), abs=1e-9)
     assert reported["base_rate"] == pytest.approx((len(held_out), 0.5, log_loss(held_out.label, base_rate)))
 
 
+def test_the_roc_area_is_exact_for_scores_that_tie_or_hardly_differ(spark):
+    chance = np.random.default_rng(0)
+    labels = pd.Series(chance.integers(0, 2, 600))
+    ranks = labels * 3 + chance.integers(0, 8, 600)
+    predictors = {"whole range": ranks / 10, "close": 0.3 + ranks * 1e-9, "closest": 0.5 + ranks * 2.0**-53}
+    rows = [(name, *row) for name, scores in predictors.items() for row in zip(labels, scores, strict=True)]
+    found = binary_quality(frame(spark, "predictor string, label int, score double", rows)).collect()
+    expected = pytest.approx((600, roc_auc(labels, ranks)), abs=1e-12)
+    assert {row.predictor: (row.rows, row.roc_auc) for row in found} == dict.fromkeys(predictors, expected)
+
+
 def test_the_next_baskets_of_held_out_users_do_not_reach_the_model(spark, sample_folder):
     source = GroceryTables(spark, sample_folder)
     orders, lines = source.read("orders"), source.all_basket_lines()

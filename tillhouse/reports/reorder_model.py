@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 HOLDOUT_EVERY = 5
 REGULARISATION = 1e-3
 MAX_ITERATIONS = 100
-# Scores that agree to this many decimals count as tied in the ROC curve, which bounds the number of its points.
-# The area is off by at most half the share of pairs of a positive and a negative whose scores tie in this way.
-ROC_DECIMALS = 5
+# Scores are ranked as integers of so many bits, a digit at a time, which bounds every window at 65,536 rows.
+SCORE_BITS = 62
+DIGIT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -72,23 +72,31 @@ def fit_reorder_model(orders: DataFrame, lines: DataFrame) -> ReorderModel:
 
 
 def binary_quality(scored: DataFrame) -> DataFrame:
-    """For rows of `predictor`, `label` and `score`: the rows, ROC AUC and log loss of each predictor."""
+    """For rows of `predictor`, `label` and a `score` from 0 to 1: the rows, ROC AUC and log loss of each predictor.
+
+    A positive beats a negative at the first digit in which their scores differ, so wins are counted among the
+    scores that share all earlier digits, and no task sorts a predictor's scores. A tie counts half.
+    """
     positive = F.col("label") == 1
     likelihood = F.greatest(F.when(positive, F.col("score")).otherwise(1 - F.col("score")), F.lit(1e-15))
-    levels = scored.groupBy("predictor", F.round("score", ROC_DECIMALS).alias("level")).agg(
+    digits = scored.withColumn("dropped_bits", F.explode(F.lit(list(range(0, SCORE_BITS + 1, DIGIT_BITS)))))
+    level = F.floor(F.col("score") * F.pow(F.lit(2.0), SCORE_BITS - F.col("dropped_bits")))
+    levels = digits.groupBy("predictor", "dropped_bits", level.alias("level")).agg(
         F.count_if(positive).alias("positives"),
         F.count_if(~positive).alias("negatives"),
         F.sum(-F.log(likelihood)).alias("loss"),
     )
-    outranked = F.sum("negatives").over(Window.partitionBy("predictor").orderBy("level")) - F.col("negatives") / 2
-    rows = F.sum("positives") + F.sum("negatives")
+    is_last = F.col("dropped_bits") == 0
+    siblings = Window.partitionBy("predictor", "dropped_bits", F.shiftright("level", DIGIT_BITS)).orderBy("level")
+    outranked = F.sum("negatives").over(siblings) - F.col("negatives") * F.when(is_last, 0.5).otherwise(1.0)
+    positives, negatives, loss = (F.sum(F.when(is_last, F.col(name))) for name in ("positives", "negatives", "loss"))
     return (
         levels.withColumn("wins", F.col("positives") * outranked)
         .groupBy("predictor")
         .agg(
-            rows.alias("rows"),
-            ratio(ratio(F.sum("wins"), F.sum("positives")), F.sum("negatives")).alias("roc_auc"),
-            ratio(F.sum("loss"), rows).alias("log_loss"),
+            (positives + negatives).alias("rows"),
+            ratio(ratio(F.sum("wins"), positives), negatives).alias("roc_auc"),
+            ratio(loss, positives + negatives).alias("log_loss"),
         )
     )
 
