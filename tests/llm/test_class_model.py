@@ -51,6 +51,26 @@ def test_exchange_finds_the_parts_of_speech(model):
     assert len(set.union(*classes)) == 4
 
 
+def test_every_word_that_is_not_rare_is_classed_by_its_own_neighbours(spark):
+    # Made-up words: both kinds end alike, there are more than are listed, and some are too long to be listed.
+    kinds = {kind: [f"{kind}{n}{'x' * (40 if n % 100 == 0 else 3)}" for n in range(2_500)] for kind in ("noun", "verb")}
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(*kinds.values(), strict=True)] * 10
+    trained = class_model.train(documents(spark, enumerate(texts)), classes=8, listed_words=1_000)
+    units = {row.word: row.unit for row in trained.units.collect()}
+    assert sorted(units.values()) == list(range(class_model.FIRST_WORD_UNIT, class_model.FIRST_WORD_UNIT + 5_002))
+    nouns, verbs = ({trained.probabilities.classes[units[word]] for word in words} for words in kinds.values())
+    assert nouns.isdisjoint(verbs)
+
+
+def test_neither_listing_nor_blocks_change_the_classes(spark, model, training_rows, as_if_large, monkeypatch):
+    monkeypatch.setattr(exchange, "BLOCK_TOKENS", 200)
+    unlisted = class_model.train(documents(spark, training_rows), classes=6, listed_words=5)
+    assert unlisted.probabilities.classes.tolist() == model.probabilities.classes.tolist()
+    docs = documents(spark, [*training_rows, (2_000, "noun1 never seen verb2")])
+    found, expected = (sorted(row.score for row in one.score(docs).collect()) for one in (unlisted, model))
+    assert found == pytest.approx(expected)
+
+
 def test_unseen_text_in_order_is_far_likelier_than_shuffled(spark, model):
     words = sentences(chance := random.Random(1), 50).split()
     texts = [(1, " ".join(words)), (2, " ".join(chance.sample(words, len(words))))]

@@ -1,8 +1,8 @@
 """Scoring texts with a class bigram model: P(word | previous) = P(class | previous class) * P(word | class).
 
 Tokens are the words of a text, with A-Z in lower case, and one end, which is also what the first word follows.
-Classes are learned for *units*. A frequent word is a unit of its own. A rare word has too few neighbours to place it,
-so rare and unseen words that end alike form a unit together, in which each keeps its own count.
+Classes are learned for *units*. Every word that is not rare is a unit of its own. A rare word has too few neighbours to
+place it, so rare and unseen words that end alike form a unit together, in which each keeps its own count.
 
 All counts cover the whole corpus, and the vocabulary is a table that grows with it. Only a bounded list of the most
 frequent words is broadcast; all others are looked up by a join, in which none of them can be frequent.
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm import exchange
 from tillhouse.llm.batches import Batches, map_texts, split_words
 from tillhouse.operators.joins import spread_join
-from tillhouse.storage.scratch import materialize, materialize_measured
+from tillhouse.operators.ranks import with_equal_groups
+from tillhouse.storage.scratch import Workspace, materialize, materialize_measured
 
 END = 0
+# Stands for the unit of a word that is yet to be looked up by the join.
+UNLISTED = -1
 ENDING_LETTERS = 3
 ENDINGS = 512
 FIRST_WORD_UNIT = 1 + ENDINGS
@@ -32,28 +35,30 @@ LISTED_WORDS = 1 << 18
 LISTED_WORD_BYTES = 32
 # What each rare word gives up of its count for the unseen words of its unit.
 DISCOUNT = 0.75
+UNLISTED_TOKENS = "array<struct<word string, previous int, previous_word string, next int, next_count long>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The listed words by falling count. The first `clustered` of them are units of their own."""
+    """The listed words, with their counts and units."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
+    units: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is listed, else 0."""
+        """Each word's unit and count if it is listed, else the unit of its ending and 0."""
         coded = words.dictionary_encode()
         ranks = pc.index_in(coded.dictionary, self.words).fill_null(len(self.words)).to_numpy()
-        units = np.where(ranks < self.clustered, FIRST_WORD_UNIT + ranks, _ending_units(coded.dictionary))
+        units, unlisted = np.append(self.units, np.int32(UNLISTED))[ranks], ranks == len(self.words)
+        units[unlisted] = _ending_units(coded.dictionary.filter(unlisted))
         codes = coded.indices.to_numpy()
         return units[codes], np.append(self.counts, 0)[ranks][codes]
 
 
 @dataclass(frozen=True)
 class Probabilities:
-    """Per unit its class, its class's total weight and the weight of an unseen word; and log10 P(class | class)."""
+    """Each unit's class, each class's weight, an unseen word's weight per ending, and log10 P(class | class)."""
 
     classes: np.ndarray
     class_weights: np.ndarray
@@ -63,15 +68,20 @@ class Probabilities:
     def log10(self, previous: np.ndarray, units: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For tokens of the given units and training counts; a count of 0 is an unseen word or the end."""
         seen = np.where(units >= FIRST_WORD_UNIT, counts, counts - DISCOUNT)
-        emitted = np.where(counts > 0, seen, self.unseen_weights[units]) / self.class_weights[units]
-        return self.transitions[self.classes[previous], self.classes[units]] + np.log10(emitted)
+        unseen, classes = self.unseen_weights.take(units, mode="clip"), self.classes[units]
+        emitted = np.where(counts > 0, seen, unseen) / self.class_weights[classes]
+        return self.transitions[self.classes[previous], classes] + np.log10(emitted)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` holds every training word with its count. `tokens` and `types` include the ends of the `texts`."""
+    """`vocabulary` holds every training word with its count, and `units` the same with its unit.
+
+    `tokens` and `types` include the ends of the `texts`.
+    """
 
     vocabulary: DataFrame
+    units: DataFrame
     texts: int
     tokens: int
     types: int
@@ -86,12 +96,11 @@ class ClassModel:
         columns are ignored.
         """
         rows = materialize(self._score_listed(docs).withColumn("row", F.monotonically_increasing_id()))
-        unlisted = spread_join(rows.select("row", F.explode("unlisted").alias("word")), self.vocabulary, "word")
-        unseen_weight = F.lit(self.probabilities.unseen_weights[:FIRST_WORD_UNIT])[_ending_unit()]
+        unlisted = self._score_unlisted(_looked_up(rows.select("row", F.inline("unlisted")), self.units))
         corrections = unlisted.groupBy("row").agg(
-            F.count("*").alias("more_known"),
+            F.count_if(F.col("count") > 0).alias("more_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("more_base"),
-            F.sum(F.log10((F.col("count") - DISCOUNT) / unseen_weight)).alias("more_score"),
+            F.sum("score").alias("more_score"),
         )
         base = F.col("base") + F.zeroifnull("more_base") - F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
         score = F.col("score") + F.zeroifnull("more_score")
@@ -105,62 +114,79 @@ class ClassModel:
         )
 
     def _score_listed(self, docs: DataFrame) -> DataFrame:
-        """Scores each text as if its `unlisted` words were all unseen."""
+        """Scores each text without its `unlisted` words and the tokens that follow them."""
         shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, self.probabilities, self.texts))
 
         def score(batches: Batches) -> Batches:
             lexicon, probabilities, ends = shared.value
             for batch in batches:
-                words, bounds = _words(batch)
-                word_units, word_counts = lexicon.look_up(words)
-                scores = probabilities.log10(*_unit_pairs(word_units, bounds), np.insert(word_counts, bounds[1:], 0))
-                counts, firsts = np.insert(word_counts, bounds[1:], ends), bounds[:-1] + np.arange(len(batch))
-                unlisted = np.flatnonzero(word_counts == 0)
-                unlisted_bounds = pa.array(np.searchsorted(unlisted, bounds), pa.int32())
+                units, counts, firsts, unlisted = _tokens(batch, lexicon)
+                previous = np.roll(units, 1)
+                listed = (previous != UNLISTED) & (units != UNLISTED)
+                scores = np.where(listed, probabilities.log10(previous, units, counts), 0)
+                counts[units == END] = ends
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
-                        "n_tokens": np.diff(bounds) + 1,
+                        "n_tokens": np.diff(firsts, append=len(units)),
                         "known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
                         "base": np.add.reduceat(np.log10(counts + 1), firsts),
                         "score": np.add.reduceat(scores, firsts),
-                        "unlisted": pa.ListArray.from_arrays(unlisted_bounds, words.take(unlisted)),
+                        "unlisted": unlisted,
                     }
                 )
 
-        schema = "doc_id long, n_tokens long, known long, base double, score double, unlisted array<string>"
+        schema = f"doc_id long, n_tokens long, known long, base double, score double, unlisted {UNLISTED_TOKENS}"
         return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), score, schema)
 
+    def _score_unlisted(self, tokens: DataFrame) -> DataFrame:
+        """Scores each looked-up token together with the next, unless that is unlisted too."""
+        shared = tokens.sparkSession.sparkContext.broadcast(self.probabilities)
+        columns = ["previous", "unit", "count", "next", "next_count"]
+
+        def score(batches: Batches) -> Batches:
+            for batch in batches:
+                previous, units, counts, nexts, next_counts = (batch[name].to_numpy() for name in columns)
+                scores = shared.value.log10(previous, units, counts)
+                scores += np.where(nexts != UNLISTED, shared.value.log10(units, nexts, next_counts), 0)
+                yield pa.record_batch({"row": batch["row"], "count": counts, "score": scores})
+
+        return tokens.select("row", *columns).mapInArrow(score, "row long, count long, score double")
+
 
 def train(
-    docs: DataFrame,
-    classes: int = 64,
-    clustered_words: int = 4096,
-    min_count: int = 10,
-    sweeps: int = 4,
-    listed_words: int = LISTED_WORDS,
+    docs: DataFrame, classes: int = 64, min_count: int = 10, sweeps: int = 4, listed_words: int = LISTED_WORDS
 ) -> ClassModel:
     """Learns from every `text` of `docs`. A null text counts as empty, and a repeated one as often as it occurs.
 
-    Up to `clustered_words` words, of at least `min_count` occurrences, are units of their own. Beyond those,
-    `listed_words` changes only where a count is looked up. Without any text, all endings are equally likely.
+    Every word of at least `min_count` occurrences is a unit of its own; `listed_words` changes only where a word is
+    looked up. Without any text, all endings are equally likely.
     """
-    texts = docs.select("text")
-    vocabulary, found = materialize_measured(_word_counts(texts), words=F.sum("count"))
-    ends, words = texts.count(), found["words"] or 0
-    lexicon = _lexicon(vocabulary, words, listed_words, clustered_words, min_count)
-    counts, rare_types = _unit_counts(vocabulary, lexicon, ends)
-    assigned, pairs = exchange.cluster(_unit_bigrams(texts, lexicon), counts, classes, sweeps)
-    probabilities = _smoothed(assigned, pairs, counts, rare_types)
-    return ClassModel(vocabulary, ends, words + ends, found["rows"] + bool(ends), lexicon, probabilities)
+    texts, clustered = docs.select("text"), F.col("count") >= min_count
+    vocabulary, found = materialize_measured(_word_counts(texts), words=F.sum("count"), clustered=F.count_if(clustered))
+    ends, words, unit_count = texts.count(), found["words"] or 0, FIRST_WORD_UNIT + found["clustered"]
+    own = materialize(_numbered(vocabulary.where(clustered), found["clustered"]))
+    rare = vocabulary.where(~clustered).withColumn("unit", _ending_unit())
+    units = own.unionByName(rare)
+    lexicon = _lexicon(units, words, listed_words)
+    endings = rare.groupBy("unit").agg(F.sum("count").alias("count"), F.count("*").alias("types")).collect()
+    largest = sorted(endings + own.orderBy("unit").take(classes), key=lambda row: (-row["count"], row.unit))
+    blocks = exchange.block_count(words + ends, unit_count)
+    with Workspace(docs.sparkSession, "tokens") as work:
+        counted = _neighbours(work.store(_encoded(texts, lexicon)), own, blocks)
+        assigned, pairs = exchange.cluster(counted, blocks, unit_count, [row.unit for row in largest], classes, sweeps)
+    rare_types = np.zeros(FIRST_WORD_UNIT, np.int64)
+    rare_types[[row.unit for row in endings]] = [row.types for row in endings]
+    probabilities = _smoothed(assigned, pairs, ends, rare_types)
+    return ClassModel(vocabulary, units, ends, words + ends, found["rows"] + bool(ends), lexicon, probabilities)
 
 
 def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(batch["text"]))
 
 
-def _ending_unit() -> Column:
-    return (1 + F.crc32(F.right("word", F.lit(ENDING_LETTERS))) % ENDINGS).cast("int")
+def _ending_unit(word: str = "word") -> Column:
+    return (1 + F.crc32(F.right(word, F.lit(ENDING_LETTERS))) % ENDINGS).cast("int")
 
 
 def _ending_units(words: pa.Array) -> np.ndarray:
@@ -170,10 +196,34 @@ def _ending_units(words: pa.Array) -> np.ndarray:
     return np.array(units, np.int32)[endings.indices.to_numpy()]
 
 
-def _unit_pairs(word_units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of some texts, the unit before it and its own."""
-    units = np.insert(word_units, bounds[1:], END)
-    return np.roll(units, 1), units
+def _tokens(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+    """Each token's unit and listed count; and per text the place of its first token, and its `UNLISTED_TOKENS`."""
+    words, bounds = _words(batch)
+    word_units, word_counts = lexicon.look_up(words)
+    missing = np.flatnonzero(word_counts == 0)
+    word_units[missing] = UNLISTED
+    units, counts = np.insert(word_units, bounds[1:], END), np.insert(word_counts, bounds[1:], 0)
+    places = np.flatnonzero(units == UNLISTED)
+    fields = {
+        "word": words.take(missing),
+        "previous": units[places - 1],
+        "previous_word": words.take(pa.array(missing - 1, mask=units[places - 1] != UNLISTED)),
+        "next": units[places + 1],
+        "next_count": counts[places + 1],
+    }
+    offsets = pa.array(np.searchsorted(missing, bounds), pa.int32())
+    unlisted = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+    return units, counts, bounds[:-1] + np.arange(len(batch)), unlisted
+
+
+def _looked_up(tokens: DataFrame, units: DataFrame) -> DataFrame:
+    """Unlisted tokens with their `unit`, `count` and `previous` unit. A word not in `units` goes by its ending."""
+    as_previous = units.select(F.col("word").alias("previous_word"), "unit")
+    chained = spread_join(tokens.where(F.col("previous") == UNLISTED), as_previous, "previous_word", "left")
+    chained = chained.withColumn("previous", F.coalesce("unit", _ending_unit("previous_word"))).drop("unit")
+    preceded = tokens.where(F.col("previous") != UNLISTED).unionByName(chained).drop("previous_word")
+    found = spread_join(preceded, units, "word", "left", skewed_like=tokens)
+    return found.withColumns({"unit": F.coalesce("unit", _ending_unit()), "count": F.zeroifnull("count")})
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -184,52 +234,63 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return map_texts(texts, count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(vocabulary: DataFrame, total: int, listed_words: int, clustered_words: int, min_count: int) -> Lexicon:
+def _numbered(words: DataFrame, size: int) -> DataFrame:
+    """Gives each of the `size` words a `unit`, by falling count."""
+    ranked = with_equal_groups(words.withColumn("rarity", -F.col("count")), ["rarity", "word"], size, "rank")
+    return ranked.select("word", "count", (FIRST_WORD_UNIT + F.col("rank")).alias("unit"))
+
+
+def _lexicon(units: DataFrame, total: int, listed_words: int) -> Lexicon:
     # At most 32 times the wanted number of words can be this frequent, which bounds what is sorted.
-    frequent = vocabulary.where(F.col("count") >= total / (32 * LISTED_WORDS))
+    frequent = units.where(F.col("count") >= total / (32 * LISTED_WORDS))
     short = frequent.where(F.octet_length("word") <= LISTED_WORD_BYTES)
     listed = short.orderBy(F.desc("count"), "word").limit(listed_words).toArrow()
     words, counts = listed["word"].combine_chunks().cast(pa.string()), listed["count"].to_numpy()
-    return Lexicon(words, counts, min(clustered_words, int(np.count_nonzero(counts >= min_count))))
+    return Lexicon(words, counts, listed["unit"].to_numpy())
 
 
-def _unit_counts(vocabulary: DataFrame, lexicon: Lexicon, ends: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per unit its tokens, and the number of distinct rare words in it."""
-    counts, types = np.zeros((2, FIRST_WORD_UNIT + lexicon.clustered), np.int64)
-    for unit, tokens, words in vocabulary.groupBy(_ending_unit()).agg(F.sum("count"), F.count("*")).collect():
-        counts[unit], types[unit] = tokens, words
-    own_counts, own_endings = lexicon.counts[: lexicon.clustered], _ending_units(lexicon.words[: lexicon.clustered])
-    np.subtract.at(counts, own_endings, own_counts)
-    np.subtract.at(types, own_endings, 1)
-    counts[END], counts[FIRST_WORD_UNIT:] = ends, own_counts
-    return counts, types
+def _encoded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per text the packed `units` of its tokens, and its `unlisted` tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            units, _, firsts, unlisted = _tokens(batch, shared.value)
+            packed = [part.tobytes() for part in np.split(units, firsts[1:])]
+            yield pa.record_batch({"units": packed, "unlisted": unlisted})
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    return map_texts(texts, encode, f"units binary, unlisted {UNLISTED_TOKENS}")
 
-    def count(batches: Batches) -> Batches:
+
+def _neighbours(encoded: DataFrame, own: DataFrame, blocks: int) -> DataFrame:
+    """Counts every bigram once: those of two listed tokens where they are read, and the others after the join."""
+
+    def count_listed(batches: Batches) -> Batches:
+        for batch in batches:
+            units = np.frombuffer(b"".join(batch["units"].to_pylist()), np.int32)
+            previous = np.roll(units, 1)
+            listed = (previous != UNLISTED) & (units != UNLISTED)
+            yield exchange.neighbours(previous[listed], units[listed], blocks)
+
+    def count_unlisted(batches: Batches) -> Batches:
         for batch in batches:
-            words, bounds = _words(batch)
-            left, right = _unit_pairs(shared.value.look_up(words)[0], bounds)
-            pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
-            yield pa.record_batch(
-                {"left": (pairs >> 32).astype(np.int32), "right": pairs.astype(np.int32), "count": counts}
-            )
+            previous, units, nexts = (column.to_numpy() for column in batch.columns)
+            listed = nexts != UNLISTED
+            yield exchange.neighbours(np.append(previous, units[listed]), np.append(units, nexts[listed]), blocks)
 
-    counted = map_texts(texts, count, "left int, right int, count long")
-    return counted.groupBy("left", "right").agg(F.sum("count").alias("count"))
+    unlisted = _looked_up(encoded.select(F.inline("unlisted")), own).select("previous", "unit", "next")
+    counted = encoded.select("units").mapInArrow(count_listed, exchange.NEIGHBOURS)
+    return counted.unionByName(unlisted.mapInArrow(count_unlisted, exchange.NEIGHBOURS))
 
 
-def _smoothed(assigned: np.ndarray, pairs: np.ndarray, counts: np.ndarray, rare_types: np.ndarray) -> Probabilities:
+def _smoothed(assigned: np.ndarray, pairs: np.ndarray, ends: int, rare_types: np.ndarray) -> Probabilities:
     """Emissions by absolute discounting, and transitions by Witten-Bell interpolation with the classes' shares."""
     # The end and each ending get one more token than they had, so that no text is impossible.
-    weights = counts + (np.arange(len(counts)) < FIRST_WORD_UNIT)
+    class_weights = pairs.sum(axis=1) + np.bincount(assigned[:FIRST_WORD_UNIT], minlength=len(pairs))
     unseen_weights = DISCOUNT * rare_types + 1
-    unseen_weights[END] = weights[END]
-    class_weights = np.bincount(assigned, weights, len(pairs))
+    unseen_weights[END] += ends
     followers = np.maximum(np.count_nonzero(pairs, axis=1, keepdims=True), 1)
     shares = class_weights / class_weights.sum()
     transitions = (pairs + followers * shares) / (pairs.sum(axis=1, keepdims=True) + followers)
     logs = np.log10(transitions, out=np.full_like(transitions, -np.inf), where=transitions > 0)
-    return Probabilities(assigned, class_weights[assigned], unseen_weights, logs)
+    return Probabilities(assigned, class_weights, unseen_weights, logs)

@@ -4,46 +4,89 @@ A unit, usually a word, is taken out of its class and put into the one that make
 Uszkoreit and Brants (2008), tasks weigh their units side by side against the counts of the last turn, and only
 part of the vocabulary may move in a turn so that moves do not undo each other. Unit 0 is the end of a text; it is
 alone in class 0.
+
+The bigram counts are a table of *blocks*, whose number grows with the corpus. A block holds the neighbours of the units
+that leave the same remainder. Only the classes are broadcast, at a byte per unit for up to 256 of them.
 """
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import each_list, list_array
+from tillhouse.llm.batches import Batches, list_array
 from tillhouse.storage.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
-# There is one row of neighbours per unit whatever the size of the corpus, so few tasks suffice.
-MAX_TASKS = 64
 TURNS = 2
-
-
-def cluster(bigrams: DataFrame, counts: np.ndarray, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class and the matrix of class bigram counts, from rows of `left`, `right` and `count`.
-
-    `counts` holds how often each unit occurs. The most frequent units start in classes of their own and the rest in
-    the last. A sweep offers each unit one move. The most likely assignment of any turn is returned.
+BLOCK_TOKENS = 1 << 20
+BLOCK_UNITS = 1 << 15
+# So many units are weighed at once, which keeps their working arrays in the processor's cache.
+UNITS_AT_ONCE = 32
+SIDES = ("before", "after")
+# Each side is a packed array of `NEIGHBOUR`: a unit and the one next to it as a `pair` in 64 bits, and its count.
+NEIGHBOURS = "block int, before binary, after binary"
+NEIGHBOUR = np.dtype([("pair", "<i8"), ("count", "<i8")])
+
+
+def block_count(tokens: int, units: int) -> int:
+    """A multiple of `TURNS`, so that the units of a block move in the same turn."""
+    return TURNS * math.ceil(max(tokens / BLOCK_TOKENS, units / BLOCK_UNITS) / TURNS)
+
+
+def neighbours(left: np.ndarray, right: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Counts some bigrams of units into rows of `NEIGHBOURS`."""
+    packed = {}
+    for side, units, others in zip(SIDES, (right, left), (left, right), strict=True):
+        pairs, counts = np.unique(units.astype(np.int64) << 32 | others, return_counts=True)
+        of_pair = ((pairs >> 32) % blocks).astype(np.min_scalar_type(blocks))
+        order = np.argsort(of_pair, kind="stable")
+        of_pair, counted = of_pair[order], np.column_stack([pairs[order], counts[order]])
+        for start, end in pairwise([*_run_starts(of_pair), len(order)]):
+            block = int(of_pair[start])
+            packed.setdefault(block, dict.fromkeys(SIDES, b""))[side] = counted[start:end].tobytes()
+    sides = {side: pa.array([row[side] for row in packed.values()], pa.binary()) for side in SIDES}
+    return pa.record_batch({"block": pa.array(list(packed), pa.int32())} | sides)
+
+
+def cluster(
+    counted: DataFrame, blocks: int, units: int, leaders: Sequence[int], classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit's class and the matrix of class bigram counts, from any number of rows of `NEIGHBOURS` per block.
+
+    The `leaders`, units by falling count, start in classes of their own and the rest in the last. A sweep offers each
+    unit one move. The most likely assignment of any turn is returned.
     """
     if classes < 2:
         raise ValueError("At least two classes are needed: one for the end of a text and one for words.")
-    assigned = np.zeros(len(counts), np.int64)
-    assigned[1 + np.argsort(-counts[1:], kind="stable")] = np.minimum(np.arange(1, len(counts)), classes - 1)
-    with Workspace(bigrams.sparkSession, "exchange") as work:
-        units = work.store(_neighbours(bigrams)).coalesce(MAX_TASKS)
-        states = [(assigned, _class_bigrams(units, assigned, classes))]
+    assigned = np.full(units, classes - 1, np.min_scalar_type(classes - 1))
+    assigned[[0, *leaders]] = np.minimum(np.arange(len(leaders) + 1), classes - 1)
+    context = counted.sparkSession.sparkContext
+    with Workspace(counted.sparkSession, "exchange") as work:
+        table = work.store(_merged(counted, blocks)).coalesce(context.defaultParallelism)
+        shared = context.broadcast(assigned)
+        pairs = _class_bigrams(table, shared, classes)
+        best, calm_turns = (assigned, pairs), 0
         for turn in range(sweeps * TURNS):
-            assigned = _exchanged(units.where(F.col("unit") % TURNS == turn % TURNS), *states[-1])
-            states.append((assigned, _class_bigrams(units, assigned, classes)))
-            log.info("Exchange turn %d moved %d units", turn + 1, np.count_nonzero(assigned != states[-2][0]))
-            if len(states) > TURNS and np.array_equal(assigned, states[-1 - TURNS][0]):
+            moved = _exchanged(table.where(F.col("block") % TURNS == turn % TURNS), blocks, shared, pairs)
+            moves = np.count_nonzero(moved != assigned)
+            log.info("Exchange turn %d moved %d units", turn + 1, moves)
+            calm_turns = 0 if moves else calm_turns + 1
+            if calm_turns == TURNS:
                 break
-    return max(states, key=lambda state: log_likelihood(state[1]))
+            shared.destroy()
+            assigned, shared = moved, context.broadcast(moved)
+            pairs = _class_bigrams(table, shared, classes)
+            best = max(best, (assigned, pairs), key=lambda state: log_likelihood(state[1]))
+        shared.destroy()
+    return best
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -51,68 +94,110 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _xlogx(pairs).sum() - 2 * _xlogx(pairs.sum(axis=1)).sum()
 
 
-def best_class(pairs: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, doubled: float) -> int:
-    """Where a unit does most for the likelihood; `own` unless another class is clearly better.
+def best_class(
+    pairs: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Where one unit, or each of several, does most for the likelihood; `own` unless another class is clearly better.
 
     `before` and `after` count its neighbours by class, apart from the `doubled` times that it follows itself.
     """
-    count = after.sum() + doubled
-    sizes, others = pairs.sum(axis=1).astype(float), pairs.astype(float)
-    sizes[own] -= count
-    others[own, :] -= after
-    others[:, own] -= before
-    others[own, own] -= doubled
-    base, within = _xlogx(others), np.diag(others)
-    across = (_xlogx(others + after) - base) + (_xlogx(others + before[:, None]) - base).T
-    np.fill_diagonal(across, _xlogx(within + before + after + doubled) - _xlogx(within))
-    gains = across.sum(axis=1) - 2 * (_xlogx(sizes + count) - _xlogx(sizes))
-    best = 1 + int(np.argmax(gains[1:]))
-    return best if gains[best] - gains[own] > 1e-6 * count else own
+    (own, doubled), (before, after) = np.atleast_1d(own, doubled), np.atleast_2d(before, after)
+    count, is_own = after.sum(axis=1) + doubled, own[:, None] == np.arange(len(pairs))
+    inside = before + after + doubled[:, None]
+    sizes, within = pairs.sum(axis=1) - is_own * count[:, None], np.diag(pairs) - is_own * inside
+    gains = _gains_across(pairs.T, own, after, before) + _gains_across(pairs, own, before, after)
+    gains += _xlogx(within + inside) - _xlogx(within) - 2 * (_xlogx(sizes + count[:, None]) - _xlogx(sizes))
+    best = 1 + np.argmax(gains[:, 1:], axis=1)
+    return np.where(gains[np.arange(len(own)), best] - gains[is_own] > 1e-6 * count, best, own)
+
+
+def _gains_across(pairs: np.ndarray, own: np.ndarray, side: np.ndarray, opposite: np.ndarray) -> np.ndarray:
+    """Per unit and class, what its neighbours of other classes on one `side` add. `pairs` has a row per such class."""
+    units, classes = np.nonzero(side)
+    each, counts, others = np.arange(len(units)), side[units, classes], pairs[classes]
+    alike = classes == own[units]
+    others[each, own[units]] -= counts
+    others[alike] -= opposite[units[alike]]
+    added = _xlogx(others + counts[:, None]) - _xlogx(others)
+    added[each, classes] = 0
+    gains, starts = np.zeros(side.shape), _run_starts(units)
+    gains[units[starts]] = np.add.reduceat(added, starts)
+    return gains
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """Per unit the `others` next to it, with `counts` that are positive after it and negative before it."""
-    as_left = F.struct(F.col("left").alias("unit"), F.col("right").alias("other"), "count")
-    as_right = F.struct(F.col("right").alias("unit"), F.col("left").alias("other"), (-F.col("count")).alias("count"))
-    sides = bigrams.select(F.inline(F.array(as_left, as_right)))
-    seen = F.collect_list(F.struct("other", "count"))
-    return sides.groupBy("unit").agg(seen["other"].alias("others"), seen["count"].alias("counts"))
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], assigned: np.ndarray, classes: int) -> Iterator[tuple]:
-    """Each unit with the last three arguments of `best_class`."""
-    for batch in batches:
-        rows = zip(batch["unit"].to_pylist(), each_list(batch["others"]), each_list(batch["counts"]), strict=True)
-        for unit, others, counts in rows:
-            apart = np.where(others == unit, 0, counts)
-            before = np.bincount(assigned[others], np.maximum(-apart, 0), classes)
-            after = np.bincount(assigned[others], np.maximum(apart, 0), classes)
-            yield unit, before, after, counts[others == unit].max(initial=0)
+def _unpacked(side: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units, their neighbours and the counts."""
+    found = np.frombuffer(side.as_buffer(), NEIGHBOUR)
+    return found["pair"] >> 32, found["pair"] & 0xFFFFFFFF, found["count"]
 
 
-def _class_bigrams(units: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((classes, classes))
-        for unit, _, after, doubled in _contexts(batches, assigned, classes):
-            pairs[assigned[unit]] += after
-            pairs[assigned[unit], assigned[unit]] += doubled
-        yield pa.record_batch({"pairs": list_array([pairs.ravel()])})
+def _summed(packed: bytes) -> bytes:
+    found = np.frombuffer(packed, NEIGHBOUR)
+    order = np.argsort(found["pair"])
+    pairs = found["pair"][order]
+    starts = _run_starts(pairs)
+    return np.column_stack([pairs[starts], np.add.reduceat(found["count"][order], starts)]).tobytes()
 
-    parts = units.mapInArrow(add_up, "pairs array<double>").collect()
-    return sum((np.array(part.pairs) for part in parts), np.zeros(classes * classes)).reshape(classes, classes)
 
+def _merged(counted: DataFrame, blocks: int) -> DataFrame:
+    """One row per block. Counts are added up as they pile up, so memory depends only on its distinct bigrams."""
+
+    def merge(batches: Batches) -> Batches:
+        for block, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["block"]):
+            piles, distinct = {side: bytearray() for side in SIDES}, dict.fromkeys(SIDES, 0)
+            for row in rows:
+                for side, pile in piles.items():
+                    pile += row[side]
+                    if len(pile) > 2 * distinct[side] + BLOCK_TOKENS * NEIGHBOUR.itemsize:
+                        pile[:] = _summed(pile)
+                        distinct[side] = len(pile)
+            sides = {side: [_summed(pile)] for side, pile in piles.items()}
+            yield pa.record_batch({"block": pa.array([block], pa.int32())} | sides)
+
+    return counted.repartitionById(blocks, "block").sortWithinPartitions("block").mapInArrow(merge, NEIGHBOURS)
+
+
+def _class_bigrams(table: DataFrame, shared: Broadcast, classes: int) -> np.ndarray:
+    def add_up(batches: Batches) -> Batches:
+        assigned, pairs = shared.value, np.zeros(classes * classes)
+        for batch in batches:
+            for units, others, counts in map(_unpacked, batch["after"]):
+                pairs += np.bincount(assigned[units].astype(np.int64) * classes + assigned[others], counts, len(pairs))
+        yield pa.record_batch({"pairs": list_array([pairs])})
+
+    parts = table.select("after").mapInArrow(add_up, "pairs array<double>").collect()
+    return sum((np.array(part.pairs) for part in parts), np.zeros(classes * classes)).reshape(classes, classes)
 
-def _exchanged(units: DataFrame, assigned: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = _contexts(batches, assigned, len(pairs))
-        chosen = {unit: best_class(pairs, assigned[unit], *context) for unit, *context in contexts}
-        yield pa.record_batch({"unit": pa.array(chosen, pa.int64()), "chosen": pa.array(chosen.values(), pa.int64())})
 
-    moved = assigned.copy()
-    for unit, chosen in units.mapInArrow(choose, "unit long, chosen long").collect():
-        moved[unit] = chosen
+def _context(side: pa.BinaryScalar, blocks: int, assigned: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per unit of a block its other neighbours on one side by class, and how often it follows itself."""
+    units, others, counts = _unpacked(side)
+    places, size, doubled = units // blocks, math.ceil(len(assigned) / blocks), units == others
+    by_class = np.bincount(places * classes + assigned[others], np.where(doubled, 0, counts), size * classes)
+    return by_class.reshape(size, classes), np.bincount(places[doubled], counts[doubled], size)
+
+
+def _exchanged(table: DataFrame, blocks: int, shared: Broadcast, pairs: np.ndarray) -> np.ndarray:
+    def choose(batches: Batches) -> Batches:
+        assigned = shared.value
+        for batch in batches:
+            for block, *sides in zip(batch["block"].to_pylist(), *(batch[side] for side in SIDES), strict=True):
+                (before, _), (after, doubled) = (_context(side, blocks, assigned, len(pairs)) for side in sides)
+                chosen = assigned[block::blocks].copy()
+                movable = np.flatnonzero(chosen)
+                for some in np.split(movable, range(UNITS_AT_ONCE, len(movable), UNITS_AT_ONCE)):
+                    chosen[some] = best_class(pairs, chosen[some], before[some], after[some], doubled[some])
+                yield pa.record_batch({"block": [block], "chosen": [chosen.tobytes()]})
+
+    moved = shared.value.copy()
+    for block, chosen in table.mapInArrow(choose, "block long, chosen binary").collect():
+        moved[block::blocks] = np.frombuffer(chosen, moved.dtype)
     return moved
