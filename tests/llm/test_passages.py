@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import bag, plan_of
@@ -65,6 +66,30 @@ def test_planted_passages_go_to_the_word_and_shorter_ones_stay(spark, either_siz
     assert {row.doc_id: words_of(row.text) for row in found} == by_brute_force(rows)
 
 
+def test_copies_go_although_an_edited_or_partial_one_has_the_smallest_id(spark, either_size):
+    # The passages and their damaged first copies are made up for the test.
+    chance, texts = random.Random(4), []
+    for length in [*range(50, 66)] * 4:
+        words = prose(chance, length).split()
+        edited = [*words[:2], "changed", *words[3:]]
+        for copy in (chance.choice([edited, words[:30], words[20:]]), words, words, words):
+            texts.append(" ".join([prose(chance, 20), *copy, prose(chance, 20)]))
+    rows = list(enumerate(texts))
+    found = passages.remove_repeats(documents(spark, rows)).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == by_brute_force(rows)
+
+
+@pytest.mark.parametrize("width", [5, 50])
+def test_repeats_are_exact_where_copies_are_cut_differently(spark, width):
+    chance = random.Random(5)
+    periodic = [(prose(chance, period).split() * 60)[:52] for period in [1, 2, 3, 4, 5] * 6]
+    planted = periodic + [chance.choices("abcdefgh", k=chance.randint(49, 53)) for _ in range(30)]
+    around = [prose(chance, chance.choice([0, 1, 2, 9, 30])) for _ in range(301)]
+    rows = [(key, " ".join([around[key], *chance.choice(planted), around[key + 1]])) for key in range(300)]
+    found = passages.remove_repeats(documents(spark, rows), width).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == by_brute_force(rows, width)
+
+
 def test_what_is_left_keeps_its_white_space_and_the_first_occurrence_stays(spark):
     passage = prose(random.Random(3), 60)
     rows = [(None, passage), (2, f"Ü\n\n{passage} \tand\n more "), (3, f" head\t{passage}\n")]

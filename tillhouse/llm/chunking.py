@@ -31,8 +31,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cuts(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where an evenly spaced text is cut, both ends included: the offsets of those spaces and the words before."""
+def cuts(spaced: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where an evenly spaced text is cut, both ends included: the offsets of those spaces and the words before.
+
+    Then, per chunk, the first word and the one after the last of its *context*: any text that holds those words has
+    the same chunk. The context of a chunk that depends on where the text starts or ends reaches outside the text.
+    """
     data = np.frombuffer(spaced, np.uint8)
     gaps = np.flatnonzero(data == SPACE)
     hashes = gear_hashes(data)[gaps].astype(np.int32)
@@ -44,12 +48,19 @@ def cuts(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
         lowest[:-distance] &= ~falls
     lowest[-1] = True
     places = np.arange(len(gaps))
-    words_before = np.flatnonzero((places - np.maximum.accumulate(places * lowest)) % MAX_WORDS == 0)
-    return gaps[words_before], words_before
+    last_lowest = np.maximum.accumulate(places * lowest)
+    words_before = np.flatnonzero((places - last_lowest) % MAX_WORDS == 0)
+    first_byte = gaps[np.maximum(last_lowest[words_before[:-1]] - REACH, 0)] - (HASH_BITS - 1)
+    context_start = np.searchsorted(gaps, first_byte, "right") - 1
+    return gaps[words_before], words_before, context_start, words_before[1:] + REACH + 1
 
 
 def digests(spaced: bytes, offsets: np.ndarray) -> np.ndarray:
     """A 64-bit digest of each chunk between the given cuts."""
-    bounds = offsets.tolist()
-    chunks = [spaced[start:end] for start, end in zip(bounds, bounds[1:])]
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks)).view(np.int64)
+    return span_digests(spaced, offsets[:-1], offsets[1:])
+
+
+def span_digests(spaced: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of the bytes from each start to its end."""
+    spans = (spaced[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(starts)).view(np.int64)

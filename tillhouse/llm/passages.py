@@ -1,32 +1,27 @@
 """Removing passages that occur earlier in the corpus, by deduplicating content-defined chunks.
 
-Every text is cut into chunks of about seven words, and each digest's first occurrence is found by an aggregate, which
-shrinks a frequent chunk before the shuffle. Consecutive chunks that repeat consecutive chunks form a *run*. A passage
-seldom starts or ends at a cut, so both ends of a run are extended to the exact word by comparing the text with the
-surroundings of the original. What runs cover without a gap is removed if it is long enough.
+A *window* is as many words in a row as the shortest passage has. Every text is cut into chunks of about seven words.
+Cuts depend only on the nearby text, so all copies of a window share the chunks that lie well inside it, and a chunk
+that occurs once rules out the windows around it. Every other window is a *candidate*, and is compared by its digest
+with the candidates of all texts. Both steps are aggregates, which shrink a frequent digest before the shuffle.
 """
 
-import os
 import re
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm import chunking
-from tillhouse.llm.batches import Batches, list_array, map_texts
-from tillhouse.llm.documents import WHITE_SPACE, WORD, in_id_order, keyed_rows, per_document, row_key
+from tillhouse.llm.batches import Batches, each_list, list_array, map_texts
+from tillhouse.llm.documents import WORD, in_id_order, keyed_rows, per_document, row_key
 from tillhouse.operators.joins import spread_join
 from tillhouse.storage.scratch import Workspace, materialize
 
 MIN_WORDS = 50
-# The whole chunks in a passage of fifty words usually hold forty of them, and in 40,000 trials never under 16.
-SEED_SHARE = 0.2
-# How far the ends of a run are compared with the original: some forty words, or six chunks.
-MARGIN_BYTES = 256
 SPAN = pa.struct({"first_word": pa.int32(), "words": pa.int32()})
 SHORTENED = pa.struct({"text": pa.string(), "removed": pa.list_(SPAN)})
 
@@ -34,104 +29,134 @@ SHORTENED = pa.struct({"text": pa.string(), "removed": pa.list_(SPAN)})
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of `docs`, with each `text` rid of the passages that occur earlier.
 
-    A passage is at least `min_words` words in a row, whatever the white space between them, all of which lie in
-    repeated chunks or their extensions. Earlier means in a document of a smaller id, or before in the same text; a
+    A word goes if it is one of `min_words` in a row that occur earlier, whatever the white space between them; a
+    passage is a stretch of such words. Earlier means in a document of a smaller id, or before in the same text; a
     null id comes last. Rows equal in id and text are one document and fare alike. A text without such a passage,
     null included, stays as it is, and a complete copy becomes empty. The added column `removed`, in place of any of
     that name, lists each passage's `first_word` (from 0) and its number of `words`.
     """
     texts = docs.select(row_key(), "text").where(F.col("text").isNotNull())
-    seed_words = SEED_SHARE * min_words
     with Workspace(docs.sparkSession, "passages") as work:
-        runs = work.store(_runs(work.store(_chunked(texts)), work))
-        seeds = _with_surroundings(runs.where(F.col("words") >= seed_words), texts, work)
-        by_text = seeds.unionByName(runs.where(F.col("words") < seed_words), allowMissingColumns=True).groupBy("key")
-        listed = F.collect_list(F.struct("start", "end", "before", "after"))
-        found = by_text.agg(listed.alias("runs"), F.sum("words").alias("words"))
-        evidence = materialize(found.where(F.col("words") >= seed_words).drop("words"))
+        with Workspace(docs.sparkSession, "chunks") as chunks:
+            candidates = work.store(_candidates(chunks.store(_chunked(texts, min_words)), chunks))
+        suspects = work.store(texts.join(per_document(candidates), "key"))
+        evidence = materialize(_passages(candidates, _first_windows(suspects, min_words), min_words))
 
     @F.arrow_udf(from_arrow_type(SHORTENED))
-    def shortened(contents: pa.Array, runs: pa.Array) -> pa.Array:
-        rows = ((text.as_py(), its_runs.as_py()) for text, its_runs in zip(contents, runs, strict=True))
-        return pa.array([its_runs and _shortened(text, its_runs, min_words) for text, its_runs in rows], SHORTENED)
+    def shortened(contents: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), edges.as_py()) for text, edges in zip(contents, passages, strict=True))
+        return pa.array([edges and _shortened(text, edges) for text, edges in rows], SHORTENED)
 
-    suspect = F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary"))
+    suspect = F.when(F.col("passages").isNotNull(), F.col("row.text").cast("binary"))
     joined = keyed_rows(docs.drop("removed")).join(per_document(evidence), "key", "left")
     # Unless it is marked so, Spark runs the function a second time for any filter on its result.
-    cut = joined.select("row", shortened.asNondeterministic()(suspect, "runs").alias("cut"))
+    cut = joined.select("row", shortened.asNondeterministic()(suspect, "passages").alias("cut"))
     rewritten = cut.withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
     return rewritten.select("row.*", F.coalesce("cut.removed", F.array()).alias("removed"))
 
 
-def _chunked(texts: DataFrame) -> DataFrame:
-    """Per text the digest, bytes and words of each chunk, and its start in the evenly spaced text."""
+def _chunked(texts: DataFrame, width: int) -> DataFrame:
+    """Per text its number of `windows`, and per chunk its digest and the windows, `low` to `high`, that fix its cuts.
+
+    Windows are numbered by their first word, and `high` is the one after the last.
+    """
 
     def chunk(batches: Batches) -> Batches:
         for batch in batches:
-            lists = {"digest": [], "bytes": [], "words": [], "start": []}
+            windows, lists = [], {"digest": [], "low": [], "high": []}
             for spaced in map(chunking.evenly_spaced, batch["text"].cast(pa.binary()).to_pylist()):
-                offsets, words_before = chunking.cuts(spaced)
+                offsets, words_before, context_start, context_end = chunking.cuts(spaced)
+                windows.append(max(words_before[-1] - width + 1, 0))
                 lists["digest"].append(chunking.digests(spaced, offsets))
-                lists["bytes"].append(np.diff(offsets).astype(np.int32))
-                lists["words"].append(np.diff(words_before).astype(np.int32))
-                lists["start"].append(offsets[:-1].astype(np.int32))
+                lists["low"].append((context_end - width).astype(np.int32))
+                lists["high"].append((context_start + 1).astype(np.int32))
+            columns = {"key": batch["key"], "windows": pa.array(windows, pa.int32())}
+            yield pa.record_batch(columns | {name: list_array(parts) for name, parts in lists.items()})
+
+    return map_texts(texts, chunk, _keyed(texts, "windows int, digest array<long>, low array<int>, high array<int>"))
+
+
+def _candidates(chunked: DataFrame, work: Workspace) -> DataFrame:
+    """Per text that has any, the edges of the stretches of windows that no chunk of a single occurrence rules out."""
+    chunks = chunked.select("key", F.posexplode("digest").alias("chunk", "digest"))
+    repeated = work.store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
+    shared = spread_join(chunks, repeated, "digest").groupBy("key").agg(F.collect_set("chunk").alias("shared"))
+
+    def sift(batches: Batches) -> Batches:
+        for batch in batches:
+            found, lists = [], (each_list(batch[name]) for name in ("low", "high", "shared"))
+            for windows, low, high, its_shared in zip(batch["windows"].to_pylist(), *lists, strict=True):
+                low, high = np.maximum(low, 0), np.minimum(high, windows)
+                single = low < high
+                single[its_shared] = False
+                found.append(_edges(~_covered(low[single], high[single], windows)))
+            yield pa.record_batch({"key": batch["key"], "candidates": list_array(found)})
+
+    joined = chunked.drop("digest").join(per_document(shared), "key", "left")
+    filled = joined.withColumn("shared", F.coalesce("shared", F.array()))
+    return filled.mapInArrow(sift, _keyed(chunked, "candidates array<int>")).where("size(candidates) > 0").distinct()
+
+
+def _first_windows(suspects: DataFrame, width: int) -> DataFrame:
+    """Per text the candidate windows that occur nowhere earlier, as `firsts`."""
+
+    def digest(batches: Batches) -> Batches:
+        for batch in batches:
+            lists = {"digest": [], "bytes": [], "start": []}
+            texts = map(chunking.evenly_spaced, batch["text"].cast(pa.binary()).to_pylist())
+            for spaced, edges in zip(texts, each_list(batch["candidates"]), strict=True):
+                gaps = np.flatnonzero(np.frombuffer(spaced, np.uint8) == chunking.SPACE)
+                starts = np.flatnonzero(_covered(edges[::2], edges[1::2], edges[-1]))
+                lists["digest"].append(chunking.span_digests(spaced, gaps[starts], gaps[starts + width]))
+                lists["bytes"].append((gaps[starts + width] - gaps[starts]).astype(np.int32))
+                lists["start"].append(starts.astype(np.int32))
             yield pa.record_batch({"key": batch["key"]} | {name: list_array(parts) for name, parts in lists.items()})
 
-    arrays = "digest array<long>, bytes array<int>, words array<int>, start array<int>"
-    return map_texts(texts, chunk, f"key {texts.schema['key'].dataType.simpleString()}, {arrays}")
-
-
-def _runs(chunked: DataFrame, work: Workspace) -> DataFrame:
-    """Stretches from `start` to `end` of a text that repeat the text `source`, `shift` bytes further on in that."""
-    chunks = chunked.select("key", F.inline(F.arrays_zip("digest", "bytes", "words", "start")))
-    same_chunk = ["digest", "bytes"]
-    firsts = chunks.groupBy(same_chunk).agg(F.min(in_id_order("key", "start")).alias("first"), F.count("*").alias("n"))
-    originals = firsts.where("n > 1").select(*same_chunk, "first.key", "first.start").toDF(*same_chunk, "source", "at")
-    matched = spread_join(chunks, work.store(originals), same_chunk).where("key != source OR start != at")
-    repeats = matched.selectExpr("key", "source", "at - start AS shift", "start", "bytes", "words").distinct()
-    # Along a run, a chunk's end grows exactly as the sum of the repeated bytes does.
-    so_far = F.sum("bytes").over(Window.partitionBy("key", "source", "shift").orderBy("start"))
-    end = F.col("start") + F.col("bytes")
-    by_run = repeats.withColumn("run", end - so_far).groupBy("key", "source", "shift", "run")
-    return by_run.agg(F.min("start").alias("start"), F.max(end).alias("end"), F.sum("words").alias("words")).drop("run")
-
-
-def _with_surroundings(runs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Adds the bytes `before` and `after` each run's original."""
-    named = runs.select(F.col("source").alias("key")).distinct()
-    needed = texts.dropDuplicates(["key"]).join(per_document(named), "key")
-    spaced = F.regexp_replace(F.concat(F.lit(" "), "text", F.lit(" ")), WHITE_SPACE, " ").cast("binary")
-    sources = work.store(needed.select(F.col("key").alias("source"), spaced.alias("original")))
-    start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
-    reach = F.least(start, F.lit(MARGIN_BYTES))
-    before = F.substring("original", start - reach + 1, reach).alias("before")
-    after = F.substring("original", end + 1, MARGIN_BYTES).alias("after")
-    return spread_join(runs, sources, "source").select(*runs.columns, before, after)
-
-
-def _shortened(text: bytes, runs: Sequence[dict], min_words: int) -> dict | None:
-    """The text without its repeated passages and the white space after them; None if it has none."""
-    passages = _passages(chunking.evenly_spaced(text), runs, min_words)
-    if not passages:
-        return None
+    digested = map_texts(suspects, digest, _keyed(suspects, "digest array<long>, bytes array<int>, start array<int>"))
+    windows = digested.select("key", F.inline(F.arrays_zip("digest", "bytes", "start")))
+    firsts = windows.groupBy("digest", "bytes").agg(F.min(in_id_order("key", "start")).alias("first"))
+    return firsts.select("first.key", "first.start").groupBy("key").agg(F.collect_list("start").alias("firsts"))
+
+
+def _passages(candidates: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
+    """Per text that has any, the edges of the stretches of words in its candidates other than the `firsts`."""
+
+    def cover(batches: Batches) -> Batches:
+        for batch in batches:
+            found = []
+            for edges, its_firsts in zip(each_list(batch["candidates"]), each_list(batch["firsts"]), strict=True):
+                repeats = _covered(edges[::2], edges[1::2], edges[-1])
+                repeats[its_firsts] = False
+                starts = np.flatnonzero(repeats)
+                found.append(_edges(_covered(starts, starts + width, edges[-1] + width)))
+            yield pa.record_batch({"key": batch["key"], "passages": list_array(found)})
+
+    joined = candidates.join(per_document(firsts), "key", "left").withColumn("firsts", F.coalesce("firsts", F.array()))
+    return joined.mapInArrow(cover, _keyed(candidates, "passages array<int>")).where("size(passages) > 0")
+
+
+def _shortened(text: bytes, passages: Sequence[int]) -> dict:
+    """The text without the passages of the given edges and the white space after them."""
     word_starts = [word.start() for word in re.finditer(WORD.encode(), text)] + [len(text)]
-    edges = [0, *(word_starts[word] for passage in passages for word in passage), len(text)]
+    edges = [0, *(word_starts[word] for word in passages), len(text)]
     rest = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+    spans = zip(passages[::2], passages[1::2], strict=True)
     return {
         "text": (rest.rstrip() if edges[-2] == len(text) else rest).decode(),
-        "removed": [{"first_word": first, "words": beyond - first} for first, beyond in passages],
+        "removed": [{"first_word": first, "words": beyond - first} for first, beyond in spans],
     }
 
 
-def _passages(spaced: bytes, runs: Sequence[dict], min_words: int) -> list[tuple[int, int]]:
-    """The first word and the one after the last of each long stretch that the extended runs cover."""
-    gaps = np.flatnonzero(np.frombuffer(spaced, np.uint8) == chunking.SPACE)
-    repeated = np.zeros(len(gaps) - 1, bool)
-    for run in runs:
-        start, end, before, after = run["start"], run["end"], run["before"] or b"", run["after"] or b" "
-        start -= len(os.path.commonprefix([spaced[max(0, start - len(before)) : start][::-1], before[::-1]]))
-        end += len(os.path.commonprefix([spaced[end : end + len(after)], after]))
-        # A word is repeated if the spaces on both its sides are.
-        repeated[np.searchsorted(gaps, start) : np.searchsorted(gaps, end) - 1] = True
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
-    return [(first, beyond) for first, beyond in edges.tolist() if beyond - first >= min_words]
+def _keyed(rows: DataFrame, columns: str) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}, {columns}"
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the given stretches."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
+def _edges(marked: np.ndarray) -> np.ndarray:
+    """The first place and the one after the last of each marked stretch, in turn."""
+    padded = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).astype(np.int32)
