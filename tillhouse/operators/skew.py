@@ -1,19 +1,22 @@
-"""Finding keys that are too frequent for one task.
+"""Finding inputs that are too large, and keys that are too frequent, for one task.
 
 The answer only chooses between two exact ways of doing a join or a window, so an estimate is good enough.
-Two session settings tune it:
+Three session settings tune it:
 
 - `spark.tillhouse.skew.hotRows`: a key with more rows than this is hot.
 - `spark.tillhouse.skew.minBytes`: smaller inputs are not examined, since none of their keys can slow a task.
+- `spark.tillhouse.skew.taskRows`: how many rows one task is given to sort or to group.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
 MIN_BYTES = 6 * 1024 * 1024
+TASK_ROWS = 500_000
 # A key at the threshold shows up about this often in the estimate, which puts its error near 10%.
 PROBES_PER_HOT_KEY = 100
 # So many keys per shuffle partition are split at most. Any other holds under a quarter of a partition's share of rows.
@@ -23,8 +26,22 @@ UNKNOWN_BYTES = 2**63 - 1
 
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the inputs that `rows` is computed from; `UNKNOWN_BYTES` or more if one is not known."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _inputs(rows))
+
+
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.tillhouse.skew.taskRows", str(TASK_ROWS)))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the inputs of `rows` fill. Up to the number of cores, a quarter of the usual rows is enough.
+
+    Bytes do not tell: Parquet may keep in two bytes a row that takes hundreds to sort. Its footers give the count.
+    """
+    spark, usual = rows.sparkSession, task_rows(rows.sparkSession)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    count = sum(dataset.ofRows(spark._jsparkSession, source).count() for source in _inputs(rows))
+    return max(1, math.ceil(count / usual), min(4 * count // usual, spark.sparkContext.defaultParallelism))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -59,3 +76,8 @@ def clustered_by(rows: DataFrame, key: str, skewed_like: DataFrame | None = None
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]

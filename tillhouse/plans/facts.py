@@ -4,6 +4,8 @@ Each versioned shop table gives two: its current state (the open versions) and i
 Facts carry hashed keys to the dimensions but never join them, so a late dimension row changes no fact.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,25 @@ def orders(shop_orders: DataFrame, grocery_orders: DataFrame) -> DataFrame:
     return shop.unionByName(grocery)
 
 
-def order_items(shop_lines: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
-    """One row per source, order and product. A grocery line has no price, and its copies are one unit together."""
-    baskets = prior_lines.unionByName(train_lines)
-    items = (
-        shop_lines.unionByName(baskets, allowMissingColumns=True)
-        .groupBy((F.col("_source_system") == SHOP).alias("in_shop"), "order_id", "product_id")
-        .agg(
-            *line_totals(),
-            F.max("add_to_cart_order").alias("add_to_cart_order"),
-            F.max("reordered").alias("is_reordered"),
-        )
+def order_items(
+    shop_lines: DataFrame,
+    prior_lines: DataFrame,
+    train_lines: DataFrame,
+    partitioned: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
+    """One row per source, order and product. A grocery line has no price, and its copies are one unit together.
+
+    `partitioned` is given the lines and the columns that they are grouped by. The result keeps its partitions.
+    """
+    baskets, key = prior_lines.unionByName(train_lines), ("in_shop", "order_id", "product_id")
+    lines = shop_lines.unionByName(baskets, allowMissingColumns=True)
+    lines = lines.withColumn("in_shop", F.col("_source_system") == SHOP)
+    if partitioned:
+        lines = partitioned(lines, *key)
+    items = lines.groupBy(*key).agg(
+        *line_totals(),
+        F.max("add_to_cart_order").alias("add_to_cart_order"),
+        F.max("reordered").alias("is_reordered"),
     )
     # The shuffle carries a flag in place of the source's tag.
     source = F.when(F.col("in_shop"), SHOP).otherwise(GROCERY)

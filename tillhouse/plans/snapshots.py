@@ -10,9 +10,10 @@ from tillhouse.operators.history import extend_versions, find_versions, replay_v
 from tillhouse.sources.schemas import ShopTable
 
 
-def versions(table: ShopTable, extracts: DataFrame) -> DataFrame:
+def versions(table: ShopTable, extracts: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """One row per version: an id's first extract, and each that changes a tracked column."""
-    return _identified(table, find_versions(extracts, table.key, "extracted_at", table.tracked))
+    found = find_versions(extracts, table.key, "extracted_at", table.tracked, skewed_like=skewed_like)
+    return _identified(table, found)
 
 
 def changed_versions(table: ShopTable, stored: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Spark's range partitioning gives each file a stretch of ids, and each file is sorted. Ids that are issued in order
 therefore keep a batch of recent changes to the last few files. `spark.tillhouse.storage.partBytes` sets the size.
+One task sorts a file, so it also holds no more than about `spark.tillhouse.skew.taskRows` rows.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import cuts_up_to
-from tillhouse.operators.skew import UNKNOWN_BYTES, input_bytes, shuffle_partitions
+from tillhouse.operators.skew import TASK_ROWS, UNKNOWN_BYTES, input_bytes, shuffle_partitions, tasks_for
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import write_measured
 
@@ -36,6 +37,7 @@ class Part:
     high: int
     section: str | None
     marks: dict[str, str | None]
+    rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,32 @@ class Layout:
     section: str | None = None
     marks: Sequence[str] = ()
 
+    @property
+    def range_columns(self) -> list[str]:
+        return [name for name in (self.section, self.id) if name]
+
     def extent(self) -> dict[str, Column]:
         """Aggregates that tell where some rows belong: their `low` and `high` id and their `sections`."""
         section = F.col(self.section) if self.section else F.lit(None).cast("string")
         number = as_id(self.id) if self.id else F.lit(NULL_ID)
         return {"low": F.min(number), "high": F.max(number), "sections": F.collect_set(section)}
 
-    def write(self, rows: DataFrame, root: str, batch: str, cuts: Sequence[int] = ()) -> tuple[list[Part], int]:
-        """Writes to the new folder `batch` below `root`; returns its parts and rows. No file spans one of `cuts`."""
-        size = input_bytes(rows) if self.id else 0
-        files = shuffle_partitions(rows) if size >= UNKNOWN_BYTES else round(size / part_bytes(rows.sparkSession))
+    def write(
+        self, rows: DataFrame, root: str, batch: str, cuts: Sequence[int] = (), ranged: bool = False
+    ) -> tuple[list[Part], int]:
+        """Writes to the new folder `batch` below `root`; returns its parts and rows. No file spans one of `cuts`.
+
+        Rows that are `ranged` lie in partitions by id already, and are not shuffled again.
+        """
+        if ranged:
+            return self._write_ranges(rows, root, batch, cuts)
+        files = file_count(rows) if self.id else 1
         if files > 1 or cuts:
-            return self._write_ranges(rows, root, batch, max(files, 1), cuts)
+            # The hash divides an id that has more rows than a file should hold.
+            ranges = rows.repartitionByRange(files, *self.range_columns, F.hash(*rows.columns))
+            return self._write_ranges(ranges, root, batch, cuts)
         if self.id:
-            rows = rows.coalesce(min(FILES_PER_PART, size // MIN_FILE_BYTES + 1))
+            rows = rows.coalesce(min(FILES_PER_PART, input_bytes(rows) // MIN_FILE_BYTES + 1))
         return self._write_whole(rows, root, f"{batch}/_stretch=0")
 
     def _write_whole(self, rows: DataFrame, root: str, folder: str) -> tuple[list[Part], int]:
@@ -77,18 +91,14 @@ class Layout:
         parts = [self._part(path, files.size(f"{root}/{path}"), value, found) for value, path in paths.items()]
         return parts, found["rows"]
 
-    def _write_ranges(
-        self, rows: DataFrame, root: str, batch: str, files: int, cuts: Sequence[int]
-    ) -> tuple[list[Part], int]:
+    def _write_ranges(self, rows: DataFrame, root: str, batch: str, cuts: Sequence[int]) -> tuple[list[Part], int]:
         folders = ["_stretch", *([self.section] if self.section else [])]
-        numbered = rows.withColumn("_stretch", cuts_up_to(as_id(self.id), cuts, "bigint"))
-        # The hash divides an id that has more rows than a file should hold.
-        ranges = numbered.repartitionByRange(files, *folders, as_id(self.id), F.hash(*rows.columns))
-        written = write_measured(ranges.sortWithinPartitions(*folders, *self.order), f"{root}/{batch}", folders)
+        numbered = rows.withColumn("_stretch", cuts_up_to(as_id(self.id), cuts, "bigint") if cuts else F.lit(0))
+        written = write_measured(numbered.sortWithinPartitions(*folders, *self.order), f"{root}/{batch}", folders)
         stored = rows.sparkSession.read.schema(numbered.schema).parquet(f"{root}/{batch}")
         name = F.substring_index("_metadata.file_path", "/", -1 - len(folders)).alias("name")
         measures = [value.alias(label) for label, value in self._measures().items()]
-        found = stored.groupBy(name, "_metadata.file_size").agg(*measures).collect()
+        found = stored.groupBy(name, "_metadata.file_size").agg(F.count("*").alias("rows"), *measures).collect()
         parts = [
             self._part(f"{batch}/{file.name}", file.file_size, min(file.sections, default=None), file) for file in found
         ]
@@ -98,7 +108,8 @@ class Layout:
         return self.extent() | {name: F.max(name).cast("string") for name in self.marks}
 
     def _part(self, path: str, size: int, section: str | None, found) -> Part:
-        return Part(path, size, found["low"], found["high"], section, {name: found[name] for name in self.marks})
+        marks = {name: found[name] for name in self.marks}
+        return Part(path, size, found["low"], found["high"], section, marks, found["rows"])
 
 
 def as_id(column: str) -> Column:
@@ -109,6 +120,19 @@ def part_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.tillhouse.storage.partBytes", str(PART_BYTES)))
 
 
+def file_count(rows: DataFrame) -> int:
+    """Into how many ranges of ids `rows` are divided, going by the bytes and by the rows of their inputs."""
+    size, usual = input_bytes(rows), part_bytes(rows.sparkSession)
+    if size >= UNKNOWN_BYTES:
+        return shuffle_partitions(rows)
+    return 1 if size < usual / FILES_PER_PART else max(round(size / usual), tasks_for(rows))
+
+
+def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """A partition of `rows` for each file that they fill, by ranges of `columns`."""
+    return rows.repartitionByRange(file_count(rows), *columns)
+
+
 def parts_holding(parts: Sequence[Part], ids: DataFrame) -> list[Part]:
     """The parts whose range may hold one of `ids`, a DataFrame of one column. At most a row per part is collected."""
     if len(parts) <= 1:
@@ -120,14 +144,17 @@ def parts_holding(parts: Sequence[Part], ids: DataFrame) -> list[Part]:
     return [part for part in parts if lows[bisect_left(highs, part.low)] <= part.high]
 
 
-def with_small_neighbours(touched: Sequence[Part], parts: Sequence[Part], usual_bytes: int) -> list[Part]:
+def with_small_neighbours(
+    touched: Sequence[Part], parts: Sequence[Part], usual_bytes: int, usual_rows: int = TASK_ROWS
+) -> list[Part]:
     """The `touched` parts and those that are worth merging on the same occasion.
 
     These are parts of under a quarter of the usual size that adjoin a touched one, or lie `MAX_SMALL_PARTS` in a row.
     """
     needed, chosen = {part.path for part in touched}, []
+    small = {part.path for part in parts if part.bytes < usual_bytes / 4 and part.rows < usual_rows / 4}
     in_order = sorted(parts, key=lambda part: (part.section or "", part.low))
-    for eligible, stretch in groupby(in_order, lambda part: part.path in needed or part.bytes < usual_bytes / 4):
+    for eligible, stretch in groupby(in_order, lambda part: part.path in needed or part.path in small):
         stretch = list(stretch)
         if eligible and (len(stretch) >= MAX_SMALL_PARTS or any(part.path in needed for part in stretch)):
             chosen += stretch

@@ -26,6 +26,7 @@ from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_values
 from tillhouse.operators.joins import matching, spread_join
 from tillhouse.operators.sets import no_rows
+from tillhouse.operators.skew import task_rows
 from tillhouse.storage.files import OwnFiles
 from tillhouse.storage.layout import Layout, Part, part_bytes, parts_holding, with_small_neighbours
 from tillhouse.storage.scratch import new_folder, store_in
@@ -103,9 +104,9 @@ class Table:
         places = {"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")}
         return self.read().withColumns(places)
 
-    def replace(self, rows: DataFrame, **notes) -> int:
-        """Makes `rows` the table's whole content."""
-        parts, written = self._write(rows)
+    def replace(self, rows: DataFrame, ranged: bool = False, **notes) -> int:
+        """Makes `rows` the table's whole content. If they are `ranged` by id, each partition becomes a file."""
+        parts, written = self._write(rows, ranged=ranged)
         self._publish(Manifest(generation=self.generation + 1, schema=rows.schema.jsonValue(), parts=parts), notes)
         return written
 
@@ -186,7 +187,8 @@ class Table:
         touched = [part for part in nearby if unaffected and part.low <= extent["high"] and extent["low"] <= part.high]
         if self.layout.id:
             touched = parts_holding(touched, changes.select(self.layout.id))
-        rewritten = {part.path: part for part in with_small_neighbours(touched, nearby, part_bytes(self.spark))}
+        merged = with_small_neighbours(touched, nearby, part_bytes(self.spark), task_rows(self.spark))
+        rewritten = {part.path: part for part in merged}
         rows, cuts = changes.where("_stays").drop("_stays"), []
         if rewritten:
             stored = self._scan(list(rewritten.values()))
@@ -198,8 +200,8 @@ class Table:
             cuts = sorted({part.low for part in nearby if part.path not in rewritten and low < part.low < high})
         return [part for part in self._manifest.parts if part.path not in rewritten] + self._write(rows, cuts)[0]
 
-    def _write(self, rows: DataFrame, cuts: Sequence[int] = ()) -> tuple[list[Part], int]:
-        parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts)
+    def _write(self, rows: DataFrame, cuts: Sequence[int] = (), ranged: bool = False) -> tuple[list[Part], int]:
+        parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts, ranged)
         self._files.record(self._storage(parts))
         if not written:
             self._files.release(self._storage(parts))

@@ -13,9 +13,11 @@ from tillhouse.warehouse.models import (
     Calendar,
     EventLog,
     Gold,
+    ItemFact,
     Model,
     Silver,
     Snapshot,
+    VersionFact,
 )
 
 SNAPSHOTS = [Snapshot(table) for table in VERSIONED]
@@ -26,7 +28,7 @@ BRONZE = [
 ]
 
 SILVER = [
-    Silver(
+    ItemFact(
         "fact_order_items",
         facts.order_items,
         inputs=["bronze_order_items", "bronze_grocery_order_products_prior", "bronze_grocery_order_products_train"],
@@ -36,10 +38,10 @@ SILVER = [
         entity="order",
         widen=complete_items,
     ),
-    Silver("fact_orders", facts.orders, ["bronze_orders", "bronze_grocery_orders"], key=["order_sk"], entity="order"),
-    Silver("fact_payments", facts.payments, ["bronze_payments"], key=["payment_sk"], entity="payment"),
-    Silver("fact_shipments", facts.shipments, ["bronze_shipments"], key=["shipment_sk"], entity="shipment"),
-    Silver("fact_returns", facts.returns, ["bronze_returns"], key=["return_sk"], entity="return"),
+    VersionFact("fact_orders", facts.orders, ["bronze_orders", "bronze_grocery_orders"], ["order_sk"], entity="order"),
+    VersionFact("fact_payments", facts.payments, ["bronze_payments"], key=["payment_sk"], entity="payment"),
+    VersionFact("fact_shipments", facts.shipments, ["bronze_shipments"], key=["shipment_sk"], entity="shipment"),
+    VersionFact("fact_returns", facts.returns, ["bronze_returns"], key=["return_sk"], entity="return"),
     EventLog("fact_orders_history", facts.order_history, ["bronze_orders"], ["event_sk"], entity="order"),
     EventLog("fact_payment_history", facts.payment_history, ["bronze_payments"], ["event_sk"], entity="payment"),
     EventLog("fact_shipment_history", facts.shipment_history, ["bronze_shipments"], ["event_sk"], entity="shipment"),

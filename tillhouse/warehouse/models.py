@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.domain import DEFAULT_MARK, Tables
 from tillhouse.functions.dates import timestamp
 from tillhouse.operators.joins import matching
+from tillhouse.operators.skew import hot_key_test
 from tillhouse.plans import bronze, dimensions, snapshots
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ShopTable
 from tillhouse.sources.shop import Arrivals, ShopExtracts
-from tillhouse.storage.layout import Layout
+from tillhouse.storage.layout import Layout, file_count, in_ranges
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
@@ -65,6 +66,10 @@ class Model(ABC):
     def build(self, run: Run) -> DataFrame:
         """The whole table."""
 
+    def to_store(self, run: Run) -> tuple[DataFrame, bool]:
+        """The whole table, and whether its partitions are ranges of ids already."""
+        return self.build(run), False
+
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
         """Writes what is new to the stored table and returns the number of rows. A static table has nothing new."""
         return 0
@@ -104,6 +109,12 @@ class Snapshot(Model):
     def build(self, run: Run) -> DataFrame:
         return self.stamped(snapshots.versions(self.source, run.sources.shop.extracts(self.source)), run.at)
 
+    def to_store(self, run: Run) -> tuple[DataFrame, bool]:
+        extracts = run.sources.shop.extracts(self.source)
+        ranged = _groups_in_ranges([extracts], [self.source.key])
+        rows = in_ranges(extracts, self.source.key) if ranged else extracts
+        return self.stamped(snapshots.versions(self.source, rows, skewed_like=extracts), run.at), ranged
+
     def update(self, run: Run, table: Table, inputs: Sequence[Table]) -> int:
         mark = table.mark("valid_from")
         arrivals = run.sources.shop.arrivals(self.source, table.notes["receipt"], mark)
@@ -276,7 +287,28 @@ class Silver(Model):
         return table.upsert(rows, self.key, **notes)
 
 
-class EventLog(Silver):
+class ItemFact(Silver):
+    """A fact with a row per order and product. One shuffle groups the lines and gives them to their files."""
+
+    def to_store(self, run: Run) -> tuple[DataFrame, bool]:
+        inputs = [run.tables[name] for name in self.inputs]
+        if not _groups_in_ranges(inputs, LINE_KEY):
+            return super().to_store(run)
+        return self.stamped(self.plan(*inputs, partitioned=in_ranges), run.at), True
+
+
+class VersionFact(Silver):
+    """A fact made from versions row by row. They are shuffled before the hashed keys multiply their size."""
+
+    def to_store(self, run: Run) -> tuple[DataFrame, bool]:
+        inputs, order = [run.tables[name] for name in self.inputs], (f"{self.entity}_id", "valid_from")
+        if all(file_count(rows) == 1 for rows in inputs):
+            return super().to_store(run)
+        ranges = (in_ranges(rows, *(name for name in order if name in rows.columns)) for rows in inputs)
+        return self.stamped(self.plan(*ranges), run.at), True
+
+
+class EventLog(VersionFact):
     """A fact with a row per version. A version that a late extract has taken out of bronze goes from it too."""
 
     def _store(self, rows: DataFrame, table: Table, inputs: Sequence[Table], **notes) -> int:
@@ -317,6 +349,11 @@ class Gold(Model):
         return table.replace(self.build(run), run=run.label, origin=self.origin(run, inputs))
 
 
+def _groups_in_ranges(inputs: Sequence[DataFrame], key: Sequence[str]) -> bool:
+    """Whether some rows need several files, and no value of `key` has too many rows for one of those."""
+    return any(file_count(rows) > 1 for rows in inputs) and all(hot_key_test(rows, key) is None for rows in inputs)
+
+
 def _before_late(arrivals: Arrivals) -> datetime | None:
     """The last moment before the earliest late extract; None if none is late."""
     first = None if arrivals.late is None else arrivals.late.agg(F.min("extracted_at")).first()[0]

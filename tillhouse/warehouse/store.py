@@ -154,7 +154,7 @@ class Warehouse:
         origin = model.origin(run, inputs)
         if rebuild or not table.exists or table.notes.get("origin") != origin:
             notes = model.first_notes(run, inputs)
-            written = table.replace(model.build(run), run=run.label, origin=origin, **notes)
+            written = table.replace(*model.to_store(run), run=run.label, origin=origin, **notes)
         elif table.notes["run"] < run.label:
             written = model.update(run, table, inputs)
         else:
