@@ -84,3 +84,14 @@ def test_a_table_is_stored_with_no_shuffle_but_that_of_its_unhashed_input(spark,
 def test_a_full_refresh_in_many_files_gives_the_same_rows(spark, odd_folder):
     result = run_queries.warehouse_full_refresh(spark, odd_folder)
     assert_matches_sql(result, SQL.statement("warehouse_full_refresh"), odd_folder)
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, widened, written):
+    schema, expected = "id bigint, key string", dict(widened.read().collect())
+    for value, gone in (("first", 1), ("second", 2)):
+        changes = dict.fromkeys([None, *range(0, 2_100, 7)], value)
+        widened.upsert(frame(spark, schema, changes.items()), ["id"], frame(spark, schema, [(gone, None)]))
+        expected |= changes
+        del expected[gone]
+    assert bag(widened.read()) == bag(expected.items())
+    assert len(shuffles(written[-1])) == 1

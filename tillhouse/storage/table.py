@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from tillhouse.operators.joins import matching, spread_join
 from tillhouse.operators.sets import no_rows
 from tillhouse.operators.skew import task_rows
 from tillhouse.storage.files import OwnFiles
-from tillhouse.storage.layout import Layout, Part, part_bytes, parts_holding, with_small_neighbours
+from tillhouse.storage.layout import Layout, Part, file_count, part_bytes, parts_holding, with_small_neighbours
 from tillhouse.storage.scratch import new_folder, store_in
 
 
@@ -120,7 +120,7 @@ class Table:
             changed = [f"_changed_{name}" for name in key]
             return stored.join(changes.select(*key).toDF(*changed), same_values(key, changed), "left_anti")
 
-        return self._merge(rows, unaffected, notes, deleted)
+        return self._merge(rows, unaffected, notes, deleted, key)
 
     def replace_groups(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
         """Deletes all stored rows that share a key with one of `rows`, then adds them all. Null equals nothing."""
@@ -165,8 +165,12 @@ class Table:
         unaffected: Callable[[DataFrame, DataFrame], DataFrame] | None,
         notes: dict,
         deleted: DataFrame | None = None,
+        key: Sequence[str] = (),
     ) -> int:
-        """Rewrites the parts that the changes touch with `rows` and those of their own that are `unaffected`."""
+        """Rewrites the parts that the changes touch with `rows` and those of their own that are `unaffected`.
+
+        If rows have a unique `key` and fill several files, the shuffle into those files also tells which ones stay.
+        """
         if not self.exists:
             return self.replace(rows, **notes)
         stored_as, given = StructType.fromJson(self._manifest.schema).simpleString(), rows.schema.simpleString()
@@ -177,28 +181,43 @@ class Table:
             changes = changes.unionByName(deleted.withColumn("_stays", F.lit(False)))
         with new_folder(self.spark, "changes") as folder:
             changes, found = store_in(folder, changes, added=F.count_if("_stays"), **self.layout.extent())
-            parts = self._merged_parts(changes, found, unaffected) if found["rows"] else self._manifest.parts
+            parts = self._merged_parts(changes, found, unaffected, key) if found["rows"] else self._manifest.parts
         if found["rows"] or self.notes | notes != self.notes:
             self._publish(replace(self._manifest, parts=parts), notes)
         return found["added"]
 
-    def _merged_parts(self, changes: DataFrame, extent: dict, unaffected: Callable | None) -> list[Part]:
+    def _merged_parts(
+        self, changes: DataFrame, extent: dict, unaffected: Callable | None, key: Sequence[str]
+    ) -> list[Part]:
         nearby = [part for part in self._manifest.parts if part.section in (None, *extent["sections"])]
         touched = [part for part in nearby if unaffected and part.low <= extent["high"] and extent["low"] <= part.high]
         if self.layout.id:
             touched = parts_holding(touched, changes.select(self.layout.id))
         merged = with_small_neighbours(touched, nearby, part_bytes(self.spark), task_rows(self.spark))
         rewritten = {part.path: part for part in merged}
-        rows, cuts = changes.where("_stays").drop("_stays"), []
+        rows, cuts, files = changes.where("_stays").drop("_stays"), [], 1
         if rewritten:
             stored = self._scan(list(rewritten.values()))
-            rows = rows.unionByName(unaffected(stored, changes) if unaffected else stored)
+            both = changes.unionByName(stored, allowMissingColumns=True)
+            if key and self.layout.id and (files := file_count(both)) > 1:
+                rows = self._upserted_in_ranges(both, key, files)
+            else:
+                rows = rows.unionByName(unaffected(stored, changes) if unaffected else stored)
         if self.layout.id and unaffected:
             # A file that reached across the parts which stay would be touched by every later write to those.
             low = min([extent["low"], *(part.low for part in rewritten.values())])
             high = max([extent["high"], *(part.high for part in rewritten.values())])
             cuts = sorted({part.low for part in nearby if part.path not in rewritten and low < part.low < high})
-        return [part for part in self._manifest.parts if part.path not in rewritten] + self._write(rows, cuts)[0]
+        written, _ = self._write(rows, cuts, ranged=files > 1)
+        return [part for part in self._manifest.parts if part.path not in rewritten] + written
+
+    def _upserted_in_ranges(self, rows: DataFrame, key: Sequence[str], files: int) -> DataFrame:
+        """Of changes and stored rows, whose `_stays` is null, those that remain, in `files` ranges of ids."""
+        columns = list(dict.fromkeys([*self.layout.range_columns, *key]))
+        # With the id first, the sort mostly compares numbers.
+        same_key = Window.partitionBy(*dict.fromkeys([self.layout.id, *columns]))
+        stays = F.coalesce("_stays", F.count("_stays").over(same_key) == 0)
+        return rows.repartitionByRange(files, *columns).withColumn("_stays", stays).where("_stays").drop("_stays")
 
     def _write(self, rows: DataFrame, cuts: Sequence[int] = (), ranged: bool = False) -> tuple[list[Part], int]:
         parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts, ranged)
