@@ -1,5 +1,6 @@
 """The share of the work that one task gets, and what is shuffled, once tables need several files."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from tillhouse.storage import layout
 from tillhouse.storage.layout import Layout
 from tillhouse.storage.scratch import materialize, write_measured
 from tillhouse.storage.table import Table
-from tillhouse.warehouse import Preview, Warehouse, run_queries
+from tillhouse.warehouse import Preview, Warehouse, inspection, run_queries
 
 # A few hundred rows fill several tasks, but no file by their bytes. Nothing is broadcast, and no key is hot.
 FEW_ROWS_PER_TASK = {
@@ -22,6 +23,7 @@ FEW_ROWS_PER_TASK = {
     "spark.tillhouse.skew.taskRows": "100",
     "spark.tillhouse.storage.partBytes": "16000",
 }
+TEN_ROWS_PER_TASK = {"spark.tillhouse.skew.taskRows": "10"}
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +59,11 @@ def shuffles(rows: DataFrame) -> list[str]:
     return [step for step in plan_of(rows).split("\n\n") if ") Exchange\nInput" in step]
 
 
+def tasks_by(key: str, rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by that one column."""
+    return [int(count) for count in re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rows))]
+
+
 def test_files_are_sized_by_rows_however_well_the_input_is_compressed(widened):
     sizes = Counter(row._file for row in widened.read_with_places().collect())
     assert sizes.total() == 2_000 and max(sizes.values()) <= 150
@@ -95,3 +102,12 @@ def test_an_upsert_shuffles_the_stored_rows_once(spark, widened, written):
         del expected[gone]
     assert bag(widened.read()) == bag(expected.items())
     assert len(shuffles(written[-1])) == 1
+
+
+def test_the_order_of_files_is_inspected_by_as_many_tasks_as_their_rows_fill(spark, odd_folder):
+    with Warehouse.on_trial(spark) as warehouse:
+        (rows,) = warehouse.run(Sources.from_folder(spark, odd_folder), PRESENT, ["bronze_order_items"]).values()
+        with settings(spark, TEN_ROWS_PER_TASK):
+            found = inspection.unsorted_rows(warehouse, ["bronze_order_items"])
+        assert min(tasks_by("_file", found)) >= rows / 10 > 4
+        assert bag(found) == bag([("bronze_order_items", 0)])
