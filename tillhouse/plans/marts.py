@@ -1,7 +1,8 @@
 """Gold marts: flat tables for dashboards. Inputs are silver tables.
 
 Facts are aggregated before they meet a dimension wherever the grain allows, so a best-selling product or the
-guest account costs one row per task in the shuffle.
+guest account costs one row per task in the shuffle. Shop lines meet their order by its id, which is a fraction of the
+size of its hashed key.
 """
 
 from datetime import date
@@ -17,6 +18,8 @@ from tillhouse.functions.text import or_unknown
 from tillhouse.operators.joins import fan_out, spread_join
 from tillhouse.plans.bronze import from_shop
 
+ORDER_ID = "natural_order_id"
+
 # Limits of the RFM segments: days since the last order, and numbers of orders.
 ACTIVE_WITHIN_DAYS = 30
 CHURNED_AFTER_DAYS = 90
@@ -153,8 +156,8 @@ def payment_summary(payments: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def product_performance(products: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """All-time units, revenue and returns per product. A return counts for every product of its order."""
-    lines = items.select("_source_system", "order_sk", "product_sk", "quantity", "total_price")
-    shop_lines = spread_join(from_shop(lines), returns.groupBy("order_sk").count(), "order_sk", "left")
+    lines = items.select("_source_system", ORDER_ID, "product_sk", "quantity", "total_price")
+    shop_lines = spread_join(from_shop(lines), returns.groupBy(ORDER_ID).count(), ORDER_ID, "left")
     all_lines = shop_lines.unionByName(lines.where(F.col("_source_system") != SHOP), allowMissingColumns=True)
     sales = all_lines.groupBy("product_sk").agg(
         F.sum("quantity").alias("total_quantity_sold"),
