@@ -113,7 +113,7 @@ def test_the_order_of_files_is_inspected_by_as_many_tasks_as_their_rows_fill(spa
         assert bag(found) == bag([("bronze_order_items", 0)])
 
 
-@pytest.mark.parametrize("name", ["mart_product_performance"])
+@pytest.mark.parametrize("name", ["mart_product_performance", "mart_return_by_product"])
 def test_a_mart_does_not_shuffle_the_hashed_order_keys_of_its_lines(spark, odd_folder, name):
     steps = shuffles(Preview(Sources.from_folder(spark, odd_folder), PRESENT)[name])
     assert steps and [step for step in steps if "order_sk#" in step] == []

@@ -181,11 +181,11 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
 
     An order that was returned for two reasons counts under both, so the rate can exceed 1.
     """
-    reasons = approved(returns).select("order_sk", "return_reason").distinct()
-    reasons = reasons.withColumn("nth", F.row_number().over(Window.partitionBy("order_sk").orderBy("return_reason")))
-    lines = from_shop(items).select("order_sk", "product_sk", "quantity", "unit_price", "total_price")
+    reasons = approved(returns).select(ORDER_ID, "return_reason").distinct()
+    reasons = reasons.withColumn("nth", F.row_number().over(Window.partitionBy(ORDER_ID).orderBy("return_reason")))
+    lines = from_shop(items).select(ORDER_ID, "product_sk", "quantity", "unit_price", "total_price")
     # The fact has one row per order and product, so plain counts are counts of distinct orders.
-    by_reason = spread_join(lines, reasons, "order_sk", "left").groupBy("product_sk", "return_reason")
+    by_reason = spread_join(lines, reasons, ORDER_ID, "left").groupBy("product_sk", "return_reason")
 
     def as_sale(column: str) -> Column:
         """A line is repeated for each reason of its order, and only the first counts as sold."""
@@ -193,7 +193,7 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
 
     parts = by_reason.agg(
         F.count("nth").alias("returned"),
-        F.count(as_sale("order_sk")).alias("orders"),
+        F.count(as_sale(ORDER_ID)).alias("orders"),
         F.count(as_sale("product_sk")).alias("lines"),
         *(F.sum(as_sale(name)).alias(name) for name in ("quantity", "unit_price", "total_price")),
     )
