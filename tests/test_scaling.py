@@ -113,7 +113,15 @@ def test_the_order_of_files_is_inspected_by_as_many_tasks_as_their_rows_fill(spa
         assert bag(found) == bag([("bronze_order_items", 0)])
 
 
-@pytest.mark.parametrize("name", ["mart_product_performance", "mart_return_by_product"])
+@pytest.mark.parametrize("name", ["mart_product_performance", "mart_return_by_product", "mart_sales_by_category"])
 def test_a_mart_does_not_shuffle_the_hashed_order_keys_of_its_lines(spark, odd_folder, name):
     steps = shuffles(Preview(Sources.from_folder(spark, odd_folder), PRESENT)[name])
     assert steps and [step for step in steps if "order_sk#" in step] == []
+
+
+def test_lines_meet_their_orders_in_as_many_tasks_as_they_fill(spark, odd_folder):
+    tables = Preview(Sources.from_folder(spark, odd_folder), PRESENT)
+    with settings(spark, TEN_ROWS_PER_TASK):
+        sales = tables["mart_sales_by_category"]
+    assert max(tasks_by("natural_order_id", sales)) >= tables["bronze_order_items"].count() / 10 > 4
+    assert_matches_sql(sales.drop("_gold_loaded_at"), SQL.statement("mart_sales_by_category"), odd_folder)

@@ -16,6 +16,7 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import TOTAL, or_zero, ratio, rounded_amount, rounded_rate, total, zero_filled
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.joins import fan_out, spread_join
+from tillhouse.operators.skew import dealt_by, hot_key_test, is_small
 from tillhouse.plans.bronze import from_shop
 
 ORDER_ID = "natural_order_id"
@@ -225,15 +226,18 @@ def sales_by_category(
 ) -> DataFrame:
     """Monthly shop sales per product category, with exact order counts."""
     period, category = ["year", "quarter", "month"], ["category_name", "sub_category_name"]
-    returned = approved(returns).select("order_sk").distinct().withColumn("returned", F.lit(True))
-    orders = from_shop(orders).select("order_sk", "date_id")
+    returned = approved(returns).select(ORDER_ID).distinct().withColumn("returned", F.lit(True))
+    orders = from_shop(orders).select(ORDER_ID, "date_id")
     dated_orders = spread_join(orders, calendar.select("date_id", *period), "date_id").drop("date_id")
-    dated_orders = dated_orders.join(returned, "order_sk", "left")
-    items = from_shop(items).select("order_sk", "product_sk", "quantity", "total_price")
+    dated_orders = dated_orders.join(returned, ORDER_ID, "left")
+    items = from_shop(items).select(ORDER_ID, "product_sk", "quantity", "total_price")
     categorised = spread_join(items, from_shop(products).select("product_sk", *category), "product_sk")
-    sold = spread_join(categorised.drop("product_sk"), dated_orders, "order_sk", skewed_like=items)
+    lines = categorised.drop("product_sk")
+    if not is_small(items) and hot_key_test(items, [ORDER_ID]) is None:
+        lines, dated_orders = dealt_by(ORDER_ID, lines, dated_orders)
+    sold = spread_join(lines, dated_orders, ORDER_ID, skewed_like=items)
     # The join leaves each order in one partition, so counting distinct orders this way costs no further shuffle.
-    per_order = sold.groupBy("order_sk", "returned", *category, *period).agg(
+    per_order = sold.groupBy(ORDER_ID, "returned", *category, *period).agg(
         F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
     )
     order_count, units, revenue = F.count("*"), F.sum("units"), total("revenue")
