@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SQL, assert_matches_sql, bag, frame, plan_of, settings
 from tillhouse.domain import PRESENT
+from tillhouse.reports import grocery
 from tillhouse.sources import Sources
 from tillhouse.storage import layout
 from tillhouse.storage.layout import Layout
@@ -125,3 +126,11 @@ def test_lines_meet_their_orders_in_as_many_tasks_as_they_fill(spark, odd_folder
         sales = tables["mart_sales_by_category"]
     assert max(tasks_by("natural_order_id", sales)) >= tables["bronze_order_items"].count() / 10 > 4
     assert_matches_sql(sales.drop("_gold_loaded_at"), SQL.statement("mart_sales_by_category"), odd_folder)
+
+
+def test_baskets_are_grouped_by_as_many_tasks_as_their_lines_fill(spark, odd_folder):
+    tables = Preview(Sources.from_folder(spark, odd_folder), PRESENT)
+    with settings(spark, TEN_ROWS_PER_TASK):
+        rates = grocery.reorder_rates(tables)
+    assert max(tasks_by("order_id", rates)) >= grocery.basket_lines(tables).count() / 10 > 4
+    assert_matches_sql(rates, SQL.statement("grocery_reorder_rates"), odd_folder)

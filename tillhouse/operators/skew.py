@@ -82,7 +82,7 @@ def clustered_by(rows: DataFrame, key: str, skewed_like: DataFrame | None = None
 
     If a value of the key is hot the rows stay as they are, and each aggregate shrinks them before its own shuffle.
     """
-    return rows.repartition(key) if hot_key_test(rows, [key], skewed_like) is None else rows
+    return dealt_by(key, rows)[0] if hot_key_test(rows, [key], skewed_like) is None else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
