@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SQL, assert_matches_sql, bag, frame, plan_of, settings
 from tillhouse.domain import PRESENT
+from tillhouse.quality.queries import dq_relationships
 from tillhouse.reports import grocery
 from tillhouse.sources import Sources
 from tillhouse.storage import layout
@@ -134,3 +135,12 @@ def test_baskets_are_grouped_by_as_many_tasks_as_their_lines_fill(spark, odd_fol
         rates = grocery.reorder_rates(tables)
     assert max(tasks_by("order_id", rates)) >= grocery.basket_lines(tables).count() / 10 > 4
     assert_matches_sql(rates, SQL.statement("grocery_reorder_rates"), odd_folder)
+
+
+def test_references_to_orders_are_looked_up_by_as_many_tasks_as_their_rows_fill(spark, odd_folder):
+    with settings(spark, TEN_ROWS_PER_TASK):
+        missing = dq_relationships(spark, odd_folder)
+    known = spark.read.parquet(f"{odd_folder}/shop_orders.parquet").count()
+    # Lines, payments, shipments and returns each meet the known orders.
+    assert known / 10 > 4 and sum(tasks >= known / 10 for tasks in tasks_by("order_id", missing)) >= 8
+    assert_matches_sql(missing, SQL.statement("dq_relationships"), odd_folder)

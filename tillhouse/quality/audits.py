@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.domain import Tables
 from tillhouse.functions.dates import date_key, elapsed_seconds, in_hours, timestamp
 from tillhouse.operators.sets import labelled_union, union_all
+from tillhouse.operators.skew import clustered_by, dealt_by, hot_key_test
 from tillhouse.plans.snapshots import open_versions
 from tillhouse.quality.checks import ERROR, PASS, WARN, missing_references
 from tillhouse.sources.schemas import (
@@ -122,7 +123,8 @@ def dangling_references(shop: ShopSource, tables: Tables) -> DataFrame:
     """Ids and days that bronze rows refer to but that do not exist, under the names that the shop's staff know."""
     children = {table.name: open_versions(tables[f"bronze_{table.name}"]) for table in VERSIONED}
     children["orders"] = children["orders"].withColumn("date_id", date_key("order_created_at"))
-    children["order_items"] = tables["bronze_order_items"].select("order_id", "product_id").distinct()
+    lines = tables["bronze_order_items"].select("order_id", "product_id")
+    children["order_items"] = clustered_by(lines, "order_id").distinct()
     children["employees"] = tables["bronze_employees"]
     parents = {
         "order_id": shop.extracts(ORDERS).select("order_id"),
@@ -130,8 +132,19 @@ def dangling_references(shop: ShopSource, tables: Tables) -> DataFrame:
         "warehouse_id": shop.extracts(WAREHOUSES).select("entity_id"),
         "date_id": tables["dim_date"].select("date_id"),
     }
+    sources = {table.name: table for table in (*VERSIONED, ORDER_ITEMS)}
+
+    def compared(model: str, column: str) -> list[DataFrame]:
+        references, known = children[model].select(column).dropna(), parents[column].toDF(column)
+        # Counting shrinks the other references to few values, but there are nearly as many orders as rows.
+        if column == "order_id":
+            named = shop.extracts(sources[model]).select(column).dropna().union(known)
+            if hot_key_test(named, [column]) is None:
+                return dealt_by(column, references, known)
+        return [references, known]
+
     missing = [
-        missing_references(children[model].select(column), parents[column].toDF(column)).select(
+        missing_references(*compared(model, column)).select(
             F.lit(model).alias("model"),
             F.lit(column).alias("column_name"),
             F.col(column).cast("bigint").alias("missing_value"),
