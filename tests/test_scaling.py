@@ -7,16 +7,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.odd_sources import odd_tables
 from tests.support import SQL, assert_matches_sql, bag, frame, plan_of, settings
-from tillhouse.domain import PRESENT
+from tests.test_late_extracts import DAY, land
+from tillhouse.domain import LAST_YEAR, PRESENT
 from tillhouse.quality.queries import dq_relationships
 from tillhouse.reports import grocery
 from tillhouse.sources import Sources
 from tillhouse.storage import layout
-from tillhouse.storage.layout import Layout
+from tillhouse.storage.layout import MAX_OVERLAP, Layout
 from tillhouse.storage.scratch import materialize, write_measured
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import Preview, Warehouse, inspection, run_queries
+from tillhouse.warehouse.catalog import MODELS
+from tillhouse.warehouse.models import Run
 
 # A few hundred rows fill several tasks, but no file by their bytes. Nothing is broadcast, and no key is hot.
 FEW_ROWS_PER_TASK = {
@@ -26,6 +30,7 @@ FEW_ROWS_PER_TASK = {
     "spark.tillhouse.storage.partBytes": "16000",
 }
 TEN_ROWS_PER_TASK = {"spark.tillhouse.skew.taskRows": "10"}
+BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 
 
 @pytest.fixture(autouse=True)
@@ -144,3 +149,59 @@ def test_references_to_orders_are_looked_up_by_as_many_tasks_as_their_rows_fill(
     # Lines, payments, shipments and returns each meet the known orders.
     assert known / 10 > 4 and sum(tasks >= known / 10 for tasks in tasks_by("order_id", missing)) >= 8
     assert_matches_sql(missing, SQL.statement("dq_relationships"), odd_folder)
+
+
+@pytest.mark.parametrize(("joins", "count"), [(BROADCASTS, 0), ({}, 1)], ids=["few_keys", "many_keys"])
+def test_a_ranged_upsert_rewrites_only_files_that_lose_a_row(spark, widened, written, joins, count):
+    schema, expected = "id bigint, key string", dict(widened.read().collect())
+    before = set(widened.read().inputFiles())
+    for value, gone in (("first", 1), ("second", 2)):
+        changes = dict.fromkeys([None, 1_050, *range(2_000, 2_300)], value)
+        rows = frame(spark, schema, changes.items()).repartitionByRange(3, "id")
+        with settings(spark, joins):
+            assert widened.upsert(rows, ["id"], frame(spark, schema, [(gone, None)]), ranged=True) == 302
+        expected |= changes
+        del expected[gone]
+        assert len(shuffles(written[-1])) == count
+    assert bag(widened.read()) == bag(expected.items())
+    assert bag(widened.read(only=spark.range(1_049, 1_051))) == bag((key, expected[key]) for key in (1_049, 1_050))
+    assert len(before - set(widened.read().inputFiles())) == 2
+    placed = widened.read_with_places().orderBy("_file", "_place").collect()
+    assert placed == sorted(placed, key=lambda row: (row._file, row.key))
+
+
+def test_a_large_increment_shuffles_no_hashed_key_and_equals_a_rebuild(spark, odd_folder, written):
+    facts, sources = ["fact_order_items", "fact_orders", "fact_orders_history"], Sources.from_folder(spark, odd_folder)
+    with Warehouse.on_trial(spark) as warehouse:
+        warehouse.run(Sources.from_folder(spark, odd_folder, LAST_YEAR), LAST_YEAR, facts)
+        written.clear()
+        with settings(spark, BROADCASTS):
+            warehouse.run(sources, PRESENT, facts)
+            steps = [step for rows in written for step in shuffles(rows)]
+        assert steps and [step for step in steps if "_sk#" in step] == []
+        for name in facts:
+            rebuilt = MODELS[name].build(Run(sources, PRESENT, warehouse))
+            assert bag(warehouse[name].drop("_silver_loaded_at")) == bag(rebuilt.drop("_silver_loaded_at"))
+
+
+def test_a_large_late_poll_gives_the_history_of_a_single_load(spark, tmp_path):
+    orders, sources = odd_tables(seed=7)["shop_orders"], Sources.shop_only(spark, str(tmp_path))
+    with Warehouse.on_trial(spark) as warehouse, settings(spark, BROADCASTS):
+        for number in range(2):
+            land(tmp_path, str(number), {"shop_orders": orders[number::2]})
+            warehouse.run(sources, PRESENT + number * DAY, ["fact_orders_history"])
+        stored, at_once = warehouse["fact_orders_history"], Preview(sources, PRESENT)["fact_orders_history"]
+        assert bag(stored.drop("_silver_loaded_at")) == bag(at_once.drop("_silver_loaded_at"))
+
+
+def test_few_changes_to_many_rows_shuffle_nothing_until_their_files_overlap_too_often(spark, widened, written):
+    expected, counts = dict(widened.read().collect()), []
+    with settings(spark, BROADCASTS):
+        for step in range(MAX_OVERLAP):
+            changes = dict.fromkeys([50 + step, 1_050 + step, 1_950 - step], str(step))
+            widened.upsert(frame(spark, "id bigint, key string", changes.items()).coalesce(1), ["id"])
+            expected |= changes
+            counts.append(len(shuffles(written[-1])))
+    assert counts == [0] * (MAX_OVERLAP - 1) + [1]
+    assert bag(widened.read()) == bag(expected.items())
+    assert len(widened.read(only=spark.range(550, 551)).inputFiles()) == 1

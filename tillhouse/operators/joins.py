@@ -25,7 +25,7 @@ def spread_join(
     """
     key = [key] if isinstance(key, str) else list(key)
     _require_same_types(many, one, key)
-    if input_bytes(one) <= _broadcast_threshold(one):
+    if fits_broadcast(one):
         return many.join(F.broadcast(one), key, how)
     is_hot = hot_key_test(many, key, skewed_like)
     return many.join(one, key, how) if is_hot is None else _salted_join(many, one, key, how, is_hot)
@@ -58,6 +58,10 @@ def matching(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return spread_join(in_range, ids.distinct(), name).select(*rows.columns)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def _require_same_types(many: DataFrame, one: DataFrame, key: Sequence[str]) -> None:
     """Hot keys are recognised by their hash, and equal values of different types have different hashes."""
     for name in key:

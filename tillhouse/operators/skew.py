@@ -34,13 +34,19 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def tasks_for(*frames: DataFrame) -> int:
-    """How many tasks the inputs of `frames` fill. Up to the number of cores, a quarter of the usual rows is enough.
+    """How many tasks the inputs of `frames` fill.
 
     Bytes do not tell: Parquet may keep in two bytes a row that takes hundreds to sort. Its footers give the count.
     """
     spark = frames[0].sparkSession
-    usual, dataset = task_rows(spark), getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     count = sum(dataset.ofRows(spark._jsparkSession, source).count() for rows in frames for source in _inputs(rows))
+    return tasks_filled(spark, count)
+
+
+def tasks_filled(spark: SparkSession, count: int) -> int:
+    """How many tasks `count` rows fill. Up to the number of cores, a quarter of the usual rows is enough."""
+    usual = task_rows(spark)
     return max(1, math.ceil(count / usual), min(4 * count // usual, spark.sparkContext.defaultParallelism))
 
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import cuts_up_to
-from tillhouse.operators.skew import TASK_ROWS, UNKNOWN_BYTES, input_bytes, shuffle_partitions, tasks_for
+from tillhouse.operators.skew import (
+    TASK_ROWS,
+    UNKNOWN_BYTES,
+    input_bytes,
+    shuffle_partitions,
+    task_rows,
+    tasks_filled,
+    tasks_for,
+)
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import write_measured
 
@@ -24,6 +32,7 @@ PART_BYTES = 64 * 1024 * 1024
 FILES_PER_PART = 8
 MIN_FILE_BYTES = 256 * 1024
 MAX_SMALL_PARTS = 12
+MAX_OVERLAP = 4
 NULL_ID = -(2**63)
 
 
@@ -68,7 +77,8 @@ class Layout:
     ) -> tuple[list[Part], int]:
         """Writes to the new folder `batch` below `root`; returns its parts and rows. No file spans one of `cuts`.
 
-        Rows that are `ranged` lie in partitions by id already, and are not shuffled again.
+        Rows that are `ranged` lie in partitions by id already, and are not shuffled again. In place of `cuts` they may
+        have a number `_stretch`, whose values are kept in separate files.
         """
         if ranged:
             return self._write_ranges(rows, root, batch, cuts)
@@ -93,9 +103,10 @@ class Layout:
 
     def _write_ranges(self, rows: DataFrame, root: str, batch: str, cuts: Sequence[int]) -> tuple[list[Part], int]:
         folders = ["_stretch", *([self.section] if self.section else [])]
-        numbered = rows.withColumn("_stretch", cuts_up_to(as_id(self.id), cuts, "bigint") if cuts else F.lit(0))
-        written = write_measured(numbered.sortWithinPartitions(*folders, *self.order), f"{root}/{batch}", folders)
-        stored = rows.sparkSession.read.schema(numbered.schema).parquet(f"{root}/{batch}")
+        if "_stretch" not in rows.columns:
+            rows = rows.withColumn("_stretch", cuts_up_to(as_id(self.id), cuts, "bigint") if cuts else F.lit(0))
+        written = write_measured(rows.sortWithinPartitions(*folders, *self.order), f"{root}/{batch}", folders)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{batch}")
         name = F.substring_index("_metadata.file_path", "/", -1 - len(folders)).alias("name")
         measures = [value.alias(label) for label, value in self._measures().items()]
         found = stored.groupBy(name, "_metadata.file_size").agg(F.count("*").alias("rows"), *measures).collect()
@@ -128,6 +139,13 @@ def file_count(rows: DataFrame) -> int:
     return 1 if size < usual / FILES_PER_PART else max(round(size / usual), tasks_for(rows))
 
 
+def files_filled(rows: DataFrame) -> int:
+    """How many files `rows` fill where they may be a small share of their inputs, as new rows are. It counts them."""
+    spark = rows.sparkSession
+    # A second file takes half the usual rows, and a row seldom takes less than two bytes.
+    return 1 if input_bytes(rows) < task_rows(spark) else tasks_filled(spark, rows.count())
+
+
 def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     """A partition of `rows` for each file that they fill, by ranges of `columns`."""
     return rows.repartitionByRange(file_count(rows), *columns)
@@ -144,6 +162,13 @@ def parts_holding(parts: Sequence[Part], ids: DataFrame) -> list[Part]:
     return [part for part in parts if lows[bisect_left(highs, part.low)] <= part.high]
 
 
+def worth_copying(touched: Sequence[Part], usual_rows: int) -> bool:
+    """Whether changes should go beside the `touched` parts: those are large, and few of them hold any one id."""
+    lows, highs = sorted(part.low for part in touched), sorted(part.high for part in touched)
+    overlap = max((begun - bisect_left(highs, low) for begun, low in enumerate(lows, 1)), default=0)
+    return sum(part.rows for part in touched) > usual_rows and overlap < MAX_OVERLAP
+
+
 def with_small_neighbours(
     touched: Sequence[Part], parts: Sequence[Part], usual_bytes: int, usual_rows: int = TASK_ROWS
 ) -> list[Part]:

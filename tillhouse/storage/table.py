@@ -9,13 +9,17 @@ visible once a small manifest lists them:
 An upsert rewrites the files that may hold its ids and no others, so reading is always a plain scan. Nothing is changed
 in place: a write that stops halfway is never seen, and DataFrames opened earlier stay valid until their files are
 freed. A table has one writer at a time.
+
+Where those files hold many rows, they are not shuffled together with the changes. The changes get files beside them,
+and only the files that may lose a row are copied without it. Once several overlap, the next upsert merges them.
 """
 
 import json
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,11 +28,20 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.keys import same_values
-from tillhouse.operators.joins import matching, spread_join
+from tillhouse.operators.joins import fits_broadcast, matching, spread_join
 from tillhouse.operators.sets import no_rows
 from tillhouse.operators.skew import task_rows
 from tillhouse.storage.files import OwnFiles
-from tillhouse.storage.layout import Layout, Part, file_count, part_bytes, parts_holding, with_small_neighbours
+from tillhouse.storage.layout import (
+    Layout,
+    Part,
+    as_id,
+    file_count,
+    part_bytes,
+    parts_holding,
+    with_small_neighbours,
+    worth_copying,
+)
 from tillhouse.storage.scratch import new_folder, store_in
 
 
@@ -82,11 +95,13 @@ class Table:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or `only` those of the given values of its id column, for which few files are opened."""
-        if only is None:
-            return self._scan(self._manifest.parts)
-        if only.columns != [self.layout.id]:
-            raise ValueError(f"{self.path} is not laid out by {', '.join(only.columns)}")
-        return matching(self._scan(parts_holding(self._manifest.parts, only)), only)
+        return self._scan(self._manifest.parts) if only is None else matching(self.read_around(only), only)
+
+    def read_around(self, ids: DataFrame) -> DataFrame:
+        """All rows of the files that may hold one of the given values of the table's id column."""
+        if ids.columns != [self.layout.id]:
+            raise ValueError(f"{self.path} is not laid out by {', '.join(ids.columns)}")
+        return self._scan(parts_holding(self._manifest.parts, ids))
 
     def read_after(self, column: str, mark: datetime) -> DataFrame:
         """The rows whose `column` is strictly after `mark`. Files without such a row are not opened."""
@@ -113,14 +128,19 @@ class Table:
     def append(self, rows: DataFrame, **notes) -> int:
         return self._merge(rows, None, notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, **notes) -> int:
-        """Replaces or adds one row per key, and removes the stored rows in `deleted`. Null is a key like any other."""
-
-        def unaffected(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            changed = [f"_changed_{name}" for name in key]
-            return stored.join(changes.select(*key).toDF(*changed), same_values(key, changed), "left_anti")
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, ranged: bool = False, **notes
+    ) -> int:
+        """Replaces or adds one row per key, and removes the stored rows in `deleted`. Null is a key like any other.
 
-        return self._merge(rows, unaffected, notes, deleted, key)
+        If the rows are `ranged` by id, each partition becomes a file beside the stored ones, and none is merged.
+        """
+        if not (ranged and self.exists):
+            return self._merge(rows, partial(_with_other_keys, key=key), notes, deleted, key)
+        self._require_same_columns(rows)
+        added, written = self._write(rows, ranged=True)
+        self._publish(replace(self._manifest, parts=self._parts_with(added, key, deleted)), notes)
+        return written
 
     def replace_groups(self, rows: DataFrame, key: Sequence[str], **notes) -> int:
         """Deletes all stored rows that share a key with one of `rows`, then adds them all. Null equals nothing."""
@@ -173,9 +193,7 @@ class Table:
         """
         if not self.exists:
             return self.replace(rows, **notes)
-        stored_as, given = StructType.fromJson(self._manifest.schema).simpleString(), rows.schema.simpleString()
-        if stored_as != given:
-            raise ValueError(f"{self.path} holds {stored_as}; replace it to store {given}")
+        self._require_same_columns(rows)
         changes = rows.withColumn("_stays", F.lit(True))
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn("_stays", F.lit(False)))
@@ -189,13 +207,15 @@ class Table:
     def _merged_parts(
         self, changes: DataFrame, extent: dict, unaffected: Callable | None, key: Sequence[str]
     ) -> list[Part]:
-        nearby = [part for part in self._manifest.parts if part.section in (None, *extent["sections"])]
+        nearby = self._parts_in(extent["sections"])
         touched = [part for part in nearby if unaffected and part.low <= extent["high"] and extent["low"] <= part.high]
         if self.layout.id:
             touched = parts_holding(touched, changes.select(self.layout.id))
+        rows, cuts, files = changes.where("_stays").drop("_stays"), [], 1
+        if key and self.layout.id and worth_copying(touched, task_rows(self.spark)):
+            return self._parts_with(self._write(rows)[0], key, changes.where("NOT _stays").drop("_stays"))
         merged = with_small_neighbours(touched, nearby, part_bytes(self.spark), task_rows(self.spark))
         rewritten = {part.path: part for part in merged}
-        rows, cuts, files = changes.where("_stays").drop("_stays"), [], 1
         if rewritten:
             stored = self._scan(list(rewritten.values()))
             both = changes.unionByName(stored, allowMissingColumns=True)
@@ -219,6 +239,50 @@ class Table:
         stays = F.coalesce("_stays", F.count("_stays").over(same_key) == 0)
         return rows.repartitionByRange(files, *columns).withColumn("_stays", stays).where("_stays").drop("_stays")
 
+    def _parts_with(self, added: Sequence[Part], key: Sequence[str], deleted: DataFrame | None) -> list[Part]:
+        """The `added` parts and the stored ones, out of which it takes the added and the `deleted` keys."""
+        parts = self._manifest.parts
+        with new_folder(self.spark, "changes") as folder:
+            outdated = self._of_stored_ids(added, folder)
+            if deleted is not None:
+                outdated = outdated.unionByName(deleted)
+            outdated = outdated.select(*dict.fromkeys([*self.layout.range_columns, *key]))
+            outdated, found = store_in(folder, outdated, **self.layout.extent())
+            nearby = self._parts_in(found["sections"]) if found["rows"] else []
+            if touched := parts_holding(nearby, outdated.select(self.layout.id)):
+                paths = {part.path for part in touched}
+                parts = [part for part in parts if part.path not in paths] + self._without(touched, outdated, key)
+        return [*parts, *added]
+
+    def _of_stored_ids(self, added: Sequence[Part], folder: str) -> DataFrame:
+        """The rows of the `added` parts whose id the table has already. Only ids are shuffled to find those."""
+        rows, number = self._scan(added), as_id(self.layout.id).alias("_id")
+        nearby = parts_holding(self._parts_in({part.section for part in added}), rows.select(self.layout.id))
+        ids = rows.select(number, F.lit(True).alias("new")).union(self._scan(nearby).select(number, F.lit(False)))
+        in_both = ids.groupBy("_id").agg((F.min("new") != F.max("new")).alias("shared")).where("shared")
+        return matching(rows.select("*", number), store_in(folder, in_both.select("_id"))[0]).drop("_id")
+
+    def _without(self, parts: Sequence[Part], outdated: DataFrame, key: Sequence[str]) -> list[Part]:
+        """Writes `parts` anew without the `outdated` keys: file by file with no shuffle, if those can be broadcast."""
+        stored, cuts = self._scan(parts), []
+        if fits_broadcast(outdated):
+            by_file = stored.withColumn("_stretch", F.hash("_metadata.file_path"))
+            kept = _with_other_keys(by_file, F.broadcast(outdated), key)
+        else:
+            both = stored.unionByName(outdated.withColumn("_stays", F.lit(False)), allowMissingColumns=True)
+            kept, paths = self._upserted_in_ranges(both, key, file_count(both)), {part.path for part in parts}
+            nearby = self._parts_in({part.section for part in parts})
+            cuts = sorted({part.low for part in nearby if part.path not in paths})
+        return self._write(kept, cuts, ranged=True)[0]
+
+    def _parts_in(self, sections: Collection[str | None]) -> list[Part]:
+        return [part for part in self._manifest.parts if part.section in (None, *sections)]
+
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        stored_as, given = StructType.fromJson(self._manifest.schema).simpleString(), rows.schema.simpleString()
+        if stored_as != given:
+            raise ValueError(f"{self.path} holds {stored_as}; replace it to store {given}")
+
     def _write(self, rows: DataFrame, cuts: Sequence[int] = (), ranged: bool = False) -> tuple[list[Part], int]:
         parts, written = self.layout.write(rows, self._batches, f"_batch={time.time_ns()}", cuts, ranged)
         self._files.record(self._storage(parts))
@@ -267,5 +331,10 @@ class Table:
         self._files.release([self._manifest_path(earlier.number), *replaced])
 
 
+def _with_other_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    changed = [f"_changed_{name}" for name in key]
+    return stored.join(changes.select(*key).toDF(*changed), same_values(key, changed), "left_anti")
+
+
 def _greatest(parts: Sequence[Part], column: str) -> datetime | None:
     return max((datetime.fromisoformat(part.marks[column]) for part in parts if part.marks[column]), default=None)

@@ -16,7 +16,7 @@ from tillhouse.plans import bronze, dimensions, snapshots
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ShopTable
 from tillhouse.sources.shop import Arrivals, ShopExtracts
-from tillhouse.storage.layout import Layout, file_count, in_ranges
+from tillhouse.storage.layout import Layout, file_count, files_filled, in_ranges
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
@@ -121,7 +121,9 @@ class Snapshot(Model):
         since, done = _before_late(arrivals), {"run": run.label, "receipt": arrivals.receipt}
         # Some extracts after the newest version may have been seen before. They changed nothing then either.
         extracts = run.sources.shop.extracts(self.source, after=mark)
-        stored = table.read(only=extracts.select(self.source.key))
+        ids = extracts.select(self.source.key)
+        # Other ids come out unchanged, and to leave them out of a large poll would take a shuffle of its own.
+        stored = table.read_around(ids).dropna(subset=ids.columns) if files_filled(ids) > 1 else table.read(only=ids)
         changed = self.stamped(snapshots.changed_versions(self.source, stored, extracts), run.at)
         if since is None:
             return table.upsert(changed, self.key, **done)
@@ -160,8 +162,10 @@ class BronzeVersions(Model):
         if corrected != table.notes["corrected"]:
             ids = new.select(self.source.key)
             deleted = table.read(only=ids).join(inputs[0].read(only=ids), "scd_id", "left_anti")
+        if (files := files_filled(new)) > 1:
+            new = new.repartitionByRange(files, self.source.key, "valid_from")
         rows = bronze.shop_rows(self.source, new, run.at)
-        return table.upsert(rows, ["scd_id"], deleted, run=run.label, corrected=corrected)
+        return table.upsert(rows, ["scd_id"], deleted, ranged=files > 1, run=run.label, corrected=corrected)
 
 
 class BronzeCurrent(Model):
@@ -280,11 +284,15 @@ class Silver(Model):
         if self.widen:
             new = self.widen(new, run.tables)
         named = zip(self.inputs, inputs, strict=True)
-        changed = self.plan(*(new[name] if name in new else source.read_nothing() for name, source in named))
-        return self._store(self.stamped(changed, run.at), table, inputs, run=run.label)
+        changed, ranged = self._changes([new[name] if name in new else source.read_nothing() for name, source in named])
+        return self._store(self.stamped(changed, run.at), ranged, table, inputs, run=run.label)
 
-    def _store(self, rows: DataFrame, table: Table, inputs: Sequence[Table], **notes) -> int:
-        return table.upsert(rows, self.key, **notes)
+    def _changes(self, new: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
+        """What to write for the `new` rows of each input, and whether its partitions are ranges of ids already."""
+        return self.plan(*new), False
+
+    def _store(self, rows: DataFrame, ranged: bool, table: Table, inputs: Sequence[Table], **notes) -> int:
+        return table.upsert(rows, self.key, ranged=ranged, **notes)
 
 
 class ItemFact(Silver):
@@ -296,28 +304,42 @@ class ItemFact(Silver):
             return super().to_store(run)
         return self.stamped(self.plan(*inputs, partitioned=in_ranges), run.at), True
 
+    def _changes(self, new: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
+        files = max(map(files_filled, new))
+        if files == 1 or any(hot_key_test(rows, LINE_KEY) is not None for rows in new):
+            return super()._changes(new)
+        return self.plan(*new, partitioned=lambda lines, *key: lines.repartitionByRange(files, *key)), True
+
 
 class VersionFact(Silver):
     """A fact made from versions row by row. They are shuffled before the hashed keys multiply their size."""
 
     def to_store(self, run: Run) -> tuple[DataFrame, bool]:
-        inputs, order = [run.tables[name] for name in self.inputs], (f"{self.entity}_id", "valid_from")
+        inputs = [run.tables[name] for name in self.inputs]
         if all(file_count(rows) == 1 for rows in inputs):
             return super().to_store(run)
-        ranges = (in_ranges(rows, *(name for name in order if name in rows.columns)) for rows in inputs)
-        return self.stamped(self.plan(*ranges), run.at), True
+        return self.stamped(self.plan(*(in_ranges(rows, *self._order(rows)) for rows in inputs)), run.at), True
+
+    def _changes(self, new: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
+        files = max(map(files_filled, new))
+        if files == 1:
+            return super()._changes(new)
+        return self.plan(*(rows.repartitionByRange(files, *self._order(rows)) for rows in new)), True
+
+    def _order(self, rows: DataFrame) -> list[str]:
+        return [name for name in (f"{self.entity}_id", "valid_from") if name in rows.columns]
 
 
 class EventLog(VersionFact):
     """A fact with a row per version. A version that a late extract has taken out of bronze goes from it too."""
 
-    def _store(self, rows: DataFrame, table: Table, inputs: Sequence[Table], **notes) -> int:
+    def _store(self, rows: DataFrame, ranged: bool, table: Table, inputs: Sequence[Table], **notes) -> int:
         (versions,), corrected, deleted = inputs, _last_correction(inputs), None
         if corrected != table.notes["corrected"]:
             ids = rows.select(self.layout.id)
             valid = self.plan(versions.read(only=ids.toDF(versions.layout.id)))
             deleted = table.read(only=ids).join(valid, list(self.key), "left_anti")
-        return table.upsert(rows, self.key, deleted, corrected=corrected, **notes)
+        return table.upsert(rows, self.key, deleted, ranged, corrected=corrected, **notes)
 
 
 @dataclass(frozen=True)
