@@ -11,7 +11,9 @@ from tests.odd_sources import odd_tables
 from tests.support import SQL, assert_matches_sql, bag, frame, plan_of, settings
 from tests.test_late_extracts import DAY, land
 from tillhouse.domain import LAST_YEAR, PRESENT
+from tillhouse.quality.checks import Unique, UniqueCombination
 from tillhouse.quality.queries import dq_relationships
+from tillhouse.quality.suite import offending_values
 from tillhouse.reports import grocery
 from tillhouse.sources import Sources
 from tillhouse.storage import layout
@@ -205,3 +207,13 @@ def test_few_changes_to_many_rows_shuffle_nothing_until_their_files_overlap_too_
     assert counts == [0] * (MAX_OVERLAP - 1) + [1]
     assert bag(widened.read()) == bag(expected.items())
     assert len(widened.read(only=spark.range(550, 551)).inputFiles()) == 1
+
+
+def test_uniqueness_is_checked_by_as_many_tasks_as_the_rows_fill_unless_a_value_is_hot(spark):
+    rows = [(key % 1_999, "common" if key < 900 else str(key)) for key in range(2_000)]
+    tables = {"rows": materialize(frame(spark, "id bigint, code string", rows))}
+    checks = [Unique("rows", "id"), Unique("rows", "code"), UniqueCombination("rows", "id, code")]
+    with settings(spark, {"spark.tillhouse.skew.hotRows": "100"}):
+        found, hot = offending_values(tables, checks), offending_values(tables, checks[1:2])
+    assert tasks_by("value", found) == [20] and tasks_by("value", hot) == []
+    assert bag(found.select("column_name", "value", "n_records")) == bag([("id", "0", 2), ("code", "common", 900)])

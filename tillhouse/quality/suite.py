@@ -1,7 +1,8 @@
 """Running many checks at once.
 
 All row and value rules of a table share one scan of it, and those of all tables share one shuffle, so a suite of
-hundreds of checks costs little more than reading the columns that it names.
+hundreds of checks costs little more than reading the columns that it names. Uniqueness in large tables, where nearly
+every row is a group, takes a second scan and shuffle, with as many tasks as the rows fill.
 """
 
 import logging
@@ -17,6 +18,7 @@ from tillhouse.concurrency import run_all
 from tillhouse.domain import Tables
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sets import literal_rows, union_all
+from tillhouse.operators.skew import dealt_by, hot_key_test, is_small
 from tillhouse.quality.checks import ERROR, PASS, Check, RowRule, ValueRule
 from tillhouse.storage.table import Table
 
@@ -102,6 +104,25 @@ def _failure_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 def _offences(tables: Tables, rules: dict[int, RowRule | ValueRule]) -> DataFrame:
     """Counts what fails: a value rule's rows by value, and a row rule's all together under a null value."""
+    varied = {number: rule for number, rule in rules.items() if _has_many_groups(tables, rule)}
+    others = {number: rule for number, rule in rules.items() if number not in varied}
+    suspects = dealt_by("value", _suspects(tables, varied)) if varied else []
+    if others:
+        suspects.append(_suspects(tables, others))
+    counts = (rows.groupBy("number", "value", "tolerated").agg(F.count("*").alias("n_records")) for rows in suspects)
+    return union_all(counts).where("n_records > tolerated")
+
+
+def _has_many_groups(tables: Tables, rule: RowRule | ValueRule) -> bool:
+    """Whether a rule counts every value of a large table, and none is so hot that it must shrink before a shuffle."""
+    if isinstance(rule, RowRule) or not rule.tolerated:
+        return False
+    rows = tables[rule.model].where(rule.where).where(rule.suspect)
+    return not is_small(rows) and hot_key_test(rows, rule.columns) is None
+
+
+def _suspects(tables: Tables, rules: dict[int, RowRule | ValueRule]) -> DataFrame:
+    """A row for each rule and each row that is counted for it."""
     cases = defaultdict(list)
     for number, rule in rules.items():
         cases[rule.model].append((number, *_case(rule)))
@@ -110,8 +131,7 @@ def _offences(tables: Tables, rules: dict[int, RowRule | ValueRule]) -> DataFram
         cells = ", ".join(str(cell) for case in listed for cell in case)
         rows = tables[model].where(" OR ".join(condition for _, condition, _, _ in listed))
         suspects.append(rows.selectExpr(f"stack({len(listed)}, {cells}) AS (number, applies, value, tolerated)"))
-    counts = union_all(suspects).where("applies").groupBy("number", "value", "tolerated")
-    return counts.agg(F.count("*").alias("n_records")).where("n_records > tolerated")
+    return union_all(suspects).where("applies").drop("applies")
 
 
 def _case(rule: RowRule | ValueRule) -> tuple[str, str, int]:
