@@ -217,3 +217,18 @@ def test_uniqueness_is_checked_by_as_many_tasks_as_the_rows_fill_unless_a_value_
         found, hot = offending_values(tables, checks), offending_values(tables, checks[1:2])
     assert tasks_by("value", found) == [20] and tasks_by("value", hot) == []
     assert bag(found.select("column_name", "value", "n_records")) == bag([("id", "0", 2), ("code", "common", 900)])
+
+
+@pytest.mark.parametrize(
+    ("name", "measure"),
+    [
+        ("mart_product_performance", "quantity"),
+        ("mart_return_by_product", "quantity"),
+        ("mart_sales_by_category", "quantity"),
+        ("mart_order_returns_analysis", "amount"),
+    ],
+)
+def test_a_mart_shuffles_the_rows_of_its_largest_fact_without_hex_keys(spark, odd_folder, name, measure):
+    steps = shuffles(Preview(Sources.from_folder(spark, odd_folder), PRESENT)[name])
+    of_fact = [step for step in steps if f"{measure}#" in step and "return_sk#" not in step]
+    assert of_fact and [step for step in of_fact if "_sk#" in step] == []

@@ -17,6 +17,11 @@ def surrogate_key(source: Column | str, *ids: str) -> Column:
     return F.md5(F.concat(*parts))
 
 
+def packed_key(name: str) -> Column:
+    """A surrogate key as its 16 bytes. A shuffle cannot compress hex text, so this halves what it carries."""
+    return F.unhex(name)
+
+
 def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
     """Whether two lists of columns hold the same values. Null equals null."""
     return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)))

@@ -2,7 +2,7 @@
 
 Facts are aggregated before they meet a dimension wherever the grain allows, so a best-selling product or the
 guest account costs one row per task in the shuffle. Shop lines meet their order by its id, which is a fraction of the
-size of its hashed key.
+size of its hashed key. They hold no id of their product, so they carry its key packed.
 """
 
 from datetime import date
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import NOT_APPLICABLE, SHOP
 from tillhouse.functions.dates import clock_hours_between, date_from_key, day
-from tillhouse.functions.keys import surrogate_key
+from tillhouse.functions.keys import packed_key, surrogate_key
 from tillhouse.functions.numbers import TOTAL, or_zero, ratio, rounded_amount, rounded_rate, total, zero_filled
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.joins import fan_out, spread_join
@@ -107,13 +107,13 @@ def fulfillment_times(order_history: DataFrame, shipments: DataFrame, warehouses
 def order_returns_analysis(returns: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every return, with what is known of its order and of the customer who made it."""
     originals = from_shop(orders).select(
-        "order_sk",
-        "natural_order_id",
+        ORDER_ID,
+        F.lit(True).alias("known_order"),
         F.col("date_id").alias("original_order_date_id"),
         F.col("total_amount").alias("original_order_amount"),
     )
     tiers = from_shop(customers).select("customer_sk", F.col("customer_sk").alias("known_customer"), "loyalty_tier")
-    with_orders = spread_join(returns.drop("natural_order_id"), originals, "order_sk", "left")
+    with_orders = spread_join(returns, originals, ORDER_ID, "left")
     return spread_join(with_orders, tiers, "customer_sk", "left", skewed_like=returns).select(
         "return_sk",
         "order_sk",
@@ -121,7 +121,7 @@ def order_returns_analysis(returns: DataFrame, orders: DataFrame, customers: Dat
         F.col("date_id").alias("return_date_id"),
         "return_reason",
         "return_status",
-        "natural_order_id",
+        F.when(F.col("known_order"), F.col(ORDER_ID)).alias(ORDER_ID),
         "original_order_date_id",
         "original_order_amount",
         F.col("known_customer").alias("customer_sk"),
@@ -157,16 +157,16 @@ def payment_summary(payments: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def product_performance(products: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """All-time units, revenue and returns per product. A return counts for every product of its order."""
-    lines = items.select("_source_system", ORDER_ID, "product_sk", "quantity", "total_price")
+    lines = _packed(items).select("_source_system", ORDER_ID, "product", "quantity", "total_price")
     shop_lines = spread_join(from_shop(lines), returns.groupBy(ORDER_ID).count(), ORDER_ID, "left")
     all_lines = shop_lines.unionByName(lines.where(F.col("_source_system") != SHOP), allowMissingColumns=True)
-    sales = all_lines.groupBy("product_sk").agg(
+    sales = all_lines.groupBy("product").agg(
         F.sum("quantity").alias("total_quantity_sold"),
         total("total_price").alias("total_revenue_generated"),
         F.sum("count").alias("return_count"),
     )
     sold = F.col("total_quantity_sold")
-    figures = products.join(sales, "product_sk", "left")
+    figures = _packed(products).join(sales, "product", "left")
     return figures.select(
         "product_sk",
         "product_name",
@@ -184,9 +184,9 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
     """
     reasons = approved(returns).select(ORDER_ID, "return_reason").distinct()
     reasons = reasons.withColumn("nth", F.row_number().over(Window.partitionBy(ORDER_ID).orderBy("return_reason")))
-    lines = from_shop(items).select(ORDER_ID, "product_sk", "quantity", "unit_price", "total_price")
+    lines = _packed(from_shop(items)).select(ORDER_ID, "product", "quantity", "unit_price", "total_price")
     # The fact has one row per order and product, so plain counts are counts of distinct orders.
-    by_reason = spread_join(lines, reasons, ORDER_ID, "left").groupBy("product_sk", "return_reason")
+    by_reason = spread_join(lines, reasons, ORDER_ID, "left").groupBy("product", "return_reason")
 
     def as_sale(column: str) -> Column:
         """A line is repeated for each reason of its order, and only the first counts as sold."""
@@ -195,10 +195,10 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
     parts = by_reason.agg(
         F.count("nth").alias("returned"),
         F.count(as_sale(ORDER_ID)).alias("orders"),
-        F.count(as_sale("product_sk")).alias("lines"),
+        F.count(as_sale("product")).alias("lines"),
         *(F.sum(as_sale(name)).alias(name) for name in ("quantity", "unit_price", "total_price")),
     )
-    sales = parts.groupBy("product_sk").agg(
+    sales = parts.groupBy("product").agg(
         F.sum("orders").alias("total_orders"),
         F.sum("quantity").alias("total_units_sold"),
         total("total_price").alias("total_revenue"),
@@ -206,7 +206,7 @@ def return_by_product(products: DataFrame, items: DataFrame, returns: DataFrame)
         F.sum("returned").alias("total_return_orders"),
         F.max(F.when(F.col("returned") > 0, F.struct("returned", "return_reason"))).alias("top"),
     )
-    figures = from_shop(products).join(sales, "product_sk", "left")
+    figures = _packed(from_shop(products)).join(sales, "product", "left")
     return figures.select(
         "product_sk",
         "product_name",
@@ -230,9 +230,9 @@ def sales_by_category(
     orders = from_shop(orders).select(ORDER_ID, "date_id")
     dated_orders = spread_join(orders, calendar.select("date_id", *period), "date_id").drop("date_id")
     dated_orders = dated_orders.join(returned, ORDER_ID, "left")
-    items = from_shop(items).select(ORDER_ID, "product_sk", "quantity", "total_price")
-    categorised = spread_join(items, from_shop(products).select("product_sk", *category), "product_sk")
-    lines = categorised.drop("product_sk")
+    items = _packed(from_shop(items)).select(ORDER_ID, "product", "quantity", "total_price")
+    categorised = spread_join(items, _packed(from_shop(products)).select("product", *category), "product")
+    lines = categorised.drop("product")
     if not is_small(items) and hot_key_test(items, [ORDER_ID]) is None:
         lines, dated_orders = dealt_by(ORDER_ID, lines, dated_orders)
     sold = spread_join(lines, dated_orders, ORDER_ID, skewed_like=items)
@@ -274,3 +274,7 @@ def sales_performance_daily(orders: DataFrame, calendar: DataFrame) -> DataFrame
 
 def approved(returns: DataFrame) -> DataFrame:
     return returns.where(F.col("return_status") == "APPROVED")
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("product", packed_key("product_sk"))
